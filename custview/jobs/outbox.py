@@ -1,0 +1,27 @@
+"""Notifications waiting to be sent."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from custview.sinks.tables import Table
+
+
+class Outbox:
+    """A table that takes each notification once, however often it is raised."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        self.table = Table(spark, path)
+        self.keys = list(keys)
+
+    def add(self, notifications: DataFrame) -> DataFrame:
+        """Append and return the notifications that are new."""
+        new = notifications.dropDuplicates(self.keys)
+        if self.table.exists():
+            new = new.join(self.table.read(), self.keys, "left_anti").select(notifications.columns)
+        return self.table.append(new)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
