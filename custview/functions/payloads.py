@@ -14,13 +14,17 @@ def json_member(document: Column, name: str) -> Column:
     """A top-level member as a variant; null unless the text is exactly one JSON object.
 
     Spark stops reading after the first value and ignores whatever follows. The document is
-    therefore read inside an envelope, whose closing seal is only reached if nothing does.
+    therefore read as the first element of an array, whose second has to be the seal put there.
     """
     seal = F.xxhash64(document)
-    envelope = F.concat(F.lit('{"body":'), document, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    opened = F.from_json(envelope, f"body struct<`{name}`: variant>, seal bigint", _STANDARD_JSON)
-    intact = F.filter(F.array(opened), lambda parsed: parsed["seal"] == seal)
-    return F.get(intact, 0)["body"][name]
+    envelope = F.concat(F.lit("["), document, F.lit(f',{{"{name}":'), seal.cast("string"), F.lit("}]"))
+    members = F.from_json(envelope, f"array<struct<`{name}`: variant>>", _STANDARD_JSON)[name]
+
+    def first_if_sealed(pair: Column) -> Column:
+        return F.when(F.get(pair, 1).try_cast("bigint") == seal, F.get(pair, 0))
+
+    # Passed through an array of one, the text is parsed only once.
+    return F.transform(F.array(members), first_if_sealed)[0]
 
 
 def json_string(value: Column, path: str = "$") -> Column:

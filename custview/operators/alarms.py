@@ -18,6 +18,7 @@ NAMESPACE = "Intake"
 FAILURE_WINDOW_SECONDS = 5 * MINUTE
 FAILURE_THRESHOLD = 5.0
 
+POINT_SCHEMA = "measured_at timestamp, metric_namespace string, metric_name string, metric_value double, unit string"
 NOTIFICATION_COLUMNS = ["source", "rule_name", "subject", "raised_at"]
 
 _STATISTICS = {"Sum": F.sum, "Average": F.avg, "Maximum": F.max}

@@ -1,13 +1,14 @@
 """A sentiment classifier learned from hand labels, to do without the hosted model.
 
-It is multinomial naive Bayes over hashed words. Training is one aggregation over the labels, and
-the model's size is fixed whatever their number.
+It is multinomial naive Bayes over the most frequent words. Training takes two aggregations over the
+labels rather than many iterations, and the model's size is bounded whatever their number.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,52 +17,49 @@ from custview.sentiment.labels import DEFINITE_LABELS, UNKNOWN, Scorer
 from custview.sinks.tables import VersionedFolder
 from custview.sources.tables import grid
 
-HASHED_FEATURES = 2**16
+VOCABULARY_SIZE = 100_000
 
 # A word or a pictograph. A negation stays attached to the word after it: "not bad" isn't "bad".
 _TOKEN = r"(?:(?:not|no|never|neither|nor|hardly)\s+)?\p{L}+|\p{So}"
 
 
-def train(labelled: DataFrame) -> NaiveBayesModel | None:
+def train(labelled: DataFrame) -> PipelineModel | None:
     """Learn ``actual`` from ``feedback``; None without rows."""
     if labelled.isEmpty():
         return None
-    # An empty text per label keeps the class numbers fixed when a label doesn't occur.
-    one_of_each = grid(labelled.sparkSession, feedback=[""], actual=DEFINITE_LABELS)
-    examples = _with_features(labelled.select("feedback", "actual").unionByName(one_of_each))
+    # Each label's own name is an example too, so the classes are complete even if the data lacks one.
+    one_of_each = grid(labelled.sparkSession, actual=DEFINITE_LABELS).withColumn("feedback", F.col("actual"))
+    examples = _with_tokens(labelled.select("feedback", "actual").unionByName(one_of_each))
     class_number = F.array_position(F.lit(list(DEFINITE_LABELS)), F.col("actual")) - 1
-    return NaiveBayes().fit(examples.select("features", class_number.cast("double").alias("label")))
+    vocabulary = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
+    learner = Pipeline(stages=[vocabulary, NaiveBayes()])
+    return learner.fit(examples.select("tokens", class_number.cast("double").alias("label")))
 
 
-def save(model: NaiveBayesModel | None, store: VersionedFolder) -> None:
+def save(model: PipelineModel | None, store: VersionedFolder) -> None:
     """Make the model the store's current one. Without a model the store stays as it is."""
     if model is not None:
         with store.new_version(full=True) as path:
             model.save(path)
 
 
-def load(store: VersionedFolder) -> NaiveBayesModel | None:
+def load(store: VersionedFolder) -> PipelineModel | None:
     versions = store.versions()
-    return NaiveBayesModel.load(versions[-1].path) if versions else None
+    return PipelineModel.load(versions[-1].path) if versions else None
 
 
-def classify(rows: DataFrame, model: NaiveBayesModel | None) -> DataFrame:
+def classify(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add ``sentiment`` and its probability as ``confidence``; Unknown and null without a model."""
     if model is None:
         return rows.withColumns({"sentiment": F.lit(UNKNOWN), "confidence": F.lit(None).cast("double")})
-    chances = F.col("chances")
-    return (
-        model.transform(_with_features(rows))
-        .withColumn("chances", vector_to_array(F.col("probability")))
-        .select(
-            *rows.columns,
-            F.get(F.lit(list(DEFINITE_LABELS)), F.array_position(chances, F.array_max(chances)).cast("int") - 1).alias("sentiment"),
-            F.array_max(chances).alias("confidence"),
-        )
+    return model.transform(_with_tokens(rows)).select(
+        *rows.columns,
+        F.get(F.lit(list(DEFINITE_LABELS)), F.col("prediction").cast("int")).alias("sentiment"),
+        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
 
 
-def model_scorer(model: NaiveBayesModel | None) -> Scorer:
+def model_scorer(model: PipelineModel | None) -> Scorer:
     return lambda rows: classify(rows, model).drop("confidence")
 
 
@@ -71,7 +69,6 @@ def accuracy(predictions: DataFrame) -> DataFrame:
     return predictions.agg(F.count("*").alias("tested"), F.avg(is_right.cast("double")).alias("accuracy"))
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    tokens = F.regexp_extract_all(F.lower(F.coalesce("feedback", F.lit(""))), F.lit(_TOKEN), 0)
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
-    return hasher.transform(rows.withColumn("tokens", tokens))
+def _with_tokens(rows: DataFrame) -> DataFrame:
+    text = F.lower(F.coalesce("feedback", F.lit("")))
+    return rows.withColumn("tokens", F.regexp_extract_all(text, F.lit(_TOKEN), 0))

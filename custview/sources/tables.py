@@ -44,14 +44,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_as(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Read a Parquet file or folder with the schema of the table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_as(spark, name, table_path(data_dir, name))
 
 
 def read_records(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
-    """Read a feed's unchecked records from Parquet."""
-    return spark.read.schema(SCHEMAS[feed.table]).parquet(path)
+    """Read a feed's unchecked records."""
+    return read_as(spark, feed.table, path)
 
 
 def one_row(spark: SparkSession, schema: StructType | str, **values: object) -> DataFrame:

@@ -29,10 +29,10 @@ def read_uploads(spark: SparkSession, raw_folder: str) -> DataFrame:
     return _as_uploads(files, raw_folder)
 
 
-def stream_uploads(spark: SparkSession, raw_folder: str, max_batch_bytes: str = "64g") -> DataFrame:
+def stream_uploads(spark: SparkSession, raw_folder: str, max_batch_bytes: int = 2**40) -> DataFrame:
     """The files that appear below the raw zone's folder. A stream sees each path only once."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return _as_uploads(reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes).load(raw_folder), raw_folder)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
+    return _as_uploads(reader.load(raw_folder, "binaryFile", _FILE_SCHEMA), raw_folder)
 
 
 def _as_uploads(files: DataFrame, raw_folder: str) -> DataFrame:
