@@ -12,13 +12,21 @@ ZONES = (VALIDATED, ERROR)
 XML_ROOT_TAG = "Customers"
 XML_ROW_TAG = "Customer"
 
+# Each record that the validator stores carries the id of its upload under this name.
+UPLOAD_FIELD = "_upload_id"
+
 
 @dataclass(frozen=True, eq=False)
 class Feed:
     """One kind of delivered record.
 
-    ``required`` and ``optional`` map the field names that senders use in files to the column
-    names used in tables.
+    Attributes:
+        name: What reports call the feed.
+        folder: Its folder in each zone.
+        file_format: The format, and the ending, of its files.
+        table: The Parquet table of its unchecked records.
+        required: The fields that the rules check, from their names in files to those in tables.
+        optional: Likewise the known fields that may be missing.
     """
 
     name: str

@@ -11,7 +11,14 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as Spark reports it: absolute, with its scheme and without a closing slash."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     file_system, location = locate(spark, path)
     return file_system.exists(location)
 

@@ -1,7 +1,8 @@
 """Strict conversions from delivered text to typed values; a text that breaks the rule gives null.
 
 Casts alone are too lenient (they take ``' 7'``, ``'1d'`` or ``'2024-01-05T10:00'``), so a pattern
-decides what is allowed and the cast only checks the range.
+decides what is allowed before the cast sees it. That also keeps bad values cheap: a ``try_cast``
+that fails builds an exception internally, which costs as much as thousands of good rows.
 """
 
 from __future__ import annotations
@@ -13,17 +14,23 @@ from custview.functions.text import trimmed
 
 AMOUNT_TYPE = "decimal(18,2)"
 
-_DIGITS = r"\A[0-9]++\z"
+_AMOUNT_DIGITS = 18
+_LARGEST_ID = str(2**63 - 1)
+
+_PADDING = r"\p{IsWhite_Space}*+"
+_ID = r"\A0*[0-9]{1,19}\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
-_RATING = r"\A\p{IsWhite_Space}*+\+?0*+([1-5])\p{IsWhite_Space}*+\z"
+_RATING = rf"\A{_PADDING}\+?0*+([1-5]){_PADDING}\z"
 _EVERYDAY_AMOUNT = r"\A[1-9][0-9]*+\.?[0-9]*+\z"
-_POSITIVE_NUMBER = r"\A\+?(?=[0.]*+[1-9])[0-9]*+\.?[0-9]*+(?:[eE][+-]?[0-9]++)?\z"
+_POSITIVE_NUMBER = rf"\A{_PADDING}\+?(?=[0.]*+[1-9])[0-9]*+\.?[0-9]*+(?:[eE][+-]?[0-9]++)?{_PADDING}\z"
 _EXPONENT = r"[eE]([+-]?[0-9]+)"
 
 
 def parse_id(text: Column) -> Column:
     """ASCII digits, with nothing around them, whose value fits 64 bits."""
-    return F.when(text.rlike(_DIGITS), text.try_cast("bigint"))
+    width = len(_LARGEST_ID)
+    fits = (F.octet_length(text) < width) | (F.right(text, F.lit(width)) <= _LARGEST_ID)
+    return F.when(text.rlike(_ID) & fits, text.try_cast("bigint"))
 
 
 def parse_padded_id(text: Column) -> Column:
@@ -43,11 +50,10 @@ def parse_date(text: Column) -> Column:
 
 def parse_amount(text: Column) -> Column:
     """A decimal number above 0, rounded half up to cents; padding and an exponent are allowed."""
-    number = trimmed(text)
     # Rescaling 1e-999999999 would stall a task, so exponents that no digits could offset are
     # settled without the cast.
-    exponent = F.regexp_extract(F.concat(number, F.lit("e0")), _EXPONENT, 1).try_cast("double")
-    reach = F.length(number) + 18
-    unusual = F.when(exponent < -reach, "0").when(exponent <= reach, number)
-    castable = F.when(text.rlike(_EVERYDAY_AMOUNT), text).when(number.rlike(_POSITIVE_NUMBER), unusual)
+    exponent = F.regexp_extract(F.concat(text, F.lit("e0")), _EXPONENT, 1).try_cast("double")
+    reach = F.length(text) + _AMOUNT_DIGITS
+    unusual = F.when(exponent < -reach, "0").when(exponent <= reach, trimmed(text))
+    castable = F.when(text.rlike(_EVERYDAY_AMOUNT), text).when(text.rlike(_POSITIVE_NUMBER), unusual)
     return castable.try_cast(AMOUNT_TYPE)

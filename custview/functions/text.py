@@ -14,12 +14,14 @@ _UNPADDED = r"(?s)\P{IsWhite_Space}(?:.*\P{IsWhite_Space})?|\z"
 
 
 def trimmed(text: Column) -> Column:
+    """The text without the white space at both ends."""
     return F.regexp_extract(text, _UNPADDED, 0)
 
 
 def has_text(text: Column) -> Column:
     """False for null, empty and white-space-only text; never null."""
-    return text.isNotNull() & text.rlike(r"\P{IsWhite_Space}")
+    # Nearly all values start with a visible ASCII character, and then needn't be decoded at all.
+    return text.isNotNull() & (text.between("!", "~") | text.rlike(r"\P{IsWhite_Space}"))
 
 
 def words(text: Column) -> Column:
@@ -28,4 +30,5 @@ def words(text: Column) -> Column:
 
 
 def xml_safe(text: Column) -> Column:
+    """The text with U+FFFD in place of each character that XML can't hold."""
     return F.regexp_replace(text, _NOT_XML, REPLACEMENT)

@@ -1,7 +1,8 @@
 """Joins that stay balanced when one key, such as the walk-in account, holds much of the data.
 
 Adaptive execution can't split such a join when the other side comes straight out of an
-aggregation on the join key, which is the usual case here. So busy keys are handled explicitly.
+aggregation on the join key, which is the usual case here. So busy keys are salted: their rows are
+*dealt* over several *lanes*, their partner rows are *repeated* in each, and the lane joins the key.
 """
 
 from __future__ import annotations
@@ -11,20 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_SHARE = 0.001
+from custview.sizing import MIB, estimated_bytes, fits_broadcast
+
+BUSY_KEY_SHARE = 0.001
 MAX_LANES = 1024
 LANE = "_lane"
 
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which comes from file sizes and costs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+# Busy keys are told from about this much of the key column, however long it is.
+_PROBE_BYTES = 64 * MIB
 
 
 def lookup(
@@ -37,27 +32,32 @@ def lookup(
     sized_like: DataFrame | None = None,
     has_copies: bool = False,
 ) -> DataFrame:
-    """Join ``facts`` to a ``dimension`` that has one or a few rows per key (inner, left, semi or anti).
-
-    A dimension that passes the size check is broadcast. Otherwise the facts of each busy key are
-    dealt over many lanes by their content, and only those keys' dimension rows are repeated per
-    lane. Exact copies would all take the same lane, so with ``has_copies`` the busy keys skip the
-    shuffle instead and meet a broadcast of their own few dimension rows.
-
-    Two hints affect the speed, never the result. ``keys_like`` is cheaper to scan than ``facts``
-    and has about the same key distribution. ``sized_like`` is about as large as ``dimension``, for
-    dimensions that come out of joins, whose size the optimizer overestimates by far.
+    """Give the rows of ``facts.join(dimension, on, how)`` without sending a busy key to one task.
+
+    A dimension that passes the size check is broadcast. Otherwise the join is a shuffle in which
+    only the busy keys are salted. The keyword arguments affect the speed, never the result.
+
+    Args:
+        facts: The large side.
+        dimension: The side with one or a few rows per key.
+        on: The key columns.
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        keys_like: Has about the key distribution of ``facts`` but is cheaper to scan.
+        sized_like: Is at least as large as ``dimension``. It is checked in place of a dimension
+            that comes out of a join, whose size the optimizer can't tell.
+        has_copies: Whether ``facts`` may hold masses of equal rows, which would all take the same
+            lane. Busy keys then skip the shuffle and meet a broadcast of just their own partners.
     """
     on = list(on)
     if fits_broadcast(dimension if sized_like is None else sized_like):
         return facts.join(F.broadcast(dimension), on, how)
 
-    is_hot = _is_hot_key(facts if keys_like is None else keys_like, on)
+    is_busy = _is_busy_key(facts if keys_like is None else keys_like, on)
     if has_copies:
-        hot = facts.where(is_hot).join(F.broadcast(dimension.where(is_hot)), on, how)
-        return facts.where(~is_hot).join(dimension, on, how).unionByName(hot)
+        busy = facts.where(is_busy).join(F.broadcast(dimension.where(is_busy)), on, how)
+        return facts.where(~is_busy).join(dimension, on, how).unionByName(busy)
 
-    lanes = F.when(is_hot, lane_limit(facts)).otherwise(1)
+    lanes = F.when(is_busy, lane_limit(facts)).otherwise(1)
     return dealt(facts, lanes).join(repeated(dimension, lanes), [*on, LANE], how).drop(LANE)
 
 
@@ -76,10 +76,13 @@ def repeated(rows: DataFrame, lanes: Column, name: str = LANE) -> DataFrame:
     return rows.withColumn(name, F.explode(F.sequence(F.lit(0), lanes - 1)))
 
 
-def _is_hot_key(rows: DataFrame, on: Sequence[str]) -> Column:
-    """A test that holds for every key above ``HOT_KEY_SHARE``, and for at most 1/share keys in all."""
+def _is_busy_key(rows: DataFrame, on: Sequence[str]) -> Column:
+    """A test that holds for the keys above ``BUSY_KEY_SHARE``, and for at most 1/share keys in all."""
     digest = f"xxhash64({', '.join(on)})"
-    frequent = rows.select(F.expr(digest).alias("key")).stat.freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    keys = rows.select(F.expr(digest).alias("key"))
+    # The lower limit keeps the probe useful where a join has inflated the estimate.
+    fraction = max(1e-4, min(1.0, _PROBE_BYTES / max(estimated_bytes(keys), 1)))
+    frequent = keys.sample(fraction, seed=0).stat.freqItems(["key"], BUSY_KEY_SHARE).first()[0]
     if not frequent:
         return F.lit(False)
     return F.expr(f"{digest} IN ({', '.join(f'{key}L' for key in frequent)})")

@@ -1,4 +1,4 @@
-"""Cut whole uploaded files into records, inside Spark tasks. No rule is checked here.
+"""Cut one uploaded file into records. This runs inside Spark tasks; no record rule is checked here.
 
 Spark's own readers can't take this step, because they forgive what the validator must notice. They
 return the records before the break of a cut-off file, ignore text after a JSON document, don't tell
@@ -15,28 +15,23 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 from xml.etree import ElementTree
 
-import pyarrow as pa
-
-from custview.feeds import CUSTOMERS, FEEDBACK, FEEDS, PURCHASES, XML_ROW_TAG
+from custview.feeds import CUSTOMERS, FEEDBACK, PURCHASES, UPLOAD_FIELD, XML_ROW_TAG
 from custview.functions.text import REPLACEMENT
 from custview.session import ship_with_tasks
 
+# What can become of a file.
 PROCESSED = "processed"
 IGNORED = "ignored"
 UNREADABLE = "unreadable"
 UNPARSEABLE = "unparseable"
 BROKEN = (UNREADABLE, UNPARSEABLE)
 
-# Each record in a zone carries the id of the upload it came from under this name.
-UPLOAD_FIELD = "_upload_id"
-
-_ROWS_PER_BATCH = 10_000
-_FIELD_OF_COLUMN = {feed.name: {column: field for field, column in feed.required.items()} for feed in FEEDS}
 _XML_FIELDS = tuple(CUSTOMERS.required)
 _CSV_FIELDS = tuple(FEEDBACK.required)
 _JSON_NUMBER_FIELDS = ("CustomerID", "Amount")
 _JSON_ELEMENT_START = re.compile(r"\s*[\[,]\s*")
-_LONE_SURROGATE = re.compile(f"[{chr(0xD800)}-{chr(0xDFFF)}]")
+_JSON_SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
+_SURROGATE = re.compile(f"[{chr(0xD800)}-{chr(0xDFFF)}]")
 _LONE_RETURN = re.compile(r"\r(?!\n)")
 # Decoded UTF-8 never holds a surrogate, so one can stand in for another character.
 _RETURN_MASK = chr(0xD800)
@@ -45,7 +40,13 @@ ship_with_tasks(__name__)
 
 
 class Record(NamedTuple):
-    """``zone_text`` is the record as a zone stores it, extra fields included; CSV also needs its header."""
+    """One record of a file.
+
+    Attributes:
+        fields: Every field that the record has, by name; None where it holds no usable text.
+        zone_text: The record as a zone stores it, in its feed's format and with its extra fields.
+        zone_header: The header line that a CSV ``zone_text`` belongs under.
+    """
 
     fields: dict[str, str | None]
     zone_text: str | None = None
@@ -53,7 +54,10 @@ class Record(NamedTuple):
 
 
 def read_file(feed: str | None, content: bytes, upload_id: int | None = None) -> tuple[str, list[Record]]:
-    """A file's status and records. Zone texts take extra work and are made only with an ``upload_id``."""
+    """A file's status and records. A broken file has no records, not even those before the break.
+
+    Zone texts take extra work and name their upload, so they are made only with an ``upload_id``.
+    """
     try:
         text = content.decode("utf-8-sig")
     except UnicodeDecodeError:
@@ -66,51 +70,19 @@ def read_file(feed: str | None, content: bytes, upload_id: int | None = None) ->
         return UNPARSEABLE, []
 
 
-def cut_batches(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """From batches of uploads to batches of their records, with the columns that ``schema`` names."""
-    for uploads in batches:
-        made = [name for name in schema.names if name not in uploads.schema.names]
-        origins, columns = [], {name: [] for name in made}
-        for place, (upload_id, feed) in enumerate(zip(uploads["upload_id"].to_pylist(), uploads["feed"].to_pylist())):
-            content = uploads["file_bytes"][place].as_py()
-            status, records = read_file(feed, content, upload_id if "zone_text" in made else None)
-            origins += [place] * max(len(records), 1)
-            for name in made:
-                columns[name] += _record_values(name, feed, records) if records else [_file_value(name, status, content)]
-            if len(origins) >= _ROWS_PER_BATCH or place == len(uploads) - 1:
-                repeated = {name: uploads[name].take(origins) for name in schema.names if name not in made}
-                yield pa.RecordBatch.from_pydict(repeated | columns, schema)
-                origins, columns = [], {name: [] for name in made}
-
-
-def _record_values(column: str, feed: str, records: Sequence[Record]) -> list:
-    if field := _FIELD_OF_COLUMN[feed].get(column):
-        return [record.fields.get(field) for record in records]
-    if column in Record._fields:
-        return [getattr(record, column) for record in records]
-    if column == "field_names":
-        return [list(record.fields) for record in records]
-    if column == "record_no":
-        return list(range(1, len(records) + 1))
-    return [PROCESSED if column == "status" else None] * len(records)
-
-
-def _file_value(column: str, status: str, content: bytes) -> object:
-    return {"status": status, "record_no": 0, "broken_bytes": content if status in BROKEN else None}.get(column)
-
-
 def _cut_xml(text: str, upload_id: int | None) -> Iterator[Record]:
+    """One record per row element at any depth below the root. Of doubled children the first counts."""
     root = ElementTree.fromstring(text)
     for element in root.iter(XML_ROW_TAG):
         if element is not root:
             firsts = {child.tag: child for child in reversed(element)}
             fields = {name: child.text for name, child in firsts.items()}
-            checked = [firsts[name] for name in _XML_FIELDS if name in firsts]
-            yield Record(fields) if upload_id is None else Record(fields, _xml_text(element, checked, upload_id))
+            yield Record(fields, None if upload_id is None else _xml_text(element, firsts, upload_id))
 
 
-def _xml_text(element: ElementTree.Element, checked: list[ElementTree.Element], upload_id: int) -> str:
-    """The texts that were checked come first and plain, so that every reader takes the same ones."""
+def _xml_text(element: ElementTree.Element, firsts: dict[str, ElementTree.Element], upload_id: int) -> str:
+    """The texts that get checked come first and plain, so that every reader takes the same ones."""
+    checked = [firsts[name] for name in _XML_FIELDS if name in firsts]
     stored = ElementTree.Element(element.tag, {**element.attrib, UPLOAD_FIELD: str(upload_id)})
     for child in checked:
         ElementTree.SubElement(stored, child.tag, child.attrib).text = child.text
@@ -127,16 +99,23 @@ def _reject_constant(name: str) -> None:
 
 
 def _cut_json(text: str, upload_id: int | None) -> Iterator[Record]:
+    """One record per array element, or one for a lone object. A member of the wrong type has no text."""
     decoder = json.JSONDecoder(parse_int=_NumberText, parse_float=_NumberText, parse_constant=_reject_constant)
     elements = decoder.decode(text)
     if isinstance(elements, dict):
         elements, text = [elements], f"[{text}]"
     elif not isinstance(elements, list):
         raise ValueError("neither an array nor an object")
+    has_surrogates = _JSON_SURROGATE_ESCAPE.search(text)
     end = 0
     for element in elements:
         members = element if isinstance(element, dict) else {}
-        fields = {_encodable(name): _json_field(name, value) for name, value in members.items()}
+        fields = {
+            name: value if type(value) is str or (type(value) is _NumberText and name in _JSON_NUMBER_FIELDS) else None
+            for name, value in members.items()
+        }
+        if has_surrogates:
+            fields = {_encodable(name): value and _encodable(value) for name, value in fields.items()}
         if upload_id is None:
             yield Record(fields)
             continue
@@ -147,17 +126,13 @@ def _cut_json(text: str, upload_id: int | None) -> Iterator[Record]:
         yield Record(fields, f'{opening}, "{UPLOAD_FIELD}": {upload_id}}}')
 
 
-def _json_field(name: str, value: object) -> str | None:
-    counts = isinstance(value, str) and (name in _JSON_NUMBER_FIELDS or not isinstance(value, _NumberText))
-    return _encodable(value) if counts else None
-
-
 def _encodable(text: str) -> str:
     """JSON escapes can name half a character, which UTF-8 can't hold."""
-    return text if text.isascii() else _LONE_SURROGATE.sub(REPLACEMENT, text)
+    return text if text.isascii() else _SURROGATE.sub(REPLACEMENT, text)
 
 
 def _cut_csv(text: str, upload_id: int | None) -> Iterator[Record]:
+    """One record per row, under the file's own header. Zones get the required columns first."""
     header, *rows = _csv_rows(text) or [[]]
     place_of = {name: place for place, name in enumerate(header)}
     extra_places = sorted(set(range(len(header))) - {place_of.get(name) for name in _CSV_FIELDS})

@@ -2,49 +2,61 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import islice
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from custview import filesystem
-from custview.feeds import FEEDS, RAW
+from custview.feeds import FEEDS, RAW, Feed
 from custview.functions.object_keys import feed_name
-from custview.sources.cutting import cut_batches
+from custview.session import ship_with_tasks
+from custview.sizing import KIB, TIB, spread
+from custview.sources.cutting import BROKEN, Record, read_file
 
-# Further columns that ``cut_records`` can deliver.
+# Further columns that ``cut_records`` can deliver, besides the feeds' optional ones.
 ZONE_TEXTS = "zone_text string, zone_header string"
 BROKEN_BYTES = "broken_bytes binary"
 FIELD_NAMES = "field_names array<string>"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_VALUE_COLUMNS = dict.fromkeys(column for feed in FEEDS for column in feed.required.values())
+_REQUIRED_COLUMNS = dict.fromkeys(f"{column} string" for feed in FEEDS for column in feed.required.values())
+_FIELD_OF_COLUMN = {column: field for feed in FEEDS for field, column in feed.fields.items()}
+_BYTES_PER_CUTTING_TASK = 384 * KIB
+_ROWS_PER_BATCH = 10_000
 
+ship_with_tasks(__name__)
 
-def read_uploads(spark: SparkSession, raw_folder: str) -> DataFrame:
-    """Every file below the raw zone's folder. A file that was written again is a new upload."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(raw_folder)
-    return _as_uploads(files, raw_folder)
 
+def read_uploads(spark: SparkSession, raw_folder: str, names: str = "*") -> DataFrame:
+    """The files below the raw zone's folder whose names match a glob. A rewritten file is a new upload."""
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
+    return _as_uploads(reader.load(raw_folder), raw_folder)
 
-def stream_uploads(spark: SparkSession, raw_folder: str, max_batch_bytes: int = 2**40) -> DataFrame:
+
+def stream_uploads(spark: SparkSession, raw_folder: str, max_batch_bytes: int = TIB) -> DataFrame:
     """The files that appear below the raw zone's folder. A stream sees each path only once."""
     reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
     return _as_uploads(reader.load(raw_folder, "binaryFile", _FILE_SCHEMA), raw_folder)
 
 
-def _as_uploads(files: DataFrame, raw_folder: str) -> DataFrame:
-    file_system, folder = filesystem.locate(files.sparkSession, raw_folder)
-    below = F.substr("path", F.lit(len(file_system.makeQualified(folder).toString().rstrip("/")) + 1))
-    key = F.concat(F.lit(RAW), below)
-    return files.select(
-        F.xxhash64(key, "modificationTime", "length").alias("upload_id"),
-        key.alias("object_key"),
-        F.col("modificationTime").alias("arrived_at"),
-        F.col("content").alias("file_bytes"),
-    )
+def read_delivered_records(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
+    """A feed's record table, straight from a folder of files as senders deliver them.
+
+    Files of other types are passed over. A broken file fails the read, as nothing here could
+    quarantine it; folders that may hold such files go through the validator instead.
+    """
+    uploads = read_uploads(spark, folder, f"*.{feed.file_format}")
+    records = cut_records(uploads, *(f"{column} string" for column in feed.optional.values()))
+    complaint = F.raise_error(F.concat_ws(" is ", "object_key", "status"))
+    is_record = F.when(F.col("status").isin(*BROKEN), complaint).otherwise(F.col("record_no") > 0)
+    return records.where(is_record).select(*feed.columns, F.col("object_key").alias("source_file"), "arrived_at")
 
 
 def cut_records(uploads: DataFrame, *more_columns: str) -> DataFrame:
@@ -52,7 +64,7 @@ def cut_records(uploads: DataFrame, *more_columns: str) -> DataFrame:
 
     ``record_no`` counts from 1. An upload without records gets one row too, with number 0.
     """
-    described = uploads.select(
+    described = spread(uploads, "upload_id", _BYTES_PER_CUTTING_TASK).select(
         "upload_id",
         "object_key",
         "arrived_at",
@@ -60,6 +72,59 @@ def cut_records(uploads: DataFrame, *more_columns: str) -> DataFrame:
         F.octet_length("file_bytes").cast("bigint").alias("size_bytes"),
         "file_bytes",
     )
-    added = ["status string", "record_no int", *(f"{column} string" for column in _VALUE_COLUMNS), *more_columns]
-    schema = StructType([*described.drop("file_bytes").schema, *StructType.fromDDL(", ".join(added))])
-    return described.mapInArrow(partial(cut_batches, schema=to_arrow_schema(schema)), schema)
+    added = StructType.fromDDL(", ".join(["status string", "record_no int", *_REQUIRED_COLUMNS, *more_columns]))
+    schema = StructType([*described.drop("file_bytes").schema, *added])
+    return described.mapInArrow(partial(_cut_batches, schema=to_arrow_schema(schema)), schema)
+
+
+def _as_uploads(files: DataFrame, raw_folder: str) -> DataFrame:
+    folder = filesystem.qualified(files.sparkSession, raw_folder)
+    key = F.concat(F.lit(RAW), F.substr("path", F.lit(len(folder) + 1)))
+    return files.select(
+        F.xxhash64(key, "modificationTime", "length").alias("upload_id"),
+        key.alias("object_key"),
+        F.col("modificationTime").alias("arrived_at"),
+        F.col("content").alias("file_bytes"),
+    )
+
+
+class _Cut(NamedTuple):
+    """A result row in the making. ``origin`` is its upload's place in the input batch."""
+
+    origin: int
+    status: str
+    record_no: int
+    broken_bytes: bytes | None
+    fields: dict[str, str | None]
+    zone_text: str | None
+    zone_header: str | None
+
+    @property
+    def field_names(self) -> list[str]:
+        return list(self.fields)
+
+
+def _cut_batches(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """From batches of uploads to bounded batches of their records, with the columns that ``schema`` names."""
+    for uploads in batches:
+        pending = _cut_uploads(uploads, with_zone_texts="zone_text" in schema.names)
+        while cuts := list(islice(pending, _ROWS_PER_BATCH)):
+            inherited = uploads.drop_columns("file_bytes").take([cut.origin for cut in cuts])
+            own = [_column_values(name, cuts) for name in schema.names[inherited.num_columns :]]
+            yield pa.record_batch([*inherited.columns, *own], schema=schema)
+
+
+def _cut_uploads(uploads: pa.RecordBatch, *, with_zone_texts: bool) -> Iterator[_Cut]:
+    for place, (upload_id, feed) in enumerate(zip(uploads["upload_id"].to_pylist(), uploads["feed"].to_pylist())):
+        content = uploads["file_bytes"][place].as_py()
+        status, records = read_file(feed, content, upload_id if with_zone_texts else None)
+        if not records:
+            yield _Cut(place, status, 0, content if status in BROKEN else None, *Record({}))
+        for record_no, record in enumerate(records, start=1):
+            yield _Cut(place, status, record_no, None, *record)
+
+
+def _column_values(column: str, cuts: Sequence[_Cut]) -> list:
+    if field := _FIELD_OF_COLUMN.get(column):
+        return [cut.fields.get(field) for cut in cuts]
+    return [getattr(cut, column) for cut in cuts]

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from custview.operators.skew import estimated_bytes
 from custview.session import session_settings
+from custview.sizing import estimated_bytes
 from custview.sources.tables import stacked
 from custview.workspace import concurrently, new_folder
 
