@@ -3,40 +3,55 @@
 from __future__ import annotations
 
 import argparse
-import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custview.feeds import RAW
+from custview.feeds import FEEDS
 from custview.jobs import golden
 from custview.jobs.lake import Lake
 from custview.jobs.outbox import Outbox
 from custview.jobs.run_log import RunLog
 from custview.operators import alarms, notices
-from custview.plans import customers, estimates, intake, monitoring, publishing, quality, reports, sentiment, streams
+from custview.operators.curation import Feeds
+from custview.plans.catalog import QUERIES, purpose_of, register_views
 from custview.sentiment import classifier
-from custview.sentiment.hosted import HttpClient, hosted_scorer, with_retries
+from custview.sentiment.clients import HttpClient, with_retries
+from custview.sentiment.hosted import HostedScorer
 from custview.sentiment.labels import Scorer, usable_labels
 from custview.sentiment.lexicon import lexicon_scorer
 from custview.session import build_session
-from custview.sinks.tables import Table, VersionedFolder
-from custview.sources.tables import read_as
-from custview.sources.uploads import read_uploads, stream_uploads
+from custview.sinks.tables import VersionedFolder
+from custview.sources.tables import SCHEMAS, read_as, read_records, table_path
+from custview.sources.uploads import read_delivered_records, read_uploads, stream_uploads
 from custview.streaming.intake import validate_uploads
 from custview.streaming.running import StreamSettings
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in (intake, quality, customers, publishing, sentiment, reports, monitoring, streams, estimates)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+_READERS = {"files": read_delivered_records, "parquet": read_records}
+
+_OPTION_HELP = {
+    "lake": "the folder that holds raw/ and receives the zones",
+    "target": "where to publish: a folder or a JDBC address",
+    "data": "the folder with the Parquet input tables",
+    "notices": "a Parquet table of file-arrival notices",
+    "rules": "a Parquet table of alarm rules",
+    "labels": "a Parquet table of hand-labelled feedback",
+    "model": "the folder that keeps the classifier",
+    "job_name": "what the run log calls this job",
+    "customers_path": "the customer records",
+    "purchases_path": "the purchase records",
+    "feedback_path": "the feedback records",
+    "log_table": "the folder of the run log",
+    "dq_score": "the validator's percentage of valid records, for the run log",
+    "error_count": "the validator's number of invalid records, for the run log",
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name; by default those of the process."""
     options = _parser().parse_args(arguments)
     options.command(options)
 
@@ -44,36 +59,49 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _validate(options: argparse.Namespace) -> None:
     """Sort the new files in the lake's raw folder into the zones."""
     lake = Lake(build_session(), options.lake)
-    lake.load(_raw_files(lake)).ledger.show(truncate=False)
+    lake.load(read_uploads(lake.spark, lake.raw_folder)).ledger.show(truncate=False)
 
 
 def _answer(options: argparse.Namespace) -> None:
     """Validate the raw files that arrival notices name."""
     lake = Lake(build_session(), options.lake)
     events = read_as(lake.spark, "arrival_events", options.notices)
-    notices.answer_notices(events, _raw_files(lake), lake.validate).show(truncate=False)
+    notices.answer_notices(events, read_uploads(lake.spark, lake.raw_folder), lake.validate).show(truncate=False)
 
 
 def _watch(options: argparse.Namespace) -> None:
     """Validate files as they land in the lake's raw folder."""
     lake = Lake(build_session(), options.lake)
-    interval = timedelta(seconds=float(options.every_seconds)) if options.every_seconds else None
-    uploads = stream_uploads(lake.spark, f"{lake.root}/{RAW}")
-    validate_uploads(uploads, lake, StreamSettings(f"{lake.root}/progress", interval)).awaitTermination()
+    interval = timedelta(seconds=options.every_seconds) if options.every_seconds else None
+    settings = StreamSettings(f"{lake.root}/progress", interval)
+    validate_uploads(stream_uploads(lake.spark, lake.raw_folder), lake, settings).awaitTermination()
 
 
 def _run(options: argparse.Namespace) -> None:
     """The whole flow: validate new raw files, pass the quality gate, publish the detail table."""
     lake = Lake(build_session(), options.lake)
     scorer = _scorer(lake.spark, options, f"{lake.root}/model_calls")
-    golden.run_from_files(lake, _raw_files(lake), scorer, log_table=_log_table(lake), target=options.target).show()
+    uploads = read_uploads(lake.spark, lake.raw_folder)
+    golden.run_from_files(lake, uploads, scorer, log_table=_log_table(lake), target=options.target).show()
 
 
 def _batch(options: argparse.Namespace) -> None:
-    """The batch job alone, over three Parquet record tables."""
+    """The batch job alone, over three folders of XML, JSON and CSV files or three Parquet tables."""
     parameters = golden.RunParameters.from_text(vars(options))
     spark = build_session()
-    print(golden.run_batch_job(spark, parameters, _scorer(spark, options, f"{parameters.log_table}_model_calls")))
+    scorer = _scorer(spark, options, f"{parameters.log_table}_model_calls")
+    read = partial(_READERS[options.inputs], spark)
+    print(golden.run_batch_job(spark, parameters, scorer, read, complete_only=not options.keep_incomplete))
+
+
+def _profiles(options: argparse.Namespace) -> None:
+    """Publish the table with one row per customer."""
+    spark = build_session()
+    inputs = [table_path(options.data, feed.table) for feed in FEEDS]
+    target = golden.open_target(spark, options.target, golden.PROFILES_TABLE)
+    with RunLog(spark, options.log_table).track(golden.PROFILES_JOB_NAME, inputs) as run:
+        golden.publish_profiles(Feeds.read(spark, options.data), target, run)
+    print(run)
 
 
 def _train(options: argparse.Namespace) -> None:
@@ -88,28 +116,35 @@ def _train(options: argparse.Namespace) -> None:
 def _monitor(options: argparse.Namespace) -> None:
     """Add the lake's alarms, failed runs and low-quality runs to its outbox."""
     lake = Lake(build_session(), options.lake)
-    rules, entries = read_as(lake.spark, "alarm_rules", options.rules), RunLog(lake.spark, _log_table(lake)).entries()
+    rules = read_as(lake.spark, "alarm_rules", options.rules)
+    entries = RunLog(lake.spark, _log_table(lake)).entries()
     outbox = Outbox(lake.spark, f"{lake.root}/outbox", alarms.NOTIFICATION_COLUMNS)
     outbox.add(alarms.notifications(lake.metrics.read(), rules, entries)).show(truncate=False)
 
 
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
-    result = QUERIES[options.name](build_session(), options.data)
-    if options.out:
-        result.write.parquet(options.out)
-    else:
-        result.show()
+    _deliver(QUERIES[options.name](build_session(), options.data), options.out)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    """Run a Spark SQL statement over input tables and the results of ready-made queries."""
+    spark = build_session()
+    register_views(spark, options.data, options.view)
+    _deliver(spark.sql(options.statement), options.out)
 
 
 def _list(_options: argparse.Namespace) -> None:
     """List the ready-made queries."""
-    for name, function in QUERIES.items():
-        print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+    for name in QUERIES:
+        print(f"{name}: {purpose_of(name)}")
 
 
-def _raw_files(lake: Lake) -> DataFrame:
-    return read_uploads(lake.spark, f"{lake.root}/{RAW}")
+def _deliver(result: DataFrame, out: str | None) -> None:
+    if out:
+        result.write.parquet(out)
+    else:
+        result.show()
 
 
 def _log_table(lake: Lake) -> str:
@@ -120,7 +155,7 @@ def _scorer(spark: SparkSession, options: argparse.Namespace, call_log: str) ->
     if options.lexicon:
         return lexicon_scorer(read_as(spark, "sentiment_lexicon", options.lexicon))
     if options.model_url:
-        return hosted_scorer(with_retries(HttpClient(options.model_url)), Table(spark, call_log))
+        return HostedScorer(spark, with_retries(HttpClient(options.model_url)), call_log)
     model = classifier.load(VersionedFolder(spark, options.model))
     if model is None:
         raise SystemExit(f"there is no model in {options.model}")
@@ -135,21 +170,39 @@ def _parser() -> argparse.ArgumentParser:
         own = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__, description=command.__doc__)
         own.set_defaults(command=command)
         for name in required:
-            own.add_argument(f"--{name.replace('_', '-')}", required=True)
+            own.add_argument(f"--{name.replace('_', '-')}", required=True, help=_OPTION_HELP[name])
         return own
 
+    run = add(_run, "lake", "target")
     add(_validate, "lake")
     add(_answer, "lake", "notices")
-    add(_watch, "lake").add_argument("--every-seconds", help="keep running; by default it catches up and stops")
-    for job in add(_run, "lake", "target"), add(_batch, *(field.name for field in fields(golden.RunParameters))):
-        scorer = job.add_mutually_exclusive_group(required=True)
-        scorer.add_argument("--lexicon", help="label feedback with this Parquet word list")
-        scorer.add_argument("--model", help="label feedback with the classifier in this folder")
-        scorer.add_argument("--model-url", help="label feedback with the hosted model at this address")
+    watch = add(_watch, "lake")
+    batch = add(_batch, *(field.name for field in fields(golden.RunParameters)))
+    add(_profiles, "data", "target", "log_table")
     add(_train, "labels", "model")
     add(_monitor, "lake", "rules")
     query = add(_query, "data")
-    query.add_argument("name", choices=QUERIES, metavar="name")
-    query.add_argument("--out", help="write the result to this new Parquet folder")
+    sql = add(_sql, "data")
     add(_list)
+
+    watch.add_argument("--every-seconds", type=float, help="keep running; by default it catches up and stops")
+    batch.add_argument("--inputs", choices=_READERS, default="files", help="what the three paths hold")
+    batch.add_argument("--keep-incomplete", action="store_true", help="also publish rows that lack optional fields")
+    query.add_argument("name", choices=QUERIES, metavar="name", help="a name that the list command shows")
+    sql.add_argument("statement", help="the statement to run")
+    sql.add_argument(
+        "--view",
+        action="append",
+        required=True,
+        choices=[*SCHEMAS, *QUERIES],
+        metavar="NAME",
+        help="an input table or query that the statement reads; may be repeated",
+    )
+    for job in run, batch:
+        scorer = job.add_mutually_exclusive_group(required=True)
+        scorer.add_argument("--lexicon", help="label feedback with this Parquet word list")
+        scorer.add_argument("--model", help="label feedback with the classifier in this folder")
+        scorer.add_argument("--model-url", help="label feedback with the hosted model at this address")
+    for question in query, sql:
+        question.add_argument("--out", help="write the result to this new Parquet folder instead of showing it")
     return parser

@@ -38,10 +38,12 @@ class Feed:
 
     @property
     def fields(self) -> dict[str, str]:
+        """All known fields, the required ones first."""
         return self.required | self.optional
 
     @property
     def columns(self) -> list[str]:
+        """The names that tables give to all known fields."""
         return list(self.fields.values())
 
 

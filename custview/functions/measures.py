@@ -9,6 +9,7 @@ TOTAL_TYPE = "decimal(28,2)"
 
 
 def or_zero(value: Column | str) -> Column:
+    """The value, or 0 where it is null."""
     return F.coalesce(value, F.lit(0))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,10 +25,12 @@ def period_number(time: Column, seconds: Column | int) -> Column:
 
 
 def period_start(time: Column, seconds: int) -> Column:
+    """The start of the period of this length that holds the time."""
     return F.timestamp_seconds(period_number(time, seconds) * seconds)
 
 
 def utc_date(time: Column) -> Column:
+    """The UTC day that holds the time."""
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
@@ -36,4 +40,10 @@ def utc_month(time: Column) -> Column:
 
 
 def micros_between(start: Column, end: Column) -> Column:
+    """The exact time from start to end, in microseconds."""
     return F.unix_micros(end) - F.unix_micros(start)
+
+
+def micros(length: timedelta) -> int:
+    """A length of time in microseconds, to compare with ``micros_between``."""
+    return length // timedelta(microseconds=1)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custview import filesystem
-from custview.feeds import CUSTOMERS, FEEDBACK, FEEDS, PURCHASES, VALIDATED, ZONES, Feed
+from custview.feeds import CUSTOMERS, ERROR, FEEDBACK, FEEDS, PURCHASES, VALIDATED, ZONES, Feed
 from custview.functions.measures import or_zero
 from custview.functions.text import has_text
 from custview.functions.times import utc_month
@@ -27,29 +27,31 @@ _MAIN_TEXT = {CUSTOMERS: "customer_name", PURCHASES: "product", FEEDBACK: "feedb
 
 
 class ZoneExport:
-    """All records as XML, JSON and CSV files, in one folder per zone and feed."""
+    """All records as XML, JSON and CSV files, in the folders ``<feed folder>/zone=<zone>``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.exports = VersionedFolder(spark, root)
 
     def write(self, feeds: Feeds) -> None:
-        """Replace the export. Records keep their delivered text, and an empty side gets no folder."""
+        """Replace the export, in one pass over each feed. Records keep their text; an empty side gets no folder."""
 
-        def write_side(root: str, zone: str, feed: Feed) -> None:
-            records = feeds.checked(feed).where(F.col("is_valid") == (zone == VALIDATED))
-            if not records.isEmpty():
-                fields = {field: RAW_COLUMNS.get(column, column) for field, column in feed.fields.items()}
-                dated = records.withColumn("arrived_at", F.unix_micros("arrived_at").cast("string"))
-                origin = {"_source_file": "source_file", "_arrived_micros": "arrived_at"}
-                write_columns(dated, feed, f"{root}/{zone}/{feed.folder}", fields | origin)
+        def write_feed(root: str, feed: Feed) -> None:
+            zone = F.when(F.col("is_valid"), VALIDATED).otherwise(ERROR)
+            arrived_micros = F.unix_micros("arrived_at").cast("string")
+            records = feeds.checked(feed).withColumns({"zone": zone, "arrived_micros": arrived_micros})
+            delivered = {field: RAW_COLUMNS.get(column, column) for field, column in feed.fields.items()}
+            origin = {"_source_file": "source_file", "_arrived_micros": "arrived_micros"}
+            write_columns(records, feed, f"{root}/{feed.folder}", delivered | origin, partition_by="zone")
 
         with self.exports.new_version(full=True) as root:
-            concurrently(self.spark, *[partial(write_side, root, zone, feed) for zone in ZONES for feed in FEEDS])
+            concurrently(self.spark, *[partial(write_feed, root, feed) for feed in feeds.records])
 
     def read(self, zone: str, feed: Feed) -> DataFrame:
-        folders = [f"{version.path}/{zone}/{feed.folder}" for version in self.exports.versions()]
-        return read_feed_files(self.spark, feed, [path for path in folders if filesystem.exists(self.spark, path)], feed.fields)
+        """One side of the export, as unchecked text."""
+        folders = [f"{version.path}/{feed.folder}/zone={zone}" for version in self.exports.versions()]
+        written = [folder for folder in folders if filesystem.exists(self.spark, folder)]
+        return read_feed_files(self.spark, feed, written, feed.fields)
 
     def counts(self) -> DataFrame:
         """Per feed and zone, the records that read back and the length of their main text."""
@@ -88,12 +90,14 @@ class MonthlyTables:
 
     def reload_latest_months(self, feeds: Feeds) -> None:
         """Load each feed's newest stored month again, as late deliveries call for."""
-        months = {feed: max(self.tables[feed].partitions(), default=None) for feed in feeds.records}
-        self.load(
-            Feeds({feed: _arrived_in(feeds.records[feed], date.fromisoformat(month)) for feed, month in months.items() if month})
-        )
+        latest = {}
+        for feed, records in feeds.records.items():
+            if months := self.tables[feed].partitions():
+                latest[feed] = _arrived_in(records, date.fromisoformat(max(months)))
+        self.load(Feeds(latest))
 
     def summary(self) -> DataFrame:
+        """Records, source files, customers and amounts per stored feed and month."""
         rows = stacked(table.read().withColumn("feed", F.lit(feed.name)) for feed, table in self.tables.items())
         return rows.groupBy("feed", F.col(MONTH).alias("month_start")).agg(
             F.count("*").alias("record_count"),

@@ -24,4 +24,5 @@ class Outbox:
         return self.table.append(new)
 
     def read(self) -> DataFrame:
+        """All notifications raised so far."""
         return self.table.read()

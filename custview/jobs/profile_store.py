@@ -1,49 +1,108 @@
-"""Customer profiles that are kept current by merging increments."""
+"""Customer profiles that are kept current by merging increments, instead of being rebuilt.
 
-from __future__ import annotations
+Below its root the store keeps::
+
+    records/   the business keys seen so far with their lowest amount or rating, one version per merge
+    totals/    one row per customer id, known or not, with sums that can be added to
 
-from functools import partial
+A merge adds the increment's records to the totals. Where a key had been seen before, it takes
+back the one of the two copies that loses deduplication. Earlier records are only searched for the
+increment's keys and never summed again, so a busy account's history doesn't slow the merge down.
+"""
+
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from custview.feeds import FEEDS, Feed
-from custview.operators.curation import Feeds, deduplicate
-from custview.operators.profiles import build_profiles
-from custview.operators.skew import lookup
-from custview.sinks.tables import COMPACT_AFTER_VERSIONS, KeyedTable, Table
+from custview.functions.measures import TOTAL_TYPE, or_zero
+from custview.operators.curation import Feeds
+from custview.operators.profiles import PROFILE_COLUMNS
+from custview.sinks.tables import KeyedTable, Table
 from custview.sources.tables import stacked
-from custview.workspace import concurrently
 
+# The records of all feeds share one layout; a column that a feed doesn't have is null in its rows.
+_PROFILE_TEXTS = ["customer_name", "city"]
+_BUSINESS_KEY = ["customer_id", "product", "raw_date", "feedback"]
+_VALUES = ["amount", "rating"]
 
-class ProfileStore:
-    """The profile table, and the deduplicated records that later merges need.
 
-    Records of unknown customers are kept too, since their profile may still come. Totals are never
-    adjusted in place. They are worked out again from the stored records, for the customers that an
-    increment mentions, so merging an increment twice or finishing an interrupted merge is harmless.
-    """
+def profile_records(feeds: Feeds) -> DataFrame:
+    """The valid records of all three feeds, or streams, in the layout that ``ProfileStore.merge`` takes."""
+    return feeds.stacked(feeds.valid).select(*_BUSINESS_KEY, *_PROFILE_TEXTS, "purchase_date", *_VALUES)
+
+
+class ProfileStore:
+    """The profile table, and what later merges need to keep it equal to a full rebuild."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.records = {feed: Table(spark, f"{root}/{feed.name}") for feed in FEEDS}
-        self.profiles = KeyedTable(spark, f"{root}/profiles", ["customer_id"])
+        self.records = Table(spark, f"{root}/records")
+        self.totals = KeyedTable(spark, f"{root}/totals", ["customer_id"])
+
+    def merge(self, increment: DataFrame) -> None:
+        """Take in rows from ``profile_records``. Merging the same rows again changes no profile.
 
-    def merge(self, increment: Feeds) -> None:
-        is_first = not any(table.exists() for table in self.records.values())
-        relevant = concurrently(self.spark, *[partial(self._store, increment, feed) for feed in FEEDS])
+        The totals are committed last. The records of a merge that died before that are ignored,
+        and replaced, by the next one.
+        """
+        load, is_first = self.totals.next_load(), not self.totals.exists()
+        new = self.records.append(_lowest_per_key(increment), load)
+        entries, earlier_totals = [new.withColumn("sign", F.lit(1))], []
         if not is_first:
-            touched = stacked(rows.select("customer_id") for rows in relevant).distinct()
-            relevant = [
-                deduplicate(lookup(table.read(), touched, ["customer_id"], "left_semi"), feed)
-                for feed, table in self.records.items()
-            ]
-        self.profiles.upsert(build_profiles(*relevant))
+            entries.append(_losing_copies(self.records.read_without(load), new).withColumn("sign", F.lit(-1)))
+            touched = new.select("customer_id").distinct()
+            earlier_totals.append(self.totals.read().join(touched, "customer_id", "left_semi"))
+        self.totals.upsert(_added_up(stacked([_changes(stacked(entries)), *earlier_totals])))
+        self.records.compact(_lowest_per_key)
 
     def read(self) -> DataFrame:
-        return self.profiles.read()
+        """One profile per known customer. The totals of other ids wait until their profile comes."""
+        known = self.totals.read().where(F.col("customer_name").isNotNull())
+        return known.withColumn("avg_rating", F.try_divide("rating_sum", "feedback_count")).select(PROFILE_COLUMNS)
+
+
+def _lowest_per_key(records: DataFrame) -> DataFrame:
+    per_key = records.groupBy(*_BUSINESS_KEY, *_PROFILE_TEXTS, "purchase_date")
+    return per_key.agg(*[F.min(name).alias(name) for name in _VALUES])
+
+
+def _losing_copies(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """For each purchase or feedback that is in both, the higher of its two values."""
+
+    def keyed(records: DataFrame, side: str) -> DataFrame:
+        # As a join key, a struct also matches the nulls of the columns that a feed doesn't have.
+        counted = records.where(F.col("customer_name").isNull())
+        return counted.select(F.struct(*_BUSINESS_KEY).alias("key"), F.struct(*_VALUES).alias(side))
+
+    return (
+        keyed(earlier, "earlier")
+        .join(keyed(new, "new"), "key")
+        .groupBy("key")
+        .agg(*[F.greatest(F.min(f"earlier.{name}"), F.min(f"new.{name}")).alias(name) for name in _VALUES])
+        .select("key.customer_id", *_VALUES)
+    )
+
+
+def _changes(entries: DataFrame) -> DataFrame:
+    """What records add to their customer's totals; those with ``sign`` -1 take it away."""
+    sign = F.col("sign")
+    return entries.groupBy("customer_id", *_PROFILE_TEXTS).agg(
+        F.sum(F.when(sign > 0, F.col("amount")).otherwise(-F.col("amount"))).alias("total_spend"),
+        F.sum(F.when(F.col("amount").isNotNull(), sign)).alias("purchase_count"),
+        F.max("purchase_date").alias("last_purchase_date"),
+        F.sum(F.col("rating") * sign).alias("rating_sum"),
+        F.sum(F.when(F.col("rating").isNotNull(), sign)).alias("feedback_count"),
+    )
+
 
-    def _store(self, increment: Feeds, feed: Feed) -> DataFrame:
-        table = self.records[feed]
-        if len(table.versions()) >= COMPACT_AFTER_VERSIONS:
-            table.replace(deduplicate(table.read(), feed))
-        return table.append(increment.unique(feed))
+def _added_up(parts: DataFrame) -> DataFrame:
+    """One row of totals per customer id, under the least name and city seen for it."""
+    least_texts = F.min(F.when(F.col("customer_name").isNotNull(), F.struct(*_PROFILE_TEXTS)))
+    return parts.groupBy("customer_id").agg(
+        *[least_texts[name].alias(name) for name in _PROFILE_TEXTS],
+        F.sum("total_spend").cast(TOTAL_TYPE).alias("total_spend"),
+        or_zero(F.sum("purchase_count")).alias("purchase_count"),
+        F.max("last_purchase_date").alias("last_purchase_date"),
+        F.sum("rating_sum").alias("rating_sum"),
+        or_zero(F.sum("feedback_count")).alias("feedback_count"),
+    )

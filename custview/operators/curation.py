@@ -56,6 +56,7 @@ class Feeds:
         return cls({feed: read_table(spark, data_dir, feed.table) for feed in feeds or FEEDS})
 
     def where(self, condition: Column) -> Feeds:
+        """The same feeds with only the unchecked records that meet the condition."""
         return Feeds({feed: rows.where(condition) for feed, rows in self.records.items()})
 
     def checked(self, feed: Feed) -> DataFrame:

@@ -33,11 +33,13 @@ def cluster_profiles(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame
     customers = stage(active.select("customer_id", "total_spend", "purchase_count", "avg_rating"))
     point = _standardised(customers, [F.log1p("total_spend"), F.log1p("purchase_count"), F.col("avg_rating")])
     centres = _centres(customers.select(F.array(*point).alias("point")), segments)
-    distances = F.array(*[sum((axis - at) ** 2 for axis, at in zip(point, centre)) for centre in centres]).cast("array<double>")
+    squares = [sum((axis - at) ** 2 for axis, at in zip(point, centre)) for centre in centres]
+    distances = F.array(*squares).cast("array<double>")
     return customers.withColumn("cluster_id", F.array_position(distances, F.array_min(distances)).cast("int"))
 
 
 def _standardised(rows: DataFrame, axes: list[Column]) -> list[Column]:
+    """Each axis scaled to mean 0 and deviation 1 over the rows; a constant one becomes 0."""
     spreads = rows.agg(*[F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes]).first()
     return [
         (axis - mean) / deviation if varies else F.lit(0.0) for axis, (mean, deviation, varies) in zip(axes, spreads)
@@ -95,4 +97,6 @@ def repeat_purchase_chances(feeds: Feeds, cut: date, horizon: timedelta = REPEAT
     else:
         current = LogisticRegression(regParam=0.01, tol=1e-4).fit(earlier).transform(current)
         probability = vector_to_array(F.col("probability"))[1]
-    return current.select("customer_id", "past_purchases", "days_since_last", "bought_again", probability.alias("probability"))
+    return current.select(
+        "customer_id", "past_purchases", "days_since_last", "bought_again", probability.alias("probability")
+    )

@@ -67,13 +67,15 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     That least node itself gets no edge. Each pass is stored, which keeps the plans short and bounds
     the work that a lost executor costs.
     """
-    edges = stage(edges.where(F.col("child") != F.col("parent")))
-    while True:
-        tasks = max(1, math.ceil(edges.count() / edges_per_task))
-        edges = stage(edges.repartitionByRange(tasks, "parent", "child").mapInArrow(_shortcut, _EDGE_SCHEMA))
-        if _only_stars(edges):
-            return edges
-        edges = stage(_small_star(stage(_large_star(edges))))
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.stage(edges.where(F.col("child") != F.col("parent")))
+        while True:
+            tasks = max(1, math.ceil(edges.count() / edges_per_task))
+            shortened = edges.repartitionByRange(tasks, "parent", "child").mapInArrow(_shortcut, _EDGE_SCHEMA)
+            edges = scratch.stage(shortened)
+            if _only_stars(edges):
+                return stage(edges)
+            edges = scratch.stage(_small_star(scratch.stage(_large_star(edges))))
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from custview.functions.measures import or_zero
 from custview.functions.payloads import form_decoded, json_elements, json_member, json_string
 from custview.operators.alarms import metric_point
-from custview.operators.ordered import along_time, running_max
+from custview.operators.ordered import in_order, running_max
 from custview.operators.skew import lookup
 from custview.operators.uploads import check_uploads, is_broken, ledger_of, upload_order
 from custview.workspace import stage
@@ -42,18 +42,20 @@ def notice_entries(events: DataFrame) -> DataFrame:
 
 
 def with_named_upload(entries: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Add the ``upload_id`` that the entry's key had when the notice was received."""
+    """Add the ``upload_id`` that the entry's key had when the notice was received.
+
+    This as-of join puts a key's uploads and notices on one timeline, so a key that is uploaded and
+    announced very often yields no pairs.
+    """
     arrivals = uploads.select("object_key", F.col("arrived_at").alias("received_at"), upload_order().alias("upload"))
-    is_entry = F.col("event_id").isNotNull()
-    timeline = along_time(
-        # Wrapped in an array, a missing key is a value like any other, and one that no upload has.
-        entries.unionByName(arrivals, allowMissingColumns=True).withColumn("file", F.array("object_key")),
-        by=["file"],
-        time="received_at",
-        ties=[is_entry],
-        named=running_max(F.col("upload")),
+    both = entries.unionByName(arrivals, allowMissingColumns=True)
+    # An upload has no event id, so it sorts before a notice of the same moment.
+    timeline = (
+        in_order(both, by=["object_key"], order=["received_at", "event_id", "entry_no", "upload"])
+        .looking_back(named=running_max(F.col("upload")))
+        .rows()
     )
-    return timeline.where(is_entry).select(*entries.columns, "named.upload_id")
+    return timeline.where(F.col("event_id").isNotNull()).select(*entries.columns, "named.upload_id")
 
 
 def dry_run(uploads: DataFrame) -> DataFrame:
@@ -61,12 +63,14 @@ def dry_run(uploads: DataFrame) -> DataFrame:
     return ledger_of(check_uploads(uploads))
 
 
-def answer_notices(events: DataFrame, uploads: DataFrame, validate: Callable[[DataFrame], DataFrame] = dry_run) -> DataFrame:
+def answer_notices(
+    events: DataFrame, uploads: DataFrame, validate: Callable[[DataFrame], DataFrame] = dry_run
+) -> DataFrame:
     """Validate the files that the notices name, each once, and answer every entry with a status.
 
     ``validate`` turns uploads into their ledger rows.
     """
-    entries = stage(with_named_upload(stage(notice_entries(events)), uploads))
+    entries = stage(with_named_upload(notice_entries(events), uploads))
     named = uploads.join(entries.select("upload_id").distinct(), "upload_id", "left_semi")
     outcomes = validate(named).select("upload_id", "status", "valid_count", "invalid_count")
     status = F.when(F.col("entry_no") == 0, NO_RECORDS).when(~is_broken(), COMPLETE).otherwise(READ_FAILED)

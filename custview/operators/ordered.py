@@ -1,26 +1,31 @@
-"""Running totals in order, without sending a whole group through one task.
+"""Running totals along an order, without sending a whole group through one task.
 
-A plain window sorts each group in a single task, which fails when one job name or object key has
-a large share of the rows. Here a group is cut into chunks along its order. Windows run inside the
-chunks, and only one summary row per chunk is ordered for the group as a whole.
+A plain window sorts each group in a single task, which stalls when one job name or object key has
+a large share of the rows. Here the rows are first cut into *ranges* of about equal size, along
+group and order. Windows run inside the ranges, and a group that spans several has the totals of
+its other ranges carried in afterwards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custview.functions.measures import or_zero
-from custview.functions.times import HOUR, period_number
+from custview.workspace import stage
 
-_CHUNK = "_chunk"
+_RANGE = "_range"
+_PIECE = "_piece"
+_CARRIED = "_carried"
+_BLOCK = "_block"
 
 
 class Running(NamedTuple):
-    """An aggregate of ``value``, and how to combine its results for two stretches of rows."""
+    """An aggregate of ``value``, and how to combine its results for two ranges."""
 
     value: Column
     aggregate: Callable[[Column | str], Column]
@@ -28,62 +33,87 @@ class Running(NamedTuple):
 
 
 def running_sum(value: Column) -> Running:
-    return Running(value, F.sum, lambda before, within: or_zero(before) + or_zero(within))
+    """The sum of the values; 0 without any."""
+    return Running(value, F.sum, lambda carried, own: or_zero(carried) + or_zero(own))
 
 
 def running_count(condition: Column) -> Running:
+    """The number of rows that meet the condition."""
     return running_sum(condition.cast("bigint"))
 
 
 def running_max(value: Column) -> Running:
+    """The greatest value that isn't null."""
     return Running(value, F.max, F.greatest)
 
 
 def running_min(value: Column) -> Running:
+    """The least value that isn't null."""
     return Running(value, F.min, F.least)
 
 
-def with_running(
-    rows: DataFrame, *, by: Sequence[str], order: Sequence[Column | str], chunk: Column, **totals: Running
-) -> DataFrame:
-    """Add a column per total, covering the group's rows up to and including the current one.
+def in_order(rows: DataFrame, *, by: Sequence[str], order: Sequence[Column | str]) -> OrderedRows:
+    """Cut rows into ranges for running totals per group of ``by``, along the ascending ``order``.
 
-    ``chunk`` is a number that never falls along ``order``. Neither it nor ``by`` may be null.
+    Only rows that differ in ``order`` can be put into different ranges, so it should end in a
+    unique column. The ranges are staged, because Spark would draw other boundaries at each use.
     """
-    rows = rows.withColumn(_CHUNK, chunk)
-    earlier_chunks = Window.partitionBy(*by).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        rows.groupBy(*by, _CHUNK)
-        .agg(*[total.aggregate(total.value).alias(name) for name, total in totals.items()])
-        .select(
-            *by,
-            _CHUNK,
-            *[total.aggregate(name).over(earlier_chunks).alias(f"_before_{name}") for name, total in totals.items()],
+    ranged = rows.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id())
+    return OrderedRows(stage(ranged), by, order)
+
+
+@dataclass(frozen=True)
+class OrderedRows:
+    """The result of ``in_order``, and of adding totals to it."""
+
+    ranged: DataFrame
+    by: Sequence[str]
+    order: Sequence[Column | str]
+
+    def looking_back(self, **totals: Running) -> OrderedRows:
+        """Add a column per total, over the group's rows up to and including the current one."""
+        return self._with_totals(F.asc, totals)
+
+    def looking_ahead(self, **totals: Running) -> OrderedRows:
+        """Add a column per total, over the current row and the group's later ones."""
+        return self._with_totals(F.desc, totals)
+
+    def rows(self) -> DataFrame:
+        """The original rows with the totals added so far."""
+        return self.ranged.drop(_RANGE)
+
+    def _with_totals(self, direction: Callable[[Column | str], Column], totals: Mapping[str, Running]) -> OrderedRows:
+        within = Window.partitionBy(*self.by, _RANGE).orderBy(*map(direction, self.order))
+        within = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        own = {name: total.aggregate(total.value).over(within) for name, total in totals.items()}
+        whole = {name: total.combine(F.col(_CARRIED)[name], F.col(name)) for name, total in totals.items()}
+        ranged = (
+            self.ranged.withColumns({**own, _PIECE: self._piece()})
+            .join(F.broadcast(self._carried(direction, totals)), _PIECE, "left")
+            .withColumns(whole)
+            .drop(_PIECE, _CARRIED)
+        )
+        return replace(self, ranged=ranged)
+
+    def _carried(self, direction: Callable[[Column | str], Column], totals: Mapping[str, Running]) -> DataFrame:
+        """The totals that a group brings into a range from those before it.
+
+        Only one group can cross each boundary, so there are fewer rows than shuffle partitions.
+        """
+        across = Window.partitionBy(*self.by).orderBy(direction(_RANGE))
+        before = across.rowsBetween(Window.unboundedPreceding, -1)
+        carried = F.struct(*[total.aggregate(name).over(before).alias(name) for name, total in totals.items()])
+        return (
+            self.ranged.groupBy(*self.by, _RANGE)
+            .agg(*[total.aggregate(total.value).alias(name) for name, total in totals.items()])
+            .select(self._piece().alias(_PIECE), carried.alias(_CARRIED), F.row_number().over(across).alias("piece_no"))
+            .where(F.col("piece_no") > 1)
+            .drop("piece_no")
         )
-    )
-    in_chunk = Window.partitionBy(*by, _CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        rows.withColumns({name: total.aggregate(total.value).over(in_chunk) for name, total in totals.items()})
-        .join(carried, [*by, _CHUNK])
-        .withColumns({name: total.combine(F.col(f"_before_{name}"), F.col(name)) for name, total in totals.items()})
-        .drop(_CHUNK, *[f"_before_{name}" for name in totals])
-    )
-
 
-def along_time(
-    rows: DataFrame,
-    *,
-    by: Sequence[str],
-    time: str,
-    ties: Sequence[Column | str] = (),
-    backwards: bool = False,
-    chunk_seconds: int = HOUR,
-    **totals: Running,
-) -> DataFrame:
-    """``with_running`` ordered by a timestamp and then ``ties``; ``backwards`` reverses that order."""
-    chunk = period_number(F.col(time), chunk_seconds)
-    order = [F.desc(part) if backwards else F.asc(part) for part in (time, *ties)]
-    return with_running(rows, by=by, order=order, chunk=-chunk if backwards else chunk, **totals)
+    def _piece(self) -> Column:
+        """Names a group's rows within one range. As a join key, a struct also matches nulls."""
+        return F.struct(*self.by, _RANGE)
 
 
 def with_trailing_mean(
@@ -97,10 +127,10 @@ def with_trailing_mean(
     block_rows = max(block_rows, length)
     own_block = F.floor(F.col(position) / block_rows)
     last_reader = F.floor((F.col(position) + length) / block_rows)
-    just_before = Window.partitionBy(*by, _CHUNK).orderBy(position).rowsBetween(-length, -1)
+    just_before = Window.partitionBy(*by, _BLOCK).orderBy(position).rowsBetween(-length, -1)
     return (
-        rows.withColumn(_CHUNK, F.explode(F.sequence(own_block, last_reader)))
+        rows.withColumn(_BLOCK, F.explode(F.sequence(own_block, last_reader)))
         .withColumn(name, F.avg(value).over(just_before))
-        .where(F.col(_CHUNK) == own_block)
-        .drop(_CHUNK)
+        .where(F.col(_BLOCK) == own_block)
+        .drop(_BLOCK)
     )

@@ -54,6 +54,7 @@ def build_profiles(customers: DataFrame, purchases: DataFrame, feedback: DataFra
 
 
 def profiles_of(feeds: Feeds) -> DataFrame:
+    """One profile per known customer, from the three record tables."""
     return build_profiles(*(feeds.unique(feed) for feed in FEEDS))
 
 

@@ -12,7 +12,7 @@ from custview.functions.measures import money_sum, or_zero, percent, quality_sco
 from custview.functions.object_keys import zone_key
 from custview.functions.times import utc_date, utc_month
 from custview.operators.curation import BUSINESS_KEYS, Feeds
-from custview.operators.ordered import along_time, running_sum
+from custview.operators.ordered import in_order, running_sum
 from custview.operators.validation import RAW_COLUMNS
 from custview.sources.tables import grid
 
@@ -33,10 +33,12 @@ class QualityTotals:
 
     @property
     def dq_score(self) -> float:
+        """The percentage of valid records; 0 without records."""
         return 100 * self.valid_count / max(self.valid_count + self.error_count, 1)
 
     @property
     def should_run(self) -> bool:
+        """The batch job starts as soon as any record is valid, however low the score."""
         return self.valid_count > 0
 
 
@@ -51,21 +53,25 @@ def validity_counts() -> list[Column]:
 
 
 def with_score(counts: DataFrame) -> DataFrame:
+    """Add ``dq_score`` to rows that have ``valid_count`` and ``invalid_count``."""
     return counts.withColumn("dq_score", quality_score(F.col("valid_count"), F.col("invalid_count")))
 
 
 def quality_totals(feeds: Feeds) -> QualityTotals:
+    """Count the valid and the invalid records of all feeds together."""
     return QualityTotals(*verdicts(feeds).agg(*validity_counts()).first())
 
 
 def score_by_feed(feeds: Feeds) -> DataFrame:
+    """Counts, score and gate decision for each feed, and for all of them together."""
     counts = _for_each_feed_and_all(verdicts(feeds).groupBy("feed").agg(*validity_counts()))
     return with_score(counts).withColumn("has_valid", F.col("valid_count") > 0)
 
 
 def score_by_file(feeds: Feeds) -> DataFrame:
-    """A file has succeeded, and has a validated path, if any of its records is valid."""
-    files = verdicts(feeds).groupBy("feed", "source_file").agg(F.max("arrived_at").alias("arrived_at"), *validity_counts())
+    """Counts and score per delivered file. It has succeeded, and has a validated path, if any record is valid."""
+    last_arrival = F.max("arrived_at").alias("arrived_at")
+    files = verdicts(feeds).groupBy("feed", "source_file").agg(last_arrival, *validity_counts())
     has_valid = F.col("valid_count") > 0
     return (
         with_score(files)
@@ -77,32 +83,31 @@ def score_by_file(feeds: Feeds) -> DataFrame:
 
 def failures_by_reason(feeds: Feeds) -> DataFrame:
     """Per feed, day and fault: the rows that have it, those with no other, and the files affected."""
-    per_file = verdicts(feeds).groupBy("feed", utc_date(F.col("arrived_at")).alias("arrival_day"), "source_file", "reasons")
+    arrival_day = utc_date(F.col("arrived_at")).alias("arrival_day")
+    per_file = verdicts(feeds).groupBy("feed", arrival_day, "source_file", "reasons").count()
     # Every row also counts under the empty reason, which yields the day's total in the same pass.
     reasons = F.array_union(F.split("reasons", ","), F.array(F.lit("")))
-    days_rows = F.max("failed_rows").over(Window.partitionBy("feed", "arrival_day"))
+    rows_of_day = F.max("failed_rows").over(Window.partitionBy("feed", "arrival_day"))
     return (
-        per_file.count()
-        .withColumn("reason", F.explode(reasons))
+        per_file.withColumn("reason", F.explode(reasons))
         .groupBy("feed", "arrival_day", "reason")
         .agg(
             F.sum("count").alias("failed_rows"),
             or_zero(F.sum(F.when(F.col("reasons") == F.col("reason"), F.col("count")))).alias("sole_fault_rows"),
             F.count_distinct("source_file").alias("files"),
         )
-        .withColumn("failure_pct", percent(F.col("failed_rows"), days_rows))
+        .withColumn("failure_pct", percent(F.col("failed_rows"), rows_of_day))
         .where(F.col("reason") != "")
     )
 
 
 def running_score(feeds: Feeds) -> DataFrame:
     """The cumulative score and gate decision after each instant at which records arrived."""
-    totals = along_time(
-        verdicts(feeds).groupBy("arrived_at").agg(*validity_counts()),
-        by=[],
-        time="arrived_at",
-        total_valid=running_sum(F.col("valid_count")),
-        total_invalid=running_sum(F.col("invalid_count")),
+    instants = verdicts(feeds).groupBy("arrived_at").agg(*validity_counts())
+    totals = (
+        in_order(instants, by=[], order=["arrived_at"])
+        .looking_back(total_valid=running_sum(F.col("valid_count")), total_invalid=running_sum(F.col("invalid_count")))
+        .rows()
     )
     return totals.select(
         "arrived_at",

@@ -22,6 +22,7 @@ ALL_RATINGS = 0
 
 
 def spend_by_city(feeds: Feeds) -> DataFrame:
+    """Customers, buyers, purchases and spend per city and overall; cities without purchases stay."""
     customers = feeds.unique(CUSTOMERS).join(purchase_totals(feeds.unique(PURCHASES)), "customer_id", "left")
     report = _by_group_and_total(
         customers,
@@ -47,8 +48,12 @@ def monthly_spend_per_customer(feeds: Feeds) -> DataFrame:
 
 
 def spend_by_month(feeds: Feeds) -> DataFrame:
-    """The windows run over one row per calendar month."""
-    months = monthly_spend_per_customer(feeds).groupBy("month_start").agg(
+    """Spend per calendar month, with the change from the month just before and the running total.
+
+    The windows run over one row per month, so the calendar bounds them.
+    """
+    per_customer = monthly_spend_per_customer(feeds)
+    months = per_customer.groupBy("month_start").agg(
         F.sum("purchases").alias("purchase_count"),
         F.count("*").alias("buyers"),
         money_sum("spend").alias("total_spend"),
@@ -64,7 +69,11 @@ def spend_by_month(feeds: Feeds) -> DataFrame:
 
 
 def top_products(feeds: Feeds, per_city: int = 10) -> DataFrame:
-    """Each task keeps only its best products per city before they are ranked."""
+    """The products with the highest spend in each city.
+
+    Each task keeps only its best products per city before they are ranked, so a large city
+    doesn't put all its products into one task.
+    """
     cities = feeds.unique(CUSTOMERS).select("customer_id", "city")
     by_spend = Window.partitionBy("city").orderBy(F.desc("total_spend"), "product")
     return (
@@ -114,9 +123,11 @@ def product_ratings(feeds: Feeds) -> DataFrame:
 
 def rating_by_city(feeds: Feeds) -> DataFrame:
     """Mean rating both per feedback and per customer, and the spread of stars."""
-    stars = {f"stars_{rating}": F.count_if(F.col("rating") == rating) for rating in RATINGS}
+    stars = {f"stars_{rating}": rating for rating in RATINGS}
     per_customer = feedback_totals(
-        feeds.unique(FEEDBACK), F.sum("rating").alias("rating_sum"), *[count.alias(name) for name, count in stars.items()]
+        feeds.unique(FEEDBACK),
+        F.sum("rating").alias("rating_sum"),
+        *[F.count_if(F.col("rating") == rating).alias(name) for name, rating in stars.items()],
     )
     return _by_group_and_total(
         feeds.unique(CUSTOMERS).join(per_customer, "customer_id"),
@@ -168,7 +179,8 @@ def dashboard(detail: DataFrame) -> DataFrame:
 
 
 def _product_spend_per_customer(purchases: DataFrame) -> DataFrame:
-    return purchases.groupBy("customer_id", "product").agg(F.sum("amount").alias("spend"), F.count("*").alias("purchases"))
+    per_product = purchases.groupBy("customer_id", "product")
+    return per_product.agg(F.sum("amount").alias("spend"), F.count("*").alias("purchases"))
 
 
 def _by_group_and_total(rows: DataFrame, group: str, *figures: Column) -> DataFrame:

@@ -1,7 +1,7 @@
 """The run log: from its writes to one entry per run, and the audits and alerts over those entries.
 
 One job name may have a large share of all runs, so whatever looks along a job's history goes
-through ``along_time`` rather than a window per job name or a join of runs with each other.
+through ``in_order`` rather than a window per job name or a join of runs with each other.
 """
 
 from __future__ import annotations
@@ -11,16 +11,30 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custview.functions.measures import is_finite, or_zero
-from custview.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, floor_div, micros_between, period_start, utc_date
-from custview.operators.ordered import along_time, running_count, running_max, running_min, with_trailing_mean
-from custview.workspace import stage
+from custview.functions.measures import is_finite
+from custview.functions.times import (
+    HOUR,
+    MICROS_PER_SECOND,
+    MINUTE,
+    floor_div,
+    micros,
+    micros_between,
+    period_start,
+    utc_date,
+)
+from custview.operators.ordered import in_order, running_count, running_max, running_min, with_trailing_mean
 
 RUNNING = "RUNNING"
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
+
+# The stages of a run, as a failed one names them.
+READ_STAGE = "read"
+TRANSFORM_STAGE = "transform"
+SENTIMENT_STAGE = "sentiment"
 PUBLISH_STAGE = "publish"
 
+# With more than this percentage of invalid records, a run or an hour counts as being of low quality.
 MAX_FAILURE_PCT = 10.0
 
 
@@ -40,29 +54,34 @@ def run_entries(writes: DataFrame) -> DataFrame:
 
 
 def started_at() -> Column:
+    """When a run began; the time of its last write if its start was never logged."""
     return F.coalesce("start_time", "updated_at")
 
 
 def ended_at() -> Column:
+    """When a run ended; the time of its last write if its end was never logged."""
     return F.coalesce("end_time", "updated_at")
 
 
 def succeeded() -> Column:
+    """True for a run, or a write, with status SUCCESS."""
     return F.col("status") == SUCCESS
 
 
 def failed() -> Column:
+    """True for a run, or a write, with status FAILED."""
     return F.col("status") == FAILED
 
 
 def failed_to_publish() -> Column:
+    """True for a run that failed while it wrote the published table."""
     return failed() & (F.col("failed_stage") == PUBLISH_STAGE)
 
 
 def daily_summary(entries: DataFrame) -> DataFrame:
     """Outcomes, durations and quality per job and day; negative durations are ignored."""
-    micros = micros_between(F.col("start_time"), F.col("end_time"))
-    seconds = F.when(micros >= 0, micros / MICROS_PER_SECOND)
+    duration = micros_between(F.col("start_time"), F.col("end_time"))
+    seconds = F.when(duration >= 0, duration / MICROS_PER_SECOND)
     return entries.groupBy("job_name", utc_date(started_at()).alias("run_day")).agg(
         F.count("*").alias("runs"),
         F.count_if(succeeded()).alias("succeeded"),
@@ -77,46 +96,46 @@ def daily_summary(entries: DataFrame) -> DataFrame:
 
 def failure_streaks(entries: DataFrame) -> DataFrame:
     """Each failed run with the number of failures in a row so far, and when the job next succeeded."""
-    history = {"by": ["job_name"], "time": "ended_at", "ties": ["job_id"]}
     ended = entries.where(succeeded() | failed()).select(
         "job_id", "job_name", "status", ended_at().alias("ended_at"), "failed_stage", "error_message"
     )
-    ahead = along_time(
-        ended,
-        **history,
-        backwards=True,
-        recovered_at=running_min(F.when(succeeded(), F.col("ended_at"))),
-        failures_ahead=running_count(failed()),
-    )
-    both_ways = along_time(
-        stage(ahead),
-        **history,
-        failures_so_far=running_count(failed()),
-        ahead_of_last_success=running_min(F.when(succeeded(), F.col("failures_ahead"))),
-    )
-    streak = F.coalesce(F.col("ahead_of_last_success") - F.col("failures_ahead") + 1, "failures_so_far")
-    return both_ways.where(failed()).select(
+    history = (
+        in_order(ended, by=["job_name"], order=["ended_at", "job_id"])
+        .looking_ahead(
+            recovered_at=running_min(F.when(succeeded(), F.col("ended_at"))),
+            failures_ahead=running_count(failed()),
+        )
+        .looking_back(
+            failures_so_far=running_count(failed()),
+            failures_after_last_success=running_min(F.when(succeeded(), F.col("failures_ahead"))),
+        )
+        .rows()
+    )
+    since_last_success = F.col("failures_after_last_success") - F.col("failures_ahead") + 1
+    return history.where(failed()).select(
         "job_id",
         "job_name",
         F.col("ended_at").alias("failed_at"),
         "failed_stage",
         "error_message",
-        streak.alias("streak"),
+        F.coalesce(since_last_success, "failures_so_far").alias("streak"),
         "recovered_at",
     )
 
 
 def publish_failure_hours(entries: DataFrame) -> DataFrame:
     """Hours in which a job failed to publish, with its last success before the first such failure."""
-    runs = along_time(
-        entries.where(succeeded() | failed_to_publish()).select("job_name", "status", ended_at().alias("ended_at")),
-        by=["job_name"],
-        time="ended_at",
-        ties=[succeeded()],
-        last_success_at=running_max(F.when(succeeded(), F.col("ended_at"))),
+    ended = entries.where(succeeded() | failed_to_publish()).select(
+        "job_id", "job_name", "status", ended_at().alias("ended_at")
+    )
+    # A success at the very moment of a failure sorts after it, and so isn't seen by it.
+    history = (
+        in_order(ended, by=["job_name"], order=["ended_at", succeeded(), "job_id"])
+        .looking_back(last_success_at=running_max(F.when(succeeded(), F.col("ended_at"))))
+        .rows()
     )
     return (
-        runs.where(failed())
+        history.where(failed())
         .groupBy("job_name", period_start(F.col("ended_at"), HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("failures"),
@@ -128,10 +147,15 @@ def publish_failure_hours(entries: DataFrame) -> DataFrame:
 
 def low_quality_runs(entries: DataFrame, max_failure_pct: float = MAX_FAILURE_PCT, usual_runs: int = 10) -> DataFrame:
     """Runs with more invalid records than allowed, next to the mean of the runs just before them."""
-    scored = entries.where(is_finite(F.col("dq_score"))).withColumns(
-        {"started_at": started_at(), "failure_pct": 100 - F.col("dq_score")}
+    scored = entries.where(is_finite(F.col("dq_score"))).select(
+        "job_id", "job_name", "status", "error_count", "dq_score", started_at().alias("started_at")
+    )
+    numbered = (
+        in_order(scored, by=["job_name"], order=["started_at", "job_id"])
+        .looking_back(run_no=running_count(F.lit(True)))
+        .rows()
+        .withColumn("failure_pct", 100 - F.col("dq_score"))
     )
-    numbered = along_time(scored, by=["job_name"], time="started_at", ties=["job_id"], run_no=running_count(F.lit(True)))
     compared = with_trailing_mean(
         numbered, by=["job_name"], position="run_no", value="failure_pct", length=usual_runs, name="usual_failure_pct"
     )
@@ -143,16 +167,17 @@ def low_quality_runs(entries: DataFrame, max_failure_pct: float = MAX_FAILURE_PC
 def stuck_runs(entries: DataFrame, now: Column, patience: timedelta = timedelta(hours=2)) -> DataFrame:
     """Runs left as RUNNING for too long, and the later successful run that makes a restart needless."""
     is_running = F.col("status") == RUNNING
-    runs = along_time(
-        entries.where(is_running | succeeded()).select("job_id", "job_name", "status", started_at().alias("started_at")),
-        by=["job_name"],
-        time="started_at",
-        ties=[is_running],
-        backwards=True,
-        next_success=running_min(F.when(succeeded(), F.struct("started_at", "job_id"))),
+    started = entries.where(is_running | succeeded()).select(
+        "job_id", "job_name", "status", started_at().alias("started_at")
+    )
+    # A success that started at the very same moment sorts first, and so supersedes nothing.
+    history = (
+        in_order(started, by=["job_name"], order=["started_at", is_running, "job_id"])
+        .looking_ahead(next_success=running_min(F.when(succeeded(), F.struct("started_at", "job_id"))))
+        .rows()
     )
     waited = micros_between(F.col("started_at"), now)
-    return runs.where(is_running & (waited > patience // timedelta(microseconds=1))).select(
+    return history.where(is_running & (waited > micros(patience))).select(
         "job_id",
         "job_name",
         "started_at",
@@ -170,24 +195,26 @@ def overlapping_runs(entries: DataFrame) -> DataFrame:
     """
     run = ["job_id", "job_name", "start_time", "end_time"]
     is_start = F.col("is_start")
+    both_ends = F.create_map(F.lit(True), "start_time", F.lit(False), "end_time")
     moments = entries.where(F.col("start_time") < F.col("end_time")).select(
-        *run, "status", F.explode(F.create_map(F.lit(True), "start_time", F.lit(False), "end_time")).alias("is_start", "at")
-    )
-    swept = along_time(
-        moments,
-        by=["job_name"],
-        time="at",
-        # Ends come before starts, and of runs that end together none sees one that started later.
-        ties=[is_start, "start_time"],
-        begun=running_count(is_start),
-        over=running_count(~is_start),
-        newest_published=running_max(F.when(~is_start & succeeded(), F.col("start_time"))),
+        *run, "status", F.explode(both_ends).alias("is_start", "moment")
+    )
+    # Ends come before starts, and of runs that end together none sees one that started later.
+    swept = (
+        in_order(moments, by=["job_name"], order=["moment", "is_start", "start_time", "job_id"])
+        .looking_back(
+            begun=running_count(is_start),
+            over=running_count(~is_start),
+            newest_published=running_max(F.when(~is_start & succeeded(), F.col("start_time"))),
+        )
+        .rows()
     )
+    begun_by_end, over_by_start = F.max(F.when(~is_start, F.col("begun"))), F.max(F.when(is_start, F.col("over")))
     overtaken = ~is_start & succeeded() & (F.col("newest_published") > F.col("start_time"))
     return (
         swept.groupBy(run)
         .agg(
-            (or_zero(F.sum(F.when(is_start, -F.col("over")).otherwise(F.col("begun")))) - 1).alias("overlap_count"),
+            (begun_by_end - over_by_start - 1).alias("overlap_count"),
             (F.count_if(overtaken) > 0).alias("overwrote_newer"),
         )
         .where(F.col("overlap_count") > 0)

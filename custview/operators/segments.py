@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from custview.feeds import CUSTOMERS, FEEDBACK, PURCHASES
 from custview.functions.measures import TOTAL_TYPE, money_sum, percent
 from custview.functions.times import floor_div
 from custview.operators.curation import Feeds
-from custview.operators.ordered import running_sum, with_running
+from custview.operators.ordered import in_order, running_sum
 from custview.operators.profiles import PROFILE_COLUMNS, feedback_totals, purchase_totals
 from custview.operators.reports import monthly_spend_per_customer
 from custview.sentiment.labels import NEGATIVE, Scorer
@@ -18,9 +18,6 @@ from custview.workspace import stage
 SCORE_LEVELS = 5
 UNHAPPY_RATING = 2
 
-# Values are ranked in chunks that each span about a hundredth of their size.
-_CHUNKS_PER_LOG_UNIT = 100
-
 
 def unhappy_high_spenders(feeds: Feeds, scorer: Scorer) -> DataFrame:
     """Buyers above the mean spend whose ratings are low or whose texts are mostly negative."""
@@ -46,27 +43,25 @@ def rfm_scores(feeds: Feeds) -> DataFrame:
     """
     buyers = stage(purchase_totals(feeds.unique(PURCHASES)).join(feeds.known_ids(), "customer_id"))
     figures = {
-        "recency_score": F.datediff("last_purchase_date", F.lit("0001-01-01").cast("date")).cast(TOTAL_TYPE),
+        "recency_score": F.unix_date("last_purchase_date").cast(TOTAL_TYPE),
         "frequency_score": F.col("purchase_count").cast(TOTAL_TYPE),
         "spend_score": F.col("total_spend"),
     }
-    values = buyers.select(F.posexplode(F.array(*figures.values())).alias("figure", "value"))
-    ranked = with_running(
-        values.groupBy("figure", "value").count(),
-        by=["figure"],
-        order=["value"],
-        chunk=F.floor(F.log1p("value") * _CHUNKS_PER_LOG_UNIT),
-        up_to=running_sum(F.col("count")),
-    )
-    score = 1 + floor_div((F.col("up_to") - F.col("count")) * SCORE_LEVELS, max(buyers.count(), 1))
-    thresholds = ranked.groupBy("figure", score.alias("score")).agg(F.min("value").alias("least")).collect()
+    thresholds = _score_thresholds(buyers.select([value.alias(name) for name, value in figures.items()]))
+
+    def score(name: str) -> Column:
+        reached = [F.when(figures[name] >= step.least, step.score) for step in thresholds if step.figure == name]
+        return F.array_max(F.array(F.lit(1), *reached)).cast("int").alias(name)
+
+    return buyers.select("customer_id", "last_purchase_date", "purchase_count", "total_spend", *map(score, figures))
 
-    def scored(figure: int, value: Column) -> Column:
-        reached = [F.when(value >= step.least, step.score) for step in thresholds if step.figure == figure]
-        return F.array_max(F.array(F.lit(1), *reached)).cast("int")
 
-    scores = [scored(figure, value).alias(name) for figure, (name, value) in enumerate(figures.items())]
-    return buyers.select("customer_id", "last_purchase_date", "purchase_count", "total_spend", *scores)
+def _score_thresholds(figures: DataFrame) -> list[Row]:
+    """For each column and score, the ``least`` value that earns it: at most five rows per column."""
+    histogram = figures.unpivot([], figures.columns, "figure", "value").groupBy("figure", "value").count()
+    ranked = in_order(histogram, by=["figure"], order=["value"]).looking_back(up_to=running_sum(F.col("count"))).rows()
+    score = 1 + floor_div((F.col("up_to") - F.col("count")) * SCORE_LEVELS, max(figures.count(), 1))
+    return ranked.groupBy("figure", score.alias("score")).agg(F.min("value").alias("least")).collect()
 
 
 def cohort_retention(feeds: Feeds) -> DataFrame:
@@ -77,10 +72,11 @@ def cohort_retention(feeds: Feeds) -> DataFrame:
     cohort_month = F.min("month_start").over(Window.partitionBy("customer_id"))
     # The whole cohort is active in its first month.
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    months_since = _month_number("month_start") - _month_number("cohort_month")
     return (
         monthly_spend_per_customer(feeds)
         .withColumn("cohort_month", cohort_month)
-        .groupBy("cohort_month", (_month_number("month_start") - _month_number("cohort_month")).alias("months_since"))
+        .groupBy("cohort_month", months_since.alias("months_since"))
         .agg(F.count("*").alias("active_customers"), money_sum("spend").alias("total_spend"))
         .withColumn("cohort_size", cohort_size)
         .withColumn("retention_pct", percent(F.col("active_customers"), F.col("cohort_size")))

@@ -1,8 +1,12 @@
-"""Estimates from summaries of bounded size, for questions whose exact answer needs a large shuffle."""
+"""Estimates from summaries of bounded size, for questions whose exact answer needs a large shuffle.
+
+Every task yields a sketch per group. Where the groups are few, a large scan would leave a single
+task to merge hundreds of thousands of them, so those sketches are merged in two steps.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custview.feeds import CUSTOMERS, PURCHASES, Feed
@@ -10,6 +14,7 @@ from custview.functions.measures import or_zero
 from custview.functions.parsing import AMOUNT_TYPE
 from custview.functions.text import has_text
 from custview.operators.curation import Feeds
+from custview.sources.tables import grid, stacked
 
 # 2^14 registers: a standard error of 0.8% in about 8 KB.
 DISTINCT_PRECISION = 14
@@ -17,6 +22,10 @@ DISTINCT_PRECISION = 14
 QUANTILE_PRECISION = 8_192
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 HEAVY_ONE_IN = 500
+# Counts come out too high by at most about 0.01% of all rows.
+TRACKED_KEYS = 20_000
+
+_MERGE_GROUPS = 256
 
 
 def daily_buyer_sketches(valid_purchases: DataFrame) -> DataFrame:
@@ -49,15 +58,21 @@ def spend_quantiles(feeds: Feeds) -> DataFrame:
     The KLL sketch holds whole cents, so each answer is an amount that occurs, however large.
     """
     cities = feeds.unique(CUSTOMERS).select("customer_id", "city")
-    sketch = F.kll_sketch_agg_bigint((F.col("amount") * 100).cast("bigint"), QUANTILE_PRECISION)
+    merged = F.kll_merge_agg_bigint("sketch", QUANTILE_PRECISION)
     groups = (
         feeds.join_customers(feeds.unique(PURCHASES), PURCHASES, cities)
-        .rollup("city")
+        .groupBy("city", _merge_group())
         .agg(
             F.count("*").alias("purchase_count"),
-            F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(QUANTILES.values()))).alias("cents"),
+            F.kll_sketch_agg_bigint((F.col("amount") * 100).cast("bigint"), QUANTILE_PRECISION).alias("sketch"),
             F.max("amount").alias("max_amount"),
         )
+        .rollup("city")
+        .agg(
+            F.sum("purchase_count").alias("purchase_count"),
+            F.kll_sketch_get_quantile_bigint(merged, F.lit(list(QUANTILES.values()))).alias("cents"),
+            F.max("max_amount").alias("max_amount"),
+        )
     )
     return groups.select(
         F.col("city").isNull().alias("is_total"),
@@ -71,46 +86,58 @@ def spend_quantiles(feeds: Feeds) -> DataFrame:
     )
 
 
-def heavy_keys(valid_purchases: DataFrame, one_in: int = HEAVY_ONE_IN) -> DataFrame:
-    """The customers and products found in at least one of ``one_in`` rows, with exact counts.
+def heavy_keys(valid_purchases: DataFrame, one_in: int = HEAVY_ONE_IN, tracked_keys: int = TRACKED_KEYS) -> DataFrame:
+    """The customers and products found in at least one of ``one_in`` rows, in a single pass.
 
-    A first pass keeps a bounded list of candidates that can't miss a heavy key. The second counts
-    only those, so the long tail of rare keys is never shuffled.
+    A frequent-items sketch never counts too low, so no heavy key is missed, and the long tail of
+    rare keys is never shuffled.
     """
     keys = valid_purchases.select(F.col("customer_id").cast("string").alias("customer"), "product")
-    frequent = keys.stat.freqItems(keys.columns, 1 / (2 * one_in)).toDF(*keys.columns)
-    candidates = frequent.unpivot([], keys.columns, "dimension", "keys").select(
-        "dimension", F.explode("keys").alias("key_value"), F.lit(True).alias("is_candidate")
-    )
+    own = F.call_function("approx_top_k_accumulate", F.col("key_value"), F.lit(tracked_keys))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked_keys))
+    heaviest = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
     return (
         keys.unpivot([], keys.columns, "dimension", "key_value")
-        .join(F.broadcast(candidates), ["dimension", "key_value"], "left")
-        .groupBy("dimension", F.when(F.col("is_candidate"), F.col("key_value")).alias("key_value"))
-        .agg(F.count("*").alias("estimated_rows"))
-        .withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy("dimension")))
-        .where(F.col("key_value").isNotNull() & (F.col("estimated_rows") * one_in >= F.col("total_rows")))
+        .groupBy("dimension", _merge_group())
+        .agg(own.alias("sketch"), F.count("*").alias("total_rows"))
+        .groupBy("dimension")
+        .agg(merged.alias("sketch"), F.sum("total_rows").alias("total_rows"))
+        .select("dimension", F.inline(heaviest).alias("key_value", "estimated_rows"), "total_rows")
+        .where(F.col("estimated_rows") * one_in >= F.col("total_rows"))
     )
 
 
 def column_profile(feeds: Feeds) -> DataFrame:
     """Missing, blank, longest and distinct values of every delivered field, in one scan per feed."""
 
-    def profile(feed: Feed) -> DataFrame:
-        figures = []
-        for name in feed.columns:
-            value = F.col(name)
+    def figures(name: str) -> Column:
+        value = F.col(name)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(value.isNull()).alias("null_count"),
+            F.count_if(value.isNotNull() & ~has_text(value)).alias("blank_count"),
+            F.max(F.length(value)).alias("max_length"),
             # The sketch skips empty strings, but not their hashes.
-            sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_PRECISION)
-            figures.append(
-                F.struct(
-                    F.lit(name).alias("column_name"),
-                    F.count("*").alias("row_count"),
-                    F.count_if(value.isNull()).alias("null_count"),
-                    F.count_if(value.isNotNull() & ~has_text(value)).alias("blank_count"),
-                    F.max(F.length(value)).alias("max_length"),
-                    or_zero(F.hll_sketch_estimate(sketch)).alias("distinct_estimate"),
-                )
-            )
-        return feeds.records[feed].agg(F.array(*figures).alias("fields")).select(F.inline("fields"))
-
-    return feeds.stacked(profile)
+            F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_PRECISION).alias("sketch"),
+        )
+
+    def partial_profiles(feed: Feed) -> DataFrame:
+        records = feeds.records[feed]
+        found = records.groupBy(_merge_group()).agg(F.array(*map(figures, feed.columns)).alias("fields"))
+        return stacked([found.select(F.inline("fields")), grid(records.sparkSession, column_name=feed.columns)])
+
+    return (
+        feeds.stacked(partial_profiles)
+        .groupBy("feed", "column_name")
+        .agg(
+            *[or_zero(F.sum(count)).alias(count) for count in ("row_count", "null_count", "blank_count")],
+            F.max("max_length").alias("max_length"),
+            or_zero(F.hll_sketch_estimate(F.hll_union_agg("sketch"))).alias("distinct_estimate"),
+        )
+    )
+
+
+def _merge_group() -> Column:
+    """Which first merge a task's sketches go to. Every row is in exactly one, whichever task reads it."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")

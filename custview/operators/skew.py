@@ -1,18 +1,20 @@
-"""Joins that stay balanced when one key, such as the walk-in account, holds much of the data.
+"""Shuffles that stay balanced when one key, such as the walk-in account, holds much of the data.
 
-Adaptive execution can't split such a join when the other side comes straight out of an
+Adaptive execution can't split a join on such a key when the other side comes straight out of an
 aggregation on the join key, which is the usual case here. So busy keys are salted: their rows are
-*dealt* over several *lanes*, their partner rows are *repeated* in each, and the lane joins the key.
+divided over several *lanes*, their partner rows are repeated in each, and the lane joins the key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custview.sizing import MIB, estimated_bytes, fits_broadcast
+from custview.sizing import MIB, estimated_bytes, fits_broadcast, shuffle_partitions
 
 BUSY_KEY_SHARE = 0.001
 MAX_LANES = 1024
@@ -58,24 +60,43 @@ def lookup(
         return facts.where(~is_busy).join(dimension, on, how).unionByName(busy)
 
     lanes = F.when(is_busy, lane_limit(facts)).otherwise(1)
-    return dealt(facts, lanes).join(repeated(dimension, lanes), [*on, LANE], how).drop(LANE)
+    return in_one_lane(facts, lanes).join(in_every_lane(dimension, lanes), [*on, LANE], how).drop(LANE)
 
 
 def lane_limit(rows: DataFrame) -> int:
     """Enough lanes to fill the shuffle partitions evenly."""
-    return min(MAX_LANES, 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return min(MAX_LANES, 8 * shuffle_partitions(rows.sparkSession))
 
 
-def dealt(rows: DataFrame, lanes: Column, name: str = LANE) -> DataFrame:
-    """Put each row in one lane. Its content decides, so a recomputed task deals the same way."""
+def in_one_lane(rows: DataFrame, lanes: Column, name: str = LANE) -> DataFrame:
+    """Put each row in one lane. Its content decides, so a recomputed task chooses the same one."""
     return rows.withColumn(name, F.pmod(F.xxhash64(*rows.columns), lanes).cast("int"))
 
 
-def repeated(rows: DataFrame, lanes: Column, name: str = LANE) -> DataFrame:
+def in_every_lane(rows: DataFrame, lanes: Column, name: str = LANE) -> DataFrame:
     """Put each row in every lane."""
     return rows.withColumn(name, F.explode(F.sequence(F.lit(0), lanes - 1)))
 
 
+def thin_copies(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Within each batch of a task, keep only the latest row per key.
+
+    Streaming deduplication has no step before its shuffle, so a record that is redelivered
+    millions of times would otherwise send every copy to one task. The latest copy is the one that
+    no watermark drops as late while it accepts another.
+    """
+    keys = list(keys)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by(time)
+            numbered = pa.table(batch.select(keys)).append_column("place", pa.array(np.arange(len(batch))))
+            latest = numbered.group_by(keys, use_threads=False).aggregate([("place", "max")])
+            yield batch.take(latest["place_max"].combine_chunks())
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def _is_busy_key(rows: DataFrame, on: Sequence[str]) -> Column:
     """A test that holds for the keys above ``BUSY_KEY_SHARE``, and for at most 1/share keys in all."""
     digest = f"xxhash64({', '.join(on)})"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from custview.feeds import ERROR, FEEDS, VALIDATED, ZONES
 from custview.functions.object_keys import feed_name, is_misplaced, zone_key
-from custview.operators.ordered import along_time, running_min
+from custview.operators.ordered import in_order, running_min
 from custview.operators.quality import validity_counts, with_score
 from custview.operators.validation import check_mixed
 from custview.sources.cutting import BROKEN, PROCESSED
@@ -27,6 +27,7 @@ def upload_order(*more: Column | str) -> Column:
 
 
 def is_broken() -> Column:
+    """True for an upload that couldn't be decoded or parsed."""
     return F.col("status").isin(*BROKEN)
 
 
@@ -102,13 +103,10 @@ def zone_contents(ledger: DataFrame) -> DataFrame:
 
 def with_repairs(ledger: DataFrame) -> DataFrame:
     """The broken uploads, each with the first later upload of its key that could be processed."""
-    uploads = along_time(
-        ledger,
-        by=["object_key"],
-        time="arrived_at",
-        ties=["upload_id"],
-        backwards=True,
-        repair=running_min(F.when(F.col("status") == PROCESSED, upload_order())),
+    uploads = (
+        in_order(ledger.select(_UPLOAD_COLUMNS), by=["object_key"], order=["arrived_at", "upload_id"])
+        .looking_ahead(repair=running_min(F.when(F.col("status") == PROCESSED, upload_order())))
+        .rows()
     )
     return uploads.where(is_broken()).select(
         "upload_id",

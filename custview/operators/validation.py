@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +31,7 @@ class Rule:
     parse: Callable[[Column], Column] | None = None
 
     def holds(self) -> Column:
+        """True for typed records that keep the rule; never null."""
         value = F.col(self.column)
         return value.isNotNull() if self.parse else has_text(value)
 
@@ -81,13 +82,17 @@ def valid_only(records: DataFrame, feed: Feed) -> DataFrame:
     return records.withColumnsRenamed(RAW_COLUMNS).select("*", F.inline(F.array(typed))).where(_is_valid(feed))
 
 
+# Building an expression takes hundreds of calls into the JVM, so each of these is built only once.
+@cache
 def _typed_values(feed: Feed) -> dict[str, Column]:
     return {rule.column: rule.parse(F.col(RAW_COLUMNS[rule.column])) for rule in RULES[feed] if rule.parse}
 
 
+@cache
 def _is_valid(feed: Feed) -> Column:
     return reduce(and_, (rule.holds() for rule in RULES[feed]))
 
 
+@cache
 def _reasons(feed: Feed) -> Column:
     return F.concat_ws(",", *[F.when(~rule.holds(), rule.fault) for rule in RULES[feed]])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custview.feeds import CUSTOMERS, FEEDBACK, PURCHASES
-from custview.jobs.profile_store import ProfileStore
+from custview.jobs.profile_store import ProfileStore, profile_records
 from custview.operators.curation import Feeds
 from custview.operators.detail import with_last_purchase
 from custview.operators.linking import link_accounts
@@ -41,9 +41,9 @@ def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_profile_increment(spark: SparkSession, data_dir: str, since: datetime = INCREMENT_SINCE) -> DataFrame:
     """Store the profiles as they were at ``since``, merge the later records in, and tell what changed."""
     feeds, store = Feeds.read(spark, data_dir), ProfileStore(spark, new_folder(spark, "profiles"))
-    store.merge(feeds.where(F.col("arrived_at") < since))
+    store.merge(profile_records(feeds.where(F.col("arrived_at") < since)))
     before = store.read()
-    store.merge(feeds.where(F.col("arrived_at") >= since))
+    store.merge(profile_records(feeds.where(F.col("arrived_at") >= since)))
     return with_change_type(store.read(), before)
 
 

@@ -39,7 +39,9 @@ def alert_publish_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.publish_failure_hours(_entries(spark, data_dir))
 
 
-def alert_low_quality_runs(spark: SparkSession, data_dir: str, max_failure_pct: float = runs.MAX_FAILURE_PCT) -> DataFrame:
+def alert_low_quality_runs(
+    spark: SparkSession, data_dir: str, max_failure_pct: float = runs.MAX_FAILURE_PCT
+) -> DataFrame:
     """The runs with a high percentage of invalid records, next to what was usual before."""
     return runs.low_quality_runs(_entries(spark, data_dir), max_failure_pct)
 
@@ -55,14 +57,17 @@ def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.overlapping_runs(_entries(spark, data_dir))
 
 
-def alert_validation_failures(spark: SparkSession, data_dir: str, threshold: float = alarms.FAILURE_THRESHOLD) -> DataFrame:
+def alert_validation_failures(
+    spark: SparkSession, data_dir: str, threshold: float = alarms.FAILURE_THRESHOLD
+) -> DataFrame:
     """The five-minute periods with more validation failures or errors than ``threshold``."""
     return alarms.failure_alerts(read_table(spark, data_dir, "metric_points"), threshold)
 
 
 def alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every configured alarm over the metric history: when each went on and off."""
-    return alarms.alarm_episodes(read_table(spark, data_dir, "metric_points"), read_table(spark, data_dir, "alarm_rules"))
+    points, rules = read_table(spark, data_dir, "metric_points"), read_table(spark, data_dir, "alarm_rules")
+    return alarms.alarm_episodes(points, rules)
 
 
 def monitoring_alert_feed(spark: SparkSession, data_dir: str, outbox_path: str | None = None) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from custview.plans import customers
 from custview.sentiment import classifier, prompts, replies
-from custview.sentiment.hosted import Client, client_from_session, hosted_scorer
+from custview.sentiment.clients import Client, client_from_session
+from custview.sentiment.hosted import HostedScorer
 from custview.sentiment.labels import Scorer, confusion_table, usable_labels
 from custview.sentiment.lexicon import default_scorer
 from custview.sinks.tables import Table, VersionedFolder
@@ -25,8 +26,11 @@ def score_feedback_sentiment(spark: SparkSession, data_dir: str, scorer: Scorer
 
 
 def hosted_model_sentiment(spark: SparkSession, data_dir: str, client: Client | None = None) -> DataFrame:
-    """Label every curated feedback by prompting a hosted model, by default the one in ``spark.custview.model.url``."""
-    scorer = hosted_scorer(client or client_from_session(spark), Table(spark, new_folder(spark, "model-calls")))
+    """Label every curated feedback by prompting a hosted language model in batches.
+
+    Without a ``client``, requests go to the address in the session's ``spark.custview.model.url``.
+    """
+    scorer = HostedScorer(spark, client or client_from_session(spark), new_folder(spark, "model-calls"))
     return score_feedback_sentiment(spark, data_dir, scorer)
 
 

@@ -12,7 +12,8 @@ from importlib.resources import files
 
 def statement(name: str) -> str:
     """The statement in ``<name>.sql``, with those it builds on as common table expressions."""
-    texts = {file.name.removesuffix(".sql"): file.read_text() for file in files(__name__).iterdir() if file.name.endswith(".sql")}
+    sql_files = [file for file in files(__name__).iterdir() if file.name.endswith(".sql")]
+    texts = {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in sql_files}
     needed: dict[str, str] = {}
 
     def include(part: str) -> None:

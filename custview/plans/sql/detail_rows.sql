@@ -1,10 +1,5 @@
-SELECT customer_id, c.customer_name, c.city, email, phone, segment, product, amount, raw_date, purchase_date, channel,
-    rating, feedback, feedback_date, total_spend, purchase_count, last_purchase_date, avg_rating, feedback_count,
-    sentiment
-FROM curated_customers c
-JOIN curated_purchases USING (customer_id)
-JOIN curated_feedback USING (customer_id)
-JOIN profiles USING (customer_id)
-JOIN text_sentiments USING (feedback)
+-- The detail rows in which no optional field is missing.
+SELECT *
+FROM detail_rows_with_gaps
 WHERE email IS NOT NULL AND phone IS NOT NULL AND segment IS NOT NULL
     AND channel IS NOT NULL AND feedback_date IS NOT NULL

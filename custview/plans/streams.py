@@ -48,7 +48,8 @@ def stream_dedup_purchases(spark: SparkSession, data_dir: str, memory: timedelta
 def stream_release_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold purchases of unknown customers, and release them if the profile arrives within a week."""
     room = WaitingRoom(spark, new_folder(spark, "waiting-room"))
-    _replay_feeds(spark, data_dir, CUSTOMERS, PURCHASES).run(lambda streams, settings: room.start(Feeds(streams), settings))
+    replay = _replay_feeds(spark, data_dir, CUSTOMERS, PURCHASES)
+    replay.run(lambda streams, settings: room.start(Feeds(streams), settings))
     room.close()
     return room.outcomes()
 

@@ -44,6 +44,7 @@ def save(model: PipelineModel | None, store: VersionedFolder) -> None:
 
 
 def load(store: VersionedFolder) -> PipelineModel | None:
+    """The store's current model; None if none was ever saved."""
     versions = store.versions()
     return PipelineModel.load(versions[-1].path) if versions else None
 
@@ -60,6 +61,7 @@ def classify(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
 
 
 def model_scorer(model: PipelineModel | None) -> Scorer:
+    """A scorer that labels with the model."""
     return lambda rows: classify(rows, model).drop("confidence")
 
 

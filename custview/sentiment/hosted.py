@@ -2,96 +2,101 @@
 
 from __future__ import annotations
 
-import json
-import os
-import time
-import urllib.request
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from custview.functions.measures import or_zero
+from custview.operators.skew import lookup
 from custview.sentiment.batch import BATCH_SIZE
-from custview.sentiment.labels import Scorer
+from custview.sentiment.clients import Client
+from custview.sentiment.labels import UNKNOWN
 from custview.sentiment.prompts import pack_batches, request_fields
-from custview.sentiment.replies import pair_lines, with_reply_lines
-from custview.session import ship_with_tasks
+from custview.sentiment.replies import aligned_answers, with_reply_lines
 from custview.sinks.tables import Table
-from custview.workspace import Scratch
+from custview.workspace import Scratch, stage, unique_token
 
-MODEL_URL_SETTING = "spark.custview.model.url"
+CALL_SCHEMA = "call_id bigint, called_at timestamp, batch_rows array<struct<feedback: string>>, response_body string"
 
-# Takes the JSON request body and returns the JSON response body. It is called inside tasks.
-Client = Callable[[str], str]
 
-ship_with_tasks(__name__)
+class ModelUnavailableError(RuntimeError):
+    """Too many requests got no reply. Those that did are logged, so a restart goes on from there."""
 
 
-@dataclass(frozen=True)
-class HttpClient:
-    """Posts requests to ``url``, with the bearer token found in the executors' ``token_variable``."""
+class HostedScorer:
+    """A scorer that sends each distinct text to the model once, and logs the raw replies.
 
-    url: str
-    token_variable: str = "CUSTVIEW_MODEL_TOKEN"
-    timeout_seconds: float = 60
+    Labels are read from the log, so neither later steps nor later runs pay for a text again or see
+    another answer. A reply without exactly one line per text may have shifted and is not used. Its
+    texts are sent again in smaller batches, and are Unknown if that doesn't help either.
 
-    def __call__(self, body: str) -> str:
-        request = urllib.request.Request(self.url, body.encode(), {"Content-Type": "application/json"})
-        if token := os.environ.get(self.token_variable):
-            request.add_unredirected_header("Authorization", f"Bearer {token}")
-        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-            return response.read().decode(errors="replace")
-
-
-def with_retries(client: Client, attempts: int = 3, first_pause_seconds: float = 1) -> Client:
-    """Retry network errors with growing pauses; a call that keeps failing answers with an error body."""
-
-    def call(body: str) -> str:
-        for attempt in range(attempts):
-            if attempt:
-                time.sleep(first_pause_seconds * 2 ** (attempt - 1))
-            try:
-                return client(body)
-            except OSError as error:
-                problem = str(error)
-        return json.dumps({"message": problem})
-
-    return call
-
-
-def client_from_session(spark: SparkSession) -> Client:
-    url = spark.conf.get(MODEL_URL_SETTING, None)
-    if not url:
-        raise RuntimeError(f"set {MODEL_URL_SETTING} to the address of the hosted model")
-    return with_retries(HttpClient(url))
-
-
-def hosted_scorer(client: Client, call_log: Table, *, batch_size: int = BATCH_SIZE, connections: int = 16) -> Scorer:
-    """Send each batch once, from at most ``connections`` tasks at a time, and log the raw replies.
-
-    Labels are read from the log, so later steps neither pay for a call again nor see another
-    answer. A reply without exactly one line per text may have shifted; its texts stay Unknown.
+    Args:
+        spark: The session.
+        client: Sends one request.
+        call_log: The folder of the table of calls. Use a new one for another model or prompt.
+        batch_sizes: The texts per request in the first pass and in each further one.
+        connections: How many tasks send requests at the same time.
+        max_unanswered_share: The scorer fails rather than leave more than this share of its rows
+            without any reply, as it would while the service is down.
     """
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bodies = [client(request) for request in batch["request"].to_pylist()]
-            yield batch.append_column("response_body", pa.array(bodies, pa.string()))
-
-    def score(rows: DataFrame) -> DataFrame:
-        with Scratch(rows.sparkSession) as scratch:
-            requests = pack_batches(scratch.stage(rows), batch_size).select(
-                F.xxhash64("batch_id", F.current_timestamp()).alias("call_id"),
-                F.current_timestamp().alias("called_at"),
-                "batch_rows",
-                F.to_json(F.struct(*request_fields())).alias("request"),
-            )
-            schema = StructType([*requests.schema, StructField("response_body", StringType())])
-            calls = call_log.append(requests.repartition(connections, "call_id").mapInArrow(send, schema).drop("request"))
-        aligned_lines = F.when(F.array_size("lines") == F.array_size("batch_rows"), F.col("lines"))
-        return pair_lines(with_reply_lines(calls).withColumn("lines", aligned_lines)).select("row.*", "sentiment")
-
-    return score
+    def __init__(
+        self,
+        spark: SparkSession,
+        client: Client,
+        call_log: str,
+        *,
+        batch_sizes: Sequence[int] = (BATCH_SIZE, 7, 1),
+        connections: int = 16,
+        max_unanswered_share: float = 0.05,
+    ):
+        self.spark = spark
+        self.client = client
+        self.calls = Table(spark, call_log, CALL_SCHEMA)
+        self.batch_sizes = batch_sizes
+        self.connections = connections
+        self.max_unanswered_share = max_unanswered_share
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        rows = stage(rows)
+        tolerated = rows.count() * self.max_unanswered_share
+        open_texts, calls = rows.select("feedback").dropna().distinct(), self.calls.read()
+        with Scratch(self.spark) as scratch:
+            for batch_size in self.batch_sizes:
+                open_texts = scratch.stage(open_texts.join(aligned_answers(calls), "feedback", "left_anti"))
+                if open_texts.isEmpty():
+                    break
+                calls = self.calls.append(self._ask(open_texts, batch_size))
+                if (unanswered := _texts_without_reply(calls)) > tolerated:
+                    raise ModelUnavailableError(f"{unanswered} texts got no reply; the errors are in {self.calls.path}")
+
+        latest = F.max_by("sentiment", F.struct("called_at", "call_id")).alias("sentiment")
+        labels = aligned_answers(self.calls.read()).groupBy("feedback").agg(latest)
+        labelled = lookup(rows, labels, ["feedback"], "left", sized_like=self.calls.read())
+        return labelled.select(*rows.columns, F.coalesce("sentiment", F.lit(UNKNOWN)).alias("sentiment"))
+
+    def _ask(self, texts: DataFrame, batch_size: int) -> DataFrame:
+        """One call per batch of texts. The requests are sent when the result is written."""
+        client = self.client
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                bodies = [client(request) for request in batch["request"].to_pylist()]
+                yield batch.append_column("response_body", pa.array(bodies, pa.string()))
+
+        requests = pack_batches(texts, batch_size).select(
+            F.xxhash64("batch_id", F.lit(unique_token())).alias("call_id"),
+            F.current_timestamp().alias("called_at"),
+            "batch_rows",
+            F.to_json(F.struct(*request_fields())).alias("request"),
+        )
+        schema = StructType([*requests.schema, StructField("response_body", StringType())])
+        return requests.repartition(self.connections, "call_id").mapInArrow(send, schema).drop("request")
+
+
+def _texts_without_reply(calls: DataFrame) -> int:
+    failed = with_reply_lines(calls).where(F.col("lines").isNull())
+    return failed.agg(or_zero(F.sum(F.array_size("batch_rows")))).first()[0]

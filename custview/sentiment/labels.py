@@ -38,7 +38,8 @@ def usable_labels(hand_labels: DataFrame) -> DataFrame:
 def confusion_table(hand_labels: DataFrame, scorer: Scorer) -> DataFrame:
     """How often each hand label meets each predicted one; the two shares are recall and precision."""
     every_pair = grid(hand_labels.sparkSession, actual=DEFINITE_LABELS, predicted=LABELS)
-    pairs = scorer(usable_labels(hand_labels)).select("actual", F.col("sentiment").alias("predicted"), F.lit(1).alias("seen"))
+    scored = scorer(usable_labels(hand_labels))
+    pairs = scored.select("actual", F.col("sentiment").alias("predicted"), F.lit(1).alias("seen"))
     counts = (
         pairs.unionByName(every_pair, allowMissingColumns=True)
         .groupBy("actual", "predicted")

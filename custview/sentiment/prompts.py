@@ -33,18 +33,23 @@ def pack_batches(feedback: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame
     buckets = max(1, math.ceil(feedback.count() / (batch_size * _BATCHES_PER_BUCKET)))
     place = F.row_number().over(Window.partitionBy("bucket").orderBy("row")) - 1
     lines = F.transform("batch_rows.feedback", lambda text: F.concat(prompt_line(text), F.lit("\n")))
+    prompt = F.concat(F.lit(f"{INSTRUCTION}\n\n"), F.array_join(lines, "", "- \n"))
     return (
         feedback.select(F.struct("*").alias("row"), F.pmod(F.xxhash64("*"), F.lit(buckets)).alias("bucket"))
         .withColumn("batch_id", F.floor(place / batch_size) * buckets + F.col("bucket") + 1)
         .groupBy("bucket", "batch_id")
         .agg(F.sort_array(F.collect_list("row")).alias("batch_rows"))
-        .select("batch_id", "batch_rows", F.concat(F.lit(f"{INSTRUCTION}\n\n"), F.array_join(lines, "", "- \n")).alias("prompt"))
+        .select("batch_id", "batch_rows", prompt.alias("prompt"))
     )
 
 
 def request_fields() -> list[Column]:
     """The members of the JSON request for a batch."""
-    return [F.col("prompt").alias("message"), F.lit(MAX_TOKENS).alias("max_tokens"), F.lit(TEMPERATURE).alias("temperature")]
+    return [
+        F.col("prompt").alias("message"),
+        F.lit(MAX_TOKENS).alias("max_tokens"),
+        F.lit(TEMPERATURE).alias("temperature"),
+    ]
 
 
 def batch_lines(batches: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def pair_lines(calls: DataFrame) -> DataFrame:
 
 def parse_replies(calls: DataFrame) -> DataFrame:
     """Every text of every logged call with its label; Unknown where the reply ran out."""
-    return pair_lines(_logged(calls)).select("call_id", "line_no", "row.*", "reply_line", "sentiment")
+    paired = pair_lines(with_reply_lines(_once_each(calls)))
+    return paired.select("call_id", "line_no", "row.*", "reply_line", "sentiment")
 
 
 def audit_replies(calls: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def audit_replies(calls: DataFrame) -> DataFrame:
         .when(received > sent, "long")
         .otherwise("aligned")
     )
-    return _logged(calls).select(
+    return with_reply_lines(_once_each(calls)).select(
         "call_id",
         "called_at",
         sent.alias("sent_rows"),
@@ -61,10 +62,17 @@ def audit_replies(calls: DataFrame) -> DataFrame:
     )
 
 
+def aligned_answers(calls: DataFrame) -> DataFrame:
+    """The texts and labels of the calls whose reply has one line per text. In any other, lines may have shifted."""
+    replied = with_reply_lines(calls)
+    # Emptying the other calls, unlike filtering them out, doesn't make Spark parse each reply twice.
+    aligned = replied.withColumn("batch_rows", F.when(_length("batch_rows") == _length("lines"), F.col("batch_rows")))
+    return pair_lines(aligned).select("call_id", "called_at", "line_no", "row.*", "sentiment")
+
+
 def trusted_answers(calls: DataFrame) -> DataFrame:
-    """The definite labels of aligned calls. In any other call the lines may have shifted."""
-    aligned = _logged(calls).where(_length("batch_rows") == _length("lines"))
-    answers = pair_lines(aligned).select("call_id", "called_at", "line_no", "row.*", "sentiment")
+    """The definite labels of aligned calls, with repeated calls counted once."""
+    answers = aligned_answers(_once_each(calls))
     return answers.where((F.col("sentiment") != UNKNOWN) & F.col("feedback").isNotNull())
 
 
@@ -94,9 +102,9 @@ def unstable_labels(calls: DataFrame) -> DataFrame:
     return counts.where(most < total).withColumns({"majority": majority, "agreement": most / total})
 
 
-def _logged(calls: DataFrame) -> DataFrame:
+def _once_each(calls: DataFrame) -> DataFrame:
     """Rows with the same call id are copies, so any one of them serves."""
-    return with_reply_lines(calls.dropDuplicates(["call_id"]))
+    return calls.dropDuplicates(["call_id"])
 
 
 def _length(items: Column | str) -> Column:

@@ -11,7 +11,7 @@ should two replace a table anyway, the one that began later wins.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -29,6 +29,8 @@ COMPACT_AFTER_VERSIONS = 16
 
 
 class Version(NamedTuple):
+    """One write. Versions sort in the order in which they were begun."""
+
     number: int
     load: str
     is_full: bool
@@ -67,6 +69,14 @@ class VersionedFolder:
                     break
         return sorted(by_load.values())
 
+    def next_load(self) -> str:
+        """A load name that stays the same until this folder gets its next version.
+
+        A job that writes several tables commits this one last and gives the name to the others, so
+        that its retry replaces whatever it had already written there.
+        """
+        return f"after-{max((version.number for version in self.versions()), default=0)}"
+
     def _begun(self) -> Iterator[Version]:
         for name in filesystem.children(self.spark, self.path):
             if name.startswith(f"{VERSION}="):
@@ -92,9 +102,11 @@ class Table(VersionedFolder):
         self.partition_by = list(partition_by)
 
     def exists(self) -> bool:
+        """Whether any write has been committed."""
         return bool(self.versions())
 
     def read(self) -> DataFrame:
+        """The content as of now. Later writes don't change the returned frame."""
         return self._rows([version.path for version in self.versions()])
 
     def read_without(self, load: str) -> DataFrame:
@@ -102,10 +114,12 @@ class Table(VersionedFolder):
         return self._rows([version.path for version in self.versions(without=load)])
 
     def replace(self, rows: DataFrame, load: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole content."""
         with self.new_version(load, full=True) as path:
             return self._write(rows, path)
 
     def append(self, rows: DataFrame, load: str | None = None) -> DataFrame:
+        """Add ``rows``, in place of those that an earlier write with the same ``load`` name added."""
         with self.appending(rows, load) as written:
             return written
 
@@ -115,6 +129,11 @@ class Table(VersionedFolder):
         with self.new_version(load) as path:
             yield self._write(rows, path)
 
+    def compact(self, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Fold the versions into one, if there are enough of them to slow readers down."""
+        if len(self.versions()) >= COMPACT_AFTER_VERSIONS:
+            self.replace(condense(self.read()))
+
     def _write(self, rows: DataFrame, path: str) -> DataFrame:
         self.schema = rows.schema
         rows.write.partitionBy(self.partition_by).parquet(path)
@@ -142,13 +161,13 @@ class KeyedTable(Table):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
+    def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which must have distinct keys without nulls."""
-        if len(self.versions()) >= COMPACT_AFTER_VERSIONS:
-            self.replace(self.read())
-        return self.append(rows)
+        self.append(rows)
+        self.compact()
 
     def read(self) -> DataFrame:
+        """The latest row of every key."""
         paths = [version.path for version in self.versions()]
         base = self._rows(paths[:1])
         if len(paths) < 2:
@@ -169,7 +188,8 @@ class PartitionedTable(Table):
         self.column = column
 
     def replace_partitions(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing merges small partitions into few files and splits large ones over many tasks."""
+        """Replace the partitions that occur in ``rows``, and leave the others alone."""
+        # Rebalancing merges small partitions into few files and splits large ones over many tasks.
         return self.append(rows.hint("rebalance", self.column))
 
     def partitions(self) -> dict[str, str]:
@@ -183,4 +203,5 @@ class PartitionedTable(Table):
         }
 
     def read(self) -> DataFrame:
+        """The latest load of every partition. A filter on the column skips the other folders."""
         return self._rows(list(self.partitions().values()))

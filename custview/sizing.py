@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 KIB = 2**10
 MIB = 2**20
@@ -15,7 +15,7 @@ _SCAN_BYTES_PER_CORE = 32 * MIB
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate. It is close for scans and far too high for the result of a join."""
+    """The size that ``explain("cost")`` shows. It is close for scans and far too high for the result of a join."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
@@ -25,6 +25,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start from."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(spark: SparkSession, work: float, *, least_per_task: int, most_per_task: int) -> int:
+    """One task per core, but fewer if that makes them too small and more if it makes them too large."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(work / least_per_task))
+    return max(1, worthwhile, math.ceil(work / most_per_task))
+
+
 def spread(rows: DataFrame, key: str, bytes_per_task: int) -> DataFrame:
     """Share a small input among more tasks, ahead of a step that costs far more than reading it.
 

@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 from xml.etree import ElementTree
+from xml.sax.saxutils import escape
 
 from custview.feeds import CUSTOMERS, FEEDBACK, PURCHASES, UPLOAD_FIELD, XML_ROW_TAG
 from custview.functions.text import REPLACEMENT
@@ -83,11 +84,23 @@ def _cut_xml(text: str, upload_id: int | None) -> Iterator[Record]:
 def _xml_text(element: ElementTree.Element, firsts: dict[str, ElementTree.Element], upload_id: int) -> str:
     """The texts that get checked come first and plain, so that every reader takes the same ones."""
     checked = [firsts[name] for name in _XML_FIELDS if name in firsts]
-    stored = ElementTree.Element(element.tag, {**element.attrib, UPLOAD_FIELD: str(upload_id)})
-    for child in checked:
-        ElementTree.SubElement(stored, child.tag, child.attrib).text = child.text
-    stored.extend([child for child in element if len(child) or child not in checked])
-    return ElementTree.tostring(stored, encoding="unicode").replace("\r", "&#13;")
+    others = [child for child in element if len(child) or child not in checked]
+    if all(_is_plain(child) for child in element) and not element.attrib:
+        # Nearly all records are this simple, and the general writer takes five times as long.
+        body = "".join([f"<{child.tag}>{escape(child.text or '')}</{child.tag}>" for child in checked + others])
+        markup = f'<{XML_ROW_TAG} {UPLOAD_FIELD}="{upload_id}">{body}</{XML_ROW_TAG}>'
+    else:
+        stored = ElementTree.Element(XML_ROW_TAG, {**element.attrib, UPLOAD_FIELD: str(upload_id)})
+        for child in checked:
+            ElementTree.SubElement(stored, child.tag, child.attrib).text = child.text
+        stored.extend(others)
+        markup = ElementTree.tostring(stored, encoding="unicode")
+    return markup.replace("\r", "&#13;")
+
+
+def _is_plain(child: ElementTree.Element) -> bool:
+    """True for an element without children, attributes or a namespace."""
+    return not (len(child) or child.attrib or child.tag.startswith("{"))
 
 
 class _NumberText(str):

@@ -41,6 +41,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a folder of input tables keeps the table ``name``, as one file or as a folder of files."""
     return f"{data_dir}/{name}.parquet"
 
 
@@ -50,6 +51,7 @@ def read_as(spark: SparkSession, name: str, path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read the input table ``name`` from a folder of input tables."""
     return read_as(spark, name, table_path(data_dir, name))
 
 
@@ -66,6 +68,7 @@ def one_row(spark: SparkSession, schema: StructType | str, **values: object) ->
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame, which the optimizer removes from the joins and unions that it is part of."""
     return one_row(spark, schema).limit(0)
 
 

@@ -13,6 +13,7 @@ from custview.jobs.lake import Lake
 from custview.operators.curation import BUSINESS_KEYS, Feeds
 from custview.operators.quality import validity_counts, verdicts, with_score
 from custview.operators.runs import MAX_FAILURE_PCT
+from custview.operators.skew import thin_copies
 from custview.operators.validation import valid_only
 from custview.sinks.tables import KeyedTable
 from custview.streaming.running import StreamSettings, with_lateness
@@ -41,16 +42,20 @@ def watch_quality(
         .select("feed", F.col("window.start").alias("hour_start"), "valid_count", "invalid_count")
     )
     invalid = F.col("invalid_count")
-    scored = with_score(counts).withColumn("in_alarm", invalid * 100 > (F.col("valid_count") + invalid) * max_failure_pct)
+    in_alarm = invalid * 100 > (F.col("valid_count") + invalid) * max_failure_pct
+    scored = with_score(counts).withColumn("in_alarm", in_alarm)
     return settings.for_each_batch(scored, lambda batch, _load: hours.upsert(batch), "update")
 
 
-def pass_purchases_once(purchases: DataFrame, path: str, settings: StreamSettings, *, memory: timedelta) -> StreamingQuery:
-    """Append the first copy of each valid purchase to a Parquet folder.
+def pass_purchases_once(
+    purchases: DataFrame, path: str, settings: StreamSettings, *, memory: timedelta
+) -> StreamingQuery:
+    """Append each valid purchase to a Parquet folder once, in the batch that first brings it.
 
     Keys are remembered, and late rows accepted, for ``memory`` of arrival time.
     """
     keys = list(BUSINESS_KEYS[PURCHASES])
     valid = valid_only(purchases, PURCHASES).select(*keys, "purchase_date", "amount", "arrived_at")
-    first_copies = with_lateness(valid, "arrived_at", memory).dropDuplicatesWithinWatermark(keys)
-    return settings.start(first_copies, lambda writer: writer.format("parquet").option("path", path))
+    thinned = thin_copies(valid, keys, "arrived_at")
+    once_each = with_lateness(thinned, "arrived_at", memory).dropDuplicatesWithinWatermark(keys)
+    return settings.start(once_each, lambda writer: writer.format("parquet").option("path", path))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from custview.functions.measures import or_zero
-from custview.functions.times import MICROS_PER_SECOND, micros_between, period_start
+from custview.functions.times import micros, micros_between, period_start
 from custview.jobs.outbox import Outbox
 from custview.operators.alarms import FAILURE_THRESHOLD, FAILURE_WINDOW_SECONDS, failure_points
 from custview.operators.runs import failed, latest_value
@@ -19,6 +19,7 @@ from custview.workspace import cached, concurrently
 
 FAILURE_WINDOW_KEYS = ["metric_namespace", "metric_name", "window_start"]
 
+_NOTICE_COLUMNS = ["write_id", "job_id", "job_name", "failed_stage", "error_message", "received_at"]
 # Each field of a status row, and the column that holds the id of the write it came from.
 _WRITTEN_BY = {
     "job_name": "last_write_id",
@@ -44,7 +45,7 @@ def watch_failures(
     open for such points.
     """
     waited = micros_between(period_start(F.col("measured_at"), FAILURE_WINDOW_SECONDS), F.col("received_at"))
-    is_late = waited > (FAILURE_WINDOW_SECONDS + grace.total_seconds()) * MICROS_PER_SECOND
+    is_late = waited > micros(timedelta(seconds=FAILURE_WINDOW_SECONDS) + grace)
     on_time, late = F.col("on_time_total"), F.col("late_total")
     totals = (
         with_lateness(failure_points(points), "measured_at", lateness)
@@ -57,7 +58,8 @@ def watch_failures(
             F.count_if("is_late").alias("late_points"),
         )
         .drop("window")
-        .withColumns({"in_alarm": on_time > threshold, "missed_alarm": (on_time <= threshold) & (on_time + late > threshold)})
+        .withColumn("in_alarm", on_time > threshold)
+        .withColumn("missed_alarm", ~F.col("in_alarm") & (on_time + late > threshold))
     )
     return settings.for_each_batch(totals, lambda batch, _load: windows.upsert(batch), "update")
 
@@ -75,26 +77,27 @@ class RunStatusBoard:
         self.outbox = Outbox(spark, f"{root}/outbox", ["write_id"])
 
     def start(self, writes: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        """Follow a stream of run-log writes."""
         return settings.for_each_batch(writes.drop("input_paths"), lambda batch, _load: self.take_in(batch))
 
     def take_in(self, writes: DataFrame) -> None:
-        notices = writes.where(failed()).select("write_id", "job_id", "job_name", "failed_stage", "error_message", "received_at")
+        """Update the runs that the writes mention, and notify of their failures. Repeating this is harmless."""
+        notices = writes.where(failed()).select(_NOTICE_COLUMNS)
         with cached(writes):
             concurrently(self.spark, lambda: self._update_status(writes), lambda: self.outbox.add(notices))
 
     def read(self) -> DataFrame:
+        """Each run's status and times, with the number of failure notices stored for it."""
+        runs = self.status.read().select("job_id", "job_name", "status", "last_write_id", "start_time", "end_time")
         notices = self.outbox.read().groupBy("job_id").count()
-        return (
-            self.status.read()
-            .join(notices, "job_id", "left")
-            .select("job_id", "job_name", "status", "last_write_id", "start_time", "end_time", or_zero("count").alias("failure_notices"))
-        )
+        return runs.join(notices, "job_id", "left").select(*runs.columns, or_zero("count").alias("failure_notices"))
 
     def _update_status(self, writes: DataFrame) -> None:
         origins = {origin: F.when(F.col(field).isNotNull(), F.col("write_id")) for field, origin in _WRITTEN_BY.items()}
         rows = writes.withColumns(origins).select("job_id", *_WRITTEN_BY, *origins)
         if self.status.exists():
-            rows = rows.unionByName(self.status.read().join(writes.select("job_id").distinct(), "job_id", "left_semi"))
+            touched = writes.select("job_id").distinct()
+            rows = rows.unionByName(self.status.read().join(touched, "job_id", "left_semi"))
         merged = rows.groupBy("job_id").agg(
             *[latest_value(field, origin) for field, origin in _WRITTEN_BY.items()],
             *[F.max(origin).alias(origin) for origin in origins],

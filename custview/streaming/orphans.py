@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from custview.feeds import CUSTOMERS, PURCHASES
+from custview.functions.times import micros
 from custview.operators.curation import Feeds
 from custview.operators.quality import UNKNOWN_CUSTOMER
 from custview.operators.skew import lookup
@@ -22,7 +23,7 @@ ORPHAN = "orphan"
 
 _PURCHASE_SCHEMA = "customer_id bigint, product string, raw_date string, amount decimal(18,2), arrived_at timestamp"
 _OUTCOME_SCHEMA = f"{_PURCHASE_SCHEMA}, outcome string, available_at timestamp"
-_MICROSECOND = timedelta(microseconds=1)
+_END_OF_TIME = 2**63 - 1
 
 
 class WaitingRoom:
@@ -53,38 +54,43 @@ class WaitingRoom:
         self.quarantine = Table(spark, f"{root}/quarantine", f"{_OUTCOME_SCHEMA}, reasons string")
 
     def start(self, feeds: Feeds, settings: StreamSettings) -> StreamingQuery:
-        """``feeds`` holds the customer and the purchase stream."""
-        return settings.for_each_batch(feeds.stacked(feeds.valid).select("feed", *self.waiting.schema.names), self.take_in)
+        """Follow the customer and the purchase stream in ``feeds``."""
+        both = feeds.stacked(feeds.valid).select("feed", *self.waiting.schema.names)
+        return settings.for_each_batch(both, self.take_in)
 
     def take_in(self, batch: DataFrame, load: str) -> None:
         """Process valid rows of both feeds. Repeating the latest load replaces what it wrote."""
         with Scratch(self.spark) as scratch:
             batch = scratch.stage(batch)
-            seen = batch.where(F.col("feed") == CUSTOMERS.name).groupBy("customer_id")
-            self.profiles.append(seen.agg(F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("last_at")), load)
-            newest = self.profiles.read().agg(F.max(F.unix_micros("last_at"))).scalar()
-            arrived = batch.where(F.col("feed") == PURCHASES.name).drop("feed")
-            self._settle(self.waiting.read_without(load).unionByName(arrived), newest - self.lateness // _MICROSECOND, load)
+            arrivals = batch.withColumns({"first_at": F.col("arrived_at"), "last_at": F.col("arrived_at")})
+            self.profiles.append(_first_and_last(arrivals.where(F.col("feed") == CUSTOMERS.name)), load)
+            self.profiles.compact(_first_and_last)
+
+            newest_profile = self.profiles.read().agg(F.max(F.unix_micros("last_at"))).scalar()
+            purchases = batch.where(F.col("feed") == PURCHASES.name).drop("feed")
+            undecided = self.waiting.read_without(load).unionByName(purchases)
+            self._settle(undecided, newest_profile - micros(self.lateness), load)
 
     def close(self) -> None:
         """Decide all purchases that still wait, for when the feeds have ended."""
-        load = f"closing-{len(self.profiles.versions())}"
-        self._settle(self.waiting.read_without(load), F.lit(2**63 - 1), load)
+        load = f"closing-{self.profiles.next_load()}"
+        self._settle(self.waiting.read_without(load), F.lit(_END_OF_TIME), load)
 
     def outcomes(self) -> DataFrame:
+        """Every purchase that has been decided, orphans included."""
         return self.available.read().unionByName(self.quarantine.read().drop("reasons"))
 
     def _settle(self, purchases: DataFrame, complete_before: Column, load: str) -> None:
         """``complete_before`` is the time, in microseconds, before which no profile is outstanding."""
-        known = self.profiles.read().groupBy("customer_id").agg(F.min("first_at").alias("known_at"))
-        bought_at, known_at = F.unix_micros("arrived_at"), F.unix_micros("known_at")
-        deadline = bought_at + self.patience // _MICROSECOND
+        known = _first_and_last(self.profiles.read()).select("customer_id", "first_at")
+        bought_at, known_at = F.unix_micros("arrived_at"), F.unix_micros("first_at")
+        deadline = bought_at + micros(self.patience)
         is_certain = F.least(known_at, deadline) < complete_before
-        outcome = F.when(known_at <= bought_at, MATCHED).when(is_certain, F.when(known_at <= deadline, RELEASED).otherwise(ORPHAN))
+        after_waiting = F.when(known_at <= deadline, RELEASED).otherwise(ORPHAN)
         judged = lookup(purchases, known, ["customer_id"], "left", has_copies=True).select(
             *purchases.columns,
-            outcome.alias("outcome"),
-            F.when(known_at <= deadline, F.greatest("arrived_at", "known_at")).alias("available_at"),
+            F.when(known_at <= bought_at, MATCHED).when(is_certain, after_waiting).alias("outcome"),
+            F.when(known_at <= deadline, F.greatest("arrived_at", "first_at")).alias("available_at"),
         )
         with Scratch(self.spark) as scratch:
             judged = scratch.stage(judged)
@@ -95,3 +101,7 @@ class WaitingRoom:
                 lambda: self.quarantine.append(orphans, load),
                 lambda: self.waiting.replace(judged.where(F.col("outcome").isNull()).select(purchases.columns), load),
             )
+
+
+def _first_and_last(profiles: DataFrame) -> DataFrame:
+    return profiles.groupBy("customer_id").agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))

@@ -2,26 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from custview.jobs.profile_store import ProfileStore
+from custview.jobs.profile_store import ProfileStore, profile_records
 from custview.operators.curation import Feeds
 from custview.streaming.running import StreamSettings
-from custview.workspace import cached
 
 
 def maintain_profiles(feeds: Feeds, store: ProfileStore, settings: StreamSettings) -> StreamingQuery:
-    """Merge each batch into the store.
+    """Validate the three streams and merge each batch into the store; a retried batch changes nothing.
 
-    No record is ever too late, so the memory of past records lives in the store's tables rather
-    than in stream state, where the busiest account would have to fit one entry.
+    No record is ever too late, so past records can never be forgotten. They are therefore kept in
+    the store's tables rather than in stream state.
     """
-
-    def merge(batch: DataFrame, _load: str) -> None:
-        with cached(batch):
-            parts = {feed: batch.where(F.col("feed") == feed.name).select(rows.columns) for feed, rows in feeds.records.items()}
-            store.merge(Feeds(parts))
-
-    return settings.for_each_batch(feeds.stacked(feeds.records.get), merge)
+    return settings.for_each_batch(profile_records(feeds), lambda batch, _load: store.merge(batch))

@@ -7,38 +7,54 @@ from collections.abc import Callable, Hashable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from custview.session import session_settings
-from custview.sizing import estimated_bytes
+from custview.sizing import MIB, estimated_bytes, shuffle_partitions
 from custview.sources.tables import stacked
 from custview.workspace import concurrently, new_folder
 
-_INPUT_BYTES_PER_STATE_PARTITION = 32 * 2**20
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# The state that arises from this much recorded input fits the memory of one task.
+_INPUT_BYTES_PER_TASK = 8 * MIB
 
 
 @dataclass(frozen=True)
 class StreamSettings:
     """How a stream runs.
 
-    Without an ``interval`` it processes what has arrived and stops. ``state_partitions`` defaults
-    to the session's shuffle partitions and is fixed by the first start on a checkpoint.
+    Attributes:
+        checkpoint: The shared folder in which the stream saves its progress.
+        interval: How often it looks for new input. Without one it catches up and stops.
+        state_partitions: By default the session's shuffle partitions.
+        state_on_disk: Keep state in RocksDB, where it may outgrow memory. Like the number of
+            partitions, this is fixed by the first start on a checkpoint.
     """
 
     checkpoint: str
     interval: timedelta | None = None
     state_partitions: int | None = None
+    state_on_disk: bool = True
 
     def start(self, rows: DataFrame, configure: Callable[[DataStreamWriter], DataStreamWriter]) -> StreamingQuery:
-        trigger = {"processingTime": duration(self.interval)} if self.interval else {"availableNow": True}
+        """Start a stream into the sink that ``configure`` sets up."""
+        trigger = {"processingTime": _interval_text(self.interval)} if self.interval else {"availableNow": True}
         writer = configure(rows.writeStream).option("checkpointLocation", self.checkpoint).trigger(**trigger)
         # No job here waits for the watermark to emit rows, so old state can go with the next real batch.
         settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        if self.state_on_disk:
+            settings |= _STATE_ON_DISK
         with session_settings(rows.sparkSession, settings):
             return writer.start()
 
@@ -53,13 +69,9 @@ class StreamSettings:
         return self.start(rows, lambda writer: writer.outputMode(output_mode).foreachBatch(named))
 
 
-def duration(length: timedelta) -> str:
-    return f"{length.days} days {length.seconds} seconds {length.microseconds} microseconds"
-
-
 def with_lateness(rows: DataFrame, time: str, lateness: timedelta | None) -> DataFrame:
     """Bound the state by ignoring rows that are further behind than ``lateness``; None keeps all."""
-    return rows if lateness is None else rows.withWatermark(time, duration(lateness))
+    return rows if lateness is None else rows.withWatermark(time, _interval_text(lateness))
 
 
 class Replay:
@@ -71,31 +83,40 @@ class Replay:
 
     def __init__(self, tables: Mapping[Hashable, DataFrame], time: str):
         self.tables = dict(tables)
+        self.time = time
         self.spark = next(iter(tables.values())).sparkSession
-        self._micros = F.unix_micros(time)
-        times = stacked(rows.select(time) for rows in tables.values())
-        first, last = times.agg(F.min(self._micros), F.max(self._micros)).first()
+        times = stacked(rows.select(F.unix_micros(time).alias("micros")) for rows in tables.values())
+        first, last = times.agg(F.min("micros"), F.max("micros")).first()
         self._start, self._length = (0, 1) if first is None else (first, last - first + 1)
 
     @property
     def span(self) -> timedelta:
+        """The length of time that the tables cover."""
         return timedelta(microseconds=self._length)
 
     def run(self, start: Callable[[dict, StreamSettings], StreamingQuery], stretches: int = 2) -> None:
         """``start`` gets a stream for each table, under the same key, and the settings to start with."""
         folder = new_folder(self.spark, "replay")
         inboxes = {key: f"{folder}/inbox-{number}" for number, key in enumerate(self.tables)}
-        settings = StreamSettings(f"{folder}/progress", state_partitions=self._state_partitions())
+        settings = self._settings(f"{folder}/progress")
         cuts = [self._start + self._length * step // stretches for step in range(stretches + 1)]
-        for since, until in zip(cuts, cuts[1:]):
-            due = self._micros.between(since, until - 1)
-            deliveries = [partial(rows.where(due).write.parquet, inboxes[key], "append") for key, rows in self.tables.items()]
-            concurrently(self.spark, *deliveries)
-            streams = {key: self.spark.readStream.schema(rows.schema).parquet(inboxes[key]) for key, rows in self.tables.items()}
+        for since, until in pairwise(cuts):
+            due = F.col(self.time).between(F.timestamp_micros(F.lit(since)), F.timestamp_micros(F.lit(until - 1)))
+            writers = {inboxes[key]: rows.where(due).write.mode("append") for key, rows in self.tables.items()}
+            concurrently(self.spark, *[partial(writer.parquet, inbox) for inbox, writer in writers.items()])
+            streams = {
+                key: self.spark.readStream.schema(self.tables[key].schema).parquet(inbox)
+                for key, inbox in inboxes.items()
+            }
             start(streams, settings).awaitTermination()
 
-    def _state_partitions(self) -> int:
-        """Every partition writes state files in every batch, so small inputs get few of them."""
-        needed = math.ceil(sum(map(estimated_bytes, self.tables.values())) / _INPUT_BYTES_PER_STATE_PARTITION)
-        allowed = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return min(max(needed, self.spark.sparkContext.defaultParallelism), allowed)
+    def _settings(self, checkpoint: str) -> StreamSettings:
+        """Every partition saves state in every batch, so a small input gets few, and keeps them in memory."""
+        cores = self.spark.sparkContext.defaultParallelism
+        needed = math.ceil(sum(map(estimated_bytes, self.tables.values())) / _INPUT_BYTES_PER_TASK)
+        partitions = min(max(needed, cores), shuffle_partitions(self.spark))
+        return StreamSettings(checkpoint, state_partitions=partitions, state_on_disk=needed > min(cores, partitions))
+
+
+def _interval_text(length: timedelta) -> str:
+    return f"{length.days} days {length.seconds} seconds {length.microseconds} microseconds"

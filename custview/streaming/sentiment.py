@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from custview.feeds import FEEDBACK
 from custview.functions.measures import percent
 from custview.functions.times import DAY, period_start, utc_date
+from custview.operators.skew import thin_copies
 from custview.operators.validation import valid_only
 from custview.sentiment.labels import Scorer
 from custview.sinks.tables import Table
@@ -29,13 +30,20 @@ class LiveSentiment:
         self, feedback: DataFrame, scorer: Scorer, settings: StreamSettings, *, lateness: timedelta | None = None
     ) -> StreamingQuery:
         """Label each customer's text once per UTC day. A day is forgotten ``lateness`` after its end."""
-        day_start = period_start(F.col("arrived_at"), DAY)
-        # A digest keeps the state small however long the texts are.
-        keyed = valid_only(feedback, FEEDBACK).withColumns({"day": day_start, "digest": F.unhex(F.sha2("feedback", 256))})
+        keyed = valid_only(feedback, FEEDBACK).select(
+            "customer_id",
+            "feedback",
+            "rating",
+            period_start(F.col("arrived_at"), DAY).alias("day"),
+            # A digest keeps the state small however long the texts are.
+            F.unhex(F.sha2("feedback", 256)).alias("digest"),
+        )
+        keys = ["customer_id", "digest", "day"]
+        after_day_start = None if lateness is None else lateness + timedelta(days=1)
         once_a_day = (
-            with_lateness(keyed, "day", None if lateness is None else lateness + timedelta(days=1))
-            .dropDuplicates(["customer_id", "digest", "day"])
-            .select("customer_id", "feedback", "rating", utc_date(F.col("arrived_at")).alias("arrival_day"))
+            with_lateness(thin_copies(keyed, keys, "day"), "day", after_day_start)
+            .dropDuplicates(keys)
+            .select("customer_id", "feedback", "rating", utc_date(F.col("day")).alias("arrival_day"))
         )
 
         def label(batch: DataFrame, load: str) -> None:
@@ -46,6 +54,7 @@ class LiveSentiment:
         return settings.for_each_batch(once_a_day, label)
 
     def distribution(self) -> DataFrame:
+        """Each label's count and share per arrival day, as of the last finished batch."""
         daily = self.counts.read().groupBy("arrival_day", "sentiment").agg(F.sum("count").alias("feedback_count"))
         of_day = F.sum("feedback_count").over(Window.partitionBy("arrival_day"))
         return daily.withColumn("share_pct", percent(F.col("feedback_count"), of_day))

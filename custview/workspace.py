@@ -20,6 +20,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def unique_token() -> str:
+    """A short random text that keeps apart the names of concurrent runs."""
     return uuid.uuid4().hex[:12]
 
 
@@ -56,6 +57,7 @@ class Scratch:
         self._folder = new_folder(spark, "scratch")
 
     def stage(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` to this folder and continue from there."""
         path = f"{self._folder}/{unique_token()}"
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)

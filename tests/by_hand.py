@@ -64,7 +64,8 @@ class Upload:
             if self.feed is None:
                 self.status = "ignored"
             else:
-                self.records = {"customers": _customers, "purchases": _purchases, "feedback": _feedback}[self.feed](text)
+                readers = {"customers": _customers, "purchases": _purchases, "feedback": _feedback}
+                self.records = readers[self.feed](text)
         except UnicodeDecodeError:
             self.status = "unreadable"
         except (ExpatError, ValueError):
@@ -97,7 +98,8 @@ def zones(data_dir: str) -> dict[tuple[str, str], Upload]:
 def notices(data_dir: str) -> list[tuple]:
     """Event id, entry number, time and key of every entry."""
     found = []
-    for event_id, received_at, payload in {tuple(row.values()) for row in pq.read_table(table_path(data_dir, "arrival_events")).to_pylist()}:
+    events = pq.read_table(table_path(data_dir, "arrival_events")).to_pylist()
+    for event_id, received_at, payload in {tuple(event.values()) for event in events}:
         try:
             entries = json.loads(payload)["Records"]
         except (TypeError, ValueError, KeyError):
@@ -109,7 +111,9 @@ def notices(data_dir: str) -> list[tuple]:
 
 def sentiment(text: str, lexicon: dict[str, int]) -> str:
     weights = [lexicon[word] for word in regex.findall(r"\p{L}+", text.lower()) if word in lexicon]
-    return "Unknown" if not weights else "Positive" if sum(weights) > 0 else "Negative" if sum(weights) < 0 else "Neutral"
+    if not weights:
+        return "Unknown"
+    return "Positive" if sum(weights) > 0 else "Negative" if sum(weights) < 0 else "Neutral"
 
 
 def csv_rows(text: str) -> list[list[str]]:
@@ -139,7 +143,9 @@ def csv_rows(text: str) -> list[list[str]]:
 def _key(entry: object) -> str | None:
     try:
         encoded = entry["s3"]["object"]["key"]
-        return None if regex.search("%(?![0-9a-fA-F]{2})", encoded) else unquote_to_bytes(encoded.replace("+", " ")).decode()
+        if regex.search("%(?![0-9a-fA-F]{2})", encoded):
+            return None
+        return unquote_to_bytes(encoded.replace("+", " ")).decode()
     except (TypeError, KeyError, UnicodeDecodeError):
         return None
 
@@ -163,7 +169,9 @@ def _customers(text: str) -> list[dict]:
         children = [node for node in element.childNodes if node.nodeType == node.ELEMENT_NODE]
         raw_id, name, city = (leading_text(children, tag) for tag in ("CustomerID", "Name", "City"))
         values = {"raw_id": raw_id, "customer_id": as_id(trim(raw_id)), "customer_name": name, "city": city}
-        names = [f"{{{child.namespaceURI}}}{child.localName}" if child.namespaceURI else child.tagName for child in children]
+        names = [
+            f"{{{child.namespaceURI}}}{child.localName}" if child.namespaceURI else child.tagName for child in children
+        ]
         records.append(_judged(names, values, bad_id="customer_id", bad_name="customer_name", bad_city="city"))
     return records
 
@@ -184,7 +192,9 @@ def _purchases(text: str) -> list[dict]:
             "raw_date": strings.get("Date"),
             "purchase_date": as_date(strings.get("Date")),
         }
-        faults = {"bad_id": "customer_id", "bad_amount": "amount", "bad_product": "product", "bad_date": "purchase_date"}
+        faults = {
+            "bad_id": "customer_id", "bad_amount": "amount", "bad_product": "product", "bad_date": "purchase_date"
+        }
         records.append(_judged(list(members), values, **faults))
     return records
 

@@ -17,18 +17,38 @@ from tests.support import arrow_table
 
 BLANKS = [None, "", " ", "\t\n", "\xa0", "\N{IDEOGRAPHIC SPACE}\x85"]
 BAD_IDS = [*BLANKS, "-3", "+3", "3.0", "C-3", "\N{FULLWIDTH DIGIT THREE}", "9223372036854775808", "1 2", " 4", "4\n"]
-TEXTS = ["a", "A", "a ", "b", "é", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}", 'say "hi", \\', "<x>&]]>", "l1\r\nl2\rl3\n", "\x1c"]
+TEXTS = [
+    "a",
+    "A",
+    "a ",
+    "b",
+    "é",
+    "\N{GRINNING FACE}",
+    "\N{FULLWIDTH TILDE}",
+    'say "hi", \\',
+    "<x>&]]>",
+    "l1\r\nl2\rl3\n",
+    "\x1c",
+]
 AMOUNTS = ["5", "5.00", " 5.", ".5", "+7.125", "0.004", "1e2", "2E-2", "1e-400", "12.50", "30", "123456789012345.67"]
 BAD_AMOUNTS = [*BLANKS, "0", "0.0e5", "-1", "NaN", "Infinity", "1_000", "1,5", "1d", "1e16", ".", "e5", "0x10", "1e"]
 DATES = ["2024-1-5", "2024-01-05", "2024-02-29", "2024-03-01", "2024-06-30", "2024-09-30", "2024-10-01", "2024-12-29"]
 RARE_DATES = ["2024-12-30", "1970-01-01", "0001-01-01", "9999-12-31"]
-BAD_DATES = [*BLANKS, "2023-02-29", "24-01-05", "2024-13-01", "0000-01-01", " 2024-01-05", "2024-01-05T10:00", "20240105"]
-OPINIONS = ["Good!", "good", "GOOD good bad", "bad, BAD", "ok", "good bad", "goodness", "sehr SCHÖN", "not2bad", "x\ny\rawful"]
+BAD_DATES = [
+    *BLANKS, "2023-02-29", "24-01-05", "2024-13-01", "0000-01-01", " 2024-01-05", "2024-01-05T10:00", "20240105"
+]
+OPINIONS = [
+    "Good!", "good", "GOOD good bad", "bad, BAD", "ok", "good bad", "goodness", "sehr SCHÖN", "not2bad", "x\ny\rawful"
+]
 LEXICON = [("good", 1), ("bad", -1), ("awful", -2), ("ok", 0), ("schön", 2), ("Great", 2), ("two words", 1), ("", 1)]
 REPLY_LINES = ["Positive", "2. **NEGATIVE**", "- neutral\r", "not negative", "negative or positive", "", "fine"]
-BAD_BODIES = [None, "", "{", '{"text": "Positive"', '{"text": 5}', '{"text": null}', '{"text": " \\n"}', '{"text": "Positive"} x']
+BAD_BODIES = [
+    None, "", "{", '{"text": "Positive"', '{"text": 5}', '{"text": null}', '{"text": " \\n"}', '{"text": "Positive"} x'
+]
 BAD_BODIES += ['["Positive"]', '{"Text": "Positive"}', '{"text": ["Positive"]}', "{'text': 'Positive'}", "null"]
-BAD_NOTICES = [None, "", "{}", "[]", '{"Records": []}', '{"Records": null}', '{"Records": {"a": 1}}', '{"Records": "[1]"}']
+BAD_NOTICES = [
+    None, "", "{}", "[]", '{"Records": []}', '{"Records": null}', '{"Records": {"a": 1}}', '{"Records": "[1]"}'
+]
 BAD_NOTICES += ['{"Records": [{"s3": ', '{"records": [{}]}', '{"Records": [{}]} trailing', '[{"Records": [{}]}]']
 
 
@@ -38,11 +58,13 @@ def customer(id_text: str, name: str = "Ann", city: str = "Oslo") -> str:
 
 XML_FILES = [
     f"<Customers>{customer('1')}{customer(' 02 ', ' B&amp;o ')}{customer('x')}{customer('1')}</Customers>",
-    f'\N{BYTE ORDER MARK}<?xml version="1.0" encoding="ISO-8859-1"?><All><R>{customer("3", "<![CDATA[<é>]]>")}</R></All>',
+    f'\N{BYTE ORDER MARK}<?xml version="1.0" encoding="ISO-8859-1"?>'
+    f'<All><R>{customer("3", "<![CDATA[<é>]]>")}</R></All>',
     "<Customers><Customer k='1'><City>B&#13;</City><name>low</name><Name l='n'>Z<b>old</b>ed</Name><Name>Second</Name>"
     f"<CustomerID>4</CustomerID><Address><City>Inner</City></Address>{customer('5')}</Customer><Customer/></Customers>",
     f"<Customers>{customer('6', ' ', '')}<!-- {customer('7')} --><customer/></Customers>",
-    f"<!DOCTYPE c [<!ENTITY who 'Eve'>]><Customers xmlns:p='urn:p'>{customer('8', '&who;</Name><p:Tag/><Name>')}</Customers>",
+    "<!DOCTYPE c [<!ENTITY who 'Eve'>]>"
+    f"<Customers xmlns:p='urn:p'>{customer('8', '&who;</Name><p:Tag/><Name>')}</Customers>",
     customer("9"),
     "<Customers/>",
     f"<Customers>{customer('1')}<Customer>",
@@ -51,11 +73,15 @@ XML_FILES = [
 ]
 JSON_FILES = [
     '[{"CustomerID": 1, "Amount": 1.005e0, "Product": "a\\r\\n\\"é", "Date": "2024-1-5", "Coupon": {"on": false}},\n'
-    ' {"CustomerID": "2", "Amount": " 7 ", "Product": " b ", "Date": "2024-01-05", "_upload_id": 0} , null, 5, [1], {}, "],"]',
-    '\N{BYTE ORDER MARK} {"CustomerID": 0, "CustomerID": 3, "Amount": 123456789012345.675, "Product": "c", "Date": "2024-02-29"}\n',
-    '[{"CustomerID": 7.0, "Amount": true, "Product": 5, "Date": 20240105}, {"customerid": 1, "Amount": [1], "Product": null}]',
-    '[{"CustomerID": 4, "Amount": 9, "Product": "d", "Date": "2024-03-01"}, {"CustomerID": 4, "Amount": 8, "Product": "d",'
-    ' "Date": "2024-03-01"}, {"CustomerID": 1e0, "Amount": -0.0, "Product": "", "Date": ""}]',
+    ' {"CustomerID": "2", "Amount": " 7 ", "Product": " b ", "Date": "2024-01-05", "_upload_id": 0} ,'
+    ' null, 5, [1], {}, "],"]',
+    '\N{BYTE ORDER MARK} {"CustomerID": 0, "CustomerID": 3, "Amount": 123456789012345.675,'
+    ' "Product": "c", "Date": "2024-02-29"}\n',
+    '[{"CustomerID": 7.0, "Amount": true, "Product": 5, "Date": 20240105},'
+    ' {"customerid": 1, "Amount": [1], "Product": null}]',
+    '[{"CustomerID": 4, "Amount": 9, "Product": "d", "Date": "2024-03-01"},'
+    ' {"CustomerID": 4, "Amount": 8, "Product": "d", "Date": "2024-03-01"},'
+    ' {"CustomerID": 1e0, "Amount": -0.0, "Product": "", "Date": ""}]',
     "[]",
     '[{"CustomerID": 1}',
     "[{}] []",
@@ -66,7 +92,8 @@ JSON_FILES = [
 ]
 CSV_FILES = [
     'CustomerID,Rating,Feedback\n1,5,good\n\n2,+3,"a ""b"", c\r\nd"\n3,1\n4,2,bad\\,surplus\n1,4,good\n',
-    '\N{BYTE ORDER MARK}"Date",Rating,Feedback,CustomerID,Rating\r\nd,9, ok ,4,2\r\nd,1,x,3\r\n\r\nd,,5" nail\rbad,3, 4\r\n',
+    '\N{BYTE ORDER MARK}"Date",Rating,Feedback,CustomerID,Rating\r\n'
+    'd,9, ok ,4,2\r\nd,1,x,3\r\n\r\nd,,5" nail\rbad,3, 4\r\n',
     'CustomerID,Rating,Feedback\n2,5,"never closed\n3,1,awful',
     "CustomerID,Stars,Feedback\n1,5,good\n,,\n \n",
     "CustomerID,Rating,Feedback",
@@ -108,7 +135,8 @@ class _Maker(Random):
     def purchase(self) -> tuple:
         day = self.mostly(DATES * 8 + RARE_DATES, BAD_DATES)
         product = self.mostly([*TEXTS, "c", "d"], BLANKS)
-        return self.customer_id(), self.mostly(AMOUNTS, BAD_AMOUNTS), product, day, self.choice([None, "", "web"]), *self.origin()
+        customer_id, amount = self.customer_id(), self.mostly(AMOUNTS, BAD_AMOUNTS)
+        return customer_id, amount, product, day, self.choice([None, "", "web"]), *self.origin()
 
     def feedback(self) -> tuple:
         rating = self.mostly(["1", "2", " 3\xa0", "+4", "05"], [*BLANKS, "0", "6", "4.0", "-1", "15", "+ 1"])
@@ -118,15 +146,21 @@ class _Maker(Random):
     def uploads(self) -> list[tuple]:
         contents = [(ending, text.encode()) for ending, texts in FILES.items() for text in texts]
         contents += [(ending, content) for ending in FILES for content in (b"caf\xe9", "[]".encode("utf-16"))]
-        keyed = [(f"{self.choice(FOLDERS)}{number}{ending}", content) for number, (ending, content) in enumerate(contents)]
+        keyed = [
+            (f"{self.choice(FOLDERS)}{number}{ending}", content) for number, (ending, content) in enumerate(contents)
+        ]
         keyed += [(f"{self.choice(FOLDERS)}again{ending}", content) for ending, content in contents * 2]
         numbers = self.sample(range(-5, 1000), len(keyed))
         return [(number, key, self.time(), content) for number, (key, content) in zip(numbers, keyed)]
 
     def notice(self, event_id: int, keys: Sequence[str]) -> tuple:
         def entry() -> object:
-            key = self.mostly([quote_plus(self.choice(keys), "/")], ["gone.csv", "%", "%+1", "%C3", "%EF%BF%BD", "", 5, None])
-            return self.mostly([{"s3": {"object": {"key": key}}}], [None, 5, {}, {"s3": []}, {"s3": {"object": {"Key": "k"}}}])
+            key = self.mostly(
+                [quote_plus(self.choice(keys), "/")], ["gone.csv", "%", "%+1", "%C3", "%EF%BF%BD", "", 5, None]
+            )
+            return self.mostly(
+                [{"s3": {"object": {"key": key}}}], [None, 5, {}, {"s3": []}, {"s3": {"object": {"Key": "k"}}}]
+            )
 
         payload = json.dumps({"Records": [entry() for _ in range(self.randint(1, 3))]})
         return event_id, self.time(), self.mostly([payload], BAD_NOTICES, 0.2)

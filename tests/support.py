@@ -52,7 +52,8 @@ def stated(data_dir: str, name: str) -> pa.Table:
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
     """Compare as multisets; only floating-point values get a tolerance."""
     got, wanted = (
-        sorted(tuples(rows) if isinstance(rows, DataFrame | pa.Table) else rows, key=_sort_key) for rows in (actual, expected)
+        sorted(tuples(rows) if isinstance(rows, DataFrame | pa.Table) else rows, key=_sort_key)
+        for rows in (actual, expected)
     )
     for left, right in zip(got, wanted):
         assert len(left) == len(right) and all(map(_agree, left, right)), f"{left} != {right}"

@@ -10,10 +10,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from custview.operators import ordered
-from custview.operators.detail import build_detail
+from custview.operators import detail, ordered
 from custview.operators.linking import connected_components, link_accounts
-from custview.operators.skew import lookup
+from custview.operators.skew import lookup, thin_copies
 from custview.session import session_settings
 from tests.support import assert_rows, at, frame
 
@@ -26,7 +25,8 @@ def fixed_partitions(spark):
 
 
 def largest_task_share(rows):
-    sizes = [row["count"] for row in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    tasks = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    sizes = [row["count"] for row in tasks.collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -40,7 +40,8 @@ def skewed(spark, copies=False):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("copies", [False, True])
 def test_lookup_equals_a_plain_join(spark, fixed_partitions, how, copies):
-    facts, dimension = skewed(spark, copies), spark.range(0, 3001, 3).select(F.col("id").alias("key"), (-F.col("id")).alias("x"))
+    facts = skewed(spark, copies)
+    dimension = spark.range(0, 3001, 3).select(F.col("id").alias("key"), (-F.col("id")).alias("x"))
     assert_rows(lookup(facts, dimension, ["key"], how, has_copies=copies), facts.join(dimension, "key", how))
 
 
@@ -52,56 +53,106 @@ def test_lookup_spreads_a_busy_key(spark, fixed_partitions, copies):
     assert largest_task_share(lookup(facts, dimension, ["key"], has_copies=copies)) < 0.25
 
 
-@pytest.mark.parametrize("backwards", [False, True])
+@pytest.mark.parametrize("ahead", [False, True])
 @pytest.mark.parametrize("by", [["group"], []])
-def test_running_totals_equal_a_plain_window(spark, by, backwards):
+def test_running_totals_equal_a_plain_window(spark, fixed_partitions, by, ahead):
     random = Random(5)
-    made = [(number, random.choice("aab"), at(random.randrange(-40, 40) / 4), random.choice([None, *range(50)])) for number in range(400)]
+    groups, values = ["a", "a", "a", "b", None], [None, *range(50)]
+    made = [(number, random.choice(groups), at(random.randrange(20)), random.choice(values)) for number in range(400)]
     rows = frame(spark, "number int, group string, time timestamp, value bigint", made)
-    order = [F.desc("time"), F.desc("number")] if backwards else ["time", "number"]
+    order = [F.desc("time"), F.desc("number")] if ahead else ["time", "number"]
     whole, value = Window.partitionBy(*by).orderBy(*order), F.col("value")
     totals = {"sum": ordered.running_sum(value), "max": ordered.running_max(value), "min": ordered.running_min(value)}
 
-    chunked = ordered.along_time(rows, by=by, time="time", ties=["number"], backwards=backwards, **totals)
+    ranged = ordered.in_order(rows, by=by, order=["time", "number"])
+    summed = ranged.looking_ahead(**totals) if ahead else ranged.looking_back(**totals)
 
-    plain = rows.select("*", F.coalesce(F.sum(value).over(whole), F.lit(0)), F.max(value).over(whole), F.min(value).over(whole))
-    assert_rows(chunked.select(*rows.columns, *totals), plain)
+    plain = [F.coalesce(F.sum(value).over(whole), F.lit(0)), F.max(value).over(whole), F.min(value).over(whole)]
+    assert_rows(summed.rows(), rows.select("*", *plain))
+
+
+def test_running_totals_spread_one_group_whose_rows_all_have_the_same_time(spark, fixed_partitions):
+    rows = spark.range(20_000).withColumns({"group": F.lit("a"), "time": F.lit(at())})
+
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        ranged = ordered.in_order(rows, by=["group"], order=["time", "id"])
+        numbered = ranged.looking_back(number=ordered.running_count(F.lit(True))).rows().where("number = id + 1")
+
+        assert numbered.count() == 20_000
+        assert largest_task_share(numbered) < 0.25
 
 
 def test_trailing_mean_crosses_block_edges(spark):
     rows = spark.range(1, 100).select(F.lit("a").alias("group"), "id", (F.col("id") * F.col("id")).alias("value"))
-    blocked = ordered.with_trailing_mean(rows, by=["group"], position="id", value="value", length=10, name="mean", block_rows=12)
+    blocked = ordered.with_trailing_mean(
+        rows, by=["group"], position="id", value="value", length=10, name="mean", block_rows=12
+    )
     assert_rows(blocked, rows.withColumn("mean", F.avg("value").over(Window.orderBy("id").rowsBetween(-10, -1))))
 
 
-def detail_inputs(spark, sizes):
-    customers = frame(spark, "customer_id bigint, customer_name string, city string, email string", [(n, "N", "C", "e" if n else None) for n in sizes])
+def detail_rows(spark, counts, complete_only=True):
+    """``counts`` has each customer's number of purchases and of feedbacks. Customer 0 has no email."""
+    customers = frame(
+        spark,
+        "customer_id bigint, customer_name string, city string, email string",
+        [(number, "N", "C", "e" if number else None) for number in counts],
+    )
     purchases = frame(
         spark,
         "customer_id bigint, product string, raw_date string, purchase_date date, amount decimal(18,2)",
-        [(n, f"p{item}", "d", date(2024, 1, 1), Decimal(1)) for n, (bought, _) in sizes.items() for item in range(bought)],
+        [
+            (number, f"p{item}", "d", date(2024, 1, 1), Decimal(1))
+            for number, (bought, _) in counts.items()
+            for item in range(bought)
+        ],
     )
     feedback = frame(
         spark,
         "customer_id bigint, feedback string, rating int, sentiment string",
-        [(n, f"f{item}", 3, "Neutral") for n, (_, said) in sizes.items() for item in range(said)],
+        [(number, f"f{item}", 3, "Neutral") for number, (_, said) in counts.items() for item in range(said)],
     )
-    return customers, purchases, feedback
+    accounts = detail.account_totals(customers, purchases, feedback)
+    wanted = detail.feedback_to_publish(feedback, accounts, complete_only=complete_only)
+    return detail.pair_with_purchases(wanted, purchases, accounts, detail.Sizes(0, paired_rows=4e7), tile_rows=10)
 
 
 def test_tiles_pair_everything_once_and_spread_a_customer_that_is_busy_on_both_sides(spark, fixed_partitions):
-    sizes = {1: (200, 100), 2: (35, 2), 3: (2, 35), 4: (1, 1), 5: (3, 0), 6: (0, 3)}
-    detail = build_detail(*detail_inputs(spark, sizes), tile_rows=10)
+    counts = {1: (200, 100), 2: (35, 2), 3: (2, 35), 4: (1, 1), 5: (3, 0), 6: (0, 3)}
+    rows = detail_rows(spark, counts)
+
+    expected = [
+        (number, f"p{purchase}", f"f{feedback}", bought, said)
+        for number, (bought, said) in counts.items()
+        for purchase in range(bought)
+        for feedback in range(said)
+    ]
+    assert_rows(rows.select("customer_id", "product", "feedback", "purchase_count", "feedback_count"), expected)
+    assert largest_task_share(rows) < 0.25
 
-    expected = [(n, f"p{p}", f"f{f}", bought, said) for n, (bought, said) in sizes.items() for p in range(bought) for f in range(said)]
-    assert_rows(detail.select("customer_id", "product", "feedback", "purchase_count", "feedback_count"), expected)
-    assert largest_task_share(detail) < 0.25
+
+def test_a_busy_buyer_without_a_profile_is_planned_for_but_not_counted(spark):
+    customers = frame(spark, "customer_id bigint, customer_name string", [(1, "Ann")])
+    purchases = frame(
+        spark, "customer_id bigint, amount int, purchase_date date", [(1, 5, None), *[(2, 5, None)] * 50]
+    )
+    feedback = frame(spark, "customer_id bigint, rating int", [(1, 4), (1, 5), (3, 1)])
+
+    accounts = detail.account_totals(customers, purchases, feedback)
+
+    assert_rows(accounts.select("customer_id", "customer_name", "purchase_count"), [(1, "Ann", 1), (2, None, 50)])
+    assert detail.sizes_of(accounts) == (4, 52)
 
 
 @pytest.mark.parametrize(("complete_only", "expected"), [(True, [(1, "e")]), (False, [(0, None), (1, "e")])])
 def test_missing_optional_fields_drop_rows_only_on_request(spark, complete_only, expected):
-    detail = build_detail(*detail_inputs(spark, {0: (1, 1), 1: (1, 1)}), complete_only=complete_only)
-    assert_rows(detail.select("customer_id", "email"), expected)
+    assert_rows(detail_rows(spark, {0: (1, 1), 1: (1, 1)}, complete_only).select("customer_id", "email"), expected)
+
+
+def test_masses_of_copies_are_thinned_before_any_shuffle(spark):
+    thinned = thin_copies(skewed(spark), ["key"], "payload")
+
+    assert thinned.where("key = 0").count() == 8
+    assert_rows(thinned.groupBy("key").max("payload"), skewed(spark).groupBy("key").max("payload"))
 
 
 def test_components_that_span_many_tasks(spark):
@@ -115,6 +166,8 @@ def test_components_that_span_many_tasks(spark):
 
 
 def test_accounts_link_through_any_copy_but_never_an_email_with_a_phone(spark):
-    rows = [(1, " A@x ", None), (2, "a@X", "n/a"), (2, None, "+1 23"), (3, " ", "123"), (4, "123", "n/a"), (5, " ", None)]
+    rows = [
+        (1, " A@x ", None), (2, "a@X", "n/a"), (2, None, "+1 23"), (3, " ", "123"), (4, "123", "n/a"), (5, " ", None)
+    ]
     groups = link_accounts(frame(spark, "customer_id bigint, email string, phone string", rows))
     assert_rows(groups, [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1)])

@@ -2,32 +2,93 @@
 
 from __future__ import annotations
 
+import json
+from datetime import UTC, datetime
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
-from custview.cli import QUERIES, main
+from custview.cli import main
+from custview.jobs.lake import Lake
+from custview.jobs.run_log import RunLog
+from custview.plans.catalog import QUERIES
 from custview.sinks.tables import Table
 from custview.sources.tables import table_path
 from tests.support import arrow_table, assert_rows, stated
 from tests.test_lake import CSV, JSON, XML
 
 
-def test_from_raw_files_to_table_and_outbox(spark, odd_dir, tmp_path):
-    (tmp_path / "raw").mkdir()
+@pytest.fixture
+def raw(tmp_path):
+    folder = tmp_path / "raw"
+    folder.mkdir()
     for name, content in {"c.xml": XML, "p.json": JSON, "f.csv": CSV}.items():
-        (tmp_path / "raw" / name).write_bytes(content)
-    pq.write_table(arrow_table("alarm_rules", [("any", "LambdaValidationFailures", "Sum", 86_400, 0.0)]), tmp_path / "rules")
+        (folder / name).write_bytes(content)
+    return folder
 
-    main(["run", "--lake", str(tmp_path), "--target", f"{tmp_path}/out", "--lexicon", table_path(odd_dir, "sentiment_lexicon")])
-    main(["monitor", "--lake", str(tmp_path), "--rules", f"{tmp_path}/rules"])
+
+def command(*words, **options):
+    main([*words, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
+
+
+def test_from_raw_files_to_table_and_outbox(spark, odd_dir, raw, tmp_path):
+    rules = arrow_table("alarm_rules", [("any", "LambdaValidationFailures", "Sum", 86_400, 0.0)])
+    pq.write_table(rules, tmp_path / "rules")
+
+    command("run", lake=tmp_path, target=tmp_path / "out", lexicon=table_path(odd_dir, "sentiment_lexicon"))
+    command("monitor", lake=tmp_path, rules=tmp_path / "rules")
 
     published = Table(spark, f"{tmp_path}/out").read()
     assert_rows(published.select("customer_name", "total_spend", "sentiment"), [("A & B", Decimal("5.50"), "Positive")])
     assert_rows(Table(spark, f"{tmp_path}/outbox").read().select("rule_name"), [("any",), ("low_quality",)])
 
 
+def test_notices_a_stream_and_a_sweep_share_one_ledger(spark, raw, tmp_path):
+    notice = json.dumps({"Records": [{"s3": {"object": {"key": "raw/f.csv"}}}]})
+    pq.write_table(arrow_table("arrival_events", [(1, datetime.now(UTC), notice)]), tmp_path / "notices")
+    ledger = Lake(spark, str(tmp_path)).ledger
+
+    command("answer", lake=tmp_path, notices=tmp_path / "notices")
+    assert_rows(ledger.read().select("object_key"), [("raw/f.csv",)])
+
+    command("watch", lake=tmp_path)
+    command("validate", lake=tmp_path)
+    assert_rows(ledger.read().select("object_key"), [("raw/f.csv",), ("raw/c.xml",), ("raw/p.json",)])
+
+
+def test_the_batch_job_reads_delivered_files_and_stops_at_a_broken_one(spark, odd_dir, raw, tmp_path):
+    command("train", labels=table_path(odd_dir, "sentiment_labels"), model=tmp_path / "model")
+    options = {"customers_path": raw, "purchases_path": raw, "feedback_path": raw, "model": tmp_path / "model"}
+    options |= {"job_name": "nightly", "log_table": tmp_path / "log", "target": tmp_path / "out"}
+
+    command("batch", "--keep-incomplete", **options, dq_score=60, error_count=2)
+    # The cut-off file is made up for the test.
+    (raw / "cut.json").write_text("[{")
+    with pytest.raises(Exception, match="cut.json is unparseable"):
+        command("batch", **options, dq_score=60, error_count=2)
+
+    published = Table(spark, f"{tmp_path}/out").read().select("customer_name", "email", "amount", "rating")
+    assert_rows(published, [("A & B", None, Decimal("5.50"), 5)])
+    logged = RunLog(spark, f"{tmp_path}/log").entries().select("status", "record_count", "dq_score")
+    assert_rows(logged, [("SUCCESS", 3, 60.0), ("FAILED", None, 60.0)])
+
+
+def test_profiles_are_published_under_a_log_entry(spark, odd_dir, tmp_path):
+    command("profiles", data=odd_dir, target=tmp_path / "out", log_table=tmp_path / "log")
+
+    expected = stated(odd_dir, "profiles")
+    assert_rows(Table(spark, f"{tmp_path}/out").read(), expected)
+    assert_rows(RunLog(spark, f"{tmp_path}/log").entries().select("published_rows"), [(len(expected),)])
+
+
+def test_sql_sees_input_tables_and_query_results(spark, odd_dir, tmp_path):
+    statement = "SELECT count(*) AS profiles, (SELECT count(*) FROM alarm_rules) AS rules FROM customer_profiles"
+    command("sql", statement, "--view=customer_profiles", "--view=alarm_rules", data=odd_dir, out=tmp_path / "out")
+
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(len(stated(odd_dir, "profiles")), 8)])
+
+
 def test_a_query_result_is_written_but_never_over_existing_files(spark, odd_dir, tmp_path):
     arguments = ["query", "dq_score_by_feed", "--data", odd_dir, "--out", f"{tmp_path}/out"]
     main(arguments)

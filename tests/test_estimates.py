@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from custview.feeds import CUSTOMERS, FEEDS, PURCHASES
 from custview.functions.parsing import parse_date
-from custview.operators import learning
+from custview.operators import learning, sketches
 from custview.operators.curation import Feeds
 from custview.plans import estimates
 from custview.sources.tables import table_path
 from tests import by_hand
-from tests.support import assert_rows, dicts, frame, stated, tuples
+from tests.support import assert_rows, frame, stated, tuples
 
 CUT = date(2024, 10, 1)
 
@@ -66,11 +66,24 @@ def test_spend_quantiles(spark, data_dir):
 
 def test_heavy_keys(spark, data_dir):
     rows = valid_purchases(data_dir)
-    counts = Counter(key for row in rows for key in [("customer", str(row["customer_id"])), ("product", row["product"])])
+    counts = Counter(
+        key for row in rows for key in [("customer", str(row["customer_id"])), ("product", row["product"])]
+    )
     expected = [(*key, count, len(rows)) for key, count in counts.items() if count * 500 >= len(rows)]
     assert_rows(estimates.approx_heavy_keys(spark, data_dir), expected)
 
 
+def test_heavy_keys_stand_out_among_far_more_keys_than_the_sketch_tracks(spark):
+    number = F.col("id")
+    customer_id = F.when(number % 500 == 0, -1).when(number % 1_001 == 1, -2).otherwise(number)
+    purchases = spark.range(400_000).select(customer_id.alias("customer_id"), F.lit("mug").alias("product"))
+
+    found = {row[:2]: row[2:] for row in tuples(sketches.heavy_keys(purchases))}
+
+    assert found.keys() == {("customer", "-1"), ("product", "mug")}
+    assert found["customer", "-1"] == (pytest.approx(800, abs=80), 400_000)
+
+
 def test_column_profile(spark, data_dir):
     found = {row[:2]: row[2:] for row in tuples(estimates.approx_column_profile(spark, data_dir))}
 
@@ -80,7 +93,8 @@ def test_column_profile(spark, data_dir):
             texts = [value for value in values if value is not None]
             blanks = sum(not by_hand.trim(text) for text in texts)
             distinct = pytest.approx(len(set(texts)), rel=0.05)
-            assert found[feed.name, name] == (len(values), values.count(None), blanks, max(map(len, texts), default=None), distinct)
+            longest = max(map(len, texts), default=None)
+            assert found[feed.name, name] == (len(values), values.count(None), blanks, longest, distinct)
 
 
 def squared_distances(points, labels):
@@ -108,7 +122,8 @@ def test_segments_are_as_tight_as_converged_k_means(spark, medium_dir):
     assert_rows([row[:4] for row in rows], profiles.drop_null())
     assert set(labels) == set(range(5))
     assert (distances.argmin(axis=1) == labels).mean() >= 0.97
-    assert distances[np.arange(len(rows)), labels].sum() <= 1.1 * min(converged_cost(points, seed) for seed in range(10))
+    best_cost = min(converged_cost(points, seed) for seed in range(10))
+    assert distances[np.arange(len(rows)), labels].sum() <= 1.1 * best_cost
 
 
 @pytest.mark.parametrize("spends", [[], [5], [5, 5, 9], ["1000.00", "1000.01", "1000.02", 1, 2, 2], range(1, 7)])

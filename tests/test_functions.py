@@ -30,16 +30,29 @@ def assert_gives(spark, function, expected):
     ("parse", "by_rule", "pieces"),
     [
         (parsing.parse_id, by_hand.as_id, ["0", "7", "922337203685477580", "8", " ", "+", "\n", "\N{SUPERSCRIPT TWO}"]),
-        (parsing.parse_padded_id, lambda value: by_hand.as_id(by_hand.trim(value)), ["0", "7", " ", "\xa0", "\x1c", "-"]),
+        (
+            parsing.parse_padded_id,
+            lambda value: by_hand.as_id(by_hand.trim(value)),
+            ["0", "7", " ", "\xa0", "\x1c", "-"],
+        ),
         (parsing.parse_rating, by_hand.as_rating, ["0", "1", "5", "6", "+", ".", " ", "\x85"]),
-        (parsing.parse_amount, by_hand.as_amount, ["0", "5", "49", "99999999.", ".", ".00", "e1", "e-2", "+", "-", "\t"]),
-        (parsing.parse_date, by_hand.as_date, ["2024-", "1900-", "1582-", "2-", "02-", "10-", "29", "10", "0", "1", " "]),
+        (
+            parsing.parse_amount,
+            by_hand.as_amount,
+            ["0", "5", "49", "99999999.", ".", ".00", "e1", "e-2", "+", "-", "\t"],
+        ),
+        (
+            parsing.parse_date,
+            by_hand.as_date,
+            ["2024-", "1900-", "1582-", "2-", "02-", "10-", "29", "10", "0", "1", " "],
+        ),
     ],
 )
 def test_conversions_follow_their_rule_on_random_text(spark, ansi, parse, by_rule, pieces):
     random = Random(3)
     values = ["".join(random.choices(pieces, k=random.randint(1, 4))) for _ in range(3000)]
-    values += odd_tables.BAD_IDS + odd_tables.AMOUNTS + odd_tables.BAD_AMOUNTS + odd_tables.RARE_DATES + odd_tables.BAD_DATES
+    values += odd_tables.BAD_IDS + odd_tables.AMOUNTS + odd_tables.BAD_AMOUNTS
+    values += odd_tables.RARE_DATES + odd_tables.BAD_DATES
     expected = {value: by_rule(value) for value in values}
 
     assert len(set(expected.values())) > 2
@@ -67,7 +80,9 @@ def test_white_space_is_the_unicode_property(spark):
     characters = [chr(point) for point in range(0x3100)] + ["\N{BYTE ORDER MARK}", "\N{GRINNING FACE}"]
     assert_gives(spark, text.has_text, {char: not regex.match(r"\p{White_Space}", char) for char in characters})
     assert_gives(spark, text.has_text, {None: False, "": False})
-    assert_gives(spark, text.trimmed, {None: None, " \xa0": "", "\ta": "a", " a \n b\x85\n": "a \n b", " " * 99_999 + "x": "x"})
+    assert_gives(
+        spark, text.trimmed, {None: None, " \xa0": "", "\ta": "a", " a \n b\x85\n": "a \n b", " " * 99_999 + "x": "x"}
+    )
 
 
 def test_words_are_runs_of_letters(spark):
@@ -81,7 +96,13 @@ def test_form_decoding_is_strict(spark):
 
 def test_json_members_need_one_whole_object(spark):
     found = {' {"text": "a"}\n': "a", '{"text": "a", "text": "b"}': "b", '{"x": {"k": 1, "k": 2}, "text": ""}': ""}
-    broken = ['{"text": "a"}}', '{"text": "a"}, "seal": 0} ', '{"text": "a"}, "x": 1', '{"text": "a", "n": NaN}', '{"text": 1}']
+    broken = [
+        '{"text": "a"}}',
+        '{"text": "a"}, "seal": 0} ',
+        '{"text": "a"}, "x": 1',
+        '{"text": "a", "n": NaN}',
+        '{"text": 1}',
+    ]
     assert_gives(
         spark,
         lambda body: payloads.json_string(payloads.json_member(body, "text")),

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from custview.plans import sentiment
 from custview.sentiment import classifier, replies
 from custview.sentiment.batch import batch_scorer
-from custview.sentiment.hosted import HttpClient, hosted_scorer, with_retries
+from custview.sentiment.clients import HttpClient, with_retries
+from custview.sentiment.hosted import HostedScorer, ModelUnavailableError
 from custview.sentiment.lexicon import lexicon_scorer
-from custview.sinks.tables import Table, VersionedFolder
+from custview.sinks.tables import VersionedFolder
 from tests import by_hand, odd_tables
 from tests.support import assert_rows, dicts, frame, stated
 
@@ -29,7 +30,9 @@ def test_the_word_list_gives_the_same_labels_inline_and_joined(spark, max_inline
     texts = [*odd_tables.OPINIONS * 2, None, "", "Great", "two words", "good " * 5000 + "awful " * 2501]
     scorer = lexicon_scorer(frame(spark, "sentiment_lexicon", odd_tables.LEXICON), max_inline_terms)
 
-    expected = [(number, text, by_hand.sentiment(text or "", dict(odd_tables.LEXICON))) for number, text in enumerate(texts)]
+    expected = [
+        (number, text, by_hand.sentiment(text or "", dict(odd_tables.LEXICON))) for number, text in enumerate(texts)
+    ]
     assert_rows(scorer(frame(spark, TEXTS, enumerate(texts))), expected)
 
 
@@ -69,21 +72,60 @@ def test_prompts_hold_every_feedback_once_in_line_order(spark, data_dir):
 
     files = set(shared.glob("model-requests-*/part-*")) - earlier_requests
     requests = [tuple(json.loads(line).items()) for file in files for line in file.read_bytes().splitlines()]
-    assert_rows(requests, [(("message", batch[0]["prompt"]), ("max_tokens", 200), ("temperature", 0.3)) for batch in batches.values()])
+    assert_rows(
+        requests,
+        [(("message", batch[0]["prompt"]), ("max_tokens", 200), ("temperature", 0.3)) for batch in batches.values()],
+    )
 
 
-def test_hosted_replies_reach_their_own_texts_unless_lines_have_shifted(spark, tmp_path):
-    def echoing_model(body):
+@pytest.fixture
+def echoing_model():
+    """Answers each text with itself, and starts with a line of its own if one of them is 'chatty'."""
+
+    def answer(body):
         lines = json.loads(body)["message"].split("\n")[2:]
         return json.dumps({"text": "\n".join(["Sure, all positive:"] * ("- chatty" in lines) + lines)})
 
-    texts = ["chatty", *["a\npositive", "negative", "neutral"] * 100]
-    log = Table(spark, str(tmp_path))
-    labels = {row["number"]: row["sentiment"] for row in dicts(hosted_scorer(echoing_model, log, batch_size=5)(frame(spark, TEXTS, enumerate(texts))))}
+    return answer
+
+
+@pytest.fixture
+def self_labelled():
+    """Distinct texts that end in their label."""
+    return {
+        f"{number}\n{label.lower()}": label for number in range(100) for label in ("Positive", "Negative", "Neutral")
+    }
+
+
+def test_hosted_replies_reach_their_own_texts_unless_lines_have_shifted(spark, tmp_path, echoing_model, self_labelled):
+    texts = ["chatty", *self_labelled]
+    scorer = HostedScorer(spark, echoing_model, str(tmp_path), batch_sizes=[5])
+
+    scored = scorer(frame(spark, TEXTS, enumerate(texts)))
+
+    [chatty_call] = [call for call in dicts(scorer.calls.read()) if "Sure" in call["response_body"]]
+    shifted = {row["feedback"]: "Unknown" for row in chatty_call["batch_rows"]}
+    assert_rows(scored, [(number, text, (self_labelled | shifted)[text]) for number, text in enumerate(texts)])
+    assert replies.audit_replies(scorer.calls.read()).where("outcome = 'long'").count() == 1
+
+
+def test_shifted_batches_are_split_and_no_answered_text_is_sent_again(spark, tmp_path, echoing_model, self_labelled):
+    texts = ["chatty", None, *self_labelled, *self_labelled]
+    scorer = HostedScorer(spark, echoing_model, str(tmp_path))
+
+    scored = scorer(frame(spark, TEXTS, enumerate(texts)))
+    scorer(frame(spark, TEXTS, enumerate(self_labelled)))
+
+    assert_rows(scored, [(number, text, self_labelled.get(text, "Unknown")) for number, text in enumerate(texts)])
+    assert_rows(replies.aligned_answers(scorer.calls.read()).select("feedback", "sentiment"), self_labelled.items())
+
+
+def test_a_model_that_is_down_fails_the_job_instead_of_leaving_everything_unknown(spark, tmp_path):
+    scorer = HostedScorer(spark, lambda body: '{"message": "too many requests"}', str(tmp_path))
 
-    [shifted] = [{row["number"] for row in call["batch_rows"]} for call in dicts(log.read()) if "Sure" in call["response_body"]]
-    assert labels == {number: "Unknown" if number in shifted else text.split()[-1].title() for number, text in enumerate(texts)}
-    assert replies.audit_replies(log.read()).where("outcome = 'long'").count() == 1
+    with pytest.raises(ModelUnavailableError, match="3 texts got no reply"):
+        scorer(frame(spark, TEXTS, enumerate("abc")))
+    assert scorer.calls.read().count() == 1
 
 
 def test_the_hosted_model_needs_an_address(spark, odd_dir):
@@ -141,4 +183,7 @@ def test_without_training_rows_everything_is_unknown(spark, tmp_path):
     assert_rows(sentiment.train_sentiment_model(spark, data_dir).select("predicted").distinct(), [("Unknown",)])
 
     odd_tables.write(tmp_path, tables | {"sentiment_labels": []})
-    assert_rows(sentiment.apply_sentiment_model(spark, data_dir).select("sentiment", "confidence").distinct(), [("Unknown", None)])
+    assert_rows(
+        sentiment.apply_sentiment_model(spark, data_dir).select("sentiment", "confidence").distinct(),
+        [("Unknown", None)],
+    )

@@ -40,7 +40,9 @@ class Inbox:
         """Deliver the tables in two halves unrelated to time. The second batch does its work, dies, and is retried."""
         for half in (0, 1):
             for table in tables:
-                self.deliver(table, read_table(self.spark, data_dir, table).where(F.pmod(F.hash("*"), F.lit(2)) == half))
+                self.deliver(
+                    table, read_table(self.spark, data_dir, table).where(F.pmod(F.hash("*"), F.lit(2)) == half)
+                )
             if half:
                 with pytest.raises(StreamingQueryException, match="died before its commit"):
                     start(_Dying(self.settings.checkpoint)).awaitTermination()
@@ -63,7 +65,9 @@ def inbox(spark, tmp_path):
 
 def test_quality_windows(spark, odd_dir, inbox):
     hours = KeyedTable(spark, f"{inbox.folder}/out", QUALITY_WINDOW_KEYS)
-    inbox.run_shuffled(odd_dir, [feed.table for feed in FEEDS], lambda settings: watch_quality(inbox.feeds(*FEEDS), hours, settings))
+    inbox.run_shuffled(
+        odd_dir, [feed.table for feed in FEEDS], lambda settings: watch_quality(inbox.feeds(*FEEDS), hours, settings)
+    )
     assert_rows(hours.read(), stated(odd_dir, "hourly_quality"))
 
 
@@ -87,7 +91,9 @@ def test_run_status(spark, odd_dir, inbox):
 
 def test_live_sentiment(spark, odd_dir, inbox):
     live, scorer = LiveSentiment(spark, f"{inbox.folder}/out"), default_scorer(spark, odd_dir)
-    inbox.run_shuffled(odd_dir, ["feedback_records"], lambda settings: live.start(inbox.stream("feedback_records"), scorer, settings))
+    inbox.run_shuffled(
+        odd_dir, ["feedback_records"], lambda settings: live.start(inbox.stream("feedback_records"), scorer, settings)
+    )
     assert_rows(live.distribution(), stated(odd_dir, "daily_sentiment"))
 
 
@@ -95,7 +101,11 @@ def test_waiting_room(spark, odd_dir, inbox):
     def room():
         return WaitingRoom(spark, f"{inbox.folder}/out", lateness=timedelta(days=400))
 
-    inbox.run_shuffled(odd_dir, [CUSTOMERS.table, PURCHASES.table], lambda settings: room().start(inbox.feeds(CUSTOMERS, PURCHASES), settings))
+    inbox.run_shuffled(
+        odd_dir,
+        [CUSTOMERS.table, PURCHASES.table],
+        lambda settings: room().start(inbox.feeds(CUSTOMERS, PURCHASES), settings),
+    )
     room().close()
     room().close()
     assert_rows(room().outcomes(), stated(odd_dir, "purchase_outcomes"))
@@ -116,7 +126,10 @@ def test_purchases_wait_across_restarts_and_are_decided_as_time_passes(spark, in
     assert_rows(room.waiting.read().select("customer_id"), [(2,), (3,)])
 
     room = after_profiles((2, 168), (3, 170))
-    assert_rows(room.available.read().select("customer_id", "outcome", "available_at"), [(1, "matched", at(0)), (2, "released", at(168))])
+    assert_rows(
+        room.available.read().select("customer_id", "outcome", "available_at"),
+        [(1, "matched", at(0)), (2, "released", at(168))],
+    )
     assert_rows(room.quarantine.read().select("customer_id", "reasons"), [(3, "unknown_customer")])
     assert room.waiting.read().count() == 0
 
@@ -133,7 +146,11 @@ def test_each_purchase_is_passed_on_once(spark, data_dir):
 def test_purchase_keys_are_forgotten_after_the_set_delay(spark, inbox):
     out = f"{inbox.folder}/out"
     for product, hours in [("mug", 0), ("mug", 1), ("pen", 100), ("cup", 101), ("mug", 102)]:
-        inbox.deliver(PURCHASES.table, frame(spark, PURCHASES.table, [("1", "5", product, "2024-3-1", None, "f", at(hours))]))
-        pass_purchases_once(inbox.stream(PURCHASES.table), out, inbox.settings, memory=timedelta(hours=5)).awaitTermination()
+        inbox.deliver(
+            PURCHASES.table, frame(spark, PURCHASES.table, [("1", "5", product, "2024-3-1", None, "f", at(hours))])
+        )
+        pass_purchases_once(
+            inbox.stream(PURCHASES.table), out, inbox.settings, memory=timedelta(hours=5)
+        ).awaitTermination()
 
     assert_rows(spark.read.parquet(out).where("product = 'mug'").select("arrived_at"), [(at(0),), (at(102),)])

@@ -48,7 +48,9 @@ def test_replacing_leaves_earlier_readers_and_foreign_files_alone(spark, tmp_pat
 def test_a_write_whose_task_fails_changes_nothing(spark, tmp_path, pairs):
     table = Table(spark, str(tmp_path))
     table.replace(pairs((1, "good")))
-    doomed = spark.range(100).select(F.col("id").alias("key"), F.when(F.col("id") == 99, F.raise_error("lost")).cast("string").alias("value"))
+    doomed = spark.range(100).select(
+        F.col("id").alias("key"), F.when(F.col("id") == 99, F.raise_error("lost")).cast("string").alias("value")
+    )
 
     with pytest.raises(Exception, match="lost"):
         table.replace(doomed)
@@ -109,7 +111,13 @@ def test_an_outbox_takes_each_notification_once(spark, tmp_path, pairs):
 def test_a_database_load_is_exact_and_replaces_the_last(spark):
     schema = "customer_id bigint, name string, spend decimal(28,2), day date, rating double"
     rows = [
-        (2**63 - 1, " \N{GRINNING FACE}é\r\n" * 20_000, Decimal("12345678901234567890123456.78"), date(1, 1, 1), 10 / 3),
+        (
+            2**63 - 1,
+            " \N{GRINNING FACE}é\r\n" * 20_000,
+            Decimal("12345678901234567890123456.78"),
+            date(1, 1, 1),
+            10 / 3,
+        ),
         (-3, "", Decimal("0.00"), date(9999, 12, 31), 1.0),
         (0, None, None, None, None),
     ]
