@@ -13,21 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from custview.feeds import FEEDS
 from custview.jobs import golden
 from custview.jobs.lake import Lake
-from custview.jobs.outbox import Outbox
 from custview.jobs.run_log import RunLog
 from custview.operators import alarms, notices
 from custview.operators.curation import Feeds
-from custview.plans.catalog import QUERIES, purpose_of, register_views
+from custview.plans.catalog import QUERIES, keeps_tables, purpose_of, register_views
 from custview.sentiment import classifier
 from custview.sentiment.clients import HttpClient, with_retries
 from custview.sentiment.hosted import HostedScorer
 from custview.sentiment.labels import Scorer, usable_labels
 from custview.sentiment.lexicon import lexicon_scorer
 from custview.session import build_session
-from custview.sinks.tables import VersionedFolder
+from custview.sinks.tables import InsertOnlyTable, VersionedFolder
 from custview.sources.tables import SCHEMAS, read_as, read_records, table_path
 from custview.sources.uploads import read_delivered_records, read_uploads, stream_uploads
 from custview.streaming.intake import validate_uploads
+from custview.streaming.live import JOB_NAMES, LiveJob
 from custview.streaming.running import StreamSettings
 
 _READERS = {"files": read_delivered_records, "parquet": read_records}
@@ -36,6 +36,7 @@ _OPTION_HELP = {
     "lake": "the folder that holds raw/ and receives the zones",
     "target": "where to publish: a folder or a JDBC address",
     "data": "the folder with the Parquet input tables",
+    "keep_in": "the folder in which the job keeps its tables from one run to the next",
     "notices": "a Parquet table of file-arrival notices",
     "rules": "a Parquet table of alarm rules",
     "labels": "a Parquet table of hand-labelled feedback",
@@ -59,7 +60,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _validate(options: argparse.Namespace) -> None:
     """Sort the new files in the lake's raw folder into the zones."""
     lake = Lake(build_session(), options.lake)
-    lake.load(read_uploads(lake.spark, lake.raw_folder)).ledger.show(truncate=False)
+    lake.load(read_uploads(lake.spark, lake.raw_folder)).show(truncate=False)
 
 
 def _answer(options: argparse.Namespace) -> None:
@@ -72,11 +73,17 @@ def _answer(options: argparse.Namespace) -> None:
 def _watch(options: argparse.Namespace) -> None:
     """Validate files as they land in the lake's raw folder."""
     lake = Lake(build_session(), options.lake)
-    interval = timedelta(seconds=options.every_seconds) if options.every_seconds else None
-    settings = StreamSettings(f"{lake.root}/progress", interval)
+    settings = StreamSettings(f"{lake.root}/progress", _interval(options))
     validate_uploads(stream_uploads(lake.spark, lake.raw_folder), lake, settings).awaitTermination()
 
 
+def _follow(options: argparse.Namespace) -> None:
+    """Run a streaming job on input tables that keep receiving new Parquet files."""
+    lateness = timedelta(hours=options.lateness_hours)
+    job = LiveJob(build_session(), options.data, options.keep_in, _interval(options), lateness)
+    getattr(job, options.job)().awaitTermination()
+
+
 def _run(options: argparse.Namespace) -> None:
     """The whole flow: validate new raw files, pass the quality gate, publish the detail table."""
     lake = Lake(build_session(), options.lake)
@@ -118,13 +125,16 @@ def _monitor(options: argparse.Namespace) -> None:
     lake = Lake(build_session(), options.lake)
     rules = read_as(lake.spark, "alarm_rules", options.rules)
     entries = RunLog(lake.spark, _log_table(lake)).entries()
-    outbox = Outbox(lake.spark, f"{lake.root}/outbox", alarms.NOTIFICATION_COLUMNS)
-    outbox.add(alarms.notifications(lake.metrics.read(), rules, entries)).show(truncate=False)
+    outbox = InsertOnlyTable(lake.spark, f"{lake.root}/outbox", alarms.NOTIFICATION_COLUMNS)
+    outbox.insert_new(alarms.notifications(lake.metrics.read(), rules, entries)).show(truncate=False)
 
 
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
-    _deliver(QUERIES[options.name](build_session(), options.data), options.out)
+    if options.keep_in and not keeps_tables(options.name):
+        raise SystemExit(f"{options.name} keeps no tables")
+    location = {"out_dir": options.keep_in} if options.keep_in else {}
+    _deliver(QUERIES[options.name](build_session(), options.data, **location), options.out)
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -147,6 +157,10 @@ def _deliver(result: DataFrame, out: str | None) -> None:
         result.show()
 
 
+def _interval(options: argparse.Namespace) -> timedelta | None:
+    return timedelta(seconds=options.every_seconds) if options.every_seconds else None
+
+
 def _log_table(lake: Lake) -> str:
     return f"{lake.root}/run_log"
 
@@ -177,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_validate, "lake")
     add(_answer, "lake", "notices")
     watch = add(_watch, "lake")
+    follow = add(_follow, "data", "keep_in")
     batch = add(_batch, *(field.name for field in fields(golden.RunParameters)))
     add(_profiles, "data", "target", "log_table")
     add(_train, "labels", "model")
@@ -185,10 +200,12 @@ def _parser() -> argparse.ArgumentParser:
     sql = add(_sql, "data")
     add(_list)
 
-    watch.add_argument("--every-seconds", type=float, help="keep running; by default it catches up and stops")
+    follow.add_argument("job", choices=JOB_NAMES)
+    follow.add_argument("--lateness-hours", type=float, default=168, help="how far behind a row may be and still count")
     batch.add_argument("--inputs", choices=_READERS, default="files", help="what the three paths hold")
     batch.add_argument("--keep-incomplete", action="store_true", help="also publish rows that lack optional fields")
     query.add_argument("name", choices=QUERIES, metavar="name", help="a name that the list command shows")
+    query.add_argument("--keep-in", help=_OPTION_HELP["keep_in"])
     sql.add_argument("statement", help="the statement to run")
     sql.add_argument(
         "--view",
@@ -198,6 +215,8 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME",
         help="an input table or query that the statement reads; may be repeated",
     )
+    for stream in watch, follow:
+        stream.add_argument("--every-seconds", type=float, help="keep running; by default it catches up and stops")
     for job in run, batch:
         scorer = job.add_mutually_exclusive_group(required=True)
         scorer.add_argument("--lexicon", help="label feedback with this Parquet word list")

@@ -3,24 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from custview.sinks.tables import Table
-
 logger = logging.getLogger(__name__)
 
 
-def emit(points: DataFrame, table: Table, load: str | None = None) -> bool:
-    """Append points to a metrics table and say whether that worked.
-
-    Monitoring must not take the monitored job down, so a failure is only logged.
-    """
+def emit(points: DataFrame, write: Callable[[DataFrame], object]) -> None:
+    """Write metric points. Monitoring must not take the monitored job down, so a failure is only logged."""
     try:
-        table.append(points, load)
+        write(points)
     except (Py4JJavaError, PySparkException):
-        logger.exception("metric points could not be written to %s", table.path)
-        return False
-    return True
+        logger.exception("metric points could not be written")

@@ -21,7 +21,8 @@ from custview.operators.profiles import PROFILE_COLUMNS
 from custview.sinks.tables import KeyedTable, Table
 from custview.sources.tables import stacked
 
-# The records of all feeds share one layout; a column that a feed doesn't have is null in its rows.
+# The records of all feeds share one layout. Of the columns that a feed doesn't have, those of the
+# key are empty in its rows and the others null.
 _PROFILE_TEXTS = ["customer_name", "city"]
 _BUSINESS_KEY = ["customer_id", "product", "raw_date", "feedback"]
 _VALUES = ["amount", "rating"]
@@ -29,7 +30,8 @@ _VALUES = ["amount", "rating"]
 
 def profile_records(feeds: Feeds) -> DataFrame:
     """The valid records of all three feeds, or streams, in the layout that ``ProfileStore.merge`` takes."""
-    return feeds.stacked(feeds.valid).select(*_BUSINESS_KEY, *_PROFILE_TEXTS, "purchase_date", *_VALUES)
+    records = feeds.stacked(feeds.valid).select(*_BUSINESS_KEY, *_PROFILE_TEXTS, "purchase_date", *_VALUES)
+    return records.fillna("", _BUSINESS_KEY)
 
 
 class ProfileStore:
@@ -70,16 +72,17 @@ def _losing_copies(earlier: DataFrame, new: DataFrame) -> DataFrame:
     """For each purchase or feedback that is in both, the higher of its two values."""
 
     def keyed(records: DataFrame, side: str) -> DataFrame:
-        # As a join key, a struct also matches the nulls of the columns that a feed doesn't have.
         counted = records.where(F.col("customer_name").isNull())
-        return counted.select(F.struct(*_BUSINESS_KEY).alias("key"), F.struct(*_VALUES).alias(side))
+        return counted.select(F.hash(*_BUSINESS_KEY).alias("key_hash"), *_BUSINESS_KEY, F.struct(*_VALUES).alias(side))
 
+    # With the hash in front, a sort-merge join hardly ever has to compare the texts.
+    key = ["key_hash", *_BUSINESS_KEY]
     return (
         keyed(earlier, "earlier")
-        .join(keyed(new, "new"), "key")
-        .groupBy("key")
+        .join(keyed(new, "new"), key)
+        .groupBy(key)
         .agg(*[F.greatest(F.min(f"earlier.{name}"), F.min(f"new.{name}")).alias(name) for name in _VALUES])
-        .select("key.customer_id", *_VALUES)
+        .select("customer_id", *_VALUES)
     )
 
 

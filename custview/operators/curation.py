@@ -91,6 +91,7 @@ class Feeds:
             how,
             keys_like=self.checked(feed),
             sized_like=self.records[CUSTOMERS],
+            spread_by=[key for key in BUSINESS_KEYS[feed] if key in rows.columns],
             has_copies=has_copies,
         )
 

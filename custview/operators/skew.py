@@ -18,7 +18,7 @@ from custview.sizing import MIB, estimated_bytes, fits_broadcast, shuffle_partit
 
 BUSY_KEY_SHARE = 0.001
 MAX_LANES = 1024
-LANE = "_lane"
+_LANE = "_lane"
 
 # Busy keys are told from about this much of the key column, however long it is.
 _PROBE_BYTES = 64 * MIB
@@ -32,6 +32,7 @@ def lookup(
     *,
     keys_like: DataFrame | None = None,
     sized_like: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
     has_copies: bool = False,
 ) -> DataFrame:
     """Give the rows of ``facts.join(dimension, on, how)`` without sending a busy key to one task.
@@ -47,6 +48,8 @@ def lookup(
         keys_like: Has about the key distribution of ``facts`` but is cheaper to scan.
         sized_like: Is at least as large as ``dimension``. It is checked in place of a dimension
             that comes out of a join, whose size the optimizer can't tell.
+        spread_by: The columns that tell a key's rows apart. By default all do, and then have to
+            be computed even if nothing else reads them.
         has_copies: Whether ``facts`` may hold masses of equal rows, which would all take the same
             lane. Busy keys then skip the shuffle and meet a broadcast of just their own partners.
     """
@@ -60,7 +63,8 @@ def lookup(
         return facts.where(~is_busy).join(dimension, on, how).unionByName(busy)
 
     lanes = F.when(is_busy, lane_limit(facts)).otherwise(1)
-    return in_one_lane(facts, lanes).join(in_every_lane(dimension, lanes), [*on, LANE], how).drop(LANE)
+    salted = in_one_lane(facts, lanes, _LANE, by=spread_by or facts.columns)
+    return salted.join(in_every_lane(dimension, lanes, _LANE), [*on, _LANE], how).drop(_LANE)
 
 
 def lane_limit(rows: DataFrame) -> int:
@@ -68,12 +72,12 @@ def lane_limit(rows: DataFrame) -> int:
     return min(MAX_LANES, 8 * shuffle_partitions(rows.sparkSession))
 
 
-def in_one_lane(rows: DataFrame, lanes: Column, name: str = LANE) -> DataFrame:
+def in_one_lane(rows: DataFrame, lanes: Column, name: str, *, by: Sequence[str]) -> DataFrame:
     """Put each row in one lane. Its content decides, so a recomputed task chooses the same one."""
-    return rows.withColumn(name, F.pmod(F.xxhash64(*rows.columns), lanes).cast("int"))
+    return rows.withColumn(name, F.pmod(F.xxhash64(*by), lanes).cast("int"))
 
 
-def in_every_lane(rows: DataFrame, lanes: Column, name: str = LANE) -> DataFrame:
+def in_every_lane(rows: DataFrame, lanes: Column, name: str) -> DataFrame:
     """Put each row in every lane."""
     return rows.withColumn(name, F.explode(F.sequence(F.lit(0), lanes - 1)))
 

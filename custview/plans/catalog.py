@@ -26,6 +26,11 @@ def purpose_of(name: str) -> str:
     return inspect.getdoc(QUERIES[name]).splitlines()[0]
 
 
+def keeps_tables(name: str) -> bool:
+    """Whether the query takes an ``out_dir`` in which it keeps tables from one run to the next."""
+    return "out_dir" in inspect.signature(QUERIES[name]).parameters
+
+
 def register_views(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
     """Make input tables and query results available to ``spark.sql``, as temporary views of the same names."""
     for name in names:

@@ -16,10 +16,11 @@ from custview.workspace import new_folder
 BACKTEST_CUT = date(2024, 10, 1)
 
 
-def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate distinct buyers per day, month and year from small stored summaries of each day."""
     daily = sketches.daily_buyer_sketches(Feeds.read(spark, data_dir, PURCHASES).valid(PURCHASES))
-    return sketches.active_customers(Table(spark, new_folder(spark, "buyer-sketches")).replace(daily))
+    stored = Table(spark, out_dir or new_folder(spark, "buyer-sketches")).replace(daily)
+    return sketches.active_customers(stored)
 
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

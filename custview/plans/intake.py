@@ -13,25 +13,30 @@ from custview.jobs.lake import HANDOVER_SCHEMA, Handover, Lake
 from custview.jobs.metrics import emit
 from custview.operators import notices, uploads
 from custview.operators.curation import Feeds
-from custview.sinks.tables import Table
+from custview.sinks.tables import InsertOnlyTable, Table
 from custview.sources.tables import one_row, read_table
 from custview.workspace import new_folder, stage
 
 
-def validate_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_landing_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sort the records of every uploaded file into the zones; one row per upload with its status and score."""
-    return _new_lake(spark).load(_uploads(spark, data_dir)).ledger.drop("arrived_at", "size_bytes")
+    return _filled_lake(_uploads(spark, data_dir), out_dir).ledger.read().drop("arrived_at", "size_bytes")
 
 
-def handle_arrival_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the file that each entry of an arrival notice names, and answer with a status."""
-    return notices.answer_notices(read_table(spark, data_dir, "arrival_events"), _uploads(spark, data_dir))
+def handle_arrival_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate the file that each entry of an arrival notice names, and answer with a status.
 
+    The files' records are stored only if ``out_dir`` names a lake for them.
+    """
+    validate = Lake(spark, out_dir).validate if out_dir else notices.dry_run
+    return notices.answer_notices(read_table(spark, data_dir, "arrival_events"), _uploads(spark, data_dir), validate)
 
-def emit_failure_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def emit_failure_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one failure point per empty notice, unreadable file or file with invalid records."""
+    metrics = InsertOnlyTable(spark, out_dir or new_folder(spark, "metrics"), ["event_id", "entry_no"])
     points = stage(notices.failure_metrics(handle_arrival_events(spark, data_dir)))
-    emit(points, Table(spark, new_folder(spark, "metrics")))
+    emit(points, metrics.insert_new)
     return points
 
 
@@ -40,38 +45,39 @@ def reconcile_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return notices.reconcile(read_table(spark, data_dir, "arrival_events"), _uploads(spark, data_dir))
 
 
-def zone_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill the zones, score what they hold, and file a request for the batch job if anything is valid."""
-    lake = _new_lake(spark)
+    lake = _filled_lake(_uploads(spark, data_dir), out_dir)
 
     def request_run(handover: Handover) -> None:
         Table(spark, f"{lake.root}/job_requests").append(one_row(spark, HANDOVER_SCHEMA, **handover._asdict()))
 
-    lake.load(_uploads(spark, data_dir))
     return lake.pass_gate(request_run)
 
 
-def upsert_zone_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_zone_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill the zones and show which upload is current for each key, and where old content lingers."""
-    lake = _new_lake(spark)
-    lake.load(_uploads(spark, data_dir))
-    return lake.contents()
+    return _filled_lake(_uploads(spark, data_dir), out_dir).contents()
 
 
-def ingest_customer_xml(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_customer_xml(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sort the Customer elements of the XML uploads into the zones; blank texts are shown as null."""
     texts = {name: F.when(has_text(F.col(name)), F.col(name)) for name in ("raw_id", "customer_name", "city")}
-    return _ingest(spark, data_dir, CUSTOMERS, "raw_id", "customer_id", "customer_name", "city").withColumns(texts)
+    records = _ingest(_uploads(spark, data_dir), CUSTOMERS, out_dir).withColumns(texts)
+    return records.select("upload_id", "raw_id", "customer_id", "customer_name", "city", "zone", "reasons")
 
 
-def ingest_purchase_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_purchase_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sort the elements of the JSON uploads into the zones; a member of the wrong type counts as missing."""
-    return _ingest(spark, data_dir, PURCHASES, "customer_id", "amount", "product", "raw_date", "purchase_date")
+    records = _ingest(_uploads(spark, data_dir), PURCHASES, out_dir)
+    values = ["customer_id", "amount", "product", "raw_date", "purchase_date"]
+    return records.select("upload_id", *values, "zone", "reasons")
 
 
-def ingest_feedback_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_feedback_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sort the rows of the CSV uploads into the zones, reading each file by its own header."""
-    return _ingest(spark, data_dir, FEEDBACK, "raw_id", "customer_id", "raw_rating", "rating", "feedback")
+    records = _ingest(_uploads(spark, data_dir), FEEDBACK, out_dir)
+    return records.select("upload_id", "raw_id", "customer_id", "raw_rating", "rating", "feedback", "zone", "reasons")
 
 
 def discover_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,10 +85,11 @@ def discover_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.discover(_uploads(spark, data_dir))
 
 
-def quarantine_broken_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_broken_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set aside the files that can't be decoded or parsed, and name the later upload that repaired each."""
+    quarantine = InsertOnlyTable(spark, out_dir or new_folder(spark, "quarantine"), ["upload_id"])
     files = stage(uploads.file_statuses(_uploads(spark, data_dir)))
-    Table(spark, new_folder(spark, "quarantine")).append(uploads.broken_files(files))
+    quarantine.insert_new(uploads.broken_files(files))
     return uploads.with_repairs(files)
 
 
@@ -91,16 +98,16 @@ def feed_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.field_inventory(_uploads(spark, data_dir))
 
 
-def split_feeds_into_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_feeds_into_zones(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the record tables as XML, JSON and CSV by validity, and count what reads back."""
-    export = ZoneExport(spark, new_folder(spark, "zones"))
+    export = ZoneExport(spark, out_dir or new_folder(spark, "zones"))
     export.write(Feeds.read(spark, data_dir))
     return export.counts()
 
 
-def compact_validated_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_validated_zone(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the valid records as typed tables by arrival month, reload the latest month, and describe them."""
-    feeds, tables = Feeds.read(spark, data_dir), MonthlyTables(spark, new_folder(spark, "monthly"))
+    feeds, tables = Feeds.read(spark, data_dir), MonthlyTables(spark, out_dir or new_folder(spark, "monthly"))
     tables.load(feeds)
     tables.reload_latest_months(feeds)
     return tables.summary()
@@ -110,10 +117,13 @@ def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_files")
 
 
-def _new_lake(spark: SparkSession) -> Lake:
-    return Lake(spark, new_folder(spark, "lake"))
+def _filled_lake(files: DataFrame, root: str | None) -> Lake:
+    lake = Lake(files.sparkSession, root or new_folder(files.sparkSession, "lake"))
+    lake.load(files)
+    return lake
 
 
-def _ingest(spark: SparkSession, data_dir: str, feed: Feed, *columns: str) -> DataFrame:
-    files = _uploads(spark, data_dir).where(belongs_to(F.col("object_key"), feed))
-    return _new_lake(spark).load(files).checked.dropna(subset="zone").select("upload_id", *columns, "zone", "reasons")
+def _ingest(files: DataFrame, feed: Feed, root: str | None) -> DataFrame:
+    """Load one feed's files into the lake, and return all checked records that it has of that feed."""
+    lake = _filled_lake(files.where(belongs_to(F.col("object_key"), feed)), root)
+    return lake.checked.read().where((F.col("feed") == feed.name) & F.col("zone").isNotNull())

@@ -7,18 +7,21 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custview.jobs.outbox import Outbox
 from custview.jobs.run_log import TrackingTable
 from custview.operators import alarms, runs
+from custview.sinks.tables import InsertOnlyTable
 from custview.sources.tables import read_table
 from custview.workspace import new_folder
 
 FIRST_LOAD_UNTIL = datetime(2024, 7, 1, tzinfo=UTC)
 
 
-def upsert_run_log(spark: SparkSession, data_dir: str, first_load_until: datetime = FIRST_LOAD_UNTIL) -> DataFrame:
+def upsert_run_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_load_until: datetime = FIRST_LOAD_UNTIL
+) -> DataFrame:
     """Load the tracking table from the earlier run-log writes, merge the later ones in, and return it."""
-    writes, table = read_table(spark, data_dir, "run_events"), TrackingTable(spark, new_folder(spark, "tracking"))
+    writes = read_table(spark, data_dir, "run_events")
+    table = TrackingTable(spark, out_dir or new_folder(spark, "tracking"))
     table.merge(writes.where(F.col("received_at") < first_load_until))
     table.merge(writes.where(F.col("received_at") >= first_load_until))
     return table.entries.read()
@@ -70,11 +73,11 @@ def alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return alarms.alarm_episodes(points, rules)
 
 
-def monitoring_alert_feed(spark: SparkSession, data_dir: str, outbox_path: str | None = None) -> DataFrame:
+def monitoring_alert_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn metric alarms, failed runs and low-quality runs into one outbox; a second run adds nothing."""
     points, rules = read_table(spark, data_dir, "metric_points"), read_table(spark, data_dir, "alarm_rules")
-    outbox = Outbox(spark, outbox_path or new_folder(spark, "outbox"), alarms.NOTIFICATION_COLUMNS)
-    outbox.add(alarms.notifications(points, rules, _entries(spark, data_dir)))
+    outbox = InsertOnlyTable(spark, out_dir or new_folder(spark, "outbox"), alarms.NOTIFICATION_COLUMNS)
+    outbox.insert_new(alarms.notifications(points, rules, _entries(spark, data_dir)))
     return outbox.read()
 
 

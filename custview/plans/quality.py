@@ -27,9 +27,10 @@ def validate_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     return _checked(spark, data_dir, FEEDBACK, "raw_rating", "rating", "feedback")
 
 
-def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every invalid record, and every record of an unknown customer, with its reasons and origin."""
-    return Table(spark, new_folder(spark, "quarantine")).replace(quality.rejected_records(Feeds.read(spark, data_dir)))
+    quarantine = Table(spark, out_dir or new_folder(spark, "quarantine"))
+    return quarantine.replace(quality.rejected_records(Feeds.read(spark, data_dir)))
 
 
 def dq_score_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +38,9 @@ def dq_score_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_by_feed(Feeds.read(spark, data_dir))
 
 
-def dq_score_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_score_by_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the audit table of each delivered file's score, error count, status and validated path."""
-    audit = KeyedTable(spark, new_folder(spark, "file-audit"), ["feed", "source_file"])
+    audit = KeyedTable(spark, out_dir or new_folder(spark, "file-audit"), ["feed", "source_file"])
     audit.upsert(quality.score_by_file(Feeds.read(spark, data_dir)).withColumn("processed_at", F.current_timestamp()))
     return audit.read().drop("processed_at")
 

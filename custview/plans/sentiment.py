@@ -25,19 +25,22 @@ def score_feedback_sentiment(spark: SparkSession, data_dir: str, scorer: Scorer
     return (scorer or default_scorer(spark, data_dir))(_feedback(spark, data_dir))
 
 
-def hosted_model_sentiment(spark: SparkSession, data_dir: str, client: Client | None = None) -> DataFrame:
+def hosted_model_sentiment(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, client: Client | None = None
+) -> DataFrame:
     """Label every curated feedback by prompting a hosted language model in batches.
 
     Without a ``client``, requests go to the address in the session's ``spark.custview.model.url``.
     """
-    scorer = HostedScorer(spark, client or client_from_session(spark), new_folder(spark, "model-calls"))
+    scorer = HostedScorer(spark, client or client_from_session(spark), out_dir or new_folder(spark, "model-calls"))
     return score_feedback_sentiment(spark, data_dir, scorer)
 
 
-def build_sentiment_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_sentiment_prompts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pack curated feedback into prompts, write one JSON request for each, and show every text's place."""
     batches = stage(prompts.pack_batches(stage(_feedback(spark, data_dir).drop("rating"))))
-    batches.select(prompts.request_fields()).write.json(new_folder(spark, "model-requests"))
+    with VersionedFolder(spark, out_dir or new_folder(spark, "model-requests")).new_version(full=True) as path:
+        batches.select(prompts.request_fields()).write.json(path)
     return prompts.batch_lines(batches)
 
 
@@ -66,9 +69,11 @@ def evaluate_sentiment_scorer(spark: SparkSession, data_dir: str, scorer: Scorer
     return confusion_table(read_table(spark, data_dir, "sentiment_labels"), scorer or default_scorer(spark, data_dir))
 
 
-def train_sentiment_model(spark: SparkSession, data_dir: str, until: datetime = TRAINING_UNTIL) -> DataFrame:
+def train_sentiment_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, until: datetime = TRAINING_UNTIL
+) -> DataFrame:
     """Train and save a classifier on the hand labels before ``until``, and test it on the later ones."""
-    folder = new_folder(spark, "sentiment-model")
+    folder = out_dir or new_folder(spark, "sentiment-model")
     labelled = usable_labels(read_table(spark, data_dir, "sentiment_labels"))
     model = classifier.train(labelled.where(F.col("labelled_at") < until))
     tested = classifier.classify(labelled.where(F.col("labelled_at") >= until), model)
@@ -81,9 +86,9 @@ def train_sentiment_model(spark: SparkSession, data_dir: str, until: datetime =
     return predictions
 
 
-def apply_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_sentiment_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train on all hand labels, save the model, and label the curated feedback with the reloaded copy."""
-    store = VersionedFolder(spark, new_folder(spark, "sentiment-model"))
+    store = VersionedFolder(spark, out_dir or new_folder(spark, "sentiment-model"))
     classifier.save(classifier.train(usable_labels(read_table(spark, data_dir, "sentiment_labels"))), store)
     return classifier.classify(_feedback(spark, data_dir), classifier.load(store))
 

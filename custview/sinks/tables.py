@@ -27,6 +27,9 @@ VERSION = "version"
 COMMIT_MARKER = "_COMMITTED"
 COMPACT_AFTER_VERSIONS = 16
 
+# Spark never reads these statistics, and they take a noticeable share of the time to write.
+_PARQUET_OPTIONS = {"parquet.size.statistics.enabled": "false"}
+
 
 class Version(NamedTuple):
     """One write. Versions sort in the order in which they were begun."""
@@ -136,7 +139,7 @@ class Table(VersionedFolder):
 
     def _write(self, rows: DataFrame, path: str) -> DataFrame:
         self.schema = rows.schema
-        rows.write.partitionBy(self.partition_by).parquet(path)
+        rows.write.options(**_PARQUET_OPTIONS).partitionBy(self.partition_by).parquet(path)
         return self._rows([path])
 
     def _rows(self, paths: Sequence[str], *extra_columns: str) -> DataFrame:
@@ -150,6 +153,20 @@ class Table(VersionedFolder):
         return reader.schema(self.schema).parquet(*paths).select(*self.schema.names, *extra_columns)
 
 
+class InsertOnlyTable(Table):
+    """A table with one row per key, where the first row stays; such as an outbox of notifications."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        super().__init__(spark, path)
+        self.keys = list(keys)
+
+    def insert_new(self, rows: DataFrame) -> DataFrame:
+        """Append and return the rows with new keys. ``rows`` must have distinct keys without nulls."""
+        if self.exists():
+            rows = rows.join(self.read(), self.keys, "left_anti").select(rows.columns)
+        return self.append(rows)
+
+
 class KeyedTable(Table):
     """A table with one row per key, where a later row replaces an earlier one.
 

@@ -55,6 +55,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as(spark, name, table_path(data_dir, name))
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Follow the input table ``name``, which has to be a folder, as files are added to it."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
 def read_records(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     """Read a feed's unchecked records."""
     return read_as(spark, feed.table, path)

@@ -10,10 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from custview.functions.measures import or_zero
 from custview.functions.times import micros, micros_between, period_start
-from custview.jobs.outbox import Outbox
 from custview.operators.alarms import FAILURE_THRESHOLD, FAILURE_WINDOW_SECONDS, failure_points
 from custview.operators.runs import failed, latest_value
-from custview.sinks.tables import KeyedTable
+from custview.sinks.tables import InsertOnlyTable, KeyedTable
 from custview.streaming.running import StreamSettings, with_lateness
 from custview.workspace import cached, concurrently
 
@@ -74,7 +73,7 @@ class RunStatusBoard:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.status = KeyedTable(spark, f"{root}/status", ["job_id"])
-        self.outbox = Outbox(spark, f"{root}/outbox", ["write_id"])
+        self.outbox = InsertOnlyTable(spark, f"{root}/outbox", ["write_id"])
 
     def start(self, writes: DataFrame, settings: StreamSettings) -> StreamingQuery:
         """Follow a stream of run-log writes."""
@@ -82,9 +81,9 @@ class RunStatusBoard:
 
     def take_in(self, writes: DataFrame) -> None:
         """Update the runs that the writes mention, and notify of their failures. Repeating this is harmless."""
-        notices = writes.where(failed()).select(_NOTICE_COLUMNS)
+        notices = writes.where(failed()).select(_NOTICE_COLUMNS).distinct()
         with cached(writes):
-            concurrently(self.spark, lambda: self._update_status(writes), lambda: self.outbox.add(notices))
+            concurrently(self.spark, lambda: self._update_status(writes), lambda: self.outbox.insert_new(notices))
 
     def read(self) -> DataFrame:
         """Each run's status and times, with the number of failure notices stored for it."""

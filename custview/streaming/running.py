@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from custview.session import session_settings
 from custview.sizing import MIB, estimated_bytes, shuffle_partitions
 from custview.sources.tables import stacked
-from custview.workspace import concurrently, new_folder
+from custview.workspace import QUICK_PARQUET, concurrently, new_folder
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -102,8 +102,8 @@ class Replay:
         cuts = [self._start + self._length * step // stretches for step in range(stretches + 1)]
         for since, until in pairwise(cuts):
             due = F.col(self.time).between(F.timestamp_micros(F.lit(since)), F.timestamp_micros(F.lit(until - 1)))
-            writers = {inboxes[key]: rows.where(due).write.mode("append") for key, rows in self.tables.items()}
-            concurrently(self.spark, *[partial(writer.parquet, inbox) for inbox, writer in writers.items()])
+            deliveries = [partial(_deliver, self.tables[key].where(due), inbox) for key, inbox in inboxes.items()]
+            concurrently(self.spark, *deliveries)
             streams = {
                 key: self.spark.readStream.schema(self.tables[key].schema).parquet(inbox)
                 for key, inbox in inboxes.items()
@@ -118,5 +118,9 @@ class Replay:
         return StreamSettings(checkpoint, state_partitions=partitions, state_on_disk=needed > min(cores, partitions))
 
 
+def _deliver(rows: DataFrame, inbox: str) -> None:
+    rows.write.options(**QUICK_PARQUET).parquet(inbox, mode="append")
+
+
 def _interval_text(length: timedelta) -> str:
     return f"{length.days} days {length.seconds} seconds {length.microseconds} microseconds"

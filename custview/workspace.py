@@ -17,6 +17,8 @@ from custview import filesystem
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Intermediate files are read once or twice, so the time to write them matters more than their size.
+QUICK_PARQUET = {"parquet.enable.dictionary": "false", "parquet.size.statistics.enabled": "false"}
 
 
 def unique_token() -> str:
@@ -59,7 +61,7 @@ class Scratch:
     def stage(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` to this folder and continue from there."""
         path = f"{self._folder}/{unique_token()}"
-        rows.write.parquet(path)
+        rows.write.options(**QUICK_PARQUET).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:

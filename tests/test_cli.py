@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import shutil
 from datetime import UTC, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,9 +14,10 @@ import pytest
 from custview.cli import main
 from custview.jobs.lake import Lake
 from custview.jobs.run_log import RunLog
-from custview.plans.catalog import QUERIES
+from custview.plans.catalog import QUERIES, purpose_of
 from custview.sinks.tables import Table
-from custview.sources.tables import table_path
+from custview.sources.tables import SCHEMAS, table_path
+from custview.streaming.live import JOB_NAMES
 from tests.support import arrow_table, assert_rows, stated
 from tests.test_lake import CSV, JSON, XML
 
@@ -82,6 +85,27 @@ def test_profiles_are_published_under_a_log_entry(spark, odd_dir, tmp_path):
     assert_rows(RunLog(spark, f"{tmp_path}/log").entries().select("published_rows"), [(len(expected),)])
 
 
+@pytest.mark.parametrize("job", JOB_NAMES)
+def test_every_streaming_job_can_follow_a_folder_of_tables(spark, odd_dir, tmp_path, job):
+    for name in SCHEMAS:
+        folder = Path(table_path(f"{tmp_path}/tables", name))
+        folder.mkdir(parents=True)
+        shutil.copy(table_path(odd_dir, name), folder / "first.parquet")
+
+    command("follow", job, data=tmp_path / "tables", keep_in=tmp_path / "out")
+
+    assert (tmp_path / "out" / "progress" / "commits" / "0").exists()
+    assert sum(pq.read_metadata(file).num_rows for file in (tmp_path / "out").rglob("part-*.parquet")) > 0
+
+
+def test_only_queries_that_keep_tables_take_a_folder_for_them(spark, odd_dir, tmp_path):
+    command("query", "dq_score_by_file", data=odd_dir, keep_in=tmp_path)
+    with pytest.raises(SystemExit, match="keeps no tables"):
+        command("query", "dq_score_by_feed", data=odd_dir, keep_in=tmp_path)
+
+    assert_rows(Table(spark, str(tmp_path)).read().drop("processed_at"), stated(odd_dir, "quality_by_file"))
+
+
 def test_sql_sees_input_tables_and_query_results(spark, odd_dir, tmp_path):
     statement = "SELECT count(*) AS profiles, (SELECT count(*) FROM alarm_rules) AS rules FROM customer_profiles"
     command("sql", statement, "--view=customer_profiles", "--view=alarm_rules", data=odd_dir, out=tmp_path / "out")
@@ -104,3 +128,9 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 
     assert [line.partition(": ")[0] for line in lines] == list(QUERIES)
     assert all(line.endswith(".") for line in lines)
+
+
+def test_the_documentation_lists_every_query():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text().splitlines()
+    expected = [f"- `{name}`: {purpose_of(name)}" for name in QUERIES]
+    assert [line for line in documented if line.startswith("- ")] == expected

@@ -6,7 +6,6 @@ import io
 import json
 import urllib.request
 from collections import defaultdict
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,10 +53,8 @@ def test_missing_or_surplus_answers_neither_lose_nor_add_rows(spark, answers, po
     assert_rows(scored.select("sentiment"), [("Positive",)] * positives + [("Unknown",)] * (3 - positives))
 
 
-def test_prompts_hold_every_feedback_once_in_line_order(spark, data_dir):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    earlier_requests = set(shared.glob("model-requests-*/part-*"))
-    rows = dicts(sentiment.build_sentiment_prompts(spark, data_dir))
+def test_prompts_hold_every_feedback_once_in_line_order(spark, data_dir, tmp_path):
+    rows = dicts(sentiment.build_sentiment_prompts(spark, data_dir, str(tmp_path)))
 
     batches = defaultdict(list)
     for row in sorted(rows, key=lambda row: row["line_no"]):
@@ -70,7 +67,7 @@ def test_prompts_hold_every_feedback_once_in_line_order(spark, data_dir):
         assert [row["line_no"] for row in batch] == list(range(1, len(batch) + 1)) and len(batch) <= 50
         assert [row["prompt"] for row in batch] == [prompt] + [None] * (len(batch) - 1)
 
-    files = set(shared.glob("model-requests-*/part-*")) - earlier_requests
+    files = tmp_path.glob("*/part-*")
     requests = [tuple(json.loads(line).items()) for file in files for line in file.read_bytes().splitlines()]
     assert_rows(
         requests,

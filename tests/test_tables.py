@@ -12,10 +12,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from custview import workspace
-from custview.jobs.outbox import Outbox
 from custview.sinks import tables
 from custview.sinks.database import DatabaseTable, embedded_database
-from custview.sinks.tables import KeyedTable, PartitionedTable, Table
+from custview.sinks.tables import InsertOnlyTable, KeyedTable, PartitionedTable, Table
 from tests.support import assert_rows, frame
 
 PAIRS = "key bigint, value string"
@@ -100,12 +99,12 @@ def test_a_load_replaces_only_its_partitions_and_readers_prune_the_rest(spark, t
     assert_rows(table.read().where("key = 3"), [(3, "e")])
 
 
-def test_an_outbox_takes_each_notification_once(spark, tmp_path, pairs):
-    Outbox(spark, str(tmp_path), ["value"]).add(pairs((1, "a"), (1, "a")))
-    outbox = Outbox(spark, str(tmp_path), ["value"])
+def test_an_insert_only_table_keeps_the_first_row_of_each_key(spark, tmp_path, pairs):
+    InsertOnlyTable(spark, str(tmp_path), ["value"]).insert_new(pairs((1, "a")))
+    table = InsertOnlyTable(spark, str(tmp_path), ["value"])
 
-    assert_rows(outbox.add(pairs((1, "a"), (2, "b"))), [(2, "b")])
-    assert_rows(outbox.read(), [(1, "a"), (2, "b")])
+    assert_rows(table.insert_new(pairs((3, "a"), (2, "b"))), [(2, "b")])
+    assert_rows(table.read(), [(1, "a"), (2, "b")])
 
 
 def test_a_database_load_is_exact_and_replaces_the_last(spark):
