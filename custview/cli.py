@@ -37,6 +37,7 @@ _OPTION_HELP = {
     "target": "where to publish: a folder or a JDBC address",
     "data": "the folder with the Parquet input tables",
     "keep_in": "the folder in which the job keeps its tables from one run to the next",
+    "table": "the folder of a table that a job keeps",
     "notices": "a Parquet table of file-arrival notices",
     "rules": "a Parquet table of alarm rules",
     "labels": "a Parquet table of hand-labelled feedback",
@@ -150,6 +151,12 @@ def _list(_options: argparse.Namespace) -> None:
         print(f"{name}: {purpose_of(name)}")
 
 
+def _versions(options: argparse.Namespace) -> None:
+    """List a table's folders as current, replaced or unfinished. Replaced ones are safe to remove."""
+    for state, version in VersionedFolder(build_session(), options.table).history():
+        print(f"{state}\t{version.path}")
+
+
 def _deliver(result: DataFrame, out: str | None) -> None:
     if out:
         result.write.parquet(out)
@@ -199,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     query = add(_query, "data")
     sql = add(_sql, "data")
     add(_list)
+    add(_versions, "table")
 
     follow.add_argument("job", choices=JOB_NAMES)
     follow.add_argument("--lateness-hours", type=float, default=168, help="how far behind a row may be and still count")

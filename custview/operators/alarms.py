@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custview.functions.measures import is_finite
 from custview.functions.times import MINUTE, period_number, period_start
 from custview.operators import runs
+from custview.operators.ordered import in_order, running_count
 from custview.operators.skew import lookup
 
 # The names under which the validator reports rejected input and its host reports crashes.
@@ -58,7 +59,7 @@ def breaching_periods(points: DataFrame, rules: DataFrame) -> DataFrame:
     usable = rules.where(F.col("statistic").isin(*_STATISTICS) & ~F.isnan("threshold") & (F.col("period_seconds") >= 1))
     value = F.coalesce(*[F.when(F.col("statistic") == name, of("metric_value")) for name, of in _STATISTICS.items()])
     return (
-        lookup(points.where(is_finite(F.col("metric_value"))), usable, ["metric_name"])
+        lookup(points.where(is_finite(F.col("metric_value"))), usable, ["metric_name"], has_copies=True)
         .withColumn("period", period_number(F.col("measured_at"), F.col("period_seconds")))
         .groupBy("alarm_name", "statistic", "period_seconds", "threshold", "metric_namespace", "period")
         .agg(value.alias("value"))
@@ -67,19 +68,23 @@ def breaching_periods(points: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def alarm_episodes(points: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each unbroken run of breaching periods.
+    """Each unbroken run of breaching periods. The alarm is ``raised_at`` the end of the first.
 
-    The window holds one row per period, so the calendar bounds it, not the number of points.
-    Within a run the period number and the row number rise together, so their difference names it.
+    Within a run the period number and the count of breaches rise together, so their difference names it.
     """
-    in_order = Window.partitionBy("alarm_name", "metric_namespace").orderBy("period")
+    alarm = ["alarm_name", "metric_namespace"]
+    breaches = breaching_periods(points, rules).select(*alarm, "period_seconds", "period", "value")
+    counted = in_order(breaches, by=alarm, order=["period"]).looking_back(breach_no=running_count(F.lit(True))).rows()
+
+    def start_of(period: Column) -> Column:
+        return F.timestamp_seconds(period * F.col("period_seconds"))
+
     return (
-        breaching_periods(points, rules)
-        .withColumn("episode", F.col("period") - F.row_number().over(in_order))
-        .groupBy("alarm_name", "metric_namespace", "period_seconds", "episode")
+        counted.groupBy(*alarm, "period_seconds", (F.col("period") - F.col("breach_no")).alias("episode"))
         .agg(
-            F.timestamp_seconds(F.min("period") * F.col("period_seconds")).alias("started_at"),
-            F.timestamp_seconds((F.max("period") + 1) * F.col("period_seconds")).alias("ended_at"),
+            start_of(F.min("period")).alias("started_at"),
+            start_of(F.min("period") + 1).alias("raised_at"),
+            start_of(F.max("period") + 1).alias("ended_at"),
             F.count("*").alias("periods"),
             F.max("value").alias("peak_value"),
         )
@@ -91,18 +96,8 @@ def notifications(
     points: DataFrame, rules: DataFrame, entries: DataFrame, max_failure_pct: float = runs.MAX_FAILURE_PCT
 ) -> DataFrame:
     """One notification when an alarm goes on, and one for each thing that is wrong with a run."""
-    in_order = Window.partitionBy("alarm_name", "metric_namespace").orderBy("period")
-    from_metrics = (
-        breaching_periods(points, rules)
-        .withColumn("was_on", F.lag("period").over(in_order).eqNullSafe(F.col("period") - 1))
-        .where(~F.col("was_on"))
-        .select(
-            F.lit("metric"),
-            "alarm_name",
-            "metric_namespace",
-            F.timestamp_seconds((F.col("period") + 1) * F.col("period_seconds")),
-        )
-    )
+    episodes = alarm_episodes(points, rules)
+    from_metrics = episodes.select(F.lit("metric"), "alarm_name", "metric_namespace", "raised_at")
     findings = F.array(
         F.when(runs.failed(), "job_failed"),
         F.when(runs.failed_to_publish(), "publish_failed"),

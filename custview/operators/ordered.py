@@ -58,8 +58,8 @@ def in_order(rows: DataFrame, *, by: Sequence[str], order: Sequence[Column | str
     Only rows that differ in ``order`` can be put into different ranges, so it should end in a
     unique column. The ranges are staged, because Spark would draw other boundaries at each use.
     """
-    ranged = rows.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id())
-    return OrderedRows(stage(ranged), by, order)
+    ranged = stage(rows.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id()))
+    return OrderedRows(ranged, by, order, ranges=len(ranged.inputFiles()))
 
 
 @dataclass(frozen=True)
@@ -69,6 +69,7 @@ class OrderedRows:
     ranged: DataFrame
     by: Sequence[str]
     order: Sequence[Column | str]
+    ranges: int
 
     def looking_back(self, **totals: Running) -> OrderedRows:
         """Add a column per total, over the group's rows up to and including the current one."""
@@ -87,8 +88,10 @@ class OrderedRows:
         within = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         own = {name: total.aggregate(total.value).over(within) for name, total in totals.items()}
         whole = {name: total.combine(F.col(_CARRIED)[name], F.col(name)) for name, total in totals.items()}
+        # The window's own shuffle would go by hash, and give some tasks several ranges.
+        one_range_per_task = self.ranged.repartitionById(self.ranges, _RANGE) if self.ranges > 1 else self.ranged
         ranged = (
-            self.ranged.withColumns({**own, _PIECE: self._piece()})
+            one_range_per_task.withColumns({**own, _PIECE: self._piece()})
             .join(F.broadcast(self._carried(direction, totals)), _PIECE, "left")
             .withColumns(whole)
             .drop(_PIECE, _CARRIED)

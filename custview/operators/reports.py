@@ -16,6 +16,7 @@ from custview.operators.curation import Feeds
 from custview.operators.profiles import PROFILE_COLUMNS, feedback_totals, profiles_of, purchase_totals
 from custview.sentiment.labels import LABELS, Scorer
 from custview.sources.tables import grid
+from custview.workspace import stage
 
 RATINGS = range(1, 6)
 ALL_RATINGS = 0
@@ -32,7 +33,9 @@ def spend_by_city(feeds: Feeds) -> DataFrame:
         or_zero(F.sum("purchase_count")).alias("purchase_count"),
         money_sum("total_spend").alias("total_spend"),
     )
-    overall = report.agg(F.max("total_spend")).scalar()
+    # The subquery would otherwise work out the whole report a second time.
+    report = stage(report)
+    overall = report.where("is_total").select("total_spend").scalar()
     return report.withColumn("spend_pct", percent(F.col("total_spend"), overall))
 
 

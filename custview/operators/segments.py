@@ -21,17 +21,20 @@ UNHAPPY_RATING = 2
 
 def unhappy_high_spenders(feeds: Feeds, scorer: Scorer) -> DataFrame:
     """Buyers above the mean spend whose ratings are low or whose texts are mostly negative."""
-    buyers = feeds.unique(CUSTOMERS).join(purchase_totals(feeds.unique(PURCHASES)), "customer_id")
-    everyone = buyers.agg(F.struct(F.sum("total_spend").alias("spend"), F.count("*").alias("buyers"))).scalar()
     negatives = F.count_if(F.col("sentiment") == NEGATIVE).alias("negative_count")
     by_rating = F.col("avg_rating") <= UNHAPPY_RATING
     by_text = F.col("negative_count") * 2 > F.col("feedback_count")
+    unhappy = feedback_totals(scorer(feeds.unique(FEEDBACK)), negatives).where(by_rating | by_text)
+    customers = feeds.unique(CUSTOMERS).select("customer_id", "customer_name", "city")
+    buyers = customers.join(purchase_totals(feeds.unique(PURCHASES)), "customer_id")
+    buyers = stage(buyers.join(unhappy, "customer_id", "left"))
+
+    everyone = buyers.agg(F.struct(F.sum("total_spend").alias("spend"), F.count("*").alias("buyers"))).scalar()
+    # Multiplied out, so that the comparison with the mean is exact.
+    above_mean = F.col("total_spend") * everyone["buyers"] > everyone["spend"]
     evidence = F.when(by_rating & by_text, "both").when(by_rating, "rating").otherwise("text")
-    return (
-        # Multiplied out, so that the comparison with the mean is exact.
-        buyers.where(F.col("total_spend") * everyone["buyers"] > everyone["spend"])
-        .join(feedback_totals(scorer(feeds.unique(FEEDBACK)), negatives).where(by_rating | by_text), "customer_id")
-        .select(*PROFILE_COLUMNS, "negative_count", evidence.alias("evidence"))
+    return buyers.where(F.col("feedback_count").isNotNull() & above_mean).select(
+        *PROFILE_COLUMNS, "negative_count", evidence.alias("evidence")
     )
 
 

@@ -70,7 +70,7 @@ def alert_validation_failures(
 def alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every configured alarm over the metric history: when each went on and off."""
     points, rules = read_table(spark, data_dir, "metric_points"), read_table(spark, data_dir, "alarm_rules")
-    return alarms.alarm_episodes(points, rules)
+    return alarms.alarm_episodes(points, rules).drop("raised_at")
 
 
 def monitoring_alert_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

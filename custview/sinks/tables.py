@@ -2,8 +2,8 @@
 
 Each write goes to a new ``version=...`` folder and ends by placing a marker file there. Readers
 take only marked folders, so a run that dies halfway leaves the last good content in place and
-needs no clean-up. Superseded folders are left to the storage's retention rules, which also lets
-slow readers finish.
+needs no clean-up. Replaced folders stay, which lets slow readers finish; ``history`` tells which
+ones may be removed.
 
 Any number of jobs may append to a table at once. The other writes expect one writer at a time;
 should two replace a table anyway, the one that began later wins.
@@ -72,6 +72,18 @@ class VersionedFolder:
                     break
         return sorted(by_load.values())
 
+    def history(self) -> list[tuple[str, Version]]:
+        """Every version with its state: 'current', 'replaced', or 'unfinished' if it failed or is being written."""
+        current = set(self.versions())
+
+        def state(version: Version) -> str:
+            if version in current:
+                return "current"
+            superseded = any(later > version and (later.is_full or later.load == version.load) for later in current)
+            return "replaced" if superseded else "unfinished"
+
+        return [(state(version), version) for version in sorted(self._begun())]
+
     def next_load(self) -> str:
         """A load name that stays the same until this folder gets its next version.
 

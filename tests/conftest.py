@@ -1,12 +1,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from custview.plans.catalog import Query
 from custview.session import build_session, session_settings
+from custview.workspace import concurrently
 from tests import odd_tables
 
 # A session unlike the usual one: no join is broadcast by size, and local time is far from UTC.
@@ -63,3 +67,18 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     if request.param == "odd_dir":
         request.getfixturevalue("unusual_session")
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def results_of(
+    spark: SparkSession, small_dir: str, odd_dir: str, empty_dir: str
+) -> Callable[[Query], list[tuple[str, pa.Table]]]:
+    """Runs a query on all the folders of ``data_dir`` at once, which saves time, and pairs each with its result."""
+    sessions = {small_dir: spark, odd_dir: spark.newSession(), empty_dir: spark.newSession()}
+    for key, value in UNUSUAL_SETTINGS.items():
+        sessions[odd_dir].conf.set(key, value)
+
+    def run(query: Query, folder: str) -> tuple[str, pa.Table]:
+        return folder, query(sessions[folder], folder).toArrow()
+
+    return lambda query: concurrently(spark, *[partial(run, query, folder) for folder in sessions])

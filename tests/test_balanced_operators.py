@@ -79,7 +79,7 @@ def test_running_totals_spread_one_group_whose_rows_all_have_the_same_time(spark
         numbered = ranged.looking_back(number=ordered.running_count(F.lit(True))).rows().where("number = id + 1")
 
         assert numbered.count() == 20_000
-        assert largest_task_share(numbered) < 0.25
+        assert largest_task_share(numbered) < 0.06
 
 
 def test_trailing_mean_crosses_block_edges(spark):

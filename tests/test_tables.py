@@ -75,6 +75,19 @@ def test_a_retried_load_replaces_its_own_rows(spark, tmp_path, pairs):
     assert_rows(table.read_without("second"), [(1, "a")])
 
 
+def test_the_history_calls_only_superseded_folders_replaced(spark, tmp_path, pairs):
+    table = Table(spark, str(tmp_path))
+    table.append(pairs((1, "old")))
+    table.replace(pairs((1, "new")))
+    table.append(pairs((2, "attempt")), "second")
+    table.append(pairs((2, "retry")), "second")
+
+    with table.appending(pairs((3, "under way"))):
+        states = [state for state, _version in table.history()]
+
+    assert states == ["replaced", "current", "replaced", "current", "unfinished"]
+
+
 def test_upserts_keep_the_latest_row_per_key_across_compactions(spark, tmp_path, pairs, monkeypatch):
     monkeypatch.setattr(tables, "COMPACT_AFTER_VERSIONS", 3)
     expected = {}
