@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from custview.feeds import FEEDS
 from custview.jobs import golden
 from custview.jobs.lake import Lake
+from custview.jobs.reporting import publish_reports
 from custview.jobs.run_log import RunLog
 from custview.operators import alarms, notices
 from custview.operators.curation import Feeds
@@ -21,7 +22,7 @@ from custview.sentiment import classifier
 from custview.sentiment.clients import HttpClient, with_retries
 from custview.sentiment.hosted import HostedScorer
 from custview.sentiment.labels import Scorer, usable_labels
-from custview.sentiment.lexicon import lexicon_scorer
+from custview.sentiment.lexicon import default_scorer, lexicon_scorer
 from custview.session import build_session
 from custview.sinks.tables import InsertOnlyTable, VersionedFolder
 from custview.sources.tables import SCHEMAS, read_as, read_records, table_path
@@ -112,6 +113,14 @@ def _profiles(options: argparse.Namespace) -> None:
     print(run)
 
 
+def _reports(options: argparse.Namespace) -> None:
+    """Refresh all dashboard tables from one pass over the feeds."""
+    spark = build_session()
+    feeds, scorer = Feeds.read(spark, options.data), default_scorer(spark, options.data)
+    for name in publish_reports(spark, feeds, scorer, options.keep_in):
+        print(f"{options.keep_in}/{name}")
+
+
 def _train(options: argparse.Namespace) -> None:
     """Train a sentiment classifier on hand labels and save it."""
     spark = build_session()
@@ -201,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     follow = add(_follow, "data", "keep_in")
     batch = add(_batch, *(field.name for field in fields(golden.RunParameters)))
     add(_profiles, "data", "target", "log_table")
+    add(_reports, "data", "keep_in")
     add(_train, "labels", "model")
     add(_monitor, "lake", "rules")
     query = add(_query, "data")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from custview import filesystem
 from custview.feeds import CUSTOMERS, ERROR, FEEDBACK, FEEDS, PURCHASES, VALIDATED, ZONES, Feed
+from custview.frames import grid, stacked
 from custview.functions.measures import or_zero
 from custview.functions.text import has_text
 from custview.functions.times import utc_month
@@ -18,7 +19,6 @@ from custview.operators.validation import RAW_COLUMNS
 from custview.sinks.feed_files import write_columns
 from custview.sinks.tables import PartitionedTable, VersionedFolder
 from custview.sources.feed_files import read_feed_files
-from custview.sources.tables import grid, stacked
 from custview.workspace import concurrently
 
 MONTH = "arrival_month"

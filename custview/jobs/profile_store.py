@@ -15,11 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custview.frames import stacked
 from custview.functions.measures import TOTAL_TYPE, or_zero
 from custview.operators.curation import Feeds
 from custview.operators.profiles import PROFILE_COLUMNS
 from custview.sinks.tables import KeyedTable, Table
-from custview.sources.tables import stacked
 
 # The records of all feeds share one layout. Of the columns that a feed doesn't have, those of the
 # key are empty in its rows and the others null.

@@ -8,14 +8,17 @@ recomputed, and can be applied again to the union of earlier results.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custview.feeds import CUSTOMERS, FEEDBACK, FEEDS, PURCHASES, Feed
+from custview.frames import stacked
 from custview.operators import validation
 from custview.operators.skew import lookup
-from custview.sources.tables import read_table, stacked
+from custview.sources.tables import read_table
+from custview.workspace import Scratch, concurrently
 
 BUSINESS_KEYS = {
     CUSTOMERS: ("customer_id",),
@@ -89,7 +92,7 @@ class Feeds:
             per_customer,
             ["customer_id"],
             how,
-            keys_like=self.checked(feed),
+            keys_like=self._customer_ids(feed),
             sized_like=self.records[CUSTOMERS],
             spread_by=[key for key in BUSINESS_KEYS[feed] if key in rows.columns],
             has_copies=has_copies,
@@ -98,3 +101,27 @@ class Feeds:
     def stacked(self, rows_of: Callable[[Feed], DataFrame]) -> DataFrame:
         """The rows of all feeds below each other, after a ``feed`` column; missing columns are null."""
         return stacked(rows_of(feed).select(F.lit(feed.name).alias("feed"), "*") for feed in self.records)
+
+    def _customer_ids(self, feed: Feed) -> DataFrame:
+        """The cheapest scan that shows which of a feed's customers are busy."""
+        return self.checked(feed).select("customer_id")
+
+
+class StagedFeeds(Feeds):
+    """Feeds whose deduplicated records are worked out once, for the several jobs that then read them."""
+
+    def __init__(self, feeds: Feeds, scratch: Scratch):
+        super().__init__(feeds.records)
+        stagings = [partial(scratch.stage, feeds.unique(feed)) for feed in self.records]
+        self._unique = dict(zip(self.records, concurrently(scratch.spark, *stagings)))
+
+    def unique(self, feed: Feed) -> DataFrame:
+        """One valid record per business key, read from storage."""
+        return self._unique[feed]
+
+    def known_ids(self) -> DataFrame:
+        """The customers with a valid profile, read from storage."""
+        return self._customer_ids(CUSTOMERS)
+
+    def _customer_ids(self, feed: Feed) -> DataFrame:
+        return self.unique(feed).select("customer_id")

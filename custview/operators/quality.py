@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custview.feeds import CUSTOMERS, FEEDBACK, FEEDS, PURCHASES, VALIDATED, Feed
+from custview.frames import grid
 from custview.functions.measures import money_sum, or_zero, percent, quality_score
 from custview.functions.object_keys import zone_key
 from custview.functions.times import utc_date, utc_month
 from custview.operators.curation import BUSINESS_KEYS, Feeds
 from custview.operators.ordered import in_order, running_sum
 from custview.operators.validation import RAW_COLUMNS
-from custview.sources.tables import grid
 
 ALL_FEEDS = "all"
 UNKNOWN_CUSTOMER = "unknown_customer"

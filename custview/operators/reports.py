@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custview.feeds import CUSTOMERS, FEEDBACK, PURCHASES
+from custview.frames import grid
 from custview.functions.measures import TOTAL_TYPE, money_sum, or_zero, percent
 from custview.operators.curation import Feeds
 from custview.operators.profiles import PROFILE_COLUMNS, feedback_totals, profiles_of, purchase_totals
 from custview.sentiment.labels import LABELS, Scorer
-from custview.sources.tables import grid
 from custview.workspace import stage
 
 RATINGS = range(1, 6)

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custview.feeds import CUSTOMERS, PURCHASES, Feed
+from custview.frames import grid, stacked
 from custview.functions.measures import or_zero
 from custview.functions.parsing import AMOUNT_TYPE
 from custview.functions.text import has_text
 from custview.operators.curation import Feeds
-from custview.sources.tables import grid, stacked
 
 # 2^14 registers: a standard error of 0.8% in about 8 KB.
 DISTINCT_PRECISION = 14

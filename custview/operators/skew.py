@@ -46,15 +46,15 @@ def lookup(
         on: The key columns.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         keys_like: Has about the key distribution of ``facts`` but is cheaper to scan.
-        sized_like: Is at least as large as ``dimension``. It is checked in place of a dimension
-            that comes out of a join, whose size the optimizer can't tell.
+        sized_like: Is at least as large as ``dimension``. It vouches for the size of a dimension
+            that comes out of a join, which the optimizer far overestimates.
         spread_by: The columns that tell a key's rows apart. By default all do, and then have to
             be computed even if nothing else reads them.
         has_copies: Whether ``facts`` may hold masses of equal rows, which would all take the same
             lane. Busy keys then skip the shuffle and meet a broadcast of just their own partners.
     """
     on = list(on)
-    if fits_broadcast(dimension if sized_like is None else sized_like):
+    if (sized_like is not None and fits_broadcast(sized_like)) or fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), on, how)
 
     is_busy = _is_busy_key(facts if keys_like is None else keys_like, on)

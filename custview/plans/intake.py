@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custview.feeds import CUSTOMERS, FEEDBACK, PURCHASES, Feed
+from custview.frames import one_row
 from custview.functions.object_keys import belongs_to
 from custview.functions.text import has_text
 from custview.jobs.backfill import MonthlyTables, ZoneExport
@@ -14,7 +15,7 @@ from custview.jobs.metrics import emit
 from custview.operators import notices, uploads
 from custview.operators.curation import Feeds
 from custview.sinks.tables import InsertOnlyTable, Table
-from custview.sources.tables import one_row, read_table
+from custview.sources.tables import read_table
 from custview.workspace import new_folder, stage
 
 

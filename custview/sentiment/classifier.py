@@ -13,9 +13,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custview.frames import grid
 from custview.sentiment.labels import DEFINITE_LABELS, UNKNOWN, Scorer
 from custview.sinks.tables import VersionedFolder
-from custview.sources.tables import grid
 
 VOCABULARY_SIZE = 100_000
 

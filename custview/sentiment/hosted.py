@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -39,8 +40,9 @@ class HostedScorer:
         call_log: The folder of the table of calls. Use a new one for another model or prompt.
         batch_sizes: The texts per request in the first pass and in each further one.
         connections: How many tasks send requests at the same time.
-        max_unanswered_share: The scorer fails rather than leave more than this share of its rows
-            without any reply, as it would while the service is down.
+        calls_per_commit: How many calls are logged together. A crash wastes no more than these.
+        max_unanswered_share: The scorer stops as soon as it has no reply for more than this share
+            of its rows, as happens while the service is down.
     """
 
     def __init__(
@@ -51,6 +53,7 @@ class HostedScorer:
         *,
         batch_sizes: Sequence[int] = (BATCH_SIZE, 7, 1),
         connections: int = 16,
+        calls_per_commit: int = 10_000,
         max_unanswered_share: float = 0.05,
     ):
         self.spark = spark
@@ -58,28 +61,48 @@ class HostedScorer:
         self.calls = Table(spark, call_log, CALL_SCHEMA)
         self.batch_sizes = batch_sizes
         self.connections = connections
+        self.calls_per_commit = calls_per_commit
         self.max_unanswered_share = max_unanswered_share
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         rows = stage(rows)
         tolerated = rows.count() * self.max_unanswered_share
-        open_texts, calls = rows.select("feedback").dropna().distinct(), self.calls.read()
+        open_texts = rows.select("feedback").dropna().distinct()
         with Scratch(self.spark) as scratch:
             for batch_size in self.batch_sizes:
-                open_texts = scratch.stage(open_texts.join(aligned_answers(calls), "feedback", "left_anti"))
+                answered = aligned_answers(self.calls.read())
+                open_texts = scratch.stage(open_texts.join(answered, "feedback", "left_anti"))
                 if open_texts.isEmpty():
                     break
-                calls = self.calls.append(self._ask(open_texts, batch_size))
-                if (unanswered := _texts_without_reply(calls)) > tolerated:
-                    raise ModelUnavailableError(f"{unanswered} texts got no reply; the errors are in {self.calls.path}")
+                self._ask(open_texts, batch_size, scratch, tolerated)
 
         latest = F.max_by("sentiment", F.struct("called_at", "call_id")).alias("sentiment")
         labels = aligned_answers(self.calls.read()).groupBy("feedback").agg(latest)
         labelled = lookup(rows, labels, ["feedback"], "left", sized_like=self.calls.read())
         return labelled.select(*rows.columns, F.coalesce("sentiment", F.lit(UNKNOWN)).alias("sentiment"))
 
-    def _ask(self, texts: DataFrame, batch_size: int) -> DataFrame:
-        """One call per batch of texts. The requests are sent when the result is written."""
+    def _ask(self, texts: DataFrame, batch_size: int, scratch: Scratch, tolerated: float) -> None:
+        """Send the texts in batches, and log the calls portion by portion."""
+        portions = math.ceil(texts.count() / (batch_size * self.calls_per_commit))
+        call_id = F.xxhash64("batch_id", F.lit(unique_token()))
+        requests = pack_batches(texts, batch_size).select(
+            call_id.alias("call_id"),
+            "batch_rows",
+            F.to_json(F.struct(*request_fields())).alias("request"),
+            F.pmod(call_id, F.lit(portions)).alias("portion"),
+        )
+        if portions > 1:
+            requests = scratch.stage(requests.repartition("portion"), partition_by=["portion"])
+
+        unanswered = 0
+        for portion in range(portions):
+            calls = self.calls.append(self._sent(requests.where(F.col("portion") == portion)))
+            unanswered += _texts_without_reply(calls)
+            if unanswered > tolerated:
+                raise ModelUnavailableError(f"{unanswered} texts got no reply; the errors are in {self.calls.path}")
+
+    def _sent(self, requests: DataFrame) -> DataFrame:
+        """The requests as calls with their responses. They are sent when the result is written."""
         client = self.client
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,14 +110,9 @@ class HostedScorer:
                 bodies = [client(request) for request in batch["request"].to_pylist()]
                 yield batch.append_column("response_body", pa.array(bodies, pa.string()))
 
-        requests = pack_batches(texts, batch_size).select(
-            F.xxhash64("batch_id", F.lit(unique_token())).alias("call_id"),
-            F.current_timestamp().alias("called_at"),
-            "batch_rows",
-            F.to_json(F.struct(*request_fields())).alias("request"),
-        )
         schema = StructType([*requests.schema, StructField("response_body", StringType())])
-        return requests.repartition(self.connections, "call_id").mapInArrow(send, schema).drop("request")
+        calls = requests.repartition(self.connections, "call_id").mapInArrow(send, schema)
+        return calls.select("call_id", F.current_timestamp().alias("called_at"), "batch_rows", "response_body")
 
 
 def _texts_without_reply(calls: DataFrame) -> int:

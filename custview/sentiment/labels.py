@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from custview.frames import grid
 from custview.functions.text import has_text
-from custview.sources.tables import grid
 
 POSITIVE = "Positive"
 NEGATIVE = "Negative"

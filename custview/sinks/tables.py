@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from custview import filesystem
-from custview.sources.tables import no_rows
+from custview.frames import no_rows
 from custview.workspace import unique_token
 
 VERSION = "version"
@@ -175,6 +175,7 @@ class InsertOnlyTable(Table):
     def insert_new(self, rows: DataFrame) -> DataFrame:
         """Append and return the rows with new keys. ``rows`` must have distinct keys without nulls."""
         if self.exists():
+            self.compact()
             rows = rows.join(self.read(), self.keys, "left_anti").select(rows.columns)
         return self.append(rows)
 

@@ -1,13 +1,8 @@
-"""The Parquet input tables, and small frames of constants."""
+"""The Parquet input tables and their schemas."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from custview.feeds import FEEDS, Feed
 
@@ -63,28 +58,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_records(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     """Read a feed's unchecked records."""
     return read_as(spark, feed.table, path)
-
-
-def one_row(spark: SparkSession, schema: StructType | str, **values: object) -> DataFrame:
-    """A single row of constants; columns without a value are null."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    columns = [F.lit(values.get(field.name)).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(1, numPartitions=1).select(columns)
-
-
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty frame, which the optimizer removes from the joins and unions that it is part of."""
-    return one_row(spark, schema).limit(0)
-
-
-def grid(spark: SparkSession, **axes: Sequence[object]) -> DataFrame:
-    """Every combination of a few constants, to give reports their rows for empty groups."""
-    rows = spark.range(1, numPartitions=1).select()
-    for name, values in axes.items():
-        rows = rows.withColumn(name, F.explode(F.lit(list(values))))
-    return rows
-
-
-def stacked(parts: Iterable[DataFrame]) -> DataFrame:
-    """The frames' rows below each other; a column that a frame lacks is null in its rows."""
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)

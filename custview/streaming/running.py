@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from custview.frames import stacked
 from custview.session import session_settings
 from custview.sizing import MIB, estimated_bytes, shuffle_partitions
-from custview.sources.tables import stacked
 from custview.workspace import QUICK_PARQUET, concurrently, new_folder
 
 _STATE_ON_DISK = {
@@ -61,10 +61,15 @@ class StreamSettings:
     def for_each_batch(
         self, rows: DataFrame, process: Callable[[DataFrame, str], object], output_mode: str = "append"
     ) -> StreamingQuery:
-        """Call ``process`` with each batch and a load name that stays the same when it is retried."""
+        """Call ``process`` with each batch and a load name that stays the same when it is retried.
+
+        A new checkpoint counts its batches from 0 again. The name includes the checkpoint's query
+        id, so that those batches don't replace the output of an earlier stream's.
+        """
 
         def named(batch: DataFrame, batch_id: int) -> None:
-            process(batch, f"batch-{batch_id}")
+            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            process(batch, f"{query_id}-batch-{batch_id}")
 
         return self.start(rows, lambda writer: writer.outputMode(output_mode).foreachBatch(named))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -59,20 +59,20 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
+        self.spark = spark
         self._folder = new_folder(spark, "scratch")
 
-    def stage(self, rows: DataFrame) -> DataFrame:
+    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``rows`` to this folder and continue from there."""
         path = f"{self._folder}/{unique_token()}"
-        rows.write.options(**QUICK_PARQUET).parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        rows.write.options(**QUICK_PARQUET).partitionBy(list(partition_by)).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_error) -> None:
-        file_system, folder = filesystem.locate(self._spark, self._folder)
+        file_system, folder = filesystem.locate(self.spark, self._folder)
         file_system.delete(folder, True)
 
 

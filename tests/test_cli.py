@@ -85,6 +85,25 @@ def test_profiles_are_published_under_a_log_entry(spark, odd_dir, tmp_path):
     assert_rows(RunLog(spark, f"{tmp_path}/log").entries().select("published_rows"), [(len(expected),)])
 
 
+def test_reports_from_one_shared_pass_equal_their_statements(spark, odd_dir, tmp_path, unusual_session):
+    command("reports", data=odd_dir, keep_in=tmp_path)
+
+    tables = list(tmp_path.iterdir())
+    assert len(tables) == 11
+    for table in tables:
+        assert_rows(Table(spark, str(table)).read(), stated(odd_dir, table.name))
+
+
+def test_versions_are_listed_with_their_state(spark, tmp_path, capsys):
+    table = Table(spark, str(tmp_path))
+    for _ in range(2):
+        table.replace(spark.range(1))
+
+    command("versions", table=tmp_path)
+
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == ["replaced", "current"]
+
+
 @pytest.mark.parametrize("job", JOB_NAMES)
 def test_every_streaming_job_can_follow_a_folder_of_tables(spark, odd_dir, tmp_path, job):
     for name in SCHEMAS:

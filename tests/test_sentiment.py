@@ -96,7 +96,7 @@ def self_labelled():
 
 def test_hosted_replies_reach_their_own_texts_unless_lines_have_shifted(spark, tmp_path, echoing_model, self_labelled):
     texts = ["chatty", *self_labelled]
-    scorer = HostedScorer(spark, echoing_model, str(tmp_path), batch_sizes=[5])
+    scorer = HostedScorer(spark, echoing_model, str(tmp_path), batch_sizes=[5], calls_per_commit=25)
 
     scored = scorer(frame(spark, TEXTS, enumerate(texts)))
 
@@ -125,6 +125,14 @@ def test_a_model_that_is_down_fails_the_job_instead_of_leaving_everything_unknow
     assert scorer.calls.read().count() == 1
 
 
+def test_a_model_that_is_down_is_not_sent_the_remaining_portions(spark, tmp_path, self_labelled):
+    scorer = HostedScorer(spark, lambda body: "", str(tmp_path), batch_sizes=[1], calls_per_commit=50)
+
+    with pytest.raises(ModelUnavailableError):
+        scorer(frame(spark, TEXTS, enumerate(self_labelled)))
+    assert len(scorer.calls.versions()) == 1
+
+
 def test_the_hosted_model_needs_an_address(spark, odd_dir):
     with pytest.raises(RuntimeError, match="spark.custview.model.url"):
         sentiment.hosted_model_sentiment(spark, odd_dir)

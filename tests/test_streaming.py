@@ -12,7 +12,7 @@ from custview.feeds import CUSTOMERS, FEEDS, PURCHASES
 from custview.operators.curation import Feeds
 from custview.plans import streams
 from custview.sentiment.lexicon import default_scorer
-from custview.sinks.tables import KeyedTable
+from custview.sinks.tables import KeyedTable, Table
 from custview.sources.tables import SCHEMAS, read_table
 from custview.streaming.intake import QUALITY_WINDOW_KEYS, pass_purchases_once, watch_quality
 from custview.streaming.monitoring import FAILURE_WINDOW_KEYS, RunStatusBoard, watch_failures
@@ -134,6 +134,16 @@ def test_purchases_wait_across_restarts_and_are_decided_as_time_passes(spark, in
     assert room.waiting.read().count() == 0
 
 
+def test_a_stream_on_a_new_checkpoint_keeps_what_an_earlier_one_wrote(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/out")
+    for name in ("backfill", "live"):
+        inbox = Inbox(spark, tmp_path / name)
+        inbox.deliver("sentiment_lexicon", frame(spark, "sentiment_lexicon", [(name, 1)]))
+        inbox.settings.for_each_batch(inbox.stream("sentiment_lexicon"), table.append).awaitTermination()
+
+    assert_rows(table.read(), [("backfill", 1), ("live", 1)])
+
+
 def test_each_purchase_is_passed_on_once(spark, data_dir):
     result = streams.stream_dedup_purchases(spark, data_dir)
     checked = stated(data_dir, "checked_purchases")
