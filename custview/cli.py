@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from custview.feeds import FEEDS
 from custview.jobs import golden
-from custview.jobs.lake import Lake
+from custview.jobs.lake import Lake, read_validated_zone
 from custview.jobs.reporting import publish_reports
 from custview.jobs.run_log import RunLog
 from custview.operators import alarms, notices
@@ -31,7 +31,7 @@ from custview.streaming.intake import validate_uploads
 from custview.streaming.live import JOB_NAMES, LiveJob
 from custview.streaming.running import StreamSettings
 
-_READERS = {"files": read_delivered_records, "parquet": read_records}
+_READERS = {"zones": read_validated_zone, "files": read_delivered_records, "parquet": read_records}
 
 _OPTION_HELP = {
     "lake": "the folder that holds raw/ and receives the zones",
@@ -95,7 +95,7 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _batch(options: argparse.Namespace) -> None:
-    """The batch job alone, over three folders of XML, JSON and CSV files or three Parquet tables."""
+    """The batch job alone, over a lake's validated zones, folders of delivered files, or Parquet tables."""
     parameters = golden.RunParameters.from_text(vars(options))
     spark = build_session()
     scorer = _scorer(spark, options, f"{parameters.log_table}_model_calls")
@@ -220,7 +220,7 @@ def _parser() -> argparse.ArgumentParser:
 
     follow.add_argument("job", choices=JOB_NAMES)
     follow.add_argument("--lateness-hours", type=float, default=168, help="how far behind a row may be and still count")
-    batch.add_argument("--inputs", choices=_READERS, default="files", help="what the three paths hold")
+    batch.add_argument("--inputs", choices=_READERS, default="zones", help="what the three paths hold")
     batch.add_argument("--keep-incomplete", action="store_true", help="also publish rows that lack optional fields")
     query.add_argument("name", choices=QUERIES, metavar="name", help="a name that the list command shows")
     query.add_argument("--keep-in", help=_OPTION_HELP["keep_in"])

@@ -53,6 +53,8 @@ def read_delivered_records(spark: SparkSession, feed: Feed, folder: str) -> Data
     quarantine it; folders that may hold such files go through the validator instead.
     """
     uploads = read_uploads(spark, folder, f"*.{feed.file_format}")
+    if uploads.isEmpty():
+        raise FileNotFoundError(f"there are no .{feed.file_format} files in {folder}")
     records = cut_records(uploads, *(f"{column} string" for column in feed.optional.values()))
     complaint = F.raise_error(F.concat_ws(" is ", "object_key", "status"))
     is_record = F.when(F.col("status").isin(*BROKEN), complaint).otherwise(F.col("record_no") > 0)

@@ -63,7 +63,7 @@ def test_notices_a_stream_and_a_sweep_share_one_ledger(spark, raw, tmp_path):
 def test_the_batch_job_reads_delivered_files_and_stops_at_a_broken_one(spark, odd_dir, raw, tmp_path):
     command("train", labels=table_path(odd_dir, "sentiment_labels"), model=tmp_path / "model")
     options = {"customers_path": raw, "purchases_path": raw, "feedback_path": raw, "model": tmp_path / "model"}
-    options |= {"job_name": "nightly", "log_table": tmp_path / "log", "target": tmp_path / "out"}
+    options |= {"job_name": "nightly", "log_table": tmp_path / "log", "target": tmp_path / "out", "inputs": "files"}
 
     command("batch", "--keep-incomplete", **options, dq_score=60, error_count=2)
     # The cut-off file is made up for the test.
@@ -77,6 +77,22 @@ def test_the_batch_job_reads_delivered_files_and_stops_at_a_broken_one(spark, od
     assert_rows(logged, [("SUCCESS", 3, 60.0), ("FAILED", None, 60.0)])
 
 
+def test_the_batch_job_takes_the_gates_handover_but_no_path_without_its_feed(spark, odd_dir, raw, tmp_path):
+    handovers = []
+    command("validate", lake=tmp_path)
+    Lake(spark, str(tmp_path)).pass_gate(handovers.append)
+    options = handovers[0]._asdict() | {"lexicon": table_path(odd_dir, "sentiment_lexicon")}
+    options |= {"job_name": "nightly", "log_table": tmp_path / "log", "target": tmp_path / "out"}
+
+    command("batch", **options)
+    with pytest.raises(FileNotFoundError, match="no .xml files"):
+        command("batch", **options, inputs="files")
+    with pytest.raises(FileNotFoundError, match="not the validated purchases folder"):
+        command("batch", **options | {"purchases_path": raw})
+
+    assert_rows(Table(spark, f"{tmp_path}/out").read().select("customer_name", "sentiment"), [("A & B", "Positive")])
+
+
 def test_profiles_are_published_under_a_log_entry(spark, odd_dir, tmp_path):
     command("profiles", data=odd_dir, target=tmp_path / "out", log_table=tmp_path / "log")
 
