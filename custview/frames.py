@@ -1,11 +1,11 @@
-"""Small frames of constants, and unions of frames that differ in their columns."""
+"""General DataFrame helpers: small frames of constants, loose unions, and columns that are computed once."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,3 +33,13 @@ def grid(spark: SparkSession, **axes: Sequence[object]) -> DataFrame:
 def stacked(parts: Iterable[DataFrame]) -> DataFrame:
     """The frames' rows below each other; a column that a frame lacks is null in its rows."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
+
+
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new columns in a way that has them computed once per row, however they are used later.
+
+    The optimizer copies a projected expression into every filter that it moves below the
+    projection. It moves none through a generator, so the columns come out of one with a single row.
+    """
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return rows.select("*", F.inline(F.array(values)))

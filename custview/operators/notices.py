@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custview.frames import with_costly_columns
 from custview.functions.measures import or_zero
 from custview.functions.payloads import form_decoded, json_elements, json_member, json_string
 from custview.operators.alarms import metric_point
@@ -28,17 +29,13 @@ _KEY_PATH = "$.s3.object.key"
 def notice_entries(events: DataFrame) -> DataFrame:
     """One row per entry of each distinct notice, with its decoded key; entry 0 if it has no entries."""
     entries = json_elements(json_member(F.col("payload"), _ENTRIES_MEMBER))
-    return (
+    listed = (
         events.dropDuplicates(["event_id"])
         .select("event_id", "received_at", F.posexplode_outer(entries).alias("place", "entry"))
         .withColumn("encoded_key", json_string(F.col("entry"), _KEY_PATH))
-        .select(
-            "event_id",
-            or_zero(F.col("place") + 1).alias("entry_no"),
-            "received_at",
-            form_decoded(F.col("encoded_key")).alias("object_key"),
-        )
     )
+    decoded = with_costly_columns(listed, {"object_key": form_decoded(F.col("encoded_key"))})
+    return decoded.select("event_id", or_zero(F.col("place") + 1).alias("entry_no"), "received_at", "object_key")
 
 
 def with_named_upload(entries: DataFrame, uploads: DataFrame) -> DataFrame:

@@ -84,7 +84,8 @@ def score_by_file(feeds: Feeds) -> DataFrame:
 def failures_by_reason(feeds: Feeds) -> DataFrame:
     """Per feed, day and fault: the rows that have it, those with no other, and the files affected."""
     arrival_day = utc_date(F.col("arrived_at")).alias("arrival_day")
-    per_file = verdicts(feeds).groupBy("feed", arrival_day, "source_file", "reasons").count()
+    faulty_file = F.when(~F.col("is_valid"), F.col("source_file")).alias("source_file")
+    per_file = verdicts(feeds).groupBy("feed", arrival_day, faulty_file, "reasons").count()
     # Every row also counts under the empty reason, which yields the day's total in the same pass.
     reasons = F.array_union(F.split("reasons", ","), F.array(F.lit("")))
     rows_of_day = F.max("failed_rows").over(Window.partitionBy("feed", "arrival_day"))

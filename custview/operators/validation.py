@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custview.feeds import CUSTOMERS, FEEDBACK, PURCHASES, Feed
+from custview.frames import with_costly_columns
 from custview.functions.parsing import parse_amount, parse_date, parse_id, parse_padded_id, parse_rating
 from custview.functions.text import has_text
 
@@ -64,22 +65,14 @@ def check(records: DataFrame, feed: Feed) -> DataFrame:
 
 def check_mixed(records: DataFrame) -> DataFrame:
     """Check records of all feeds in one pass, each by the rules that its ``feed`` column names."""
-    choices: dict[str, list[Column]] = {}
-    for feed in RULES:
-        for column, value in _typed_values(feed).items():
-            choices.setdefault(column, []).append(F.when(F.col("feed") == feed.name, value))
-    values = {column: F.coalesce(*options) for column, options in choices.items()}
-    typed = records.withColumnsRenamed(RAW_COLUMNS).withColumns(values)
+    typed = with_costly_columns(records.withColumnsRenamed(RAW_COLUMNS), _mixed_typed_values())
     reasons = F.coalesce(*[F.when(F.col("feed") == feed.name, _reasons(feed)) for feed in RULES])
     return typed.withColumn("reasons", reasons).withColumn("is_valid", F.col("reasons") == "")
 
 
 def valid_only(records: DataFrame, feed: Feed) -> DataFrame:
     """The typed records that break no rule."""
-    # The optimizer copies projected expressions into a filter above them, which would parse every
-    # field twice. It doesn't do so through a generator.
-    typed = F.struct(*[value.alias(column) for column, value in _typed_values(feed).items()])
-    return records.withColumnsRenamed(RAW_COLUMNS).select("*", F.inline(F.array(typed))).where(_is_valid(feed))
+    return with_costly_columns(records.withColumnsRenamed(RAW_COLUMNS), _typed_values(feed)).where(_is_valid(feed))
 
 
 # Building an expression takes hundreds of calls into the JVM, so each of these is built only once.
@@ -88,6 +81,16 @@ def _typed_values(feed: Feed) -> dict[str, Column]:
     return {rule.column: rule.parse(F.col(RAW_COLUMNS[rule.column])) for rule in RULES[feed] if rule.parse}
 
 
+@cache
+def _mixed_typed_values() -> dict[str, Column]:
+    """A rule that several feeds share appears once, which keeps the generated code short enough to compile well."""
+    choices: dict[str, list[Column]] = {}
+    for rule in dict.fromkeys(rule for rules in RULES.values() for rule in rules if rule.parse):
+        applies = F.col("feed").isin([feed.name for feed, rules in RULES.items() if rule in rules])
+        choices.setdefault(rule.column, []).append(F.when(applies, rule.parse(F.col(RAW_COLUMNS[rule.column]))))
+    return {column: F.coalesce(*options) for column, options in choices.items()}
+
+
 @cache
 def _is_valid(feed: Feed) -> Column:
     return reduce(and_, (rule.holds() for rule in RULES[feed]))

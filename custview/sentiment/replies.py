@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custview.frames import with_costly_columns
 from custview.functions.measures import or_zero
 from custview.functions.parsing import parse_id
 from custview.functions.payloads import json_member, json_string
@@ -18,12 +19,9 @@ from custview.sentiment.labels import DEFINITE_LABELS, UNKNOWN, normalize_label
 def with_reply_lines(calls: DataFrame) -> DataFrame:
     """Add ``lines``, the reply split at line feeds; null if the body holds no usable text."""
     reply = F.col("reply")
-    return (
-        calls.withColumn("reply", json_member(F.col("response_body"), "text"))
-        .withColumn("reply", json_string(reply))
-        .withColumn("lines", F.when(has_text(reply), F.split(trimmed(reply), "\n")))
-        .drop("reply")
-    )
+    parsed = calls.withColumn("reply", json_member(F.col("response_body"), "text"))
+    parsed = parsed.withColumn("reply", json_string(reply))
+    return with_costly_columns(parsed, {"lines": F.when(has_text(reply), F.split(trimmed(reply), "\n"))}).drop("reply")
 
 
 def pair_lines(calls: DataFrame) -> DataFrame:
@@ -64,9 +62,7 @@ def audit_replies(calls: DataFrame) -> DataFrame:
 
 def aligned_answers(calls: DataFrame) -> DataFrame:
     """The texts and labels of the calls whose reply has one line per text. In any other, lines may have shifted."""
-    replied = with_reply_lines(calls)
-    # Emptying the other calls, unlike filtering them out, doesn't make Spark parse each reply twice.
-    aligned = replied.withColumn("batch_rows", F.when(_length("batch_rows") == _length("lines"), F.col("batch_rows")))
+    aligned = with_reply_lines(calls).where(_length("batch_rows") == _length("lines"))
     return pair_lines(aligned).select("call_id", "called_at", "line_no", "row.*", "sentiment")
 
 

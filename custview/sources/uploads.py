@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 from itertools import islice
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +28,7 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 _REQUIRED_COLUMNS = dict.fromkeys(f"{column} string" for feed in FEEDS for column in feed.required.values())
 _FIELD_OF_COLUMN = {column: field for feed in FEEDS for field, column in feed.fields.items()}
 _BYTES_PER_CUTTING_TASK = 384 * KIB
-_ROWS_PER_BATCH = 10_000
+_ROWS_PER_BATCH = 2_000
 
 ship_with_tasks(__name__)
 
@@ -90,43 +89,35 @@ def _as_uploads(files: DataFrame, raw_folder: str) -> DataFrame:
     )
 
 
-class _Cut(NamedTuple):
-    """A result row in the making. ``origin`` is its upload's place in the input batch."""
-
-    origin: int
-    status: str
-    record_no: int
-    broken_bytes: bytes | None
-    fields: dict[str, str | None]
-    zone_text: str | None
-    zone_header: str | None
-
-    @property
-    def field_names(self) -> list[str]:
-        return list(self.fields)
-
-
 def _cut_batches(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """From batches of uploads to bounded batches of their records, with the columns that ``schema`` names."""
+    field_columns = [column for column in schema.names if column in _FIELD_OF_COLUMN]
+    wanted_fields = pa.struct([(_FIELD_OF_COLUMN[column], pa.string()) for column in field_columns])
     for uploads in batches:
         pending = _cut_uploads(uploads, with_zone_texts="zone_text" in schema.names)
         while cuts := list(islice(pending, _ROWS_PER_BATCH)):
-            inherited = uploads.drop_columns("file_bytes").take([cut.origin for cut in cuts])
-            own = [_column_values(name, cuts) for name in schema.names[inherited.num_columns :]]
-            yield pa.record_batch([*inherited.columns, *own], schema=schema)
-
-
-def _cut_uploads(uploads: pa.RecordBatch, *, with_zone_texts: bool) -> Iterator[_Cut]:
+            places, statuses, record_numbers, broken_bytes, records = zip(*cuts)
+            fields, zone_texts, zone_headers = zip(*records)
+            inherited = uploads.drop_columns("file_bytes").take(pa.array(places))
+            columns = {
+                **dict(zip(inherited.column_names, inherited.columns)),
+                **dict(zip(field_columns, pa.array(fields, wanted_fields).flatten())),
+                "status": statuses,
+                "record_no": record_numbers,
+                "broken_bytes": broken_bytes,
+                "zone_text": zone_texts,
+                "zone_header": zone_headers,
+                "field_names": map(list, fields),
+            }
+            yield pa.record_batch([columns[name] for name in schema.names], schema=schema)
+
+
+def _cut_uploads(uploads: pa.RecordBatch, *, with_zone_texts: bool) -> Iterator[tuple]:
+    """Per record: its upload's place in the batch and status, its number, the bytes if broken, and itself."""
     for place, (upload_id, feed) in enumerate(zip(uploads["upload_id"].to_pylist(), uploads["feed"].to_pylist())):
         content = uploads["file_bytes"][place].as_py()
         status, records = read_file(feed, content, upload_id if with_zone_texts else None)
         if not records:
-            yield _Cut(place, status, 0, content if status in BROKEN else None, *Record({}))
+            yield place, status, 0, content if status in BROKEN else None, Record({})
         for record_no, record in enumerate(records, start=1):
-            yield _Cut(place, status, record_no, None, *record)
-
-
-def _column_values(column: str, cuts: Sequence[_Cut]) -> list:
-    if field := _FIELD_OF_COLUMN.get(column):
-        return [cut.fields.get(field) for cut in cuts]
-    return [getattr(cut, column) for cut in cuts]
+            yield place, status, record_no, None, record
