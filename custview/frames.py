@@ -10,16 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def as_struct(schema: StructType | str) -> StructType:
+    """A schema that may have been given as DDL text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def one_row(spark: SparkSession, schema: StructType | str, **values: object) -> DataFrame:
     """A single row of constants; columns without a value are null."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    columns = [F.lit(values.get(field.name)).cast(field.dataType).alias(field.name) for field in fields]
+    columns = [F.lit(values.get(field.name)).cast(field.dataType).alias(field.name) for field in as_struct(schema)]
     return spark.range(1, numPartitions=1).select(columns)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame, which the optimizer removes from the joins and unions that it is part of."""
-    return one_row(spark, schema).limit(0)
+    nulls = F.lit(None).cast(as_struct(schema))
+    return spark.range(1).select(nulls.alias("row")).select("row.*").limit(0)
 
 
 def grid(spark: SparkSession, **axes: Sequence[object]) -> DataFrame:

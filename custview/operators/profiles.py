@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custview.feeds import FEEDS
-from custview.functions.measures import or_zero
+from custview.functions.measures import TOTAL_TYPE, or_zero
 from custview.operators.curation import Feeds
 
 PROFILE_COLUMNS = [
@@ -58,6 +58,24 @@ def profiles_of(feeds: Feeds) -> DataFrame:
     return build_profiles(*(feeds.unique(feed) for feed in FEEDS))
 
 
+def group_profiles(profiles: DataFrame, groups: DataFrame) -> DataFrame:
+    """The profiles added up per ``group_id`` of linked accounts. Every feedback weighs the same in the mean."""
+    rating_sum = F.sum(F.round(F.col("avg_rating") * F.col("feedback_count")))
+    return (
+        profiles.join(groups, "customer_id")
+        .groupBy("group_id")
+        .agg(
+            F.count("*").alias("accounts"),
+            F.count_distinct("city").alias("cities"),
+            F.sum("total_spend").cast(TOTAL_TYPE).alias("total_spend"),
+            F.sum("purchase_count").alias("purchase_count"),
+            F.max("last_purchase_date").alias("last_purchase_date"),
+            F.try_divide(rating_sum, F.sum("feedback_count")).alias("avg_rating"),
+            F.sum("feedback_count").alias("feedback_count"),
+        )
+    )
+
+
 def with_change_type(after: DataFrame, before: DataFrame) -> DataFrame:
     """Mark each profile as 'inserted', 'updated' or 'unchanged' against an earlier table."""
     figures = F.struct(*PROFILE_COLUMNS[1:])

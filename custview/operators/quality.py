@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from custview.feeds import CUSTOMERS, FEEDBACK, FEEDS, PURCHASES, VALIDATED, Fee
 from custview.frames import grid
 from custview.functions.measures import money_sum, or_zero, percent, quality_score
 from custview.functions.object_keys import zone_key
-from custview.functions.times import utc_date, utc_month
+from custview.functions.times import floor_div, micros, micros_between, utc_date, utc_month
 from custview.operators.curation import BUSINESS_KEYS, Feeds
 from custview.operators.ordered import in_order, running_sum
 from custview.operators.validation import RAW_COLUMNS
@@ -250,3 +251,23 @@ def arrival_lag(valid_purchases: DataFrame) -> DataFrame:
             F.max(lag).alias("max_lag"),
         )
     )
+
+
+def delivery_gaps(feeds: Feeds, longer_than: timedelta) -> DataFrame:
+    """The periods in which a feed delivered nothing. One that lasts until the newest record of all has no end.
+
+    Such a gap can't lie inside a slot of length ``longer_than``. Only each slot's first and last
+    arrival are therefore put in order, and the calendar bounds the window.
+    """
+    arrivals = feeds.stacked(lambda feed: feeds.records[feed].select("arrived_at"))
+    slot = floor_div(F.unix_micros("arrived_at"), micros(longer_than))
+    now = arrivals.agg(F.max("arrived_at")).scalar()
+    silence = micros_between(F.col("silent_since"), F.coalesce("resumed_at", now))
+    return (
+        arrivals.groupBy("feed", slot.alias("slot"))
+        .agg(F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("silent_since"))
+        .withColumn("resumed_at", F.lead("first_at").over(Window.partitionBy("feed").orderBy("slot")))
+        .withColumn("silent_minutes", floor_div(silence, micros(timedelta(minutes=1))))
+        .where(silence > micros(longer_than))
+        .select("feed", "silent_since", "resumed_at", "silent_minutes")
+    )

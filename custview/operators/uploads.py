@@ -9,9 +9,11 @@ from custview.feeds import ERROR, FEEDS, VALIDATED, ZONES
 from custview.functions.object_keys import feed_name, is_misplaced, zone_key
 from custview.operators.ordered import in_order, running_min
 from custview.operators.quality import validity_counts, with_score
+from custview.operators.skew import lookup
 from custview.operators.validation import check_mixed
 from custview.sources.cutting import BROKEN, PROCESSED
 from custview.sources.uploads import BROKEN_BYTES, FIELD_NAMES, cut_records
+from custview.workspace import stage
 
 LEDGER_SCHEMA = (
     "upload_id bigint, object_key string, arrived_at timestamp, size_bytes bigint, feed string, status string, "
@@ -76,6 +78,31 @@ def discover(uploads: DataFrame) -> DataFrame:
     )
 
 
+def repeated_content(uploads: DataFrame) -> DataFrame:
+    """The uploads whose bytes equal an earlier one's, each with the first of those. Empty files don't count.
+
+    The files are read once, and only their digests are shuffled.
+    """
+    described = uploads.withColumns(
+        {"size_bytes": F.octet_length("file_bytes").cast("bigint"), "digest": F.unhex(F.sha2("file_bytes", 256))}
+    )
+    digests = stage(described.where(F.col("size_bytes") > 0).drop("file_bytes"))
+    firsts = (
+        digests.groupBy("digest")
+        .agg(F.min(upload_order("object_key")).alias("first"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    repeats = lookup(digests, firsts, ["digest"]).where(F.col("upload_id") != F.col("first.upload_id"))
+    return repeats.select(
+        "upload_id",
+        "object_key",
+        "arrived_at",
+        "size_bytes",
+        F.col("first.upload_id").alias("first_upload_id"),
+        (F.col("first.object_key") == F.col("object_key")).alias("has_same_key"),
+    )
+
+
 def zone_contents(ledger: DataFrame) -> DataFrame:
     """Per key and zone, the upload whose records are current there.
 

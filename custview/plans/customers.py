@@ -12,7 +12,7 @@ from custview.jobs.profile_store import ProfileStore, profile_records
 from custview.operators.curation import Feeds
 from custview.operators.detail import with_last_purchase
 from custview.operators.linking import link_accounts
-from custview.operators.profiles import profiles_of, with_change_type
+from custview.operators.profiles import group_profiles, profiles_of, with_change_type
 from custview.workspace import new_folder
 
 INCREMENT_SINCE = datetime(2024, 12, 1, tzinfo=UTC)
@@ -55,3 +55,8 @@ def feedback_with_last_purchase(spark: SparkSession, data_dir: str) -> DataFrame
 def link_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the ids that share emails or phone numbers, so that a person or household can be seen whole."""
     return link_accounts(Feeds.read(spark, data_dir, CUSTOMERS).valid(CUSTOMERS))
+
+
+def household_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per group of linked accounts, with the spend and ratings that its single profiles split up."""
+    return group_profiles(customer_profiles(spark, data_dir), link_customer_accounts(spark, data_dir))

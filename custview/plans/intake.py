@@ -86,6 +86,11 @@ def discover_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.discover(_uploads(spark, data_dir))
 
 
+def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find uploads that repeat an earlier file byte for byte; under a new key they count twice in the zones."""
+    return uploads.repeated_content(_uploads(spark, data_dir))
+
+
 def quarantine_broken_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set aside the files that can't be decoded or parsed, and name the later upload that repaired each."""
     quarantine = InsertOnlyTable(spark, out_dir or new_folder(spark, "quarantine"), ["upload_id"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from custview.operators.curation import Feeds
 from custview.sinks.tables import KeyedTable, Table
 from custview.workspace import new_folder
 
+USUAL_SILENCE = timedelta(hours=2)
+
 
 def validate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every customer record for a numeric id, a name and a city, and say why it fails."""
@@ -65,6 +69,11 @@ def purchase_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.arrival_lag(Feeds.read(spark, data_dir, PURCHASES).valid(PURCHASES))
 
 
+def feed_delivery_gaps(spark: SparkSession, data_dir: str, longer_than: timedelta = USUAL_SILENCE) -> DataFrame:
+    """Find the periods in which a feed fell silent, which no quality score or failure alarm would notice."""
+    return quality.delivery_gaps(Feeds.read(spark, data_dir), longer_than)
+
+
 def unknown_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that buy or give feedback without a valid profile, with the spend lost to reports."""
     return quality.unknown_customers(Feeds.read(spark, data_dir))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from custview import filesystem
-from custview.frames import no_rows
+from custview.frames import as_struct, no_rows
 from custview.workspace import unique_token
 
 VERSION = "version"
@@ -113,7 +113,7 @@ class Table(VersionedFolder):
         partition_by: Sequence[str] = (),
     ):
         super().__init__(spark, path)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = None if schema is None else as_struct(schema)
         self.partition_by = list(partition_by)
 
     def exists(self) -> bool:

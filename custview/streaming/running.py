@@ -25,7 +25,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 # The state that arises from this much recorded input fits the memory of one task.
-_INPUT_BYTES_PER_TASK = 8 * MIB
+_INPUT_BYTES_PER_TASK = 4 * MIB
 
 
 @dataclass(frozen=True)
