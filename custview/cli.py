@@ -161,7 +161,7 @@ def _list(_options: argparse.Namespace) -> None:
 
 
 def _versions(options: argparse.Namespace) -> None:
-    """List a table's folders as current, replaced or unfinished. Replaced ones are safe to remove."""
+    """List a table's folders as current, replaced or unfinished."""
     for state, version in VersionedFolder(build_session(), options.table).history():
         print(f"{state}\t{version.path}")
 

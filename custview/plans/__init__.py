@@ -1,7 +1,7 @@
 """Ready-made queries. Each takes ``(spark, data_dir)``, a folder of Parquet tables, and returns a DataFrame.
 
 Those that keep tables also take an ``out_dir``. Run again with the same one, they bring its tables
-up to date and double nothing. Without one they use a new folder below ``spark.checkpoint.dir``.
+up to date and double no records. Without one they use a new folder below ``spark.checkpoint.dir``.
 
 The ``sql`` folder states most results a second time, in plain DuckDB SQL, for the tests to compare with.
 """

@@ -34,7 +34,10 @@ def curate_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per customer: spend, purchase count, last purchase, mean rating and feedback count."""
+    """One row per customer: spend, purchase count, last purchase, mean rating and feedback count.
+
+    Customers without purchases or feedback stay, with a count of 0 and null in the other figures.
+    """
     return profiles_of(Feeds.read(spark, data_dir))
 
 
@@ -53,7 +56,11 @@ def feedback_with_last_purchase(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def link_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the ids that share emails or phone numbers, so that a person or household can be seen whole."""
+    """Group the ids that share emails or phone numbers, so that a person or household can be seen whole.
+
+    Emails are compared trimmed and in lower case, phones by their digits. Links chain, and a group
+    is named after its least id.
+    """
     return link_accounts(Feeds.read(spark, data_dir, CUSTOMERS).valid(CUSTOMERS))
 
 

@@ -29,7 +29,11 @@ def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot the customers and products that dominate the purchase feed, before they swell the detail table."""
+    """Spot the customers and products that dominate the purchase feed, before they swell the detail table.
+
+    Every value in at least one of 500 valid rows is reported. Its count may be slightly too high,
+    but never too low.
+    """
     return sketches.heavy_keys(Feeds.read(spark, data_dir, PURCHASES).valid(PURCHASES))
 
 

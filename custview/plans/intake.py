@@ -20,14 +20,21 @@ from custview.workspace import new_folder, stage
 
 
 def validate_landing_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Sort the records of every uploaded file into the zones; one row per upload with its status and score."""
+    """Sort the records of every uploaded file into the zones; one row per upload with its status and score.
+
+    An upload is 'unreadable' if it isn't UTF-8, 'ignored' if its ending names no feed,
+    'unparseable' if it is ill-formed, and otherwise 'processed'. Broken files go to the quarantine,
+    and each upload that is broken or has invalid records adds a failure metric point.
+    """
     return _filled_lake(_uploads(spark, data_dir), out_dir).ledger.read().drop("arrived_at", "size_bytes")
 
 
 def handle_arrival_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the file that each entry of an arrival notice names, and answer with a status.
 
-    The files' records are stored only if ``out_dir`` names a lake for them.
+    An entry means the latest upload of its key at the time of the notice. A notice without entries
+    gets a single row with entry number 0. The files' records are stored only if ``out_dir`` names a
+    lake for them.
     """
     validate = Lake(spark, out_dir).validate if out_dir else notices.dry_run
     return notices.answer_notices(read_table(spark, data_dir, "arrival_events"), _uploads(spark, data_dir), validate)
@@ -57,7 +64,11 @@ def zone_quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def upsert_zone_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fill the zones and show which upload is current for each key, and where old content lingers."""
+    """Fill the zones and show which upload is current for each key, and where old content lingers.
+
+    An upload replaces its key's content only in the zones for which it has records. A mended file
+    thus leaves its old errors behind, and ``is_stale`` marks those.
+    """
     return _filled_lake(_uploads(spark, data_dir), out_dir).contents()
 
 

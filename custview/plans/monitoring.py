@@ -19,7 +19,11 @@ FIRST_LOAD_UNTIL = datetime(2024, 7, 1, tzinfo=UTC)
 def upsert_run_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, first_load_until: datetime = FIRST_LOAD_UNTIL
 ) -> DataFrame:
-    """Load the tracking table from the earlier run-log writes, merge the later ones in, and return it."""
+    """Load the tracking table from the earlier run-log writes, merge the later ones in, and return it.
+
+    Each field of a run comes from its last write that set it, whatever order the writes were
+    received in.
+    """
     writes = read_table(spark, data_dir, "run_events")
     table = TrackingTable(spark, out_dir or new_folder(spark, "tracking"))
     table.merge(writes.where(F.col("received_at") < first_load_until))
@@ -68,7 +72,11 @@ def alert_validation_failures(
 
 
 def alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate every configured alarm over the metric history: when each went on and off."""
+    """Evaluate every configured alarm over the metric history: when each went on and off.
+
+    A rule applies to each namespace on its own. An episode is an unbroken run of periods above the
+    threshold; a period without points ends it.
+    """
     points, rules = read_table(spark, data_dir, "metric_points"), read_table(spark, data_dir, "alarm_rules")
     return alarms.alarm_episodes(points, rules).drop("raised_at")
 

@@ -32,7 +32,11 @@ def validate_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every invalid record, and every record of an unknown customer, with its reasons and origin."""
+    """Store every invalid record, and every record of an unknown customer, with its reasons and origin.
+
+    ``raw_record`` holds the delivered fields as JSON, from which the record can be restored
+    exactly.
+    """
     quarantine = Table(spark, out_dir or new_folder(spark, "quarantine"))
     return quarantine.replace(quality.rejected_records(Feeds.read(spark, data_dir)))
 
@@ -50,7 +54,11 @@ def dq_score_by_file(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def dq_failures_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show day by day which rules fail in each feed, and in how many files."""
+    """Show day by day which rules fail in each feed, and in how many files.
+
+    A record with several faults counts under each. ``sole_fault_rows`` tells how many records would
+    become valid if just that fault were mended.
+    """
     return quality.failures_by_reason(Feeds.read(spark, data_dir))
 
 
@@ -75,7 +83,11 @@ def feed_delivery_gaps(spark: SparkSession, data_dir: str, longer_than: timedelt
 
 
 def unknown_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ids that buy or give feedback without a valid profile, with the spend lost to reports."""
+    """List the ids that buy or give feedback without a valid profile, with the spend lost to reports.
+
+    The ``cause`` is 'profile_rejected' if a customer record with the id came but was invalid, and
+    otherwise 'profile_missing'.
+    """
     return quality.unknown_customers(Feeds.read(spark, data_dir))
 
 

@@ -47,12 +47,20 @@ def report_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unhappy_high_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valuable customers whose ratings or words are mostly negative, for follow-up."""
+    """Valuable customers whose ratings or words are mostly negative, for follow-up.
+
+    Valuable means above the mean spend of all buyers. The ``evidence`` is a mean rating of at most
+    2, a majority of Negative texts, or both.
+    """
     return segments.unhappy_high_spenders(Feeds.read(spark, data_dir), default_scorer(spark, data_dir))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every buyer from 1 to 5 on recency, frequency and spend."""
+    """Score every buyer from 1 to 5 on recency, frequency and spend.
+
+    A score rises by one for each fifth of all buyers that lies strictly below. Equal values share a
+    score, so the five groups may differ in size.
+    """
     return segments.rfm_scores(Feeds.read(spark, data_dir, CUSTOMERS, PURCHASES))
 
 

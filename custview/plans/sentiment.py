@@ -21,7 +21,11 @@ TRAINING_UNTIL = datetime(2024, 10, 1, tzinfo=UTC)
 
 
 def score_feedback_sentiment(spark: SparkSession, data_dir: str, scorer: Scorer | None = None) -> DataFrame:
-    """Label every curated feedback, by the word list unless another scorer is given."""
+    """Label every curated feedback, by the word list unless another scorer is given.
+
+    The word list adds up the weights of a text's words. The label is Positive above 0, Negative
+    below 0, Neutral at 0, and Unknown if no word is listed.
+    """
     return (scorer or default_scorer(spark, data_dir))(_feedback(spark, data_dir))
 
 
@@ -45,7 +49,11 @@ def build_sentiment_prompts(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def parse_sentiment_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair the logged reply lines with the texts sent, by position, and turn each line into a label."""
+    """Pair the logged reply lines with the texts sent, by position, and turn each line into a label.
+
+    A line is Positive, Negative or Neutral if it mentions that word, tested in this order. Any
+    other line is Unknown, and so is a text for which the reply ran out.
+    """
     return replies.parse_replies(_calls(spark, data_dir))
 
 

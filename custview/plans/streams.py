@@ -31,7 +31,10 @@ def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the quality score of each feed hour by hour while records arrive, and flag bad hours."""
+    """Watch the quality score of each feed hour by hour while records arrive, and flag bad hours.
+
+    An hour is in alarm if more than a tenth of its records are invalid.
+    """
     hours = KeyedTable(spark, new_folder(spark, "quality-hours"), QUALITY_WINDOW_KEYS)
     _replay_feeds(spark, data_dir).run(lambda streams, settings: watch_quality(Feeds(streams), hours, settings))
     return hours.read()
@@ -46,7 +49,11 @@ def stream_dedup_purchases(spark: SparkSession, data_dir: str, memory: timedelta
 
 
 def stream_release_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold purchases of unknown customers, and release them if the profile arrives within a week."""
+    """Hold purchases of unknown customers, and release them if the profile arrives within a week.
+
+    A purchase ends up 'matched' if its customer was known on arrival, 'released' if the profile
+    came in time, and otherwise in the quarantine as an 'orphan'.
+    """
     room = WaitingRoom(spark, new_folder(spark, "waiting-room"))
     replay = _replay_feeds(spark, data_dir, CUSTOMERS, PURCHASES)
     replay.run(lambda streams, settings: room.start(Feeds(streams), settings))
@@ -71,7 +78,11 @@ def stream_feedback_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_failure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the five-minute failure alarm on the metric stream, accounting for points that come too late."""
+    """Run the five-minute failure alarm on the metric stream, accounting for points that come too late.
+
+    A point is late if it is received over ten minutes after its window ended. ``missed_alarm``
+    marks the windows that only the late points push over the threshold.
+    """
     windows = KeyedTable(spark, new_folder(spark, "failure-windows"), FAILURE_WINDOW_KEYS)
     replay = Replay({"points": read_table(spark, data_dir, "metric_points")}, "received_at")
     replay.run(lambda streams, settings: watch_failures(streams["points"], windows, settings))

@@ -2,8 +2,8 @@
 
 Each write goes to a new ``version=...`` folder and ends by placing a marker file there. Readers
 take only marked folders, so a run that dies halfway leaves the last good content in place and
-needs no clean-up. Replaced folders stay, which lets slow readers finish; ``history`` tells which
-ones may be removed.
+needs no clean-up. Replaced folders stay, for slow readers and for a batch that is retried;
+``history`` lists them.
 
 Any number of jobs may append to a table at once. The other writes expect one writer at a time;
 should two replace a table anyway, the one that began later wins.

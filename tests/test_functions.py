@@ -1,4 +1,4 @@
-"""Column expressions on awkward values."""
+"""Column expressions on awkward values, all made up for the tests."""
 
 from __future__ import annotations
 
