@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custview import filesystem
@@ -13,7 +12,7 @@ from custview.feeds import CUSTOMERS, ERROR, FEEDBACK, FEEDS, PURCHASES, VALIDAT
 from custview.frames import grid, stacked
 from custview.functions.measures import or_zero
 from custview.functions.text import has_text
-from custview.functions.times import utc_month
+from custview.functions.times import DAY, utc_month
 from custview.operators.curation import Feeds
 from custview.operators.validation import RAW_COLUMNS
 from custview.sinks.feed_files import write_columns
@@ -93,7 +92,7 @@ class MonthlyTables:
         latest = {}
         for feed, records in feeds.records.items():
             if months := self.tables[feed].partitions():
-                latest[feed] = _arrived_in(records, date.fromisoformat(max(months)))
+                latest[feed] = _arrived_in(records, F.lit(max(months)).cast("date"))
         self.load(Feeds(latest))
 
     def summary(self) -> DataFrame:
@@ -107,8 +106,7 @@ class MonthlyTables:
         )
 
 
-def _arrived_in(records: DataFrame, month: date) -> DataFrame:
+def _arrived_in(records: DataFrame, month: Column) -> DataFrame:
     """A plain range on the column, so that the filter reaches the scan."""
-    start = datetime(month.year, month.month, 1, tzinfo=UTC)
-    end = (start + timedelta(days=31)).replace(day=1)
+    start, end = (F.timestamp_seconds(F.unix_date(day).cast("bigint") * DAY) for day in (month, F.add_months(month, 1)))
     return records.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))

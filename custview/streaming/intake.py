@@ -16,7 +16,7 @@ from custview.operators.runs import MAX_FAILURE_PCT
 from custview.operators.skew import thin_copies
 from custview.operators.validation import valid_only
 from custview.sinks.tables import KeyedTable
-from custview.streaming.running import StreamSettings, with_lateness
+from custview.streaming.running import EVENT_TIME, StreamSettings, window_start, with_event_time
 
 QUALITY_WINDOW_KEYS = ["feed", "hour_start"]
 
@@ -36,10 +36,10 @@ def watch_quality(
 ) -> StreamingQuery:
     """Keep each feed's hourly quality score current. The state is one row per feed and hour."""
     counts = (
-        with_lateness(verdicts(feeds), "arrived_at", lateness)
-        .groupBy("feed", F.window("arrived_at", "1 hour"))
+        with_event_time(verdicts(feeds), "arrived_at", lateness)
+        .groupBy("feed", F.window(EVENT_TIME, "1 hour"))
         .agg(*validity_counts())
-        .select("feed", F.col("window.start").alias("hour_start"), "valid_count", "invalid_count")
+        .select("feed", window_start().alias("hour_start"), "valid_count", "invalid_count")
     )
     invalid = F.col("invalid_count")
     in_alarm = invalid * 100 > (F.col("valid_count") + invalid) * max_failure_pct
@@ -57,5 +57,5 @@ def pass_purchases_once(
     keys = list(BUSINESS_KEYS[PURCHASES])
     valid = valid_only(purchases, PURCHASES).select(*keys, "purchase_date", "amount", "arrived_at")
     thinned = thin_copies(valid, keys, "arrived_at")
-    once_each = with_lateness(thinned, "arrived_at", memory).dropDuplicatesWithinWatermark(keys)
-    return settings.start(once_each, lambda writer: writer.format("parquet").option("path", path))
+    once_each = with_event_time(thinned, "arrived_at", memory).dropDuplicatesWithinWatermark(keys)
+    return settings.start(once_each.drop(EVENT_TIME), lambda writer: writer.format("parquet").option("path", path))

@@ -13,7 +13,7 @@ from custview.functions.times import micros, micros_between, period_start
 from custview.operators.alarms import FAILURE_THRESHOLD, FAILURE_WINDOW_SECONDS, failure_points
 from custview.operators.runs import failed, latest_value
 from custview.sinks.tables import InsertOnlyTable, KeyedTable
-from custview.streaming.running import StreamSettings, with_lateness
+from custview.streaming.running import EVENT_TIME, StreamSettings, window_start, with_event_time
 from custview.workspace import cached, concurrently
 
 FAILURE_WINDOW_KEYS = ["metric_namespace", "metric_name", "window_start"]
@@ -47,11 +47,11 @@ def watch_failures(
     is_late = waited > micros(timedelta(seconds=FAILURE_WINDOW_SECONDS) + grace)
     on_time, late = F.col("on_time_total"), F.col("late_total")
     totals = (
-        with_lateness(failure_points(points), "measured_at", lateness)
+        with_event_time(failure_points(points), "measured_at", lateness)
         .withColumn("is_late", is_late)
-        .groupBy("metric_namespace", "metric_name", F.window("measured_at", f"{FAILURE_WINDOW_SECONDS} seconds"))
+        .groupBy("metric_namespace", "metric_name", F.window(EVENT_TIME, f"{FAILURE_WINDOW_SECONDS} seconds"))
         .agg(
-            F.col("window.start").alias("window_start"),
+            window_start().alias("window_start"),
             or_zero(F.sum(F.when(~F.col("is_late"), F.col("metric_value")))).alias("on_time_total"),
             or_zero(F.sum(F.when(F.col("is_late"), F.col("metric_value")))).alias("late_total"),
             F.count_if("is_late").alias("late_points"),

@@ -9,15 +9,21 @@ from datetime import timedelta
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from custview.frames import stacked
+from custview.functions.times import micros
 from custview.session import session_settings
 from custview.sizing import MIB, estimated_bytes, shuffle_partitions
 from custview.workspace import QUICK_PARQUET, concurrently, new_folder
 
+EVENT_TIME = "event_time"
+
+# A watermark begins at the Unix epoch, and so would drop every row whose time is a default of zero
+# or earlier. Event times are therefore moved ahead by whole days, which keeps windows aligned.
+_EVENT_TIME_SHIFT = timedelta(days=1_000_000)
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -74,9 +80,18 @@ class StreamSettings:
         return self.start(rows, lambda writer: writer.outputMode(output_mode).foreachBatch(named))
 
 
-def with_lateness(rows: DataFrame, time: str, lateness: timedelta | None) -> DataFrame:
-    """Bound the state by ignoring rows that are further behind than ``lateness``; None keeps all."""
-    return rows if lateness is None else rows.withWatermark(time, _interval_text(lateness))
+def with_event_time(rows: DataFrame, time: str, lateness: timedelta | None) -> DataFrame:
+    """Add the column ``EVENT_TIME``, for windows and deduplication to go by.
+
+    Rows that are further behind than ``lateness`` are ignored, which bounds the state; None keeps all.
+    """
+    timed = rows.withColumn(EVENT_TIME, F.timestamp_micros(F.unix_micros(time) + micros(_EVENT_TIME_SHIFT)))
+    return timed if lateness is None else timed.withWatermark(EVENT_TIME, _interval_text(lateness))
+
+
+def window_start() -> Column:
+    """The true start of a ``window`` over ``EVENT_TIME``."""
+    return F.timestamp_micros(F.unix_micros("window.start") - micros(_EVENT_TIME_SHIFT))
 
 
 class Replay:

@@ -15,7 +15,7 @@ from custview.operators.skew import thin_copies
 from custview.operators.validation import valid_only
 from custview.sentiment.labels import Scorer
 from custview.sinks.tables import Table
-from custview.streaming.running import StreamSettings, with_lateness
+from custview.streaming.running import EVENT_TIME, StreamSettings, with_event_time
 from custview.workspace import cached
 
 
@@ -38,11 +38,11 @@ class LiveSentiment:
             # A digest keeps the state small however long the texts are.
             F.unhex(F.sha2("feedback", 256)).alias("digest"),
         )
-        keys = ["customer_id", "digest", "day"]
+        thinned = thin_copies(keyed, ["customer_id", "digest", "day"], "day")
         after_day_start = None if lateness is None else lateness + timedelta(days=1)
         once_a_day = (
-            with_lateness(thin_copies(keyed, keys, "day"), "day", after_day_start)
-            .dropDuplicates(keys)
+            with_event_time(thinned, "day", after_day_start)
+            .dropDuplicates(["customer_id", "digest", EVENT_TIME])
             .select("customer_id", "feedback", "rating", utc_date(F.col("day")).alias("arrival_day"))
         )
 

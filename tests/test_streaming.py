@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,6 +19,7 @@ from custview.streaming.monitoring import FAILURE_WINDOW_KEYS, RunStatusBoard, w
 from custview.streaming.orphans import WaitingRoom
 from custview.streaming.running import StreamSettings
 from custview.streaming.sentiment import LiveSentiment
+from tests import odd_tables
 from tests.support import assert_rows, at, frame, stated, tuples
 
 
@@ -153,6 +154,18 @@ def test_each_purchase_is_passed_on_once(spark, data_dir):
     assert set(rows) <= valid
 
 
+def test_rows_from_the_epoch_or_before_are_not_late(spark, tmp_path):
+    times = [datetime(year, 1, 1, tzinfo=UTC) for year in (2, 1970, 9999)]
+    tables = {
+        "purchase_records": [("1", "5", f"mug {time.year}", "2024-3-1", None, "f", time) for time in times],
+        "feedback_records": [("1", "5", "good", None, "f", time) for time in times],
+    }
+    data_dir = odd_tables.write(tmp_path, tables)
+
+    assert_rows(streams.stream_dedup_purchases(spark, data_dir).select("arrived_at"), zip(times))
+    assert_rows(streams.stream_feedback_sentiment(spark, data_dir), stated(data_dir, "daily_sentiment"))
+
+
 def test_purchase_keys_are_forgotten_after_the_set_delay(spark, inbox):
     out = f"{inbox.folder}/out"
     for product, hours in [("mug", 0), ("mug", 1), ("pen", 100), ("cup", 101), ("mug", 102)]:
