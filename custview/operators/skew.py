@@ -46,8 +46,8 @@ def lookup(
         on: The key columns.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         keys_like: Has about the key distribution of ``facts`` but is cheaper to scan.
-        sized_like: Is at least as large as ``dimension``. It vouches for the size of a dimension
-            that comes out of a join, which the optimizer far overestimates.
+        sized_like: Has at least as many rows as ``dimension``, of a similar width. It vouches for
+            the size of a dimension that comes out of a join, which the optimizer far overestimates.
         spread_by: The columns that tell a key's rows apart. By default all do, and then have to
             be computed even if nothing else reads them.
         has_copies: Whether ``facts`` may hold masses of equal rows, which would all take the same

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,7 @@ from custview.feeds import CUSTOMERS, FEEDBACK, PURCHASES, Feed
 from custview.frames import with_costly_columns
 from custview.functions.parsing import parse_amount, parse_date, parse_id, parse_padded_id, parse_rating
 from custview.functions.text import has_text
+from custview.session import once_per_context
 
 RAW_COLUMNS = {"customer_id": "raw_id", "amount": "raw_amount", "purchase_date": "raw_date", "rating": "raw_rating"}
 
@@ -76,12 +77,12 @@ def valid_only(records: DataFrame, feed: Feed) -> DataFrame:
 
 
 # Building an expression takes hundreds of calls into the JVM, so each of these is built only once.
-@cache
+@once_per_context
 def _typed_values(feed: Feed) -> dict[str, Column]:
     return {rule.column: rule.parse(F.col(RAW_COLUMNS[rule.column])) for rule in RULES[feed] if rule.parse}
 
 
-@cache
+@once_per_context
 def _mixed_typed_values() -> dict[str, Column]:
     """A rule that several feeds share appears once, which keeps the generated code short enough to compile well."""
     choices: dict[str, list[Column]] = {}
@@ -91,11 +92,11 @@ def _mixed_typed_values() -> dict[str, Column]:
     return {column: F.coalesce(*options) for column, options in choices.items()}
 
 
-@cache
+@once_per_context
 def _is_valid(feed: Feed) -> Column:
     return reduce(and_, (rule.holds() for rule in RULES[feed]))
 
 
-@cache
+@once_per_context
 def _reasons(feed: Feed) -> Column:
     return F.concat_ws(",", *[F.when(~rule.holds(), rule.fault) for rule in RULES[feed]])

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import lru_cache, wraps
+from typing import TypeVar
 
-from pyspark import cloudpickle
+from pyspark import SparkContext, cloudpickle
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -44,6 +48,20 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def once_per_context(build: Callable[..., T]) -> Callable[..., T]:
+    """Cache a function that builds expressions. They live in the JVM, so a restarted Spark gets new ones."""
+
+    @lru_cache
+    def build_for(_context: SparkContext, *arguments: Hashable) -> T:
+        return build(*arguments)
+
+    @wraps(build)
+    def cached(*arguments: Hashable) -> T:
+        return build_for(SparkContext.getOrCreate(), *arguments)
+
+    return cached
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
