@@ -7,6 +7,8 @@ divided over several *lanes*, their partner rows are repeated in each, and the l
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -14,14 +16,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custview.sizing import MIB, estimated_bytes, fits_broadcast, shuffle_partitions
+from custview.sizing import KIB, MIB, estimated_bytes, fits_broadcast, shuffle_partitions
+from custview.workspace import stage
 
-BUSY_KEY_SHARE = 0.001
 MAX_LANES = 1024
+# Lanes are dealt to the tasks by hash, so it takes several per task for an even load.
+LANES_PER_TASK = 4
 _LANE = "_lane"
 
-# Busy keys are told from about this much of the key column, however long it is.
-_PROBE_BYTES = 64 * MIB
+# Busy keys are told from a sample of the key column that has this much per shuffle partition, and in all.
+_PROBE_BYTES_PER_TASK = 32 * KIB
+_LEAST_PROBE_BYTES = 4 * MIB
+# A key that the sample holds less often than this says nothing about its share.
+_LEAST_SIGHTINGS = 16
 
 
 def lookup(
@@ -38,7 +45,8 @@ def lookup(
     """Give the rows of ``facts.join(dimension, on, how)`` without sending a busy key to one task.
 
     A dimension that passes the size check is broadcast. Otherwise the join is a shuffle in which
-    only the busy keys are salted. The keyword arguments affect the speed, never the result.
+    only the busy keys are salted, each in proportion to its rows. The keyword arguments affect the
+    speed, never the result.
 
     Args:
         facts: The large side.
@@ -51,18 +59,19 @@ def lookup(
         spread_by: The columns that tell a key's rows apart. By default all do, and then have to
             be computed even if nothing else reads them.
         has_copies: Whether ``facts`` may hold masses of equal rows, which would all take the same
-            lane. Busy keys then skip the shuffle and meet a broadcast of just their own partners.
+            lane. Busy keys then skip the shuffle, provided that their partners pass the size check.
     """
     on = list(on)
     if (sized_like is not None and fits_broadcast(sized_like)) or fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), on, how)
 
-    is_busy = _is_busy_key(facts if keys_like is None else keys_like, on)
-    if has_copies:
-        busy = facts.where(is_busy).join(F.broadcast(dimension.where(is_busy)), on, how)
-        return facts.where(~is_busy).join(dimension, on, how).unionByName(busy)
+    lanes = _lanes_by_key(facts if keys_like is None else keys_like, on)
+    if lanes is None:
+        return facts.join(dimension, on, how)
+    if has_copies and fits_broadcast(partners := stage(dimension.where(lanes > 1))):
+        busy = facts.where(lanes > 1).join(F.broadcast(partners), on, how)
+        return facts.where(lanes == 1).join(dimension, on, how).unionByName(busy)
 
-    lanes = F.when(is_busy, lane_limit(facts)).otherwise(1)
     salted = in_one_lane(facts, lanes, _LANE, by=spread_by or facts.columns)
     return salted.join(in_every_lane(dimension, lanes, _LANE), [*on, _LANE], how).drop(_LANE)
 
@@ -101,13 +110,25 @@ def thin_copies(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     return rows.mapInArrow(thin, rows.schema)
 
 
-def _is_busy_key(rows: DataFrame, on: Sequence[str]) -> Column:
-    """A test that holds for the keys above ``BUSY_KEY_SHARE``, and for at most 1/share keys in all."""
-    digest = f"xxhash64({', '.join(on)})"
+def _lanes_by_key(rows: DataFrame, on: Sequence[str]) -> Column | None:
+    """The number of lanes that keeps each lane of a key at a fraction of an average task; None if no key is busy.
+
+    Fewer keys can be busy than there are lanes in all, which bounds what is collected.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    digest = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
     keys = rows.select(F.expr(digest).alias("key"))
+    wanted_bytes = max(_LEAST_PROBE_BYTES, tasks * _PROBE_BYTES_PER_TASK)
     # The lower limit keeps the probe useful where a join has inflated the estimate.
-    fraction = max(1e-4, min(1.0, _PROBE_BYTES / max(estimated_bytes(keys), 1)))
-    frequent = keys.sample(fraction, seed=0).stat.freqItems(["key"], BUSY_KEY_SHARE).first()[0]
-    if not frequent:
-        return F.lit(False)
-    return F.expr(f"{digest} IN ({', '.join(f'{key}L' for key in frequent)})")
+    fraction = max(1e-4, min(1.0, wanted_bytes / max(estimated_bytes(keys), 1)))
+    counts = keys.sample(fraction, seed=0).rollup("key").count().where(F.col("count") >= _LEAST_SIGHTINGS)
+    sightings = dict(counts.orderBy(F.desc("count"), "key").take(tasks * LANES_PER_TASK + 1))
+    per_lane = sightings.pop(None, 0) / (tasks * LANES_PER_TASK)
+
+    # Rounding to powers of two leaves a few sets of keys, each of which is tested by one hash lookup.
+    keys_by_lanes = defaultdict(list)
+    for key, count in sightings.items():
+        if count > per_lane:
+            keys_by_lanes[2 ** math.ceil(math.log2(count / per_lane))].append(f"{key}L")
+    cases = [f"WHEN {digest} IN ({', '.join(busy)}) THEN {lanes}" for lanes, busy in keys_by_lanes.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
