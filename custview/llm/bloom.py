@@ -1,0 +1,106 @@
+"""Bloom filters made of DataFrame functions, which let most rows skip a shuffle.
+
+A filter is a table of 4 KiB bitmaps. A key picks one of these blocks and ``HASHES`` cells in it, so testing it takes a
+single broadcast join. Block counts are powers of two, which lets a filter be folded to any smaller size. It is folded
+to at most ``max_bytes``, so the broadcast is bounded; a filter that is too full lets more rows into the shuffle but
+never changes a result.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from custview.llm.documents import unused_name
+from custview.sizing import MIB
+from custview.workspace import Scratch, stage
+
+HASHES = 3
+MAX_FILTER_BYTES = 128 * MIB
+
+_BLOCK_CELLS = 32_768
+# Cells are counted in a sparse table, so a roomy filter costs no more to count than a tight one.
+_COUNTING_CELLS_PER_ROW = 64
+# With one cell in eight set, about 0.2% of the other keys pass.
+_CELLS_PER_SET_CELL = 8
+
+
+@dataclass(frozen=True)
+class BloomFilter:
+    """A set of keys that may wrongly include a key, but never wrongly excludes one."""
+
+    bitmaps: DataFrame
+    blocks: int
+
+    @classmethod
+    def of_keys(cls, rows: DataFrame, key: Column, max_bytes: int = MAX_FILTER_BYTES) -> BloomFilter:
+        """Holds the keys of ``rows``, which are read twice."""
+        blocks = _bounded_blocks(rows.count() * HASHES, max_bytes)
+        return cls._of_cells(_cells(rows, key, blocks), blocks)
+
+    @classmethod
+    def of_repeated_keys(cls, rows: DataFrame, key: Column, max_bytes: int = MAX_FILTER_BYTES) -> BloomFilter:
+        """Holds the keys that more than one row has: its set cells are those that were hit twice."""
+        counted_blocks = _blocks_for(rows.count() * _COUNTING_CELLS_PER_ROW)
+        hits = _cells(rows, key, counted_blocks).groupBy("block", "cell").count()
+        with Scratch(rows.sparkSession) as scratch:
+            hit_twice = scratch.stage(hits.where(F.col("count") > 1).drop("count"))
+            return cls._of_cells(hit_twice, min(counted_blocks, _bounded_blocks(hit_twice.count(), max_bytes)))
+
+    @classmethod
+    def _of_cells(cls, cells: DataFrame, blocks: int) -> BloomFilter:
+        # Cells travel to their block first; otherwise every task would send its own copy of the whole filter.
+        folded = cells.withColumn("block", F.col("block") % blocks).repartition("block", F.col("cell") % 64)
+        return cls(stage(folded.groupBy("block").agg(F.bitmap_construct_agg("cell").alias("bitmap"))), blocks)
+
+    def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key may be in the set, and those whose key surely isn't. Neither side is shuffled."""
+        block, bitmap = unused_name(rows, "block"), unused_name(rows, "bitmap")
+        bitmaps = F.broadcast(self.bitmaps.toDF(block, bitmap))
+        probed = rows.join(bitmaps, _block_of(key, self.blocks) == F.col(block), "left")
+        passes = F.coalesce(reduce(and_, [_is_set(F.col(bitmap), cell) for cell in _cells_of(key)]), F.lit(False))
+        return probed.where(passes).drop(block, bitmap), probed.where(~passes).drop(block, bitmap)
+
+
+def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have their ``doc_id`` in ``ids``, and the others. ``ids`` should be cheap to read."""
+    doc_id = F.col("doc_id").cast("bigint")
+    return BloomFilter.of_keys(ids, doc_id).split(docs, doc_id)
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Drop the documents whose ``doc_id`` is in ``ids``. Hardly any text that stays is shuffled."""
+    ids = stage(ids.select("doc_id"))
+    suspects, others = split_by_ids(docs, ids)
+    return others.unionByName(suspects.join(ids, "doc_id", "left_anti"))
+
+
+def _blocks_for(cells: int) -> int:
+    return 2 ** math.ceil(math.log2(max(1.0, cells / _BLOCK_CELLS)))
+
+
+def _bounded_blocks(set_cells: int, max_bytes: int) -> int:
+    most = 2 ** math.floor(math.log2(max(1.0, 8 * max_bytes / _BLOCK_CELLS)))
+    return min(most, _blocks_for(set_cells * _CELLS_PER_SET_CELL))
+
+
+def _block_of(key: Column, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(blocks))
+
+
+def _cells_of(key: Column) -> list[Column]:
+    return [F.pmod(F.xxhash64(key, F.lit(number)), F.lit(_BLOCK_CELLS)) for number in range(HASHES)]
+
+
+def _cells(rows: DataFrame, key: Column, blocks: int) -> DataFrame:
+    return rows.select(_block_of(key, blocks).alias("block"), F.explode(F.array(*_cells_of(key))).alias("cell"))
+
+
+def _is_set(bitmap: Column, cell: Column) -> Column:
+    byte = F.substring(bitmap, (F.shiftright(cell, 3) + 1).cast("int"), 1)
+    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (cell % 8).cast("int")) == 1
