@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from custview.frames import with_costly_columns
 from custview.llm.bpe import Vocabulary, decode_documents, encode_documents
 from custview.llm.exact_dedup import exact_duplicates
+from custview.llm.main_text import extract_main_text
 from custview.llm.matches import listed
 from custview.llm.mixing import Mix, plan_mix, repeating_weights
+from custview.llm.near_dedup import near_duplicates
 from custview.llm.personal_data import find_personal_data
+from custview.llm.quality import resample_by_importance
+from custview.llm.substring_dedup import remove_repeated_substrings
 from custview.sizing import MIB, spread
 from custview.sources.tables import table_path
 
@@ -28,6 +32,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spread(rows, rows.columns[0], MIB) if len(rows.inputFiles()) == 1 else rows
 
 
+def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``doc_id`` of the documents that ``labels`` marks as of good quality."""
+    return spark.read.parquet(table_path(data_dir, "labels")).where(F.col("quality") == 1).select("doc_id")
+
+
 def default_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     """The multilingual 50k vocabulary, from the given folder or the one that ``TOKENIZER_DIR`` names."""
     return Vocabulary.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
@@ -58,11 +67,37 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_corpus_table(spark, data_dir))
 
 
+def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its importance weight towards those labelled as good, and whether the resampling keeps it."""
+    return resample_by_importance(read_corpus_table(spark, data_dir), good_documents(spark, data_dir))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the words that the default mix takes of it."""
     return default_mix(read_corpus_table(spark, data_dir)).amounts()
 
 
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page its main text."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its class of near copies, by five-word shingles and a similarity of 0.8 or more."""
+    return near_duplicates(read_corpus_table(spark, data_dir))
+
+
+def repeated_substring_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document how much the removal of repeated 400-byte strings takes, and a digest of what it leaves."""
+    return remove_repeated_substrings(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document the number of its tokens, and digests of their ids and of the bytes that these decode to."""
     vocabulary = default_vocabulary(tokenizer_dir)
