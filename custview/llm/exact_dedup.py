@@ -17,6 +17,18 @@ from custview.llm.documents import WHITE_SPACE, identified, text_or_empty
 from custview.operators.skew import lookup
 from custview.workspace import stage
 
+# What ``exact_duplicates`` computes, in DuckDB's SQL.
+EXACT_DUPLICATES_SQL = r"""
+SELECT doc_id,
+       first_value(doc_id) OVER best_first AS keep_id,
+       count(*) OVER (PARTITION BY bare) AS group_size,
+       row_number() OVER best_first = 1 AS kept,
+       sha256(bare) AS text_sha256
+FROM (SELECT doc_id, coalesce(text, '') AS whole, regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g') AS bare
+      FROM documents)
+WINDOW best_first AS (PARTITION BY bare ORDER BY length(whole) DESC, doc_id)
+"""
+
 
 def exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """Tell for each document which of those with the same text stays.

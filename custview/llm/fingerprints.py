@@ -25,8 +25,8 @@ from custview.llm.documents import bind, text_or_empty
 from custview.session import ship_with_tasks
 
 SKETCH_SLOTS = 128
-# Shorter phrases are syllables and words, which unrelated texts share. In a short text a quarter of it is enough.
-LEAST_PHRASE_BYTES = 16
+# Shorter phrases are syllables and words, which unrelated texts share. In a short text an eighth of it is enough.
+LEAST_PHRASE_BYTES = 12
 
 _ROOT_BYTES = 8
 _EMPTY_SLOT = np.iinfo(np.uint64).max
@@ -135,7 +135,7 @@ def _toss(colours: np.ndarray, firsts: np.ndarray) -> np.ndarray:
 
 def _fingerprints(texts: Ragged) -> pa.Array:
     lengths = texts.lengths
-    least_size = np.minimum(LEAST_PHRASE_BYTES, lengths // 4)
+    least_size = np.minimum(LEAST_PHRASE_BYTES, lengths // 8)
     roots = np.zeros(len(lengths), np.uint64)
     minima = np.full(len(lengths) * SKETCH_SLOTS, _EMPTY_SLOT, np.uint64)
     for level in parse(texts):

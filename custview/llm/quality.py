@@ -5,6 +5,9 @@ whole raw corpus. A document's importance weight is the ratio of its likelihoods
 log weights and taking the top k draws k documents without replacement, in proportion to their weights (Xie et al.,
 "Data Selection for Language Models via Importance Resampling", 2023). No text is shuffled.
 
+That paper weighs passages of equal length. Here whole documents are weighed and their log ratios scaled to such a
+length, since otherwise a slight bias of the target, say against a language, would condemn every long document.
+
 Texts are read whole. A null, empty or blank text has no n-grams and gives no evidence: its weight is 0 and it is never
 drawn. Rows that repeat an id are one document, and rows without an id are not judged. Without any target document, all
 others weigh the same and by default all of them stay.
@@ -12,6 +15,7 @@ others weigh the same and by default all of them stay.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,11 +33,13 @@ from custview.workspace import stage
 
 BUCKETS = 2**16
 MAX_TARGET_DOCUMENTS = 200_000
-# Unless the size of the sample is given, it is the number of documents with at least this log weight.
-PLAUSIBLE_LOG_WEIGHT = -5.0
+PASSAGE_NGRAMS = 256
+# Unless the size of the sample is given, it is the number of documents whose typical n-gram is at least three quarters
+# as likely in target text as in raw text.
+PLAUSIBLE_LOG_WEIGHT = PASSAGE_NGRAMS * math.log(0.75)
 
 # Each bucket of the target model starts from the raw model, with the force of this many observations.
-_PRIOR_COUNT = 100.0
+_PRIOR_COUNT = 10.0
 # Stands for any token that repeats the one before it, so that stammering shows whichever word is stammered.
 _DITTO = 0
 # Tokens are runs of letters and digits, or of other signs; bytes outside ASCII count as letters.
@@ -98,7 +104,8 @@ class ImportanceModel:
             for batch in small_batches(batches, "text"):
                 rows, found = hashed_ngrams(batch["text"], len(log_ratios))
                 sizes = np.bincount(rows, minlength=len(batch))
-                weights = np.where(sizes > 0, np.bincount(rows, log_ratios[found], len(batch)), -np.inf)
+                means = np.bincount(rows, log_ratios[found], len(batch)) / np.maximum(sizes, 1)
+                weights = np.where(sizes > 0, PASSAGE_NGRAMS * means, -np.inf)
                 yield pa.record_batch({"doc_id": batch["doc_id"], "n_ngrams": sizes, "log_weight": weights})
 
         texts = identified(docs, text=text_or_empty())
