@@ -12,8 +12,9 @@ ZONES = (VALIDATED, ERROR)
 XML_ROOT_TAG = "Customers"
 XML_ROW_TAG = "Customer"
 
-# Each record that the validator stores carries the id of its upload under this name.
+# Each record that the validator stores carries the id and the key of its upload under these names.
 UPLOAD_FIELD = "_upload_id"
+SOURCE_KEY_FIELD = "_source_key"
 
 
 @dataclass(frozen=True, eq=False)
@@ -27,6 +28,7 @@ class Feed:
         table: The Parquet table of its unchecked records.
         required: The fields that the rules check, from their names in files to those in tables.
         optional: Likewise the known fields that may be missing.
+        further: Likewise those that only some files have, and the record tables lack.
     """
 
     name: str
@@ -35,17 +37,23 @@ class Feed:
     table: str
     required: dict[str, str]
     optional: dict[str, str]
+    further: dict[str, str]
 
     @property
     def fields(self) -> dict[str, str]:
-        """All known fields, the required ones first."""
+        """The fields of the record tables, the required ones first."""
         return self.required | self.optional
 
     @property
     def columns(self) -> list[str]:
-        """The names that tables give to all known fields."""
+        """The names that tables give to those fields."""
         return list(self.fields.values())
 
+    @property
+    def extras(self) -> str:
+        """The column that holds a record's undeclared fields, as a JSON object."""
+        return f"{self.name}_extras"
+
 
 CUSTOMERS = Feed(
     name="customers",
@@ -54,6 +62,7 @@ CUSTOMERS = Feed(
     table="customer_records",
     required={"CustomerID": "customer_id", "Name": "customer_name", "City": "city"},
     optional={"Email": "email", "Phone": "phone", "Segment": "segment"},
+    further={"LoyaltyTier": "loyalty_tier"},
 )
 PURCHASES = Feed(
     name="purchases",
@@ -62,6 +71,7 @@ PURCHASES = Feed(
     table="purchase_records",
     required={"CustomerID": "customer_id", "Amount": "amount", "Product": "product", "Date": "purchase_date"},
     optional={"Channel": "channel"},
+    further={"Coupon/code": "coupon_code"},
 )
 FEEDBACK = Feed(
     name="feedback",
@@ -70,5 +80,6 @@ FEEDBACK = Feed(
     table="feedback_records",
     required={"CustomerID": "customer_id", "Rating": "rating", "Feedback": "feedback"},
     optional={"Date": "feedback_date"},
+    further={"Survey": "survey"},
 )
 FEEDS = (CUSTOMERS, PURCHASES, FEEDBACK)

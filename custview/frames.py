@@ -40,6 +40,14 @@ def stacked(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that ``rows`` doesn't have."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add new columns in a way that has them computed once per row, however they are used later.
 

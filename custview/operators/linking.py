@@ -7,7 +7,6 @@ of passes grows only with the logarithm of a chain's length, and the number of e
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from custview.functions.text import trimmed
 from custview.operators.skew import lookup
 from custview.session import ship_with_tasks
+from custview.sizing import task_count
 from custview.workspace import Scratch, stage
 
 EDGES_PER_TASK = 250_000
@@ -70,7 +70,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.stage(edges.where(F.col("child") != F.col("parent")))
         while True:
-            tasks = max(1, math.ceil(edges.count() / edges_per_task))
+            tasks = task_count(edges.sparkSession, edges.count(), least_per_task=1, most_per_task=edges_per_task)
             shortened = edges.repartitionByRange(tasks, "parent", "child").mapInArrow(_shortcut, _EDGE_SCHEMA)
             edges = scratch.stage(shortened)
             if _only_stars(edges):

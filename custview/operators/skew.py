@@ -16,13 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custview.frames import unused_name
 from custview.sizing import KIB, MIB, estimated_bytes, fits_broadcast, shuffle_partitions
 from custview.workspace import stage
 
-MAX_LANES = 1024
 # Lanes are dealt to the tasks by hash, so it takes several per task for an even load.
 LANES_PER_TASK = 4
-_LANE = "_lane"
+# The partners of busy keys are measured, and broadcast only up to this size.
+MAX_PARTNER_BYTES = 8 * MIB
 
 # Busy keys are told from a sample of the key column that has this much per shuffle partition, and in all.
 _PROBE_BYTES_PER_TASK = 32 * KIB
@@ -68,17 +69,13 @@ def lookup(
     lanes = _lanes_by_key(facts if keys_like is None else keys_like, on)
     if lanes is None:
         return facts.join(dimension, on, how)
-    if has_copies and fits_broadcast(partners := stage(dimension.where(lanes > 1))):
+    if has_copies and estimated_bytes(partners := stage(dimension.where(lanes > 1))) <= MAX_PARTNER_BYTES:
         busy = facts.where(lanes > 1).join(F.broadcast(partners), on, how)
         return facts.where(lanes == 1).join(dimension, on, how).unionByName(busy)
 
-    salted = in_one_lane(facts, lanes, _LANE, by=spread_by or facts.columns)
-    return salted.join(in_every_lane(dimension, lanes, _LANE), [*on, _LANE], how).drop(_LANE)
-
-
-def lane_limit(rows: DataFrame) -> int:
-    """Enough lanes to fill the shuffle partitions evenly."""
-    return min(MAX_LANES, 8 * shuffle_partitions(rows.sparkSession))
+    lane = unused_name(facts, "_lane")
+    salted = in_one_lane(facts, lanes, lane, by=spread_by or facts.columns)
+    return salted.join(in_every_lane(dimension, lanes, lane), [*on, lane], how).drop(lane)
 
 
 def in_one_lane(rows: DataFrame, lanes: Column, name: str, *, by: Sequence[str]) -> DataFrame:

@@ -55,16 +55,21 @@ class Scratch:
 
     Staged rows are written to shared storage, so they are computed once, keep their size
     statistics and survive the loss of executors. Used as a context manager, the folder is
-    removed at the end; otherwise it stays for the frames that were built on it.
+    removed at the end; otherwise it stays for the frames that were built on it. It is always a
+    new one, below ``parent`` or else below the shared folder.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, parent: str | None = None):
         self.spark = spark
-        self._folder = new_folder(spark, "scratch")
+        self._folder = f"{parent or shared_folder(spark)}/scratch-{unique_token()}"
+
+    def new_path(self) -> str:
+        """An unused path in this folder."""
+        return f"{self._folder}/{unique_token()}"
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``rows`` to this folder and continue from there."""
-        path = f"{self._folder}/{unique_token()}"
+        path = self.new_path()
         rows.write.options(**QUICK_PARQUET).partitionBy(list(partition_by)).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
