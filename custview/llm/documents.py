@@ -1,4 +1,4 @@
-"""Column expressions that the corpus operators share."""
+"""Expressions and selections by id that the corpus operators share."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custview.operators.bloom import BloomFilter, sift
+from custview.workspace import stage
+
 # The ASCII white space that separates words.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -22,12 +25,15 @@ def identified(docs: DataFrame, **columns: Column) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint").alias("doc_id"), *named)
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that ``rows`` doesn't have."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
+def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have their ``doc_id`` in ``ids``, and the others. ``ids`` should be cheap to read."""
+    doc_id = F.col("doc_id").cast("bigint")
+    return BloomFilter.of_keys(ids, doc_id).split(docs, doc_id)
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Drop the documents whose ``doc_id`` is in ``ids``. Hardly any text is shuffled."""
+    return sift(docs, stage(ids.select("doc_id")), ["doc_id"], "left_anti")
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

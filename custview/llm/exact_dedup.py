@@ -12,10 +12,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custview.llm.bloom import MAX_FILTER_BYTES, BloomFilter, without_ids
-from custview.llm.documents import WHITE_SPACE, identified, text_or_empty
+from custview.llm.documents import WHITE_SPACE, identified, text_or_empty, without_ids
+from custview.operators.bloom import MAX_FILTER_BYTES, BloomFilter, blocks_to_hold, blocks_with, cells_hit
 from custview.operators.skew import lookup
-from custview.workspace import stage
+from custview.workspace import Scratch, stage
+
+# Cells are counted in a sparse table, so a roomy filter costs no more to count than a tight one.
+COUNTING_CELLS_PER_ROW = 64
 
 # What ``exact_duplicates`` computes, in DuckDB's SQL.
 EXACT_DUPLICATES_SQL = r"""
@@ -42,7 +45,7 @@ def exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
     """
     text = text_or_empty()
     hashes = stage(identified(docs, n_chars=F.length(text), digest=F.unhex(F.sha2(_without_white_space(text), 256))))
-    repeated = BloomFilter.of_repeated_keys(hashes, F.col("digest"), max_filter_bytes)
+    repeated = repeated_keys(hashes, F.col("digest"), max_filter_bytes)
     suspects, unique = repeated.split(hashes, F.col("digest"))
 
     suspects = stage(suspects.distinct())
@@ -64,6 +67,19 @@ def drop_exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BY
     return without_ids(docs, exact_duplicates(docs, max_filter_bytes).where(~F.col("kept")))
 
 
+def repeated_keys(rows: DataFrame, key: Column, max_bytes: int = MAX_FILTER_BYTES) -> BloomFilter:
+    """The first pass: a filter that holds every key that several rows have, because its cells were hit twice.
+
+    The counted filter grows with the rows and stays distributed. Only the cells hit twice are folded into the one that
+    is broadcast, whose size therefore follows the number of repeated keys.
+    """
+    counted_blocks = blocks_with(rows.count() * COUNTING_CELLS_PER_ROW)
+    hits = cells_hit(rows, key, counted_blocks).groupBy("block", "cell").count()
+    with Scratch(rows.sparkSession) as scratch:
+        hit_twice = scratch.stage(hits.where(F.col("count") > 1).drop("count"))
+        return BloomFilter.of_cells(hit_twice, min(counted_blocks, blocks_to_hold(hit_twice.count(), max_bytes)))
+
+
 def _without_white_space(text: Column) -> Column:
     """Plain replacements work on the bytes; a regular expression would decode and encode every text."""
     return reduce(lambda rest, space: F.replace(rest, F.lit(space), F.lit("")), WHITE_SPACE, text)

@@ -17,8 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custview.llm.bloom import split_by_ids
-from custview.llm.documents import WHITE_SPACE, identified, text_or_empty, unused_name
+from custview.frames import unused_name
+from custview.llm.documents import WHITE_SPACE, identified, split_by_ids, text_or_empty
 from custview.operators.ordered import in_order, running_count, running_sum
 from custview.operators.skew import lookup
 from custview.workspace import stage

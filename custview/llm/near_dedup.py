@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custview.llm.arrays import Ragged, changes, mix, small_batches
-from custview.llm.bloom import split_by_ids, without_ids
 from custview.llm.dart_minhash import agreements, signatures, similarities, weighted_shingles
-from custview.llm.documents import identified, text_or_empty
+from custview.llm.documents import identified, split_by_ids, text_or_empty, without_ids
 from custview.llm.group_links import BLOCK_ROWS, link_groups
 from custview.operators.linking import connected_components
 from custview.operators.skew import lookup

@@ -25,8 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custview.llm.arrays import Ragged, changes, mix, small_batches, token_hashes
-from custview.llm.bloom import without_ids
-from custview.llm.documents import WHITE_SPACE, identified, text_or_empty
+from custview.llm.documents import WHITE_SPACE, identified, text_or_empty, without_ids
 from custview.operators.ordered import in_order, running_count
 from custview.session import ship_with_tasks
 from custview.workspace import stage

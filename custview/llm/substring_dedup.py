@@ -27,8 +27,7 @@ from pyspark.sql import functions as F
 
 from custview.frames import stacked
 from custview.llm.arrays import SLICE_BYTES, Ragged, changes, ranges, small_batches, span_hashes
-from custview.llm.bloom import split_by_ids
-from custview.llm.documents import identified, text_or_empty
+from custview.llm.documents import identified, split_by_ids, text_or_empty
 from custview.llm.suffix_arrays import Shard
 from custview.operators.skew import lookup
 from custview.session import ship_with_tasks

@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from custview.llm.bloom import BloomFilter, without_ids
-from custview.llm.exact_dedup import EXACT_DUPLICATES_SQL, drop_exact_duplicates, exact_duplicates
+from custview.llm.documents import without_ids
+from custview.llm.exact_dedup import EXACT_DUPLICATES_SQL, drop_exact_duplicates, exact_duplicates, repeated_keys
 from custview.llm.queries import exact_duplicate_groups
 from tests.llm.corpus import ODD_TEXTS, cluttered, documents, prose, with_faulty_ids
 from tests.support import assert_rows, tuples
@@ -42,7 +42,7 @@ def test_an_empty_table_gives_no_rows(spark):
 @pytest.mark.parametrize(("max_bytes", "most_suspects"), [(2**20, 20_400), (1, 40_000)])
 def test_the_filter_holds_every_repeated_key_and_few_others(spark, max_bytes, most_suspects):
     rows = spark.range(50_000).union(spark.range(10_000))
-    repeated = BloomFilter.of_repeated_keys(rows, F.col("id"), max_bytes)
+    repeated = repeated_keys(rows, F.col("id"), max_bytes)
     suspects, unique = repeated.split(rows, F.col("id"))
     assert unique.agg(F.min("id")).first()[0] >= 10_000
     assert 60_000 - unique.count() == suspects.count() <= most_suspects
@@ -51,7 +51,7 @@ def test_the_filter_holds_every_repeated_key_and_few_others(spark, max_bytes, mo
 
 def test_rows_that_pass_the_filter_meet_no_shuffle_and_no_python(spark):
     rows = spark.range(1_000)
-    _, unique = BloomFilter.of_repeated_keys(rows, F.col("id")).split(rows, F.col("id"))
+    _, unique = repeated_keys(rows, F.col("id")).split(rows, F.col("id"))
     plan = unique._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning" not in plan and "Python" not in plan
 
