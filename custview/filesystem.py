@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
+_PARALLEL_MOVES = 32
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as it understands it."""
@@ -28,8 +33,28 @@ def children(spark: SparkSession, path: str) -> list[str]:
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
-    entries = file_system.listStatus(location)
-    return [entries[index].getPath().getName() for index in range(len(entries))]
+    # Joined inside the JVM, the paths cross over in one call rather than several each.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    joined = getattr(spark._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\0")
+    return [entry.rpartition("/")[2] for entry in joined.split("\0") if entry]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Move files to new paths on the same file system, several at a time."""
+
+    def move_one(source: str) -> None:
+        file_system, location = locate(spark, source)
+        if not file_system.rename(location, locate(spark, targets[source])[1]):
+            raise OSError(f"{source} could not be moved to {targets[source]}")
+
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        list(pool.map(move_one, targets))
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -6,8 +6,9 @@ Below its root the store keeps::
     totals/    one row per customer id, known or not, with sums that can be added to
 
 A merge adds the increment's records to the totals. Where a key had been seen before, it takes
-back the one of the two copies that loses deduplication. Earlier records are only searched for the
-increment's keys and never summed again, so a busy account's history doesn't slow the merge down.
+back the one of the two copies that loses deduplication. Both tables lie in buckets by their key,
+and a merge reads only the buckets that the increment touches. Earlier records are filtered by its
+keys where they lie, so they are neither shuffled nor summed again.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from custview.frames import stacked
 from custview.functions.measures import TOTAL_TYPE, or_zero
+from custview.operators.bloom import narrowed
 from custview.operators.curation import Feeds
 from custview.operators.profiles import PROFILE_COLUMNS
 from custview.sinks.tables import KeyedTable, Table
@@ -38,8 +40,8 @@ class ProfileStore:
     """The profile table, and what later merges need to keep it equal to a full rebuild."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.records = Table(spark, f"{root}/records")
-        self.totals = KeyedTable(spark, f"{root}/totals", ["customer_id"])
+        self.records = Table(spark, f"{root}/records", bucket_by=_BUSINESS_KEY)
+        self.totals = KeyedTable(spark, f"{root}/totals", ["customer_id"], bucketed=True)
 
     def merge(self, increment: DataFrame) -> None:
         """Take in rows from ``profile_records``. Merging the same rows again changes no profile.
@@ -51,9 +53,10 @@ class ProfileStore:
         new = self.records.append(_lowest_per_key(increment), load)
         entries, earlier_totals = [new.withColumn("sign", F.lit(1))], []
         if not is_first:
-            entries.append(_losing_copies(self.records.read_without(load), new).withColumn("sign", F.lit(-1)))
+            earlier = narrowed(self.records.read_near(new, without=load), new, _BUSINESS_KEY)
+            entries.append(_losing_copies(earlier, new).withColumn("sign", F.lit(-1)))
             touched = new.select("customer_id").distinct()
-            earlier_totals.append(self.totals.read().join(touched, "customer_id", "left_semi"))
+            earlier_totals.append(self.totals.read_near(new).join(touched, "customer_id", "left_semi"))
         self.totals.upsert(_added_up(stacked([_changes(stacked(entries)), *earlier_totals])))
         self.records.compact(_lowest_per_key)
 

@@ -11,10 +11,13 @@ from custview.operators import runs
 from custview.operators.ordered import in_order, running_count
 from custview.operators.skew import lookup
 
-# The names under which the validator reports rejected input and its host reports crashes.
+# The names under which the validator reports rejected input, and what it could not handle at all.
 FAILURE_METRIC = "LambdaValidationFailures"
 ERROR_METRIC = "Errors"
 NAMESPACE = "Intake"
+# The names under which a batch job reports, in a namespace of its own.
+WRITE_FAILURE_METRIC = "WriteFailures"
+QUALITY_METRIC = "QualityFailurePercent"
 
 FAILURE_WINDOW_SECONDS = 5 * MINUTE
 FAILURE_THRESHOLD = 5.0
@@ -26,18 +29,37 @@ _STATISTICS = {"Sum": F.sum, "Average": F.avg, "Maximum": F.max}
 
 
 def metric_point(
-    measured_at: Column, name: str = FAILURE_METRIC, value: float = 1.0, unit: str = "Count", namespace: str = NAMESPACE
+    measured_at: Column,
+    name: str = FAILURE_METRIC,
+    value: Column | float = 1.0,
+    unit: str = "Count",
+    namespace: Column | str = NAMESPACE,
 ) -> list[Column]:
     """The columns of a metric point; by default one validation failure."""
     return [
         measured_at.alias("measured_at"),
         F.lit(namespace).alias("metric_namespace"),
         F.lit(name).alias("metric_name"),
-        F.lit(float(value)).alias("metric_value"),
+        F.lit(value).cast("double").alias("metric_value"),
         F.lit(unit).alias("unit"),
     ]
 
 
+def points_where(*cases: tuple[Column, list[Column]]) -> Column:
+    """Generates, for each row, the points whose condition holds."""
+    return F.inline(F.array_compact(F.array(*[F.when(applies, F.struct(*point)) for applies, point in cases])))
+
+
+def run_points(entries: DataFrame, measured_at: Column) -> DataFrame:
+    """Under each run's ``job_id``: a point if it failed to publish, and one with its percentage of invalid records."""
+    score, job = F.col("dq_score"), F.col("job_name")
+    points = points_where(
+        (runs.failed_to_publish(), metric_point(measured_at, WRITE_FAILURE_METRIC, namespace=job)),
+        (is_finite(score), metric_point(measured_at, QUALITY_METRIC, 100 - score, "Percent", job)),
+    )
+    return entries.select("job_id", points)
+
+
 def failure_points(points: DataFrame) -> DataFrame:
     """The usable points of both failure metrics."""
     return points.where(F.col("metric_name").isin(FAILURE_METRIC, ERROR_METRIC) & is_finite(F.col("metric_value")))
@@ -54,16 +76,28 @@ def failure_alerts(points: DataFrame, threshold: float = FAILURE_THRESHOLD) -> D
     )
 
 
-def breaching_periods(points: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per rule and namespace, the periods whose statistic is above the rule's threshold."""
+def judged_periods(points: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per rule and namespace, every period that has points, and whether their statistic is above the threshold."""
     usable = rules.where(F.col("statistic").isin(*_STATISTICS) & ~F.isnan("threshold") & (F.col("period_seconds") >= 1))
     value = F.coalesce(*[F.when(F.col("statistic") == name, of("metric_value")) for name, of in _STATISTICS.items()])
     return (
         lookup(points.where(is_finite(F.col("metric_value"))), usable, ["metric_name"], has_copies=True)
         .withColumn("period", period_number(F.col("measured_at"), F.col("period_seconds")))
         .groupBy("alarm_name", "statistic", "period_seconds", "threshold", "metric_namespace", "period")
-        .agg(value.alias("value"))
-        .where(F.col("value") > F.col("threshold"))
+        .agg(F.count("*").alias("points"), value.alias("value"))
+        .withColumn("in_alarm", F.col("value") > F.col("threshold"))
+    )
+
+
+def alarm_states(points: DataFrame, rules: DataFrame) -> DataFrame:
+    """The rows of ``judged_periods`` as a dashboard shows them."""
+    return judged_periods(points, rules).select(
+        "alarm_name",
+        "metric_namespace",
+        F.timestamp_seconds(F.col("period") * F.col("period_seconds")).alias("period_start"),
+        "points",
+        F.col("value").alias("statistic_value"),
+        "in_alarm",
     )
 
 
@@ -73,7 +107,7 @@ def alarm_episodes(points: DataFrame, rules: DataFrame) -> DataFrame:
     Within a run the period number and the count of breaches rise together, so their difference names it.
     """
     alarm = ["alarm_name", "metric_namespace"]
-    breaches = breaching_periods(points, rules).select(*alarm, "period_seconds", "period", "value")
+    breaches = judged_periods(points, rules).where("in_alarm").select(*alarm, "period_seconds", "period", "value")
     counted = in_order(breaches, by=alarm, order=["period"]).looking_back(breach_no=running_count(F.lit(True))).rows()
 
     def start_of(period: Column) -> Column:

@@ -1,9 +1,9 @@
 """Parquet tables kept as a series of folders that never change once written.
 
-Each write goes to a new ``version=...`` folder and ends by placing a marker file there. Readers
-take only marked folders, so a run that dies halfway leaves the last good content in place and
-needs no clean-up. Replaced folders stay, for slow readers and for a batch that is retried;
-``history`` lists them.
+Each write goes to a new ``version=...`` folder and ends by placing a marker file next to it. One
+listing shows readers the marked folders, so a run that dies halfway leaves the last good content
+in place. Replaced folders stay, for slow readers and for a batch that is retried; ``history``
+lists them.
 
 Any number of jobs may append to a table at once. The other writes expect one writer at a time;
 should two replace a table anyway, the one that began later wins.
@@ -11,22 +11,29 @@ should two replace a table anyway, the one that began later wins.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from custview import filesystem
 from custview.frames import as_struct, no_rows
+from custview.sizing import shuffle_partitions
 from custview.workspace import unique_token
 
 VERSION = "version"
-COMMIT_MARKER = "_COMMITTED"
+BUCKET = "key_bucket"
 COMPACT_AFTER_VERSIONS = 16
 
+_COMMIT_MARKER = "_committed."
+_BUCKETS_MARKER = "_buckets."
+# A table gets a bucket for every so many shuffle partitions of the session that first writes it.
+_PARTITIONS_PER_BUCKET = 8
+_LEAST_BUCKETS = 4
 # Spark never reads these statistics, and they take a noticeable share of the time to write.
 _PARQUET_OPTIONS = {"parquet.size.statistics.enabled": "false"}
 
@@ -36,15 +43,20 @@ class Version(NamedTuple):
 
     number: int
     load: str
-    is_full: bool
+    since: int
     path: str
+    is_committed: bool
+
+    def supersedes(self, other: Version) -> bool:
+        """Whether this version, once committed, takes the other's place."""
+        return self > other and self.path != other.path and (self.since <= other.number or self.load == other.load)
 
 
 class VersionedFolder:
     """The committed subfolders of one path.
 
-    A *full* version supersedes everything before it. Any version supersedes earlier ones of the
-    same *load* name, which is how a retried batch replaces its own output.
+    A version supersedes the earlier ones from the number ``since`` on, and a *full* one all of them.
+    It also supersedes those of the same *load* name, which is how a retried batch replaces its output.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -52,37 +64,38 @@ class VersionedFolder:
         self.path = path.rstrip("/")
 
     @contextmanager
-    def new_version(self, load: str | None = None, *, full: bool = False) -> Iterator[str]:
+    def new_version(self, load: str | None = None, *, full: bool = False, since: int | None = None) -> Iterator[str]:
         """Yield a path to write to, and commit it if the block ends without an error."""
         number = 1 + max((version.number for version in self._begun()), default=0)
+        if since is None:
+            since = 0 if full else number + 1
         token = unique_token()
-        path = f"{self.path}/{VERSION}={number:010d}.{'full' if full else 'part'}.{token}.{load or token}"
-        yield path
-        filesystem.touch(self.spark, f"{path}/{COMMIT_MARKER}")
+        name = f"{number:010d}.{since}.{token}.{load or token}"
+        yield f"{self.path}/{VERSION}={name}"
+        filesystem.touch(self.spark, f"{self.path}/{_COMMIT_MARKER}{name}")
 
     def versions(self, *, without: str | None = None) -> list[Version]:
         """The versions that make up the content, oldest first, as if load ``without`` never ran."""
-        by_load: dict[str, Version] = {}
+        current, loads, superseded_from = [], {without}, math.inf
         for version in sorted(self._begun(), reverse=True):
-            if version.load == without or version.load in by_load:
-                continue
-            if filesystem.exists(self.spark, f"{version.path}/{COMMIT_MARKER}"):
-                by_load[version.load] = version
-                if version.is_full:
-                    break
-        return sorted(by_load.values())
+            if version.is_committed and version.load not in loads:
+                loads.add(version.load)
+                if version.number < superseded_from:
+                    current.append(version)
+                    superseded_from = version.since
+        return current[::-1]
 
     def history(self) -> list[tuple[str, Version]]:
         """Every version with its state: 'current', 'replaced', or 'unfinished' if it failed or is being written."""
-        current = set(self.versions())
+        begun, current = sorted(self._begun()), set(self.versions())
 
         def state(version: Version) -> str:
             if version in current:
                 return "current"
-            superseded = any(later > version and (later.is_full or later.load == version.load) for later in current)
+            superseded = version.is_committed or any(later.supersedes(version) for later in current)
             return "replaced" if superseded else "unfinished"
 
-        return [(state(version), version) for version in sorted(self._begun())]
+        return [(state(version), version) for version in begun]
 
     def next_load(self) -> str:
         """A load name that stays the same until this folder gets its next version.
@@ -93,16 +106,18 @@ class VersionedFolder:
         return f"after-{max((version.number for version in self.versions()), default=0)}"
 
     def _begun(self) -> Iterator[Version]:
-        for name in filesystem.children(self.spark, self.path):
-            if name.startswith(f"{VERSION}="):
-                number, kind, _token, load = name.removeprefix(f"{VERSION}=").split(".", 3)
-                yield Version(int(number), load, kind == "full", f"{self.path}/{name}")
+        names = set(filesystem.children(self.spark, self.path))
+        for folder in names:
+            if (name := folder.removeprefix(f"{VERSION}=")) != folder:
+                number, since, _token, load = name.split(".", 3)
+                yield Version(int(number), load, int(since), f"{self.path}/{folder}", _COMMIT_MARKER + name in names)
 
 
 class Table(VersionedFolder):
     """A table that is replaced or appended to. Writes return the written rows, read from storage.
 
-    With a ``schema``, a table that was never written reads as empty.
+    With a ``schema``, a table that was never written reads as empty. With ``bucket_by``, rows lie
+    in folders by a hash of those columns, so that ``read_near`` can skip the rest of the table.
     """
 
     def __init__(
@@ -111,10 +126,12 @@ class Table(VersionedFolder):
         path: str,
         schema: StructType | str | None = None,
         partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
     ):
         super().__init__(spark, path)
         self.schema = None if schema is None else as_struct(schema)
         self.partition_by = list(partition_by)
+        self.bucket_by = list(bucket_by)
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
@@ -122,11 +139,20 @@ class Table(VersionedFolder):
 
     def read(self) -> DataFrame:
         """The content as of now. Later writes don't change the returned frame."""
-        return self._rows([version.path for version in self.versions()])
+        return self._content(self.versions())
+
+    def read_load(self, load: str) -> DataFrame:
+        """The rows that one load added."""
+        return self._content([version for version in self.versions() if version.load == load])
 
     def read_without(self, load: str) -> DataFrame:
         """The content that a retried load found on its first attempt."""
-        return self._rows([version.path for version in self.versions(without=load)])
+        return self._content(self.versions(without=load))
+
+    def read_near(self, rows: DataFrame, *, without: str | None = None) -> DataFrame:
+        """The content of just the buckets that ``rows`` would go to."""
+        buckets = {f"{BUCKET}={number}" for (number,) in rows.select(self._bucket()).distinct().collect()}
+        return self._content(self.versions(without=without), buckets)
 
     def replace(self, rows: DataFrame, load: str | None = None) -> DataFrame:
         """Make ``rows`` the whole content."""
@@ -145,15 +171,52 @@ class Table(VersionedFolder):
             yield self._write(rows, path)
 
     def compact(self, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Fold the versions into one, if there are enough of them to slow readers down."""
-        if len(self.versions()) >= COMPACT_AFTER_VERSIONS:
-            self.replace(condense(self.read()))
+        """Fold the newer versions into one, if there are enough of them to slow readers down.
+
+        A version is folded again only once as many writes have followed it as it stands for, so the
+        number of times that a row is rewritten grows with the logarithm of the number of writes.
+        """
+        versions = self.versions()
+        if len(versions) < COMPACT_AFTER_VERSIONS:
+            return
+        due = (old for old in versions[:-1] if old.number - old.since < versions[-1].number - old.number)
+        oldest = next(due, versions[-2])
+        since = min(oldest.number, oldest.since)
+        with self.new_version(since=since) as path:
+            # The folder announces the fold to other writers before the versions are listed for it.
+            filesystem.make_folder(self.spark, path)
+            self._write(condense(self._content([old for old in self.versions() if old.number >= since])), path)
 
     def _write(self, rows: DataFrame, path: str) -> DataFrame:
         self.schema = rows.schema
-        rows.write.options(**_PARQUET_OPTIONS).partitionBy(self.partition_by).parquet(path)
+        if self.bucket_by:
+            rows = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
+        folders = [*self.partition_by, BUCKET] if self.bucket_by else self.partition_by
+        rows.write.options(**_PARQUET_OPTIONS).partitionBy(folders).parquet(path, mode="append")
+        if self.bucket_by and not any(name.startswith(BUCKET) for name in filesystem.children(self.spark, path)):
+            # Without rows there would be no file to tell later readers the schema.
+            no_rows(self.spark, self.schema).write.parquet(f"{path}/{BUCKET}=0")
         return self._rows([path])
 
+    def _bucket(self) -> Column:
+        markers = [name for name in filesystem.children(self.spark, self.path) if name.startswith(_BUCKETS_MARKER)]
+        if markers:
+            count = int(markers[0].removeprefix(_BUCKETS_MARKER))
+        else:
+            count = max(_LEAST_BUCKETS, shuffle_partitions(self.spark) // _PARTITIONS_PER_BUCKET)
+            filesystem.touch(self.spark, f"{self.path}/{_BUCKETS_MARKER}{count}")
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(count))
+
+    def _content(self, versions: Sequence[Version], buckets: Collection[str] | None = None) -> DataFrame:
+        return self._scan(versions, buckets)
+
+    def _scan(self, versions: Sequence[Version], buckets: Collection[str] | None, *extra_columns: str) -> DataFrame:
+        paths = [version.path for version in versions]
+        if buckets is None:
+            return self._rows(paths, *extra_columns)
+        near = [f"{path}/{name}" for path in paths for name in filesystem.children(self.spark, path) if name in buckets]
+        return self._rows(near, *extra_columns) if near else self._rows(paths, *extra_columns).limit(0)
+
     def _rows(self, paths: Sequence[str], *extra_columns: str) -> DataFrame:
         if not paths:
             if self.schema is None:
@@ -161,10 +224,27 @@ class Table(VersionedFolder):
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.option("basePath", self.path)
         if self.schema is None:
-            self.schema = reader.parquet(*paths).drop(VERSION).schema
+            self.schema = reader.parquet(*paths).drop(VERSION, BUCKET).schema
         return reader.schema(self.schema).parquet(*paths).select(*self.schema.names, *extra_columns)
 
 
+class SharedLog(Table):
+    """A set of rows that any number of jobs add to at once, and that is compacted nonetheless."""
+
+    def add(self, rows: DataFrame) -> None:
+        """Append ``rows``, and once more whenever a fold that may have missed them has begun meanwhile."""
+        self.compact()
+        load, is_at_risk = unique_token(), True
+        while is_at_risk:
+            self.append(rows, load)
+            begun = list(self._begun())
+            own = max(version for version in begun if version.load == load)
+            is_at_risk = any(version.supersedes(own) for version in begun)
+
+    def _content(self, versions: Sequence[Version], buckets: Collection[str] | None = None) -> DataFrame:
+        return self._scan(versions, buckets).distinct()
+
+
 class InsertOnlyTable(Table):
     """A table with one row per key, where the first row stays; such as an outbox of notifications."""
 
@@ -184,11 +264,11 @@ class KeyedTable(Table):
     """A table with one row per key, where a later row replaces an earlier one.
 
     An upsert writes only its own rows. Readers lay them over the base, and every so often they
-    are folded into a new base, so the cost of a small batch doesn't grow with the table.
+    are folded, so the cost of a small batch doesn't grow with the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str | None = None):
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], *, bucketed: bool = False):
+        super().__init__(spark, path, bucket_by=keys if bucketed else ())
         self.keys = list(keys)
 
     def upsert(self, rows: DataFrame) -> None:
@@ -196,15 +276,13 @@ class KeyedTable(Table):
         self.append(rows)
         self.compact()
 
-    def read(self) -> DataFrame:
-        """The latest row of every key."""
-        paths = [version.path for version in self.versions()]
-        base = self._rows(paths[:1])
-        if len(paths) < 2:
+    def _content(self, versions: Sequence[Version], buckets: Collection[str] | None = None) -> DataFrame:
+        base = self._scan(versions[:1], buckets)
+        if len(versions) < 2:
             return base
-        updates = self._rows(paths[1:], VERSION)
+        updates = self._scan(versions[1:], buckets, VERSION)
         untouched = base.join(updates.select(self.keys), self.keys, "left_anti").select(base.columns)
-        if len(paths) > 2:
+        if len(versions) > 2:
             newest = F.max_by(F.struct(*base.columns), VERSION)
             updates = updates.groupBy(self.keys).agg(newest.alias("row")).select("row.*")
         return untouched.unionByName(updates.drop(VERSION))

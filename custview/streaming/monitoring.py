@@ -72,7 +72,7 @@ class RunStatusBoard:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.status = KeyedTable(spark, f"{root}/status", ["job_id"])
+        self.status = KeyedTable(spark, f"{root}/status", ["job_id"], bucketed=True)
         self.outbox = InsertOnlyTable(spark, f"{root}/outbox", ["write_id"])
 
     def start(self, writes: DataFrame, settings: StreamSettings) -> StreamingQuery:
@@ -96,7 +96,7 @@ class RunStatusBoard:
         rows = writes.withColumns(origins).select("job_id", *_WRITTEN_BY, *origins)
         if self.status.exists():
             touched = writes.select("job_id").distinct()
-            rows = rows.unionByName(self.status.read().join(touched, "job_id", "left_semi"))
+            rows = rows.unionByName(self.status.read_near(writes).join(touched, "job_id", "left_semi"))
         merged = rows.groupBy("job_id").agg(
             *[latest_value(field, origin) for field, origin in _WRITTEN_BY.items()],
             *[F.max(origin).alias(origin) for origin in origins],

@@ -53,6 +53,11 @@ def test_lookup_spreads_a_busy_key(spark, fixed_partitions, copies):
     assert largest_task_share(lookup(facts, dimension, ["key"], has_copies=copies)) < 0.25
 
 
+def test_unique_keys_are_not_salted(spark, fixed_partitions):
+    joined = lookup(spark.range(123_457), spark.range(10), ["id"])
+    assert "_lane" not in joined._jdf.queryExecution().analyzed().toString()
+
+
 @pytest.mark.parametrize("ahead", [False, True])
 @pytest.mark.parametrize("by", [["group"], []])
 def test_running_totals_equal_a_plain_window(spark, fixed_partitions, by, ahead):
@@ -113,10 +118,13 @@ def detail_rows(spark, counts, complete_only=True):
     )
     accounts = detail.account_totals(customers, purchases, feedback)
     wanted = detail.feedback_to_publish(feedback, accounts, complete_only=complete_only)
-    return detail.pair_with_purchases(wanted, purchases, accounts, detail.Sizes(0, paired_rows=4e7), tile_rows=10)
+    return detail.pair_with_purchases(wanted, purchases, accounts, detail.sizes_of(accounts))
 
 
-def test_tiles_pair_everything_once_and_spread_a_customer_that_is_busy_on_both_sides(spark, fixed_partitions):
+def test_tiles_pair_everything_once_and_spread_a_customer_that_is_busy_on_both_sides(
+    spark, fixed_partitions, monkeypatch
+):
+    monkeypatch.setattr(detail, "_MOST_ROWS_PER_TASK", 2_500)
     counts = {1: (200, 100), 2: (35, 2), 3: (2, 35), 4: (1, 1), 5: (3, 0), 6: (0, 3)}
     rows = detail_rows(spark, counts)
 
@@ -130,6 +138,15 @@ def test_tiles_pair_everything_once_and_spread_a_customer_that_is_busy_on_both_s
     assert largest_task_share(rows) < 0.25
 
 
+def test_lanes_follow_the_size_of_a_tile_without_any_limit(spark):
+    counts = [(0, 10**12, 2), (1, 10**7, 10**7), (2, 999, 999), *((key, 2_000, 1_000) for key in range(3, 20_000))]
+    accounts = frame(spark, "customer_id bigint, purchase_count bigint, feedback_count bigint", counts)
+
+    plan = detail._tile_plan(accounts, tile_pairs=1e6)
+
+    assert_rows(plan, [(0, 2 * 10**6, 1), (1, 10**4, 10**4), *((number, 2, 1) for number in range(3, 20_000))])
+
+
 def test_a_busy_buyer_without_a_profile_is_planned_for_but_not_counted(spark):
     customers = frame(spark, "customer_id bigint, customer_name string", [(1, "Ann")])
     purchases = frame(

@@ -11,10 +11,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from custview import workspace
+from custview import filesystem, workspace
 from custview.sinks import tables
 from custview.sinks.database import DatabaseTable, embedded_database
-from custview.sinks.tables import InsertOnlyTable, KeyedTable, PartitionedTable, Table
+from custview.sinks.tables import InsertOnlyTable, KeyedTable, PartitionedTable, SharedLog, Table
 from tests.support import assert_rows, frame
 
 PAIRS = "key bigint, value string"
@@ -101,6 +101,46 @@ def test_upserts_keep_the_latest_row_per_key_across_compactions(spark, tmp_path,
         assert len(table.versions()) <= 3
 
 
+def test_an_old_version_is_rewritten_ever_more_rarely(spark, tmp_path, monkeypatch):
+    table, folds = Table(spark, str(tmp_path)), []
+    monkeypatch.setattr(tables, "COMPACT_AFTER_VERSIONS", 6)
+    monkeypatch.setattr(table, "_write", lambda rows, path: Path(path).mkdir(exist_ok=True))
+    monkeypatch.setattr(table, "_content", lambda versions: folds.append(versions[0]))
+    for _ in range(64):
+        table.append(None)
+        table.compact()
+
+    assert len(table.versions()) < tables.COMPACT_AFTER_VERSIONS
+    assert len(folds) >= 12 and sum(oldest.since <= 2 for oldest in folds) <= 4
+
+
+def test_finding_the_versions_takes_one_listing(spark, tmp_path, pairs, monkeypatch):
+    table, calls, locate = Table(spark, str(tmp_path)), [], filesystem.locate
+    for key in range(3):
+        table.append(pairs((key, "a")))
+    monkeypatch.setattr(filesystem, "locate", lambda session, path: calls.append(path) or locate(session, path))
+
+    assert len(table.versions()) == 3 and calls == [table.path]
+
+
+def test_a_shared_log_keeps_a_row_that_was_written_while_another_job_compacted(spark, tmp_path, pairs, monkeypatch):
+    slow, other = SharedLog(spark, str(tmp_path)), SharedLog(spark, str(tmp_path))
+    write = slow._write
+
+    def write_while_the_other_compacts(rows, path):
+        monkeypatch.setattr(slow, "_write", write)
+        write(rows, path)
+        for key in range(3):
+            other.add(pairs((key, "other")))
+
+    monkeypatch.setattr(tables, "COMPACT_AFTER_VERSIONS", 2)
+    other.add(pairs((0, "other")))
+    monkeypatch.setattr(slow, "_write", write_while_the_other_compacts)
+    slow.add(pairs((9, "slow")))
+
+    assert_rows(other.read(), [(0, "other"), (1, "other"), (2, "other"), (9, "slow")])
+
+
 def test_a_load_replaces_only_its_partitions_and_readers_prune_the_rest(spark, tmp_path, pairs):
     table = PartitionedTable(spark, str(tmp_path), "key")
     table.replace_partitions(pairs((1, "a"), (2, "b"), (2, "c")))
