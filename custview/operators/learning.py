@@ -66,21 +66,28 @@ def _centres(points: DataFrame, count: int) -> list[list[float]]:
 def repeat_purchase_chances(feeds: Feeds, cut: date, horizon: timedelta = REPEAT_HORIZON) -> DataFrame:
     """For everyone who bought before ``cut``: the chance of buying within ``horizon``, and the outcome.
 
-    A logistic regression learns from the same question asked one horizon earlier, whose answers
-    were all known at the cut. Later purchases only fill in ``bought_again``, for the backtest.
+    A logistic regression learns from the same question asked earlier, whose answers were all known
+    at the cut: one horizon earlier or, if the history is too short for that, in the middle of it.
+    Its chances are then scaled from that shorter wait to the horizon. If the history holds nothing
+    to contrast, such as a single day, each customer's own rate of buying gives the chance. Later
+    purchases only fill in ``bought_again``, for the backtest.
     """
     bought_on, as_of = F.col("purchase_date"), F.col("as_of")
+    purchases = stage(feeds.unique(PURCHASES).select("customer_id", bought_on))
+    # The median holds a count per distinct day, so the calendar bounds its memory.
+    middle_age = purchases.where(bought_on < cut).agg(F.median(F.datediff(F.lit(cut), bought_on))).first()[0]
+    lesson = min(horizon, timedelta(days=int(middle_age or 1)))
+    wait_days = F.when(as_of < cut, lesson.days).otherwise(horizon.days)
     age = F.when(bought_on < as_of, F.datediff(as_of, bought_on))
     histories = stage(
-        feeds.unique(PURCHASES)
-        .withColumn("as_of", F.explode(F.lit([cut - horizon, cut])))
+        purchases.withColumn("as_of", F.explode(F.lit([cut - lesson, cut])))
         .groupBy("customer_id", "as_of")
         .agg(
             F.count(age).alias("past_purchases"),
             F.min(age).alias("days_since_last"),
             F.max(age).alias("days_since_first"),
-            F.count_if(age <= horizon.days).alias("recent_purchases"),
-            F.bool_or(F.datediff(bought_on, as_of).between(0, horizon.days - 1)).alias("bought_again"),
+            F.count_if(age <= lesson.days).alias("recent_purchases"),
+            F.bool_or(F.datediff(bought_on, as_of).between(0, wait_days - 1)).alias("bought_again"),
         )
         .where(F.col("past_purchases") > 0)
         .join(feeds.known_ids(), "customer_id")
@@ -91,12 +98,12 @@ def repeat_purchase_chances(feeds: Feeds, cut: date, horizon: timedelta = REPEAT
     )
     earlier, current = examples.where(as_of < cut), examples.where(as_of == cut)
 
-    return_rate = earlier.agg(F.avg("label")).first()[0]
-    if return_rate in (None, 0, 1):
-        probability = F.lit(0.5 if return_rate is None else return_rate)
+    if earlier.agg(F.avg("label")).first()[0] in (None, 0, 1):
+        daily_rate = F.col("past_purchases") / (F.col("days_since_first") + horizon.days)
+        probability = 1 - F.exp(-daily_rate * horizon.days)
     else:
         current = LogisticRegression(regParam=0.01, tol=1e-4).fit(earlier).transform(current)
-        probability = vector_to_array(F.col("probability"))[1]
+        probability = 1 - vector_to_array(F.col("probability"))[0] ** (horizon / lesson)
     return current.select(
         "customer_id", "past_purchases", "days_since_last", "bought_again", probability.alias("probability")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from custview.plans import customers
 from custview.sentiment import classifier, prompts, replies
 from custview.sentiment.clients import Client, client_from_session
-from custview.sentiment.hosted import HostedScorer
+from custview.sentiment.hosted import HostedScorer, live_model, recorded_model
 from custview.sentiment.labels import Scorer, confusion_table, usable_labels
 from custview.sentiment.lexicon import default_scorer
 from custview.sinks.tables import Table, VersionedFolder
@@ -34,10 +34,17 @@ def hosted_model_sentiment(
 ) -> DataFrame:
     """Label every curated feedback by prompting a hosted language model in batches.
 
-    Without a ``client``, requests go to the address in the session's ``spark.custview.model.url``.
+    Requests go to the ``client``, or to the address in the session's ``spark.custview.model.url``, and a
+    failed one stops the job. With neither, the replies recorded in ``model_replies`` are played back.
+    Recordings have gaps that no retry could fill, so such texts are Unknown with ``is_answered`` false.
     """
-    scorer = HostedScorer(spark, client or client_from_session(spark), out_dir or new_folder(spark, "model-calls"))
-    return score_feedback_sentiment(spark, data_dir, scorer)
+    call_log = out_dir or new_folder(spark, "model-calls")
+    if client := client or client_from_session(spark):
+        scorer = HostedScorer(spark, live_model(client), call_log)
+    else:
+        recorded = recorded_model(read_table(spark, data_dir, "model_replies"))
+        scorer = HostedScorer(spark, recorded, call_log, max_unanswered_share=1.0)
+    return scorer.label(_feedback(spark, data_dir))
 
 
 def build_sentiment_prompts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

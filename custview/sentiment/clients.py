@@ -59,9 +59,7 @@ def with_retries(client: Client, attempts: int = 3, first_pause_seconds: float =
     return call
 
 
-def client_from_session(spark: SparkSession) -> Client:
-    """A retrying client for the address in the session's ``spark.custview.model.url``."""
+def client_from_session(spark: SparkSession) -> Client | None:
+    """A retrying client for the address in the session's ``spark.custview.model.url``; None if that is unset."""
     url = spark.conf.get(MODEL_URL_SETTING, None)
-    if not url:
-        raise RuntimeError(f"set {MODEL_URL_SETTING} to the address of the hosted model")
-    return with_retries(HttpClient(url))
+    return with_retries(HttpClient(url)) if url else None

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +15,14 @@ from custview.operators.skew import lookup
 from custview.sentiment.batch import BATCH_SIZE
 from custview.sentiment.clients import Client
 from custview.sentiment.labels import UNKNOWN
-from custview.sentiment.prompts import pack_batches, request_fields
+from custview.sentiment.prompts import pack_batches, prompt_line, request_fields
 from custview.sentiment.replies import aligned_answers, with_reply_lines
 from custview.sinks.tables import Table
 from custview.workspace import Scratch, stage, unique_token
 
+# Takes calls, with their ``call_id``, ``batch_rows`` and JSON ``request``, and gives each a ``response_body``.
+Model = Callable[[DataFrame], DataFrame]
+
 CALL_SCHEMA = "call_id bigint, called_at timestamp, batch_rows array<struct<feedback: string>>, response_body string"
 
 
@@ -27,6 +30,41 @@ class ModelUnavailableError(RuntimeError):
     """Too many requests got no reply. Those that did are logged, so a restart goes on from there."""
 
 
+def live_model(client: Client, connections: int = 16) -> Model:
+    """Sends the requests from so many tasks at a time. That happens when the result is written."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bodies = [client(request) for request in batch["request"].to_pylist()]
+            yield batch.append_column("response_body", pa.array(bodies, pa.string()))
+
+    def answer(calls: DataFrame) -> DataFrame:
+        schema = StructType([*calls.schema, StructField("response_body", StringType())])
+        return calls.repartition(connections, "call_id").mapInArrow(send, schema)
+
+    return answer
+
+
+def recorded_model(recordings: DataFrame) -> Model:
+    """Plays back the model's recorded replies to single texts, by a join, where there is no network.
+
+    A text's latest recording with exactly one line counts. A batch gets those of its texts in order,
+    so a text without one leaves the reply short, and the batch is asked again in parts.
+    """
+    usable = with_reply_lines(recordings).where(F.array_size("lines") == 1)
+    replies = stage(usable.groupBy("prompt_line").agg(F.max_by(F.col("lines")[0], "reply_id").alias("line")))
+
+    def answer(calls: DataFrame) -> DataFrame:
+        calls = stage(calls)
+        asked = calls.select("call_id", F.posexplode(F.transform("batch_rows.feedback", prompt_line)))
+        found = asked.toDF("call_id", "place", "prompt_line").join(replies, "prompt_line")
+        lines = F.sort_array(F.collect_list(F.struct("place", "line")))["line"]
+        body = F.to_json(F.struct(F.array_join(lines, "\n").alias("text")))
+        return calls.join(found.groupBy("call_id").agg(body.alias("response_body")), "call_id", "left")
+
+    return answer
+
+
 class HostedScorer:
     """A scorer that sends each distinct text to the model once, and logs the raw replies.
 
@@ -36,50 +74,54 @@ class HostedScorer:
 
     Args:
         spark: The session.
-        client: Sends one request.
+        model: Answers the calls: a ``live_model`` or a ``recorded_model``.
         call_log: The folder of the table of calls. Use a new one for another model or prompt.
         batch_sizes: The texts per request in the first pass and in each further one.
-        connections: How many tasks send requests at the same time.
         calls_per_commit: How many calls are logged together. A crash wastes no more than these.
         max_unanswered_share: The scorer stops as soon as it has no reply for more than this share
-            of its rows, as happens while the service is down.
+            of the distinct texts that it has to ask about. By default one is too many.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        client: Client,
+        model: Model,
         call_log: str,
         *,
         batch_sizes: Sequence[int] = (BATCH_SIZE, 7, 1),
-        connections: int = 16,
         calls_per_commit: int = 10_000,
-        max_unanswered_share: float = 0.05,
+        max_unanswered_share: float = 0.0,
     ):
         self.spark = spark
-        self.client = client
+        self.model = model
         self.calls = Table(spark, call_log, CALL_SCHEMA)
         self.batch_sizes = batch_sizes
-        self.connections = connections
         self.calls_per_commit = calls_per_commit
         self.max_unanswered_share = max_unanswered_share
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        rows = stage(rows)
-        tolerated = rows.count() * self.max_unanswered_share
+        return self.label(rows).drop("is_answered")
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add ``sentiment``, and ``is_answered`` to tell an evasive reply from the lack of a usable one."""
+        rows, tolerated = stage(rows), None
         open_texts = rows.select("feedback").dropna().distinct()
         with Scratch(self.spark) as scratch:
             for batch_size in self.batch_sizes:
                 answered = aligned_answers(self.calls.read())
                 open_texts = scratch.stage(open_texts.join(answered, "feedback", "left_anti"))
-                if open_texts.isEmpty():
+                if not (count := open_texts.count()):
                     break
+                tolerated = count * self.max_unanswered_share if tolerated is None else tolerated
                 self._ask(open_texts, batch_size, scratch, tolerated)
 
         latest = F.max_by("sentiment", F.struct("called_at", "call_id")).alias("sentiment")
         labels = aligned_answers(self.calls.read()).groupBy("feedback").agg(latest)
-        labelled = lookup(rows, labels, ["feedback"], "left", sized_like=self.calls.read())
-        return labelled.select(*rows.columns, F.coalesce("sentiment", F.lit(UNKNOWN)).alias("sentiment"))
+        return lookup(rows, labels, ["feedback"], "left", sized_like=self.calls.read()).select(
+            *rows.columns,
+            F.coalesce("sentiment", F.lit(UNKNOWN)).alias("sentiment"),
+            F.isnotnull("sentiment").alias("is_answered"),
+        )
 
     def _ask(self, texts: DataFrame, batch_size: int, scratch: Scratch, tolerated: float) -> None:
         """Send the texts in batches, and log the calls portion by portion."""
@@ -96,24 +138,12 @@ class HostedScorer:
 
         unanswered = 0
         for portion in range(portions):
-            calls = self.calls.append(self._sent(requests.where(F.col("portion") == portion)))
+            sent = self.model(requests.where(F.col("portion") == portion)).withColumn("called_at", F.now())
+            calls = self.calls.append(sent.select(self.calls.schema.names))
             unanswered += _texts_without_reply(calls)
             if unanswered > tolerated:
                 raise ModelUnavailableError(f"{unanswered} texts got no reply; the errors are in {self.calls.path}")
 
-    def _sent(self, requests: DataFrame) -> DataFrame:
-        """The requests as calls with their responses. They are sent when the result is written."""
-        client = self.client
-
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                bodies = [client(request) for request in batch["request"].to_pylist()]
-                yield batch.append_column("response_body", pa.array(bodies, pa.string()))
-
-        schema = StructType([*requests.schema, StructField("response_body", StringType())])
-        calls = requests.repartition(self.connections, "call_id").mapInArrow(send, schema)
-        return calls.select("call_id", F.current_timestamp().alias("called_at"), "batch_rows", "response_body")
-
 
 def _texts_without_reply(calls: DataFrame) -> int:
     failed = with_reply_lines(calls).where(F.col("lines").isNull())

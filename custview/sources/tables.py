@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from custview.feeds import FEEDS, Feed
+from custview.sizing import MIB, shuffle_partitions
+
+# A micro-batch takes files up to this size per shuffle partition, and always at least one.
+BATCH_BYTES_PER_TASK = 64 * MIB
 
 
 def _record_schema(feed: Feed) -> str:
@@ -29,6 +33,7 @@ SCHEMAS = {
         "call_id bigint, called_at timestamp, "
         "batch_rows array<struct<customer_id: string, feedback: string>>, response_body string"
     ),
+    "model_replies": "reply_id bigint, prompt_line string, response_body string",
     "sentiment_labels": "label_id bigint, feedback string, sentiment string, labelled_at timestamp",
     "sentiment_lexicon": "term string, weight int",
     "alarm_rules": "alarm_name string, metric_name string, statistic string, period_seconds int, threshold double",
@@ -50,9 +55,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as(spark, name, table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Follow the input table ``name``, which has to be a folder, as files are added to it."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, *, files: str = "*", batch_bytes: int | None = None
+) -> DataFrame:
+    """Follow the input table ``name`` where it lies, in batches of bounded size, as files are added to it.
+
+    Only files whose name matches the glob ``files`` count. None is skipped for being old.
+    """
+    batch_bytes = batch_bytes or BATCH_BYTES_PER_TASK * shuffle_partitions(spark)
+    reader = spark.readStream.options(pathGlobFilter=files, maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    # A plain path has to be a folder; written as a glob, it may also be a single file.
+    return reader.schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def read_records(spark: SparkSession, feed: Feed, path: str) -> DataFrame:

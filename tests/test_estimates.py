@@ -162,3 +162,13 @@ def test_returning_customers_rank_higher_without_a_look_past_the_cut(spark, medi
     past_only = records | {PURCHASES: records[PURCHASES].where(parse_date(F.col("purchase_date")) < CUT)}
     blind = dict(tuples(learning.repeat_purchase_chances(Feeds(past_only), CUT).select("customer_id", "probability")))
     assert blind == pytest.approx({row[0]: row[4] for row in rows}, abs=1e-9)
+
+
+@pytest.mark.parametrize(("days", "least_chance"), [(88, 0.8), (1, 0.51)])
+def test_a_history_shorter_than_the_horizon_still_ranks_customers(spark, medium_dir, days, least_chance):
+    records = Feeds.read(spark, medium_dir, CUSTOMERS, PURCHASES).records
+    records[PURCHASES] = records[PURCHASES].where(parse_date(F.col("purchase_date")) >= CUT - timedelta(days))
+    rows = tuples(learning.repeat_purchase_chances(Feeds(records), CUT))
+
+    returning, others = (np.array([row[4] for row in rows if row[3] is outcome]) for outcome in (True, False))
+    assert (np.sign(returning[:, None] - others).mean() + 1) / 2 >= least_chance

@@ -10,17 +10,18 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from custview.plans import sentiment
+from custview.plans import publishing, sentiment
 from custview.sentiment import classifier, replies
 from custview.sentiment.batch import batch_scorer
 from custview.sentiment.clients import HttpClient, with_retries
-from custview.sentiment.hosted import HostedScorer, ModelUnavailableError
+from custview.sentiment.hosted import HostedScorer, ModelUnavailableError, live_model
 from custview.sentiment.lexicon import lexicon_scorer
-from custview.sinks.tables import VersionedFolder
+from custview.sinks.tables import Table, VersionedFolder
 from tests import by_hand, odd_tables
-from tests.support import assert_rows, dicts, frame, stated
+from tests.support import assert_rows, at, dicts, frame, stated
 
 TEXTS = "number int, feedback string"
+BY_STARS = {1: "Negative", 2: "Negative", 3: "Neutral", 4: "Positive", 5: "Positive"}
 INSTRUCTION = "Classify sentiment (Positive / Negative / Neutral) for each line:\n\n"
 
 
@@ -96,7 +97,7 @@ def self_labelled():
 
 def test_hosted_replies_reach_their_own_texts_unless_lines_have_shifted(spark, tmp_path, echoing_model, self_labelled):
     texts = ["chatty", *self_labelled]
-    scorer = HostedScorer(spark, echoing_model, str(tmp_path), batch_sizes=[5], calls_per_commit=25)
+    scorer = HostedScorer(spark, live_model(echoing_model), str(tmp_path), batch_sizes=[5], calls_per_commit=25)
 
     scored = scorer(frame(spark, TEXTS, enumerate(texts)))
 
@@ -108,7 +109,7 @@ def test_hosted_replies_reach_their_own_texts_unless_lines_have_shifted(spark, t
 
 def test_shifted_batches_are_split_and_no_answered_text_is_sent_again(spark, tmp_path, echoing_model, self_labelled):
     texts = ["chatty", None, *self_labelled, *self_labelled]
-    scorer = HostedScorer(spark, echoing_model, str(tmp_path))
+    scorer = HostedScorer(spark, live_model(echoing_model), str(tmp_path))
 
     scored = scorer(frame(spark, TEXTS, enumerate(texts)))
     scorer(frame(spark, TEXTS, enumerate(self_labelled)))
@@ -118,7 +119,7 @@ def test_shifted_batches_are_split_and_no_answered_text_is_sent_again(spark, tmp
 
 
 def test_a_model_that_is_down_fails_the_job_instead_of_leaving_everything_unknown(spark, tmp_path):
-    scorer = HostedScorer(spark, lambda body: '{"message": "too many requests"}', str(tmp_path))
+    scorer = HostedScorer(spark, live_model(lambda body: '{"message": "too many requests"}'), str(tmp_path))
 
     with pytest.raises(ModelUnavailableError, match="3 texts got no reply"):
         scorer(frame(spark, TEXTS, enumerate("abc")))
@@ -126,16 +127,54 @@ def test_a_model_that_is_down_fails_the_job_instead_of_leaving_everything_unknow
 
 
 def test_a_model_that_is_down_is_not_sent_the_remaining_portions(spark, tmp_path, self_labelled):
-    scorer = HostedScorer(spark, lambda body: "", str(tmp_path), batch_sizes=[1], calls_per_commit=50)
+    scorer = HostedScorer(spark, live_model(lambda body: ""), str(tmp_path), batch_sizes=[1], calls_per_commit=50)
 
     with pytest.raises(ModelUnavailableError):
         scorer(frame(spark, TEXTS, enumerate(self_labelled)))
     assert len(scorer.calls.versions()) == 1
 
 
-def test_the_hosted_model_needs_an_address(spark, odd_dir):
-    with pytest.raises(RuntimeError, match="spark.custview.model.url"):
-        sentiment.hosted_model_sentiment(spark, odd_dir)
+@pytest.mark.parametrize("allowance", [0.0, 0.5])
+def test_an_outage_is_noticed_however_often_the_texts_repeat(spark, tmp_path, allowance):
+    scorer = HostedScorer(spark, live_model(lambda body: ""), str(tmp_path), max_unanswered_share=allowance)
+    with pytest.raises(ModelUnavailableError, match="10 texts"):
+        scorer(frame(spark, TEXTS, enumerate("abcdefghij" * 100)))
+
+
+def test_an_outage_leaves_the_last_published_table(spark, odd_dir, tmp_path):
+    Table(spark, f"{tmp_path}/detail").replace(spark.range(1))
+    scorer = HostedScorer(spark, live_model(lambda body: ""), f"{tmp_path}/calls")
+
+    with pytest.raises(ModelUnavailableError):
+        publishing.build_golden_table(spark, odd_dir, str(tmp_path), scorer)
+    assert_rows(Table(spark, f"{tmp_path}/detail").read(), [(0,)])
+
+
+def test_recorded_replies_are_played_back_and_their_gaps_are_marked(spark, tmp_path):
+    recorded = [
+        *(("a b", body) for body in ("Negative", "**Positive**", "Sure:\nNeutral", None)),
+        *(("chatty", "Sure:\nNegative"), ("evasive", "Hard to say"), ("failed", None), ("plain", " neutral\n")),
+    ]
+    expected = {"a\nb": ("Positive", True), "evasive": ("Unknown", True), "plain": ("Neutral", True)}
+    expected |= dict.fromkeys(["chatty", "failed", "never recorded"], ("Unknown", False))
+    tables = {
+        "customer_records": [("1", "Ann", "Oslo", None, None, None, "f", at())],
+        "feedback_records": [("1", "3", text, None, "f", at()) for text in expected],
+        "model_replies": [(n, f"- {text}", json.dumps({"text": body})) for n, (text, body) in enumerate(recorded)],
+    }
+    for texts in (expected, ["chatty", "failed", "plain"]):
+        feedback = [row for row in tables["feedback_records"] if row[2] in texts]
+        data_dir = odd_tables.write(tmp_path, tables | {"feedback_records": feedback})
+        labelled = sentiment.hosted_model_sentiment(spark, data_dir)
+        assert_rows(labelled, [(1, text, 3, *expected[text]) for text in texts])
+
+
+def test_the_recorded_model_agrees_with_the_stars(spark, medium_dir):
+    rows = dicts(sentiment.hosted_model_sentiment(spark, medium_dir))
+
+    assert_rows([tuple(row.values())[:3] for row in rows], stated(medium_dir, "curated_feedback").select([0, 1, 2]))
+    assert sum(row["is_answered"] for row in rows) >= 0.95 * len(rows)
+    assert sum(row["sentiment"] == BY_STARS[row["rating"]] for row in rows) >= 0.75 * len(rows)
 
 
 def test_the_http_client_posts_json_and_is_retried(monkeypatch):
@@ -165,11 +204,10 @@ def test_the_classifier_is_accurate_on_later_labels(spark, medium_dir):
 
 def test_the_stored_classifier_agrees_with_the_stars(spark, medium_dir):
     rows = dicts(sentiment.apply_sentiment_model(spark, medium_dir))
-    by_stars = {1: "Negative", 2: "Negative", 3: "Neutral", 4: "Positive", 5: "Positive"}
 
     assert_rows([tuple(row.values())[:3] for row in rows], stated(medium_dir, "curated_feedback").select([0, 1, 2]))
     assert all(1 / 3 <= row["confidence"] <= 1 for row in rows)
-    assert sum(row["sentiment"] == by_stars[row["rating"]] for row in rows) >= 0.75 * len(rows)
+    assert sum(row["sentiment"] == BY_STARS[row["rating"]] for row in rows) >= 0.75 * len(rows)
 
 
 def test_a_classifier_that_lacks_a_label_ignores_case_and_knows_negation(spark, tmp_path):
