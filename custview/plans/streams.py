@@ -1,23 +1,24 @@
-"""The streaming jobs, run over recorded tables with a stop and restart between batches."""
+"""The streaming jobs, run over recorded tables with a stop and a restart."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from custview.feeds import CUSTOMERS, FEEDBACK, PURCHASES, Feed
+from custview.feeds import CUSTOMERS, FEEDBACK, FEEDS, PURCHASES, Feed
 from custview.jobs.lake import Lake
 from custview.jobs.profile_store import ProfileStore
 from custview.operators.curation import Feeds
 from custview.sentiment.lexicon import default_scorer
 from custview.sinks.tables import KeyedTable
-from custview.sources.tables import read_table
 from custview.streaming.intake import QUALITY_WINDOW_KEYS, pass_purchases_once, validate_uploads, watch_quality
 from custview.streaming.monitoring import FAILURE_WINDOW_KEYS, RunStatusBoard, watch_failures
 from custview.streaming.orphans import WaitingRoom
 from custview.streaming.profiles import maintain_profiles
-from custview.streaming.running import Replay
+from custview.streaming.running import FOREVER, SEVERAL_BATCHES, StreamSettings, replay
 from custview.streaming.sentiment import LiveSentiment
 from custview.workspace import new_folder
 
@@ -25,8 +26,7 @@ from custview.workspace import new_folder
 def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate files as they land, each exactly once, and return the ledger."""
     lake = Lake(spark, new_folder(spark, "lake"))
-    replay = Replay({"uploads": read_table(spark, data_dir, "landing_files")}, "arrived_at")
-    replay.run(lambda streams, settings: validate_uploads(streams["uploads"], lake, settings), stretches=3)
+    replay(spark, data_dir, ["landing_files"], lambda files, how: validate_uploads(*files, lake, how), SEVERAL_BATCHES)
     return lake.ledger.read().drop("arrived_at", "size_bytes", "dq_score")
 
 
@@ -36,15 +36,14 @@ def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     An hour is in alarm if more than a tenth of its records are invalid.
     """
     hours = KeyedTable(spark, new_folder(spark, "quality-hours"), QUALITY_WINDOW_KEYS)
-    _replay_feeds(spark, data_dir).run(lambda streams, settings: watch_quality(Feeds(streams), hours, settings))
+    _replay_feeds(spark, data_dir, FEEDS, lambda feeds, how: watch_quality(feeds, hours, how))
     return hours.read()
 
 
-def stream_dedup_purchases(spark: SparkSession, data_dir: str, memory: timedelta | None = None) -> DataFrame:
+def stream_dedup_purchases(spark: SparkSession, data_dir: str, memory: timedelta = FOREVER) -> DataFrame:
     """Pass each valid purchase on once; by default keys are remembered for the table's whole time span."""
-    path, replay = new_folder(spark, "purchases"), _replay_feeds(spark, data_dir, PURCHASES)
-    memory = memory or replay.span + timedelta(days=1)
-    replay.run(lambda streams, settings: pass_purchases_once(streams[PURCHASES], path, settings, memory=memory))
+    path = new_folder(spark, "purchases")
+    replay(spark, data_dir, [PURCHASES.table], lambda rows, how: pass_purchases_once(*rows, path, how, memory=memory))
     return spark.read.parquet(path)
 
 
@@ -55,8 +54,7 @@ def stream_release_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     came in time, and otherwise in the quarantine as an 'orphan'.
     """
     room = WaitingRoom(spark, new_folder(spark, "waiting-room"))
-    replay = _replay_feeds(spark, data_dir, CUSTOMERS, PURCHASES)
-    replay.run(lambda streams, settings: room.start(Feeds(streams), settings))
+    _replay_feeds(spark, data_dir, [CUSTOMERS, PURCHASES], room.start)
     room.close()
     return room.outcomes()
 
@@ -64,16 +62,14 @@ def stream_release_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the per-customer table current from the three arriving feeds."""
     store = ProfileStore(spark, new_folder(spark, "profiles"))
-    replay = _replay_feeds(spark, data_dir)
-    replay.run(lambda streams, settings: maintain_profiles(Feeds(streams), store, settings), stretches=3)
+    _replay_feeds(spark, data_dir, FEEDS, lambda feeds, how: maintain_profiles(feeds, store, how), SEVERAL_BATCHES)
     return store.read()
 
 
 def stream_feedback_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label feedback as it arrives and keep the daily sentiment distribution."""
     live, scorer = LiveSentiment(spark, new_folder(spark, "live-sentiment")), default_scorer(spark, data_dir)
-    replay = _replay_feeds(spark, data_dir, FEEDBACK)
-    replay.run(lambda streams, settings: live.start(streams[FEEDBACK], scorer, settings, lateness=replay.span))
+    replay(spark, data_dir, [FEEDBACK.table], lambda rows, how: live.start(*rows, scorer, how))
     return live.distribution()
 
 
@@ -84,18 +80,23 @@ def stream_failure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     marks the windows that only the late points push over the threshold.
     """
     windows = KeyedTable(spark, new_folder(spark, "failure-windows"), FAILURE_WINDOW_KEYS)
-    replay = Replay({"points": read_table(spark, data_dir, "metric_points")}, "received_at")
-    replay.run(lambda streams, settings: watch_failures(streams["points"], windows, settings))
+    replay(spark, data_dir, ["metric_points"], lambda points, how: watch_failures(*points, windows, how))
     return windows.read()
 
 
 def stream_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow job state changes live: the current status of every run, and one notice per failure."""
     board = RunStatusBoard(spark, new_folder(spark, "run-status"))
-    replay = Replay({"writes": read_table(spark, data_dir, "run_events")}, "received_at")
-    replay.run(lambda streams, settings: board.start(streams["writes"], settings), stretches=3)
+    replay(spark, data_dir, ["run_events"], lambda writes, how: board.start(*writes, how), SEVERAL_BATCHES)
     return board.read()
 
 
-def _replay_feeds(spark: SparkSession, data_dir: str, *feeds: Feed) -> Replay:
-    return Replay(Feeds.read(spark, data_dir, *feeds).records, "arrived_at")
+def _replay_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    feeds: Sequence[Feed],
+    start: Callable[[Feeds, StreamSettings], StreamingQuery],
+    least_batches: int = 1,
+) -> None:
+    tables = [feed.table for feed in feeds]
+    replay(spark, data_dir, tables, lambda streams, how: start(Feeds(dict(zip(feeds, streams))), how), least_batches)

@@ -18,7 +18,7 @@ from custview.streaming.intake import QUALITY_WINDOW_KEYS, pass_purchases_once,
 from custview.streaming.monitoring import FAILURE_WINDOW_KEYS, RunStatusBoard, watch_failures
 from custview.streaming.orphans import WaitingRoom
 from custview.streaming.profiles import maintain_profiles
-from custview.streaming.running import StreamSettings
+from custview.streaming.running import FOREVER, StreamSettings
 from custview.streaming.sentiment import LiveSentiment
 
 JOB_NAMES = ("quality", "purchases", "orphans", "profiles", "sentiment", "failures", "runs")
@@ -30,18 +30,18 @@ class LiveJob:
 
     Attributes:
         spark: The session.
-        data_dir: The folder of input tables, each of which is a folder itself.
+        data_dir: The folder of input tables.
         out_dir: The job's own folder, for its tables and its checkpoint.
         interval: How often it looks for new files. Without one it catches up and stops.
         lateness: How far behind the newest row another may be read and still count. It bounds the
-            state; ``profiles`` and ``runs`` keep none and accept any row.
+            state at the price of later rows. Without it, and in ``profiles`` and ``runs``, any row counts.
     """
 
     spark: SparkSession
     data_dir: str
     out_dir: str
     interval: timedelta | None = None
-    lateness: timedelta = timedelta(days=7)
+    lateness: timedelta | None = None
 
     def quality(self) -> StreamingQuery:
         """Keep each feed's hourly quality score in the table ``hours``."""
@@ -50,8 +50,8 @@ class LiveJob:
 
     def purchases(self) -> StreamingQuery:
         """Append each valid purchase once to the Parquet folder ``purchases``."""
-        path = f"{self.out_dir}/purchases"
-        return pass_purchases_once(self._stream(PURCHASES.table), path, self._settings(), memory=self.lateness)
+        path, memory = f"{self.out_dir}/purchases", FOREVER if self.lateness is None else self.lateness
+        return pass_purchases_once(self._stream(PURCHASES.table), path, self._settings(), memory=memory)
 
     def orphans(self) -> StreamingQuery:
         """Hold the purchases of unknown customers in a ``WaitingRoom``."""

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from custview.feeds import CUSTOMERS, PURCHASES
+from custview.frames import stacked
 from custview.functions.times import micros
+from custview.operators.bloom import narrowed
 from custview.operators.curation import Feeds
 from custview.operators.quality import UNKNOWN_CUSTOMER
 from custview.operators.skew import lookup
@@ -23,6 +25,8 @@ ORPHAN = "orphan"
 
 _PURCHASE_SCHEMA = "customer_id bigint, product string, raw_date string, amount decimal(18,2), arrived_at timestamp"
 _OUTCOME_SCHEMA = f"{_PURCHASE_SCHEMA}, outcome string, available_at timestamp"
+_PROFILE_SCHEMA = "customer_id bigint, first_at timestamp, last_at timestamp"
+_PURCHASE_COLUMNS = ["customer_id", "product", "raw_date", "amount", "arrived_at"]
 _END_OF_TIME = 2**63 - 1
 
 
@@ -31,8 +35,10 @@ class WaitingRoom:
 
     A purchase is *matched* if its customer's first valid profile arrived no later, *released* if
     that came within ``patience``, and an *orphan* otherwise. A match is final at once. The other
-    two could still be overturned by a profile that is read out of order, so they wait until the
-    profile feed has moved ``lateness`` past the deciding moment.
+    two could still be overturned by a profile that is read out of order, so they wait with their
+    outcome so far, and every batch revises it. They become final on ``close``. If profiles are known
+    to be at most ``lateness`` out of order, they also do once the feed is that far past the deciding
+    moment, which bounds the number that wait.
 
     The waiting purchases are a table, not stream state, so one busy id can't overload a task.
     """
@@ -43,19 +49,19 @@ class WaitingRoom:
         root: str,
         *,
         patience: timedelta = timedelta(hours=168),
-        lateness: timedelta = timedelta(hours=1),
+        lateness: timedelta | None = None,
     ):
         self.spark = spark
         self.patience = patience
         self.lateness = lateness
-        self.profiles = Table(spark, f"{root}/profiles", "customer_id bigint, first_at timestamp, last_at timestamp")
-        self.waiting = Table(spark, f"{root}/waiting", _PURCHASE_SCHEMA)
+        self.profiles = Table(spark, f"{root}/profiles", _PROFILE_SCHEMA, bucket_by=["customer_id"])
+        self.waiting = Table(spark, f"{root}/waiting", _OUTCOME_SCHEMA)
         self.available = Table(spark, f"{root}/available", _OUTCOME_SCHEMA)
         self.quarantine = Table(spark, f"{root}/quarantine", f"{_OUTCOME_SCHEMA}, reasons string")
 
     def start(self, feeds: Feeds, settings: StreamSettings) -> StreamingQuery:
         """Follow the customer and the purchase stream in ``feeds``."""
-        both = feeds.stacked(feeds.valid).select("feed", *self.waiting.schema.names)
+        both = feeds.stacked(feeds.valid).select("feed", *_PURCHASE_COLUMNS)
         return settings.for_each_batch(both, self.take_in)
 
     def take_in(self, batch: DataFrame, load: str) -> None:
@@ -66,40 +72,46 @@ class WaitingRoom:
             self.profiles.append(_first_and_last(arrivals.where(F.col("feed") == CUSTOMERS.name)), load)
             self.profiles.compact(_first_and_last)
 
-            newest_profile = self.profiles.read().agg(F.max(F.unix_micros("last_at"))).scalar()
-            purchases = batch.where(F.col("feed") == PURCHASES.name).drop("feed")
-            undecided = self.waiting.read_without(load).unionByName(purchases)
-            self._settle(undecided, newest_profile - micros(self.lateness), load)
+            complete_before = F.lit(None)
+            if self.lateness is not None:
+                newest_profile = self.profiles.read().agg(F.max(F.unix_micros("last_at"))).scalar()
+                complete_before = newest_profile - micros(self.lateness)
+            purchases = batch.where(F.col("feed") == PURCHASES.name)
+            self._settle(stacked([self.waiting.read_without(load), purchases]), complete_before, load)
 
     def close(self) -> None:
-        """Decide all purchases that still wait, for when the feeds have ended."""
+        """Make all outcomes final, for when the feeds have ended."""
         load = f"closing-{self.profiles.next_load()}"
         self._settle(self.waiting.read_without(load), F.lit(_END_OF_TIME), load)
 
     def outcomes(self) -> DataFrame:
-        """Every purchase that has been decided, orphans included."""
-        return self.available.read().unionByName(self.quarantine.read().drop("reasons"))
+        """Every purchase with its outcome by the rows read so far, final or not."""
+        return stacked([self.available.read(), self.waiting.read(), self.quarantine.read().drop("reasons")])
 
     def _settle(self, purchases: DataFrame, complete_before: Column, load: str) -> None:
-        """``complete_before`` is the time, in microseconds, before which no profile is outstanding."""
-        known = _first_and_last(self.profiles.read()).select("customer_id", "first_at")
+        """``complete_before`` is the time, in microseconds, before which no profile is outstanding; null if unknown."""
+        purchases = purchases.select(_PURCHASE_COLUMNS)
+        profiles = narrowed(self.profiles.read_near(purchases), purchases, ["customer_id"])
+        known = _first_and_last(profiles).select("customer_id", "first_at")
         bought_at, known_at = F.unix_micros("arrived_at"), F.unix_micros("first_at")
         deadline = bought_at + micros(self.patience)
-        is_certain = F.least(known_at, deadline) < complete_before
-        after_waiting = F.when(known_at <= deadline, RELEASED).otherwise(ORPHAN)
+        is_final = (known_at <= bought_at) | (F.least(known_at, deadline) < complete_before)
+        outcome = F.when(known_at <= bought_at, MATCHED).when(known_at <= deadline, RELEASED).otherwise(ORPHAN)
         judged = lookup(purchases, known, ["customer_id"], "left", has_copies=True).select(
             *purchases.columns,
-            F.when(known_at <= bought_at, MATCHED).when(is_certain, after_waiting).alias("outcome"),
+            outcome.alias("outcome"),
             F.when(known_at <= deadline, F.greatest("arrived_at", "first_at")).alias("available_at"),
+            F.coalesce(is_final, F.lit(False)).alias("is_final"),
         )
         with Scratch(self.spark) as scratch:
             judged = scratch.stage(judged)
-            orphans = judged.where(F.col("outcome") == ORPHAN).withColumn("reasons", F.lit(UNKNOWN_CUSTOMER))
+            final = judged.where("is_final").drop("is_final")
+            orphans = final.where(F.col("outcome") == ORPHAN).withColumn("reasons", F.lit(UNKNOWN_CUSTOMER))
             concurrently(
                 self.spark,
-                lambda: self.available.append(judged.where(F.col("outcome") != ORPHAN), load),
+                lambda: self.available.append(final.where(F.col("outcome") != ORPHAN), load),
                 lambda: self.quarantine.append(orphans, load),
-                lambda: self.waiting.replace(judged.where(F.col("outcome").isNull()).select(purchases.columns), load),
+                lambda: self.waiting.replace(judged.where(~F.col("is_final")).drop("is_final"), load),
             )
 
 

@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Hashable, Mapping
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from custview.frames import stacked
+from custview import filesystem
 from custview.functions.times import micros
 from custview.session import session_settings
-from custview.sizing import MIB, estimated_bytes, shuffle_partitions
+from custview.sizing import KIB, estimated_bytes, shuffle_partitions
+from custview.sources.tables import read_table, stream_table, table_path
 from custview.workspace import QUICK_PARQUET, concurrently, new_folder
 
+# Longer than any two timestamps can be apart.
+FOREVER = timedelta(days=366 * 10_000)
+# Enough batches for a replay to have one before its stop, and more than one after it.
+SEVERAL_BATCHES = 3
 EVENT_TIME = "event_time"
 
 # A watermark begins at the Unix epoch, and so would drop every row whose time is a default of zero
@@ -30,37 +35,32 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# The state that arises from this much recorded input fits the memory of one task.
-_INPUT_BYTES_PER_TASK = 4 * MIB
+# Every partition saves its state in every batch, so one is worthwhile only from this much recorded input on.
+_INPUT_BYTES_PER_PARTITION = 512 * KIB
 
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """How a stream runs.
+    """How a stream runs. Its state is always kept in RocksDB, where it may outgrow memory.
 
     Attributes:
         checkpoint: The shared folder in which the stream saves its progress.
         interval: How often it looks for new input. Without one it catches up and stops.
-        state_partitions: By default the session's shuffle partitions.
-        state_on_disk: Keep state in RocksDB, where it may outgrow memory. Like the number of
-            partitions, this is fixed by the first start on a checkpoint.
+        state_partitions: By default the session's shuffle partitions. The first start on a checkpoint fixes it.
     """
 
     checkpoint: str
     interval: timedelta | None = None
     state_partitions: int | None = None
-    state_on_disk: bool = True
 
     def start(self, rows: DataFrame, configure: Callable[[DataStreamWriter], DataStreamWriter]) -> StreamingQuery:
         """Start a stream into the sink that ``configure`` sets up."""
         trigger = {"processingTime": _interval_text(self.interval)} if self.interval else {"availableNow": True}
         writer = configure(rows.writeStream).option("checkpointLocation", self.checkpoint).trigger(**trigger)
         # No job here waits for the watermark to emit rows, so old state can go with the next real batch.
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false", **_STATE_ON_DISK}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        if self.state_on_disk:
-            settings |= _STATE_ON_DISK
         with session_settings(rows.sparkSession, settings):
             return writer.start()
 
@@ -94,52 +94,40 @@ def window_start() -> Column:
     return F.timestamp_micros(F.unix_micros("window.start") - micros(_EVENT_TIME_SHIFT))
 
 
-class Replay:
-    """Feeds recorded tables to a streaming job, to backfill its tables or to rehearse a restart.
+def replay(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[str],
+    start: Callable[[list[DataFrame], StreamSettings], StreamingQuery],
+    least_batches: int = 1,
+) -> None:
+    """Run a streaming job over recorded tables where they lie, to backfill its tables or to rehearse a restart.
 
-    The tables' common time span is cut into equal stretches. Each is delivered to the job's inbox
-    folders in turn, and the job is started on its checkpoint, catches up, and stops.
+    ``start`` gets a stream for each table and the settings to start with. The job first sees one
+    file of each table and stops; restarted on its checkpoint, it takes the rest in bounded batches.
+    A batch is made of whole files, so for ``least_batches`` above 1, a table of one file is first
+    split into that many. Nothing else is ever copied.
     """
-
-    def __init__(self, tables: Mapping[Hashable, DataFrame], time: str):
-        self.tables = dict(tables)
-        self.time = time
-        self.spark = next(iter(tables.values())).sparkSession
-        times = stacked(rows.select(F.unix_micros(time).alias("micros")) for rows in tables.values())
-        first, last = times.agg(F.min("micros"), F.max("micros")).first()
-        self._start, self._length = (0, 1) if first is None else (first, last - first + 1)
-
-    @property
-    def span(self) -> timedelta:
-        """The length of time that the tables cover."""
-        return timedelta(microseconds=self._length)
-
-    def run(self, start: Callable[[dict, StreamSettings], StreamingQuery], stretches: int = 2) -> None:
-        """``start`` gets a stream for each table, under the same key, and the settings to start with."""
-        folder = new_folder(self.spark, "replay")
-        inboxes = {key: f"{folder}/inbox-{number}" for number, key in enumerate(self.tables)}
-        settings = self._settings(f"{folder}/progress")
-        cuts = [self._start + self._length * step // stretches for step in range(stretches + 1)]
-        for since, until in pairwise(cuts):
-            due = F.col(self.time).between(F.timestamp_micros(F.lit(since)), F.timestamp_micros(F.lit(until - 1)))
-            deliveries = [partial(_deliver, self.tables[key].where(due), inbox) for key, inbox in inboxes.items()]
-            concurrently(self.spark, *deliveries)
-            streams = {
-                key: self.spark.readStream.schema(self.tables[key].schema).parquet(inbox)
-                for key, inbox in inboxes.items()
-            }
-            start(streams, settings).awaitTermination()
-
-    def _settings(self, checkpoint: str) -> StreamSettings:
-        """Every partition saves state in every batch, so a small input gets few, and keeps them in memory."""
-        cores = self.spark.sparkContext.defaultParallelism
-        needed = math.ceil(sum(map(estimated_bytes, self.tables.values())) / _INPUT_BYTES_PER_TASK)
-        partitions = min(max(needed, cores), shuffle_partitions(self.spark))
-        return StreamSettings(checkpoint, state_partitions=partitions, state_on_disk=needed > min(cores, partitions))
-
-
-def _deliver(rows: DataFrame, inbox: str) -> None:
-    rows.write.options(**QUICK_PARQUET).parquet(inbox, mode="append")
+    folder = new_folder(spark, "replay")
+    size = sum(estimated_bytes(read_table(spark, data_dir, name)) for name in tables)
+    partitions = min(math.ceil(size / _INPUT_BYTES_PER_PARTITION), shuffle_partitions(spark))
+    settings = StreamSettings(f"{folder}/progress", state_partitions=partitions)
+
+    def first_and_all(name: str) -> list[DataFrame]:
+        source, batch_bytes = data_dir, None
+        if len(_file_names(spark, source, name)) < min(2, least_batches):
+            parts = read_table(spark, source, name).repartition(least_batches)
+            parts.write.options(**QUICK_PARQUET).parquet(table_path(folder, name))
+            source, batch_bytes = folder, 1
+        first = re.sub(r"(\W)", r"\\\1", min(_file_names(spark, source, name)))
+        return [stream_table(spark, source, name, files=files, batch_bytes=batch_bytes) for files in (first, "*")]
+
+    for streams in zip(*concurrently(spark, *[partial(first_and_all, name) for name in tables])):
+        start(list(streams), settings).awaitTermination()
+
+
+def _file_names(spark: SparkSession, data_dir: str, table: str) -> list[str]:
+    return [name for name in filesystem.children(spark, table_path(data_dir, table)) if name[0] not in "_."]
 
 
 def _interval_text(length: timedelta) -> str:

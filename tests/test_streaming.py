@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
 from datetime import UTC, datetime, timedelta
+from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,12 +17,13 @@ from custview.operators.curation import Feeds
 from custview.plans import streams
 from custview.sentiment.lexicon import default_scorer
 from custview.sinks.tables import KeyedTable, Table
-from custview.sources.tables import SCHEMAS, read_table
+from custview.sources.tables import SCHEMAS, read_table, table_path
 from custview.streaming.intake import QUALITY_WINDOW_KEYS, pass_purchases_once, watch_quality
 from custview.streaming.monitoring import FAILURE_WINDOW_KEYS, RunStatusBoard, watch_failures
 from custview.streaming.orphans import WaitingRoom
 from custview.streaming.running import StreamSettings
 from custview.streaming.sentiment import LiveSentiment
+from custview.workspace import concurrently
 from tests import odd_tables
 from tests.support import assert_rows, at, frame, stated, tuples
 
@@ -100,23 +105,53 @@ def test_live_sentiment(spark, odd_dir, inbox):
 
 def test_waiting_room(spark, odd_dir, inbox):
     def room():
-        return WaitingRoom(spark, f"{inbox.folder}/out", lateness=timedelta(days=400))
+        return WaitingRoom(spark, f"{inbox.folder}/out")
 
     inbox.run_shuffled(
         odd_dir,
         [CUSTOMERS.table, PURCHASES.table],
         lambda settings: room().start(inbox.feeds(CUSTOMERS, PURCHASES), settings),
     )
+    assert_rows(room().outcomes(), stated(odd_dir, "purchase_outcomes"))
     room().close()
     room().close()
     assert_rows(room().outcomes(), stated(odd_dir, "purchase_outcomes"))
 
 
+def test_tables_of_several_files_are_streamed_in_place_even_with_the_latest_rows_first(spark, odd_dir, tmp_path):
+    for name in [*(feed.table for feed in FEEDS), "metric_points", "run_events"]:
+        rows = pq.read_table(table_path(odd_dir, name))
+        rows = rows.sort_by([(rows.column_names[-1], "descending")])
+        (folder := Path(table_path(f"{tmp_path}/tables", name))).mkdir(parents=True)
+        pq.write_table(rows[: len(rows) // 2], folder / "a [new].parquet")
+        pq.write_table(rows[len(rows) // 2 :], folder / "b.parquet")
+        os.utime(folder / "b.parquet", (0, 0))
+    statements = {
+        streams.stream_release_orphans: "purchase_outcomes",
+        streams.stream_quality_windows: "hourly_quality",
+        streams.stream_customer_profiles: "profiles",
+        streams.stream_feedback_sentiment: "daily_sentiment",
+        streams.stream_failure_windows: "failure_windows",
+        streams.stream_run_status: "run_statuses",
+    }
+
+    def check(query):
+        session = spark.newSession()
+        assert_rows(query(session, f"{tmp_path}/tables"), stated(odd_dir, statements[query]))
+
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.glob("replay-*"))
+    concurrently(spark, *[partial(check, query) for query in statements])
+    replays = set(shared.glob("replay-*")) - earlier
+    assert [[entry.name for entry in folder.iterdir()] for folder in replays] == [["progress"]] * len(statements)
+    assert all((folder / "progress" / "commits" / "1").exists() for folder in replays)
+
+
 def test_purchases_wait_across_restarts_and_are_decided_as_time_passes(spark, inbox):
     def after_profiles(*profiles):
         rows = [(str(number), "N", "C", None, None, None, "f", at(hours)) for number, hours in profiles]
         inbox.deliver(CUSTOMERS.table, frame(spark, CUSTOMERS.table, rows))
-        room = WaitingRoom(spark, f"{inbox.folder}/out")
+        room = WaitingRoom(spark, f"{inbox.folder}/out", lateness=timedelta(hours=1))
         room.start(inbox.feeds(CUSTOMERS, PURCHASES), inbox.settings).awaitTermination()
         return room
 
