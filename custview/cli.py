@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import timedelta
@@ -10,32 +11,40 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custview.feeds import FEEDS
+from custview.feeds import FEEDS, VALIDATED
+from custview.frames import stacked
 from custview.jobs import golden
+from custview.jobs.arrivals import handle_notices
 from custview.jobs.lake import Lake, read_validated_zone
 from custview.jobs.reporting import publish_reports
 from custview.jobs.run_log import RunLog
-from custview.operators import alarms, notices
+from custview.operators import alarms, reports
 from custview.operators.curation import Feeds
 from custview.plans.catalog import QUERIES, keeps_tables, purpose_of, register_views
 from custview.sentiment import classifier
 from custview.sentiment.clients import HttpClient, with_retries
-from custview.sentiment.hosted import HostedScorer
+from custview.sentiment.hosted import HostedScorer, live_model
 from custview.sentiment.labels import Scorer, usable_labels
 from custview.sentiment.lexicon import default_scorer, lexicon_scorer
 from custview.session import build_session
 from custview.sinks.tables import InsertOnlyTable, VersionedFolder
+from custview.sources.open_records import read_open_records
+from custview.sources.raw_folder import list_uploads
 from custview.sources.tables import SCHEMAS, read_as, read_records, table_path
-from custview.sources.uploads import read_delivered_records, read_uploads, stream_uploads
-from custview.streaming.intake import validate_uploads
+from custview.sources.uploads import read_delivered_records
 from custview.streaming.live import JOB_NAMES, LiveJob
-from custview.streaming.running import StreamSettings
 
-_READERS = {"zones": read_validated_zone, "files": read_delivered_records, "parquet": read_records}
+_READERS = {
+    "zones": read_validated_zone,
+    "zones-all-fields": partial(read_validated_zone, read=read_open_records),
+    "files": read_delivered_records,
+    "parquet": read_records,
+}
 
 _OPTION_HELP = {
     "lake": "the folder that holds raw/ and receives the zones",
     "target": "where to publish: a folder or a JDBC address",
+    "published": "the published detail table: a folder or a JDBC address",
     "data": "the folder with the Parquet input tables",
     "keep_in": "the folder in which the job keeps its tables from one run to the next",
     "table": "the folder of a table that a job keeps",
@@ -62,36 +71,47 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _validate(options: argparse.Namespace) -> None:
     """Sort the new files in the lake's raw folder into the zones."""
     lake = Lake(build_session(), options.lake)
-    lake.load(read_uploads(lake.spark, lake.raw_folder)).show(truncate=False)
+    lake.load(list_uploads(lake.spark, lake.raw_folder)).show(truncate=False)
 
 
 def _answer(options: argparse.Namespace) -> None:
-    """Validate the raw files that arrival notices name."""
+    """Validate the raw files that arrival notices name; with a target, go on through the gate to the batch job."""
     lake = Lake(build_session(), options.lake)
-    events = read_as(lake.spark, "arrival_events", options.notices)
-    notices.answer_notices(events, read_uploads(lake.spark, lake.raw_folder), lake.validate).show(truncate=False)
+    job, events = _lake_job(lake, options), read_as(lake.spark, "arrival_events", options.notices)
+    handle_notices(events, list_uploads(lake.spark, lake.raw_folder), lake).show(truncate=False)
+    if job:
+        job.run().show()
 
 
 def _watch(options: argparse.Namespace) -> None:
-    """Validate files as they land in the lake's raw folder."""
+    """Validate files as they land or are rewritten; with a target, publish whenever there were any."""
     lake = Lake(build_session(), options.lake)
-    settings = StreamSettings(f"{lake.root}/progress", _interval(options))
-    validate_uploads(stream_uploads(lake.spark, lake.raw_folder), lake, settings).awaitTermination()
+    job, may_be_behind = _lake_job(lake, options), True
+    while True:
+        has_news = not lake.load(list_uploads(lake.spark, lake.raw_folder)).isEmpty()
+        # An earlier process may have stopped between a load and its run, so the first pass always publishes.
+        if job and (has_news or may_be_behind):
+            job.run().show()
+        if not options.every_seconds:
+            return
+        may_be_behind = False
+        time.sleep(options.every_seconds)
 
 
 def _follow(options: argparse.Namespace) -> None:
     """Run a streaming job on input tables that keep receiving new Parquet files."""
-    lateness = timedelta(hours=options.lateness_hours)
-    job = LiveJob(build_session(), options.data, options.keep_in, _interval(options), lateness)
+    interval = timedelta(seconds=options.every_seconds) if options.every_seconds else None
+    lateness = None if options.lateness_hours is None else timedelta(hours=options.lateness_hours)
+    job = LiveJob(build_session(), options.data, options.keep_in, interval, lateness)
     getattr(job, options.job)().awaitTermination()
 
 
 def _run(options: argparse.Namespace) -> None:
     """The whole flow: validate new raw files, pass the quality gate, publish the detail table."""
     lake = Lake(build_session(), options.lake)
-    scorer = _scorer(lake.spark, options, f"{lake.root}/model_calls")
-    uploads = read_uploads(lake.spark, lake.raw_folder)
-    golden.run_from_files(lake, uploads, scorer, log_table=_log_table(lake), target=options.target).show()
+    job = _lake_job(lake, options)
+    lake.load(list_uploads(lake.spark, lake.raw_folder))
+    job.run().show()
 
 
 def _batch(options: argparse.Namespace) -> None:
@@ -106,21 +126,26 @@ def _batch(options: argparse.Namespace) -> None:
 def _profiles(options: argparse.Namespace) -> None:
     """Publish the table with one row per customer."""
     spark = build_session()
-    inputs = [table_path(options.data, feed.table) for feed in FEEDS]
+    feeds, inputs = _feeds(spark, options)
     target = golden.open_target(spark, options.target, golden.PROFILES_TABLE)
     with RunLog(spark, options.log_table).track(golden.PROFILES_JOB_NAME, inputs) as run:
-        golden.publish_profiles(Feeds.read(spark, options.data), target, run)
+        golden.publish_profiles(feeds, target, run)
     print(run)
 
 
 def _reports(options: argparse.Namespace) -> None:
     """Refresh all dashboard tables from one pass over the feeds."""
     spark = build_session()
-    feeds, scorer = Feeds.read(spark, options.data), default_scorer(spark, options.data)
-    for name in publish_reports(spark, feeds, scorer, options.keep_in):
+    scorer = _scorer(spark, options, f"{options.keep_in}_model_calls")
+    for name in publish_reports(spark, _feeds(spark, options)[0], scorer, options.keep_in):
         print(f"{options.keep_in}/{name}")
 
 
+def _dashboard(options: argparse.Namespace) -> None:
+    """Report spend, rating and sentiment per customer, per city and overall from a published detail table."""
+    _deliver(reports.dashboard_by_level(golden.open_target(build_session(), options.published).read()), options.out)
+
+
 def _train(options: argparse.Namespace) -> None:
     """Train a sentiment classifier on hand labels and save it."""
     spark = build_session()
@@ -134,9 +159,10 @@ def _monitor(options: argparse.Namespace) -> None:
     """Add the lake's alarms, failed runs and low-quality runs to its outbox."""
     lake = Lake(build_session(), options.lake)
     rules = read_as(lake.spark, "alarm_rules", options.rules)
-    entries = RunLog(lake.spark, _log_table(lake)).entries()
+    log = RunLog(lake.spark, lake.log_table)
+    points = stacked([lake.points(), log.metrics.read()])
     outbox = InsertOnlyTable(lake.spark, f"{lake.root}/outbox", alarms.NOTIFICATION_COLUMNS)
-    outbox.insert_new(alarms.notifications(lake.metrics.read(), rules, entries)).show(truncate=False)
+    outbox.insert_new(alarms.notifications(points, rules, log.entries())).show(truncate=False)
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -173,19 +199,32 @@ def _deliver(result: DataFrame, out: str | None) -> None:
         result.show()
 
 
-def _interval(options: argparse.Namespace) -> timedelta | None:
-    return timedelta(seconds=options.every_seconds) if options.every_seconds else None
+def _lake_job(lake: Lake, options: argparse.Namespace) -> golden.LakeJob | None:
+    if not options.target:
+        return None
+    scorer = _scorer(lake.spark, options, f"{lake.root}/model_calls")
+    return golden.LakeJob(lake, scorer, options.target, options.all_fields, not options.keep_incomplete)
 
 
-def _log_table(lake: Lake) -> str:
-    return f"{lake.root}/run_log"
+def _feeds(spark: SparkSession, options: argparse.Namespace) -> tuple[Feeds, list[str]]:
+    """The records of a lake or of a folder of tables, and their paths."""
+    if options.lake:
+        paths = {feed: Lake(spark, options.lake).zone_path(VALIDATED, feed) for feed in FEEDS}
+    else:
+        paths = {feed: table_path(options.data, feed.table) for feed in FEEDS}
+    read = read_validated_zone if options.lake else read_records
+    return Feeds({feed: read(spark, feed, path) for feed, path in paths.items()}), list(paths.values())
 
 
 def _scorer(spark: SparkSession, options: argparse.Namespace, call_log: str) -> Scorer:
     if options.lexicon:
         return lexicon_scorer(read_as(spark, "sentiment_lexicon", options.lexicon))
     if options.model_url:
-        return HostedScorer(spark, with_retries(HttpClient(options.model_url)), call_log)
+        return HostedScorer(spark, live_model(with_retries(HttpClient(options.model_url))), call_log)
+    if not options.model:
+        if getattr(options, "data", None):
+            return default_scorer(spark, options.data)
+        raise SystemExit("labelling feedback needs --lexicon, --model or --model-url")
     model = classifier.load(VersionedFolder(spark, options.model))
     if model is None:
         raise SystemExit(f"there is no model in {options.model}")
@@ -205,12 +244,13 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add(_run, "lake", "target")
     add(_validate, "lake")
-    add(_answer, "lake", "notices")
+    answer = add(_answer, "lake", "notices")
     watch = add(_watch, "lake")
     follow = add(_follow, "data", "keep_in")
     batch = add(_batch, *(field.name for field in fields(golden.RunParameters)))
-    add(_profiles, "data", "target", "log_table")
-    add(_reports, "data", "keep_in")
+    profiles = add(_profiles, "target", "log_table")
+    reporting = add(_reports, "keep_in")
+    dashboard = add(_dashboard, "published")
     add(_train, "labels", "model")
     add(_monitor, "lake", "rules")
     query = add(_query, "data")
@@ -219,9 +259,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_versions, "table")
 
     follow.add_argument("job", choices=JOB_NAMES)
-    follow.add_argument("--lateness-hours", type=float, default=168, help="how far behind a row may be and still count")
+    follow.add_argument("--lateness-hours", type=float, help="bound the state by ignoring rows that are further behind")
     batch.add_argument("--inputs", choices=_READERS, default="zones", help="what the three paths hold")
-    batch.add_argument("--keep-incomplete", action="store_true", help="also publish rows that lack optional fields")
     query.add_argument("name", choices=QUERIES, metavar="name", help="a name that the list command shows")
     query.add_argument("--keep-in", help=_OPTION_HELP["keep_in"])
     sql.add_argument("statement", help="the statement to run")
@@ -235,11 +274,21 @@ def _parser() -> argparse.ArgumentParser:
     )
     for stream in watch, follow:
         stream.add_argument("--every-seconds", type=float, help="keep running; by default it catches up and stops")
-    for job in run, batch:
-        scorer = job.add_mutually_exclusive_group(required=True)
+    for job in answer, watch:
+        job.add_argument("--target", help=_OPTION_HELP["target"])
+    for job in run, answer, watch:
+        job.add_argument("--all-fields", action="store_true", help="also publish the optional and extra fields")
+    for job in run, answer, watch, batch:
+        job.add_argument("--keep-incomplete", action="store_true", help="also publish rows that lack optional fields")
+    for job in profiles, reporting:
+        source = job.add_mutually_exclusive_group(required=True)
+        source.add_argument("--data", help=_OPTION_HELP["data"])
+        source.add_argument("--lake", help="a lake, whose validated zone is read")
+    for job in run, answer, watch, batch, reporting:
+        scorer = job.add_mutually_exclusive_group(required=job in (run, batch))
         scorer.add_argument("--lexicon", help="label feedback with this Parquet word list")
         scorer.add_argument("--model", help="label feedback with the classifier in this folder")
         scorer.add_argument("--model-url", help="label feedback with the hosted model at this address")
-    for question in query, sql:
+    for question in query, sql, dashboard:
         question.add_argument("--out", help="write the result to this new Parquet folder instead of showing it")
     return parser

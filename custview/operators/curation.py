@@ -27,15 +27,15 @@ BUSINESS_KEYS = {
 }
 # Among the copies of a key, the least by these columns wins; nulls come last.
 PRECEDENCE = {
-    CUSTOMERS: ("customer_name", "city", "email", "phone", "segment"),
-    PURCHASES: ("amount", "channel"),
-    FEEDBACK: ("rating", "feedback_date"),
+    CUSTOMERS: ("customer_name", "city", "email", "phone", "segment", "loyalty_tier", CUSTOMERS.extras),
+    PURCHASES: ("amount", "channel", "coupon_code", PURCHASES.extras),
+    FEEDBACK: ("rating", "feedback_date", "survey", FEEDBACK.extras),
 }
 
 
-def deduplicate(valid: DataFrame, feed: Feed) -> DataFrame:
+def deduplicate(valid: DataFrame, feed: Feed, *more_keys: str) -> DataFrame:
     """One row per business key, with all its values from one copy. Optional columns may be absent."""
-    keys = [*BUSINESS_KEYS[feed], *(["purchase_date"] if feed is PURCHASES else [])]
+    keys = [*BUSINESS_KEYS[feed], *more_keys, *(["purchase_date"] if feed is PURCHASES else [])]
     leading, *others = [column for column in PRECEDENCE[feed] if column in valid.columns]
     # The leading column has an aggregate of its own: a query that reads no other one then gets a
     # hash aggregation instead of the sort that comparing whole rows needs.

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custview.frames import with_costly_columns
 from custview.functions.measures import or_zero
 from custview.functions.payloads import form_decoded, json_elements, json_member, json_string
-from custview.operators.alarms import metric_point
+from custview.operators.alarms import ERROR_METRIC, metric_point, points_where
+from custview.operators.bloom import sift
 from custview.operators.ordered import in_order, running_max
 from custview.operators.skew import lookup
-from custview.operators.uploads import check_uploads, is_broken, ledger_of, upload_order
+from custview.operators.uploads import is_broken, upload_order
+from custview.sources.cutting import UNPARSEABLE
 from custview.workspace import stage
 
 # The validator's answers to a notice.
@@ -55,20 +57,13 @@ def with_named_upload(entries: DataFrame, uploads: DataFrame) -> DataFrame:
     return timeline.where(F.col("event_id").isNotNull()).select(*entries.columns, "named.upload_id")
 
 
-def dry_run(uploads: DataFrame) -> DataFrame:
-    """The ledger of these uploads, without storing any of their records."""
-    return ledger_of(check_uploads(uploads))
-
-
-def answer_notices(
-    events: DataFrame, uploads: DataFrame, validate: Callable[[DataFrame], DataFrame] = dry_run
-) -> DataFrame:
+def answer_notices(events: DataFrame, uploads: DataFrame, validate: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Validate the files that the notices name, each once, and answer every entry with a status.
 
-    ``validate`` turns uploads into their ledger rows.
+    ``validate`` turns uploads into their ledger rows. ``upload_status`` repeats the status that it gave.
     """
     entries = stage(with_named_upload(stage(notice_entries(events)), uploads))
-    named = uploads.join(entries.select("upload_id").distinct(), "upload_id", "left_semi")
+    named = sift(uploads, entries, ["upload_id"], "left_semi")
     outcomes = validate(named).select("upload_id", "status", "valid_count", "invalid_count")
     status = F.when(F.col("entry_no") == 0, NO_RECORDS).when(~is_broken(), COMPLETE).otherwise(READ_FAILED)
     return lookup(entries, outcomes, ["upload_id"], "left", sized_like=entries).select(
@@ -76,18 +71,31 @@ def answer_notices(
         status.alias("status"),
         or_zero("valid_count").alias("valid_count"),
         or_zero("invalid_count").alias("invalid_count"),
+        F.col("status").alias("upload_status"),
     )
 
 
 def failure_metrics(answers: DataFrame) -> DataFrame:
     """One failure point per entry that went wrong, however many of its records are invalid."""
-    cause = (
+    points = answers.select("event_id", "entry_no", _cause().alias("cause"), *metric_point(F.col("received_at")))
+    return points.where(F.col("cause").isNotNull())
+
+
+def entry_points(answers: DataFrame) -> DataFrame:
+    """The failure points, and an error point for each entry that has no key or names an ill-formed file."""
+    received_at = F.col("received_at")
+    is_error = (F.col("entry_no") > 0) & (F.isnull("object_key") | (F.col("upload_status") == UNPARSEABLE))
+    failure, error = metric_point(received_at), metric_point(received_at, ERROR_METRIC)
+    points = points_where((_cause().isNotNull(), failure), (is_error, error))
+    return answers.select("event_id", "entry_no", _cause().alias("cause"), points)
+
+
+def _cause() -> Column:
+    return (
         F.when(F.col("status") == NO_RECORDS, "no_records")
         .when(F.col("status") == READ_FAILED, "unreadable_file")
         .when(F.col("invalid_count") > 0, "invalid_records")
     )
-    points = answers.select("event_id", "entry_no", cause.alias("cause"), *metric_point(F.col("received_at")))
-    return points.where(F.col("cause").isNotNull())
 
 
 def reconcile(events: DataFrame, uploads: DataFrame) -> DataFrame:

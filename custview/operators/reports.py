@@ -1,6 +1,6 @@
 """Dashboard reports.
 
-They start from the deduplicated feeds rather than the detail table, whose purchase-feedback pairs
+Most start from the deduplicated feeds rather than the detail table, whose purchase-feedback pairs
 would count everything several times. Wherever the report allows, rows are first reduced per
 customer, so that the join with the customers has no busy key.
 """
@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custview.feeds import CUSTOMERS, FEEDBACK, PURCHASES
-from custview.frames import grid
+from custview.frames import grid, stacked
 from custview.functions.measures import TOTAL_TYPE, money_sum, or_zero, percent
-from custview.operators.curation import Feeds
+from custview.operators.curation import Feeds, deduplicate
 from custview.operators.profiles import PROFILE_COLUMNS, feedback_totals, profiles_of, purchase_totals
 from custview.sentiment.labels import LABELS, Scorer
 from custview.workspace import stage
@@ -21,6 +21,8 @@ from custview.workspace import stage
 RATINGS = range(1, 6)
 ALL_RATINGS = 0
 
+_PROFILE_TEXTS = ("customer_name", "city")
+
 
 def spend_by_city(feeds: Feeds) -> DataFrame:
     """Customers, buyers, purchases and spend per city and overall; cities without purchases stay."""
@@ -96,10 +98,10 @@ def top_products(feeds: Feeds, per_city: int = 10) -> DataFrame:
 def top_customers(feeds: Feeds, count: int = 100) -> DataFrame:
     """The highest spenders with their favourite product, which is worked out for them alone."""
     by_spend = [F.desc("total_spend"), F.asc("customer_id")]
-    top = profiles_of(feeds).where(F.col("total_spend").isNotNull()).orderBy(*by_spend).limit(count)
+    top = stage(profiles_of(feeds).where(F.col("total_spend").isNotNull()).orderBy(*by_spend).limit(count))
     favourite = F.min_by("product", F.struct(-F.col("spend"), "product"))
     return (
-        feeds.unique(PURCHASES)
+        deduplicate(feeds.valid(PURCHASES).join(F.broadcast(top), "customer_id", "left_semi"), PURCHASES)
         .join(F.broadcast(top), "customer_id")
         .groupBy(*PROFILE_COLUMNS, "product")
         .agg(F.sum("amount").alias("spend"))
@@ -157,30 +159,58 @@ def sentiment_distribution(feeds: Feeds, scorer: Scorer) -> DataFrame:
 
 
 def dashboard(detail: DataFrame) -> DataFrame:
-    """Spend, rating, sentiment and customers per segment, from the published detail table.
+    """Spend, rating, sentiment and customers per segment and overall, from the published detail table."""
+    report = _by_group_and_total(_published_customers(detail, "segment"), "segment", *_dashboard_figures())
+    return report.drop("last_purchase_date")
 
-    Each row is taken apart into its purchase and its feedback, so that one scan and one
-    aggregation undo the repetition on both sides.
-    """
-    is_purchase = F.col("is_purchase")
-    sides = {"product": is_purchase, "raw_date": is_purchase, "amount": is_purchase}
-    sides |= {"feedback": ~is_purchase, "rating": ~is_purchase, "sentiment": ~is_purchase}
-    once_each = (
-        detail.withColumn("is_purchase", F.explode(F.lit([True, False])))
-        .select("segment", "customer_id", *[F.when(side, F.col(name)).alias(name) for name, side in sides.items()])
-        .distinct()
+
+def dashboard_by_level(detail: DataFrame) -> DataFrame:
+    """The same figures per customer, per city and overall; ``subject`` is the id, the city or empty."""
+    subjects = {"customer": F.col("customer_id").cast("string"), "city": F.col("city"), "all": F.lit("")}
+    levels = F.map_from_arrays(F.lit(list(subjects)), F.array(*subjects.values()))
+    own_texts = [F.when(F.col("report_level") == "customer", F.col(name)).alias(name) for name in _PROFILE_TEXTS]
+    return (
+        _published_customers(detail, *_PROFILE_TEXTS)
+        .select("*", F.explode(levels).alias("report_level", "subject"))
+        .unionByName(grid(detail.sparkSession, report_level=["all"], subject=[""]), allowMissingColumns=True)
+        .groupBy("report_level", "subject", *own_texts)
+        .agg(*_dashboard_figures())
     )
-    return _by_group_and_total(
-        once_each,
-        "segment",
-        F.count_distinct("customer_id").alias("customers"),
-        F.count("amount").alias("purchase_count"),
-        money_sum("amount").alias("total_spend"),
-        F.avg("rating").alias("avg_rating"),
-        *[F.count_if(F.col("sentiment") == label).alias(f"{label.lower()}_count") for label in LABELS],
+
+
+def _published_customers(detail: DataFrame, *attributes: str) -> DataFrame:
+    """Each customer's sums over the detail table, with every purchase and feedback counted once.
+
+    Each side is read from its own columns, and feedback is told apart by a digest, so no text of it is shuffled.
+    """
+    customer = ["customer_id", *attributes]
+    purchases = detail.select(*customer, "product", "raw_date", "purchase_date", "amount").distinct()
+    feedback = detail.select(*customer, F.xxhash64("feedback").alias("digest"), "rating", "sentiment").distinct()
+    return (
+        stacked([purchases, feedback])
+        .groupBy(customer)
+        .agg(
+            F.count("amount").alias("purchases"),
+            F.sum("amount").alias("spend"),
+            F.max("purchase_date").alias("last_purchase_date"),
+            F.count("rating").alias("ratings"),
+            F.sum("rating").alias("rating_sum"),
+            *[F.count_if(F.col("sentiment") == label).alias(label) for label in LABELS],
+        )
     )
 
 
+def _dashboard_figures() -> list[Column]:
+    return [
+        F.count("customer_id").alias("customers"),
+        or_zero(F.sum("purchases")).alias("purchase_count"),
+        money_sum("spend").alias("total_spend"),
+        F.max("last_purchase_date").alias("last_purchase_date"),
+        F.try_divide(F.sum("rating_sum"), F.sum("ratings")).alias("avg_rating"),
+        *[or_zero(F.sum(label)).alias(f"{label.lower()}_count") for label in LABELS],
+    ]
+
+
 def _product_spend_per_customer(purchases: DataFrame) -> DataFrame:
     per_product = purchases.groupBy("customer_id", "product")
     return per_product.agg(F.sum("amount").alias("spend"), F.count("*").alias("purchases"))

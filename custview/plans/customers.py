@@ -11,8 +11,10 @@ from custview.feeds import CUSTOMERS, FEEDBACK, PURCHASES
 from custview.jobs.profile_store import ProfileStore, profile_records
 from custview.operators.curation import Feeds
 from custview.operators.detail import with_last_purchase
+from custview.operators.history import profile_versions, with_spend
 from custview.operators.linking import link_accounts
 from custview.operators.profiles import group_profiles, profiles_of, with_change_type
+from custview.sinks.tables import Table
 from custview.workspace import new_folder
 
 INCREMENT_SINCE = datetime(2024, 12, 1, tzinfo=UTC)
@@ -50,6 +52,17 @@ def merge_profile_increment(spark: SparkSession, data_dir: str, since: datetime
     return with_change_type(store.read(), before)
 
 
+def customer_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every version of each customer's profile with its period of validity and the spend made under it.
+
+    A record opens a version if it differs from the one that arrived before it, also when it returns
+    to earlier values. Purchases from before the first version count under that one.
+    """
+    feeds = Feeds.read(spark, data_dir, CUSTOMERS, PURCHASES)
+    history = with_spend(profile_versions(feeds.valid(CUSTOMERS)), feeds)
+    return Table(spark, out_dir or new_folder(spark, "history")).replace(history)
+
+
 def feedback_with_last_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each feedback with the customer's most recent purchase instead of with all of them."""
     return with_last_purchase(Feeds.read(spark, data_dir))

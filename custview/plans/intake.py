@@ -9,6 +9,7 @@ from custview.feeds import CUSTOMERS, FEEDBACK, PURCHASES, Feed
 from custview.frames import one_row
 from custview.functions.object_keys import belongs_to
 from custview.functions.text import has_text
+from custview.jobs.arrivals import handle_notices
 from custview.jobs.backfill import MonthlyTables, ZoneExport
 from custview.jobs.lake import HANDOVER_SCHEMA, Handover, Lake
 from custview.jobs.metrics import emit
@@ -33,11 +34,11 @@ def handle_arrival_events(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Validate the file that each entry of an arrival notice names, and answer with a status.
 
     An entry means the latest upload of its key at the time of the notice. A notice without entries
-    gets a single row with entry number 0. The files' records are stored only if ``out_dir`` names a
-    lake for them.
+    gets a single row with entry number 0. The named files' records go to the zones, broken files to
+    the quarantine, and the entries' failure points to the lake's metrics.
     """
-    validate = Lake(spark, out_dir).validate if out_dir else notices.dry_run
-    return notices.answer_notices(read_table(spark, data_dir, "arrival_events"), _uploads(spark, data_dir), validate)
+    events, lake = read_table(spark, data_dir, "arrival_events"), Lake(spark, out_dir or new_folder(spark, "lake"))
+    return handle_notices(events, _uploads(spark, data_dir), lake).drop("upload_status")
 
 
 def emit_failure_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,7 +70,9 @@ def upsert_zone_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     An upload replaces its key's content only in the zones for which it has records. A mended file
     thus leaves its old errors behind, and ``is_stale`` marks those.
     """
-    return _filled_lake(_uploads(spark, data_dir), out_dir).contents()
+    lake = _filled_lake(_uploads(spark, data_dir), out_dir)
+    lake.settle()
+    return lake.contents()
 
 
 def ingest_customer_xml(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,9 +7,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custview.frames import stacked
+from custview.jobs.arrivals import handle_notices
+from custview.jobs.lake import Lake
 from custview.jobs.run_log import TrackingTable
-from custview.operators import alarms, runs
-from custview.sinks.tables import InsertOnlyTable
+from custview.operators import alarms, notices, runs
+from custview.sinks.tables import InsertOnlyTable, Table
 from custview.sources.tables import read_table
 from custview.workspace import new_folder
 
@@ -89,5 +92,20 @@ def monitoring_alert_feed(spark: SparkSession, data_dir: str, out_dir: str | Non
     return outbox.read()
 
 
+def monitor_job_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the metrics of the validator's and the batch jobs' own activity, and judge them by the alarm rules.
+
+    The validator gives a failure point per entry that goes wrong, and an error point if the entry has
+    no key or its file is ill-formed. Each run gives its percentage of invalid records, and a point if
+    it failed to publish. The result has every period with a point, in alarm or not.
+    """
+    folder = out_dir or new_folder(spark, "activity")
+    events, uploads = read_table(spark, data_dir, "arrival_events"), read_table(spark, data_dir, "landing_files")
+    of_validator = notices.entry_points(handle_notices(events, uploads, Lake(spark, f"{folder}/lake")))
+    of_runs = alarms.run_points(_entries(spark, data_dir), runs.ended_at())
+    stored = Table(spark, f"{folder}/metrics").replace(stacked([of_validator, of_runs]))
+    return alarms.alarm_states(stored, read_table(spark, data_dir, "alarm_rules"))
+
+
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_entries(read_table(spark, data_dir, "run_events"))

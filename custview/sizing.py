@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 KIB = 2**10
 MIB = 2**20
-TIB = 2**40
 
 # From this much input per core on, a scan has enough splits to keep every core busy by itself.
 _SCAN_BYTES_PER_CORE = 32 * MIB

@@ -11,12 +11,12 @@ import csv
 import io
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 from xml.etree import ElementTree
-from xml.sax.saxutils import escape
+from xml.sax.saxutils import escape, quoteattr
 
-from custview.feeds import CUSTOMERS, FEEDBACK, PURCHASES, UPLOAD_FIELD, XML_ROW_TAG
+from custview.feeds import CUSTOMERS, FEEDBACK, PURCHASES, SOURCE_KEY_FIELD, UPLOAD_FIELD, XML_ROW_TAG
 from custview.functions.text import REPLACEMENT
 from custview.session import ship_with_tasks
 
@@ -27,10 +27,19 @@ UNREADABLE = "unreadable"
 UNPARSEABLE = "unparseable"
 BROKEN = (UNREADABLE, UNPARSEABLE)
 
+# Common readers refuse deeper nesting and longer tags or names, so zones store such parts as text.
+MAX_DEPTH = 64
+MAX_XML_TAG_CHARS = 1_000
+MAX_JSON_NAME_CHARS = 10_000
+
+_NOT_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
+_XML_PREFIXES = {"http://www.w3.org/XML/1998/namespace": "xml"}
 _XML_FIELDS = tuple(CUSTOMERS.required)
 _CSV_FIELDS = tuple(FEEDBACK.required)
+_JSON_FIELDS = tuple(PURCHASES.required)
 _JSON_NUMBER_FIELDS = ("CustomerID", "Amount")
-_JSON_ELEMENT_START = re.compile(r"\s*[\[,]\s*")
+_JSON_PUNCTUATION = re.compile(r"\s*[\[{,:]\s*")
+_JSON_STRING_OR_BRACKET = re.compile(r'''"(?:[^"\\]|\\.)*+"?(\s*:)?|[\[\]{}]''')
 _JSON_SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
 _SURROGATE = re.compile(f"[{chr(0xD800)}-{chr(0xDFFF)}]")
 _LONE_RETURN = re.compile(r"\r(?!\n)")
@@ -40,6 +49,13 @@ _RETURN_MASK = chr(0xD800)
 ship_with_tasks(__name__)
 
 
+class Origin(NamedTuple):
+    """The upload that a stored record names."""
+
+    upload_id: int
+    source_key: str
+
+
 class Record(NamedTuple):
     """One record of a file.
 
@@ -54,10 +70,10 @@ class Record(NamedTuple):
     zone_header: str | None = None
 
 
-def read_file(feed: str | None, content: bytes, upload_id: int | None = None) -> tuple[str, list[Record]]:
+def read_file(feed: str | None, content: bytes, origin: Origin | None = None) -> tuple[str, list[Record]]:
     """A file's status and records. A broken file has no records, not even those before the break.
 
-    Zone texts take extra work and name their upload, so they are made only with an ``upload_id``.
+    Zone texts take extra work and name their upload, so they are made only with an ``origin``.
     """
     try:
         text = content.decode("utf-8-sig")
@@ -66,41 +82,100 @@ def read_file(feed: str | None, content: bytes, upload_id: int | None = None) ->
     if feed is None:
         return IGNORED, []
     try:
-        return PROCESSED, list(_CUTTERS[feed](text, upload_id))
-    except (ValueError, ElementTree.ParseError, RecursionError):
+        return PROCESSED, list(_CUTTERS[feed](text, origin))
+    except (json.JSONDecodeError, ElementTree.ParseError):
         return UNPARSEABLE, []
 
 
-def _cut_xml(text: str, upload_id: int | None) -> Iterator[Record]:
+def json_members(text: str) -> dict[str, tuple[object, str]]:
+    """Each member of a JSON object that has any, as its value and as it was written. Of repeated ones the last counts."""
+    decoder, members, end = _json_decoder(), {}, 0
+    shallow = _hollowed(text, decoder) if text.count("[") + text.count("{") > MAX_DEPTH else text
+    while before_name := _JSON_PUNCTUATION.match(shallow, end):
+        name, end = decoder.raw_decode(shallow, before_name.end())
+        start = _JSON_PUNCTUATION.match(shallow, end).end()
+        value, end = decoder.raw_decode(shallow, start)
+        members[name] = value, text[start:end]
+    return members
+
+
+def json_text(name: str, value: object) -> str | None:
+    """A decoded member's text; None if it has the wrong type."""
+    is_usable = type(value) is str or (type(value) is _NumberText and name in _JSON_NUMBER_FIELDS)
+    return _encodable(value) if is_usable else None
+
+
+def csv_rows(text: str) -> list[list[str]]:
+    """The non-empty records. A carriage return ends none by itself, so it is hidden from the reader."""
+    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
+    masked, hidden = _LONE_RETURN.subn(_RETURN_MASK, text)
+    rows = filter(None, csv.reader(io.StringIO(masked, newline="\n")))
+    return [[value.replace(_RETURN_MASK, "\r") for value in row] for row in rows] if hidden else list(rows)
+
+
+def _cut_xml(text: str, origin: Origin | None) -> Iterator[Record]:
     """One record per row element at any depth below the root. Of doubled children the first counts."""
     root = ElementTree.fromstring(text)
+    source_key = origin and _NOT_XML.sub(REPLACEMENT, origin.source_key)
+    marks = origin and {UPLOAD_FIELD: str(origin.upload_id), SOURCE_KEY_FIELD: source_key}
+    plain_opening = marks and _xml_tags(XML_ROW_TAG, marks)[0]
     for element in root.iter(XML_ROW_TAG):
-        if element is not root:
-            firsts = {child.tag: child for child in reversed(element)}
-            fields = {name: child.text for name, child in firsts.items()}
-            yield Record(fields, None if upload_id is None else _xml_text(element, firsts, upload_id))
+        if element is root:
+            continue
+        firsts = {child.tag: child for child in reversed(element)}
+        fields = {name: child.text for name, child in firsts.items()}
+        if origin is None:
+            yield Record(fields)
+            continue
+        opening = plain_opening
+        if element.attrib:
+            own = _xml_tags(XML_ROW_TAG, element.attrib)[0]
+            is_short = len(own) <= MAX_XML_TAG_CHARS
+            opening = _xml_tags(XML_ROW_TAG, element.attrib | marks)[0] if is_short else opening + escape(own)
+        yield Record(fields, f"{opening}{_xml_body(element, firsts)}</{XML_ROW_TAG}>".replace("\r", "&#13;"))
 
 
-def _xml_text(element: ElementTree.Element, firsts: dict[str, ElementTree.Element], upload_id: int) -> str:
+def _xml_body(element: ElementTree.Element, firsts: dict[str, ElementTree.Element]) -> str:
     """The texts that get checked come first and plain, so that every reader takes the same ones."""
     checked = [firsts[name] for name in _XML_FIELDS if name in firsts]
-    others = [child for child in element if len(child) or child not in checked]
-    if all(_is_plain(child) for child in element) and not element.attrib:
-        # Nearly all records are this simple, and the general writer takes five times as long.
-        body = "".join([f"<{child.tag}>{escape(child.text or '')}</{child.tag}>" for child in checked + others])
-        markup = f'<{XML_ROW_TAG} {UPLOAD_FIELD}="{upload_id}">{body}</{XML_ROW_TAG}>'
-    else:
-        stored = ElementTree.Element(XML_ROW_TAG, {**element.attrib, UPLOAD_FIELD: str(upload_id)})
-        for child in checked:
-            ElementTree.SubElement(stored, child.tag, child.attrib).text = child.text
-        stored.extend(others)
-        markup = ElementTree.tostring(stored, encoding="unicode")
-    return markup.replace("\r", "&#13;")
+    plain = [f"<{child.tag}>{escape(child.text or '')}</{child.tag}>" for child in checked]
+    return "".join(plain + [_xml_markup(child) for child in element if not (child in checked and _is_plain(child))])
+
+
+def _xml_markup(element: ElementTree.Element) -> str:
+    """An element with all that it holds. The standard writer recurses, and so fails on deep ones."""
+    if _is_plain(element):
+        return f"<{element.tag}>{escape(element.text or '')}</{element.tag}>"
+    parts, pending = [], [(element, 1)]
+    while pending:
+        item, depth = pending.pop()
+        if not isinstance(item, str):
+            opening, closing = _xml_tags(item.tag, item.attrib)
+            depth += MAX_DEPTH * (len(opening) > MAX_XML_TAG_CHARS)
+            pending += [(closing + escape(item.tail or ""), depth), *((child, depth + 1) for child in reversed(item))]
+            item = opening + escape(item.text or "")
+        parts.append(item if depth <= MAX_DEPTH else escape(item))
+    return "".join(parts)
+
+
+def _xml_tags(tag: str, attributes: Mapping[str, str]) -> tuple[str, str]:
+    """An element's start and end tag. It declares the namespaces that it uses itself."""
+    declared: dict[str, str] = {}
+
+    def prefixed(name: str) -> str:
+        uri, has_namespace, local = name.removeprefix("{").rpartition("}")
+        if not has_namespace:
+            return name
+        return (_XML_PREFIXES.get(uri) or declared.setdefault(uri, f"ns{len(declared)}")) + f":{local}"
+
+    name, pairs = prefixed(tag), [(prefixed(key), value) for key, value in attributes.items()]
+    pairs += [(f"xmlns:{prefix}", uri) for uri, prefix in declared.items()]
+    return f"<{name}" + "".join(f" {key}={quoteattr(value)}" for key, value in pairs) + ">", f"</{name}>"
 
 
 def _is_plain(child: ElementTree.Element) -> bool:
-    """True for an element without children, attributes or a namespace."""
-    return not (len(child) or child.attrib or child.tag.startswith("{"))
+    """True for an element with an ordinary name, and without children or attributes."""
+    return not (len(child) or child.attrib or child.tag.startswith("{") or len(child.tag) >= MAX_XML_TAG_CHARS)
 
 
 class _NumberText(str):
@@ -108,35 +183,65 @@ class _NumberText(str):
 
 
 def _reject_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
+    raise json.JSONDecodeError("not a JSON value", name, 0)
+
+
+def _json_decoder() -> json.JSONDecoder:
+    return json.JSONDecoder(parse_int=_NumberText, parse_float=_NumberText, parse_constant=_reject_constant)
 
 
-def _cut_json(text: str, upload_id: int | None) -> Iterator[Record]:
+def _cut_json(text: str, origin: Origin | None) -> Iterator[Record]:
     """One record per array element, or one for a lone object. A member of the wrong type has no text."""
-    decoder = json.JSONDecoder(parse_int=_NumberText, parse_float=_NumberText, parse_constant=_reject_constant)
-    elements = decoder.decode(text)
+    decoder, shallow = _json_decoder(), text
+    try:
+        elements = decoder.decode(text)
+    except RecursionError:
+        elements = decoder.decode(shallow := _hollowed(text, decoder))
     if isinstance(elements, dict):
-        elements, text = [elements], f"[{text}]"
+        elements, text, shallow = [elements], f"[{text}]", f"[{shallow}]"
     elif not isinstance(elements, list):
-        raise ValueError("neither an array nor an object")
+        raise json.JSONDecodeError("neither an array nor an object", text, 0)
     has_surrogates = _JSON_SURROGATE_ESCAPE.search(text)
+    marks = origin and json.dumps({UPLOAD_FIELD: origin.upload_id, SOURCE_KEY_FIELD: origin.source_key})
     end = 0
     for element in elements:
         members = element if isinstance(element, dict) else {}
-        fields = {
-            name: value if type(value) is str or (type(value) is _NumberText and name in _JSON_NUMBER_FIELDS) else None
-            for name, value in members.items()
-        }
+        fields = {name: json_text(name, value) for name, value in members.items()}
         if has_surrogates:
-            fields = {_encodable(name): value and _encodable(value) for name, value in fields.items()}
-        if upload_id is None:
+            fields = {_encodable(name): value for name, value in fields.items()}
+        if origin is None:
             yield Record(fields)
             continue
-        start = _JSON_ELEMENT_START.match(text, end).end()
-        _, end = decoder.raw_decode(text, start)
+        start = _JSON_PUNCTUATION.match(shallow, end).end()
+        _, end = decoder.raw_decode(shallow, start)
         written = text[start:end].replace("\n", "").replace("\r", "")
-        opening = written[:-1] if members else f'{{"_value": {written}'
-        yield Record(fields, f'{opening}, "{UPLOAD_FIELD}": {upload_id}}}')
+        if len(written) > MAX_JSON_NAME_CHARS and _has_long_name(written):
+            written = json.dumps({**{name: fields.get(name) for name in _JSON_FIELDS}, "_value": written})
+        elif not members:
+            written = f'{{"_value": {written}}}'
+        yield Record(fields, f"{written[:-1]}, {marks[1:]}")
+
+
+def _hollowed(text: str, decoder: json.JSONDecoder) -> str:
+    """The text with its deep values emptied, at the same length. Each is checked first, from the inside out."""
+    unfinished, starts, depth, done = [[]], [], 0, 0
+    for token in _JSON_STRING_OR_BRACKET.finditer(text):
+        opens, closes = token[0] in ("[", "{"), token[0] in ("]", "}")
+        depth += opens
+        if opens and depth > MAX_DEPTH:
+            unfinished[-1].append(text[done : (done := token.start())])
+            unfinished.append([])
+            starts.append(done)
+        elif closes and depth > MAX_DEPTH:
+            decoder.decode("".join(unfinished.pop()) + text[done : (done := token.end())])
+            length = done - starts.pop()
+            unfinished[-1].append("[]" if starts else "[]".ljust(length))
+        depth -= closes
+    return "".join(unfinished[0]) + ("" if starts else text[done:])
+
+
+def _has_long_name(text: str) -> bool:
+    return any(token[1] and len(token[0]) > MAX_JSON_NAME_CHARS for token in _JSON_STRING_OR_BRACKET.finditer(text))
 
 
 def _encodable(text: str) -> str:
@@ -144,29 +249,21 @@ def _encodable(text: str) -> str:
     return text if text.isascii() else _SURROGATE.sub(REPLACEMENT, text)
 
 
-def _cut_csv(text: str, upload_id: int | None) -> Iterator[Record]:
+def _cut_csv(text: str, origin: Origin | None) -> Iterator[Record]:
     """One record per row, under the file's own header. Zones get the required columns first."""
-    header, *rows = _csv_rows(text) or [[]]
+    header, *rows = csv_rows(text) or [[]]
     place_of = {name: place for place, name in enumerate(header)}
     extra_places = sorted(set(range(len(header))) - {place_of.get(name) for name in _CSV_FIELDS})
-    zone_header = _csv_line([*_CSV_FIELDS, UPLOAD_FIELD, *(header[place] for place in extra_places)])
+    zone_header = _csv_line([*_CSV_FIELDS, UPLOAD_FIELD, SOURCE_KEY_FIELD, *(header[place] for place in extra_places)])
     for row in rows:
         row += [""] * (len(header) - len(row))
         fields = {name: value or None for name, value in zip(header, row)}
-        if upload_id is None:
+        if origin is None:
             yield Record(fields)
             continue
         checked = [fields.get(name) or "" for name in _CSV_FIELDS]
         extras = [row[place] for place in extra_places] + row[len(header) :]
-        yield Record(fields, _csv_line([*checked, str(upload_id), *extras]), zone_header)
-
-
-def _csv_rows(text: str) -> list[list[str]]:
-    """The non-empty records. A carriage return ends none by itself, so it is hidden from the reader."""
-    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
-    masked, hidden = _LONE_RETURN.subn(_RETURN_MASK, text)
-    rows = filter(None, csv.reader(io.StringIO(masked, newline="\n")))
-    return [[value.replace(_RETURN_MASK, "\r") for value in row] for row in rows] if hidden else list(rows)
+        yield Record(fields, _csv_line([*checked, str(origin.upload_id), origin.source_key, *extras]), zone_header)
 
 
 def _csv_line(values: Sequence[str]) -> str:

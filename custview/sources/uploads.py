@@ -1,4 +1,7 @@
-"""Uploads are whole files as rows: ``upload_id``, ``object_key``, ``arrived_at`` and ``file_bytes``."""
+"""Uploads are whole files as rows: ``upload_id``, ``object_key``, ``arrived_at`` and ``file_bytes``.
+
+Those that ``list_uploads`` finds in a folder say where their bytes lie instead, and are read as they are cut.
+"""
 
 from __future__ import annotations
 
@@ -12,46 +15,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from custview import filesystem
-from custview.feeds import FEEDS, RAW, Feed
-from custview.functions.object_keys import feed_name
+from custview.feeds import FEEDS, Feed
+from custview.functions.object_keys import belongs_to, feed_name
 from custview.session import ship_with_tasks
-from custview.sizing import KIB, TIB, spread
-from custview.sources.cutting import BROKEN, Record, read_file
+from custview.sizing import KIB, MIB, spread, task_count
+from custview.sources.cutting import BROKEN, UNREADABLE, Origin, Record, read_file
+from custview.sources.raw_folder import RawFiles, list_uploads
 
 # Further columns that ``cut_records`` can deliver, besides the feeds' optional ones.
 ZONE_TEXTS = "zone_text string, zone_header string"
 BROKEN_BYTES = "broken_bytes binary"
 FIELD_NAMES = "field_names array<string>"
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _REQUIRED_COLUMNS = dict.fromkeys(f"{column} string" for feed in FEEDS for column in feed.required.values())
 _FIELD_OF_COLUMN = {column: field for feed in FEEDS for field, column in feed.fields.items()}
 _BYTES_PER_CUTTING_TASK = 384 * KIB
+_MOST_BYTES_PER_CUTTING_TASK = 128 * MIB
 _ROWS_PER_BATCH = 2_000
 
 ship_with_tasks(__name__)
 
 
-def read_uploads(spark: SparkSession, raw_folder: str, names: str = "*") -> DataFrame:
-    """The files below the raw zone's folder whose names match a glob. A rewritten file is a new upload."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
-    return _as_uploads(reader.load(raw_folder), raw_folder)
-
-
-def stream_uploads(spark: SparkSession, raw_folder: str, max_batch_bytes: int = TIB) -> DataFrame:
-    """The files that appear below the raw zone's folder. A stream sees each path only once."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
-    return _as_uploads(reader.load(raw_folder, "binaryFile", _FILE_SCHEMA), raw_folder)
-
-
 def read_delivered_records(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
     """A feed's record table, straight from a folder of files as senders deliver them.
 
     Files of other types are passed over. A broken file fails the read, as nothing here could
     quarantine it; folders that may hold such files go through the validator instead.
     """
-    uploads = read_uploads(spark, folder, f"*.{feed.file_format}")
+    uploads = list_uploads(spark, folder).where(belongs_to(F.col("object_key"), feed))
     if uploads.isEmpty():
         raise FileNotFoundError(f"there are no .{feed.file_format} files in {folder}")
     records = cut_records(uploads, *(f"{column} string" for column in feed.optional.values()))
@@ -65,40 +56,34 @@ def cut_records(uploads: DataFrame, *more_columns: str) -> DataFrame:
 
     ``record_no`` counts from 1. An upload without records gets one row too, with number 0.
     """
-    described = spread(uploads, "upload_id", _BYTES_PER_CUTTING_TASK).select(
-        "upload_id",
-        "object_key",
-        "arrived_at",
-        feed_name(F.col("object_key")).alias("feed"),
-        F.octet_length("file_bytes").cast("bigint").alias("size_bytes"),
-        "file_bytes",
+    if "file_bytes" in uploads.columns:
+        content, size = F.col("file_bytes"), F.octet_length("file_bytes").cast("bigint")
+        uploads = spread(uploads, "upload_id", _BYTES_PER_CUTTING_TASK)
+    else:
+        content, size = F.col("raw_folder"), F.col("size_bytes")
+        limits = {"least_per_task": _BYTES_PER_CUTTING_TASK, "most_per_task": _MOST_BYTES_PER_CUTTING_TASK}
+        tasks = task_count(uploads.sparkSession, uploads.agg(F.sum(size)).first()[0] or 0, **limits)
+        uploads = uploads.repartition(tasks, "upload_id")
+    feed = feed_name(F.col("object_key"))
+    described = uploads.select(
+        "upload_id", "object_key", "arrived_at", feed.alias("feed"), size.alias("size_bytes"), content.alias("content")
     )
     added = StructType.fromDDL(", ".join(["status string", "record_no int", *_REQUIRED_COLUMNS, *more_columns]))
-    schema = StructType([*described.drop("file_bytes").schema, *added])
+    schema = StructType([*described.drop("content").schema, *added])
     return described.mapInArrow(partial(_cut_batches, schema=to_arrow_schema(schema)), schema)
 
 
-def _as_uploads(files: DataFrame, raw_folder: str) -> DataFrame:
-    folder = filesystem.qualified(files.sparkSession, raw_folder)
-    key = F.concat(F.lit(RAW), F.substr("path", F.lit(len(folder) + 1)))
-    return files.select(
-        F.xxhash64(key, "modificationTime", "length").alias("upload_id"),
-        key.alias("object_key"),
-        F.col("modificationTime").alias("arrived_at"),
-        F.col("content").alias("file_bytes"),
-    )
-
-
 def _cut_batches(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """From batches of uploads to bounded batches of their records, with the columns that ``schema`` names."""
     field_columns = [column for column in schema.names if column in _FIELD_OF_COLUMN]
     wanted_fields = pa.struct([(_FIELD_OF_COLUMN[column], pa.string()) for column in field_columns])
+    raw_files = RawFiles()
     for uploads in batches:
-        pending = _cut_uploads(uploads, with_zone_texts="zone_text" in schema.names)
+        pending = _cut_uploads(uploads, raw_files, with_zone_texts="zone_text" in schema.names)
         while cuts := list(islice(pending, _ROWS_PER_BATCH)):
             places, statuses, record_numbers, broken_bytes, records = zip(*cuts)
             fields, zone_texts, zone_headers = zip(*records)
-            inherited = uploads.drop_columns("file_bytes").take(pa.array(places))
+            inherited = uploads.drop_columns("content").take(pa.array(places))
             columns = {
                 **dict(zip(inherited.column_names, inherited.columns)),
                 **dict(zip(field_columns, pa.array(fields, wanted_fields).flatten())),
@@ -112,11 +97,14 @@ def _cut_batches(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterat
             yield pa.record_batch([columns[name] for name in schema.names], schema=schema)
 
 
-def _cut_uploads(uploads: pa.RecordBatch, *, with_zone_texts: bool) -> Iterator[tuple]:
+def _cut_uploads(uploads: pa.RecordBatch, raw_files: RawFiles, *, with_zone_texts: bool) -> Iterator[tuple]:
     """Per record: its upload's place in the batch and status, its number, the bytes if broken, and itself."""
-    for place, (upload_id, feed) in enumerate(zip(uploads["upload_id"].to_pylist(), uploads["feed"].to_pylist())):
-        content = uploads["file_bytes"][place].as_py()
-        status, records = read_file(feed, content, upload_id if with_zone_texts else None)
+    described = zip(*[uploads[name].to_pylist() for name in ("upload_id", "object_key", "feed")])
+    for place, (upload_id, key, feed) in enumerate(described):
+        content = uploads["content"][place].as_py()
+        content = raw_files.read(content, key) if isinstance(content, str) else content
+        origin = Origin(upload_id, key) if with_zone_texts else None
+        status, records = (UNREADABLE, []) if content is None else read_file(feed, content, origin)
         if not records:
             yield place, status, 0, content if status in BROKEN else None, Record({})
         for record_no, record in enumerate(records, start=1):

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from custview.feeds import PURCHASES
+from custview.jobs.arrivals import handle_notices
+from custview.jobs.golden import LakeJob
 from custview.jobs.lake import Lake
 from custview.operators.curation import BUSINESS_KEYS, Feeds
 from custview.operators.quality import validity_counts, verdicts, with_score
@@ -16,7 +18,7 @@ from custview.operators.runs import MAX_FAILURE_PCT
 from custview.operators.skew import thin_copies
 from custview.operators.validation import valid_only
 from custview.sinks.tables import KeyedTable
-from custview.streaming.running import EVENT_TIME, StreamSettings, window_start, with_event_time
+from custview.streaming.running import EVENT_TIME, FOREVER, StreamSettings, window_start, with_event_time
 
 QUALITY_WINDOW_KEYS = ["feed", "hour_start"]
 
@@ -26,6 +28,25 @@ def validate_uploads(uploads: DataFrame, lake: Lake, settings: StreamSettings) -
     return settings.for_each_batch(uploads, lambda batch, _load: lake.load(batch))
 
 
+def publish_on_notices(events: DataFrame, uploads: DataFrame, job: LakeJob, settings: StreamSettings) -> StreamingQuery:
+    """Lead from a stream of arrival notices through the zones and the gate to the published table.
+
+    A stream that keeps running passes the gate after every batch. One that only catches up has
+    stopped when this returns, and has passed it once for all its batches.
+    """
+
+    def handle(batch: DataFrame, _load: str) -> None:
+        handle_notices(batch, uploads, job.lake)
+        if settings.interval:
+            job.run()
+
+    stream = settings.for_each_batch(events, handle)
+    if not settings.interval:
+        stream.awaitTermination()
+        job.run()
+    return stream
+
+
 def watch_quality(
     feeds: Feeds,
     hours: KeyedTable,
@@ -48,7 +69,7 @@ def watch_quality(
 
 
 def pass_purchases_once(
-    purchases: DataFrame, path: str, settings: StreamSettings, *, memory: timedelta
+    purchases: DataFrame, path: str, settings: StreamSettings, *, memory: timedelta = FOREVER
 ) -> StreamingQuery:
     """Append each valid purchase to a Parquet folder once, in the batch that first brings it.
 

@@ -6,6 +6,7 @@ It deliberately uses other means than the library: a DOM tree, a character loop
 from __future__ import annotations
 
 import json
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
@@ -89,9 +90,10 @@ def uploads(data_dir: str) -> list[Upload]:
     return sorted((Upload(**row) for row in rows), key=lambda upload: (upload.arrived_at, upload.upload_id))
 
 
-def zones(data_dir: str) -> dict[tuple[str, str], Upload]:
-    """The upload that last wrote to each key and zone."""
-    sides = [(upload, zone) for upload in uploads(data_dir) for zone in ("validated", "error") if upload.side(zone)]
+def zones(data_dir: str, only: Collection[int] | None = None) -> dict[tuple[str, str], Upload]:
+    """The upload that last wrote to each key and zone, of all uploads or of those with the given ids."""
+    loaded = [upload for upload in uploads(data_dir) if only is None or upload.upload_id in only]
+    sides = [(upload, zone) for upload in loaded for zone in ("validated", "error") if upload.side(zone)]
     return {(upload.object_key, zone): upload for upload, zone in sides}
 
 
@@ -169,6 +171,7 @@ def _customers(text: str) -> list[dict]:
         children = [node for node in element.childNodes if node.nodeType == node.ELEMENT_NODE]
         raw_id, name, city = (leading_text(children, tag) for tag in ("CustomerID", "Name", "City"))
         values = {"raw_id": raw_id, "customer_id": as_id(trim(raw_id)), "customer_name": name, "city": city}
+        values["extras"] = tuple(leading_text(children, tag) for tag in ("Email", "Phone", "Segment", "LoyaltyTier"))
         names = [
             f"{{{child.namespaceURI}}}{child.localName}" if child.namespaceURI else child.tagName for child in children
         ]
@@ -192,6 +195,8 @@ def _purchases(text: str) -> list[dict]:
             "raw_date": strings.get("Date"),
             "purchase_date": as_date(strings.get("Date")),
         }
+        code = members["Coupon"].get("code") if isinstance(members.get("Coupon"), dict) else None
+        values["extras"] = (strings.get("Channel"), code if isinstance(code, str) else None)
         faults = {
             "bad_id": "customer_id", "bad_amount": "amount", "bad_product": "product", "bad_date": "purchase_date"
         }
@@ -206,5 +211,6 @@ def _feedback(text: str) -> list[dict]:
         raw_id, raw_rating, feedback = (named.get(name) or None for name in ("CustomerID", "Rating", "Feedback"))
         values = {"raw_id": raw_id, "customer_id": as_id(raw_id), "raw_rating": raw_rating}
         values |= {"rating": as_rating(raw_rating), "feedback": feedback}
+        values["extras"] = (named.get("Date") or None, named.get("Survey") or None)
         records.append(_judged(rows[0], values, bad_id="customer_id", bad_rating="rating", bad_feedback="feedback"))
     return records

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 
 from custview.plans.catalog import Query
 from custview.session import build_session, session_settings
-from custview.workspace import concurrently
 from tests import odd_tables
 
 # A session unlike the usual one: no join is broadcast by size, and local time is far from UTC.
@@ -35,14 +34,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01", returncode=4)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -69,16 +74,20 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
 def results_of(
-    spark: SparkSession, small_dir: str, odd_dir: str, empty_dir: str
-) -> Callable[[Query], list[tuple[str, pa.Table]]]:
-    """Runs a query on all the folders of ``data_dir`` at once, which saves time, and pairs each with its result."""
-    sessions = {small_dir: spark, odd_dir: spark.newSession(), empty_dir: spark.newSession()}
-    for key, value in UNUSUAL_SETTINGS.items():
-        sessions[odd_dir].conf.set(key, value)
+    request: pytest.FixtureRequest, spark: SparkSession, small_dir: str, odd_dir: str, empty_dir: str
+) -> Iterator[Callable[[Query], list[tuple[str, pa.Table]]]]:
+    """Pairs each folder of ``data_dir`` with a query's result on it. A module's queries run side by side."""
 
     def run(query: Query, folder: str) -> tuple[str, pa.Table]:
-        return folder, query(sessions[folder], folder).toArrow()
-
-    return lambda query: concurrently(spark, *[partial(run, query, folder) for folder in sessions])
+        session = spark.newSession()
+        with session_settings(session, UNUSUAL_SETTINGS if folder == odd_dir else {}):
+            return folder, query(session, folder).toArrow()
+
+    own_tests = [test for test in request.session.items if test.module is request.module]
+    queries = [test.callspec.params["query"] for test in own_tests if "results_of" in test.fixturenames]
+    pool = ThreadPoolExecutor(os.cpu_count())
+    runs = {query: [pool.submit(run, query, folder) for folder in (small_dir, odd_dir, empty_dir)] for query in queries}
+    yield lambda query: [started.result() for started in runs[query]]
+    pool.shutdown(cancel_futures=True)

@@ -65,6 +65,10 @@ XML_FILES = [
     f"<Customers>{customer('6', ' ', '')}<!-- {customer('7')} --><customer/></Customers>",
     "<!DOCTYPE c [<!ENTITY who 'Eve'>]>"
     f"<Customers xmlns:p='urn:p'>{customer('8', '&who;</Name><p:Tag/><Name>')}</Customers>",
+    "<Customers>"
+    + customer("1", "A", "B</City><Email> </Email><Phone>2</Phone><LoyaltyTier>gold<b/></LoyaltyTier><City>")
+    + customer("1", "A", "B</City><Phone>1</Phone><Phone>0</Phone><Segment> s</Segment><City>")
+    + "</Customers>",
     customer("9"),
     "<Customers/>",
     f"<Customers>{customer('1')}<Customer>",
@@ -82,6 +86,9 @@ JSON_FILES = [
     '[{"CustomerID": 4, "Amount": 9, "Product": "d", "Date": "2024-03-01"},'
     ' {"CustomerID": 4, "Amount": 8, "Product": "d", "Date": "2024-03-01"},'
     ' {"CustomerID": 1e0, "Amount": -0.0, "Product": "", "Date": ""}]',
+    '[{"CustomerID": 1, "Amount": 2, "Product": "e", "Date": "2024-03-01", "Channel": 5, "Coupon": {"code": "A"}},'
+    ' {"CustomerID": 1, "Amount": 2, "Product": "e", "Date": "2024-03-01", "Channel": "", "Coupon": {"code": "B"}},'
+    ' {"CustomerID": 1, "Amount": 2, "Product": "f", "Date": "2024-03-01", "Coupon": "C", "Coupon/code": "D"}]',
     "[]",
     '[{"CustomerID": 1}',
     "[{}] []",
@@ -96,6 +103,7 @@ CSV_FILES = [
     'd,9, ok ,4,2\r\nd,1,x,3\r\n\r\nd,,5" nail\rbad,3, 4\r\n',
     'CustomerID,Rating,Feedback\n2,5,"never closed\n3,1,awful',
     "CustomerID,Stars,Feedback\n1,5,good\n,,\n \n",
+    "Survey,CustomerID,Rating,Feedback,Date\nb,1,1,so,2024-1-1\na,1,1,so\n,1,2,other, \n",
     "CustomerID,Rating,Feedback",
     "",
 ]

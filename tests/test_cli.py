@@ -47,17 +47,58 @@ def test_from_raw_files_to_table_and_outbox(spark, odd_dir, raw, tmp_path):
     assert_rows(Table(spark, f"{tmp_path}/outbox").read().select("rule_name"), [("any",), ("low_quality",)])
 
 
-def test_notices_a_stream_and_a_sweep_share_one_ledger(spark, raw, tmp_path):
-    notice = json.dumps({"Records": [{"s3": {"object": {"key": "raw/f.csv"}}}]})
-    pq.write_table(arrow_table("arrival_events", [(1, datetime.now(UTC), notice)]), tmp_path / "notices")
-    ledger = Lake(spark, str(tmp_path)).ledger
-
-    command("answer", lake=tmp_path, notices=tmp_path / "notices")
-    assert_rows(ledger.read().select("object_key"), [("raw/f.csv",)])
+def test_notices_and_a_watch_share_one_ledger_and_lead_to_the_published_table(spark, odd_dir, raw, tmp_path):
+    keys = ["raw/c.xml", "raw/p.json", "raw/f.csv", "raw/missing.csv"]
+    notice = json.dumps({"Records": [{"s3": {"object": {"key": key}}} for key in keys]})
+    events = [(1, datetime.now(UTC), notice), (2, datetime.now(UTC), "{}")]
+    pq.write_table(arrow_table("arrival_events", events), tmp_path / "notices")
+    (raw / "_more.json").write_bytes(b"")
+    lake, published = Lake(spark, str(tmp_path)), Table(spark, f"{tmp_path}/out")
+    options = {"lake": tmp_path, "target": published.path, "lexicon": table_path(odd_dir, "sentiment_lexicon")}
+
+    command("answer", notices=tmp_path / "notices", **options)
+    assert_rows(published.read().select("product"), [("mug",)])
+    causes = ["no_records", "unreadable_file", "invalid_records", "invalid_records"]
+    assert_rows(lake.notice_metrics.read().select("cause"), zip(causes))
 
     command("watch", lake=tmp_path)
-    command("validate", lake=tmp_path)
-    assert_rows(ledger.read().select("object_key"), [("raw/f.csv",), ("raw/c.xml",), ("raw/p.json",)])
+    (raw / "_more.json").write_bytes(JSON.replace(b"mug", b"pen"))
+    command("watch", **options)
+    assert_rows(lake.ledger.read().select("object_key"), zip([*keys[:3], "raw/_more.json", "raw/_more.json"]))
+    assert_rows(published.read().select("product"), [("mug",), ("pen",)])
+
+
+def test_from_raw_files_to_reports(spark, odd_dir, raw, tmp_path):
+    lexicon = table_path(odd_dir, "sentiment_lexicon")
+    command("run", "--all-fields", "--keep-incomplete", lake=tmp_path, target=tmp_path / "out", lexicon=lexicon)
+    command("dashboard", published=tmp_path / "out", out=tmp_path / "dashboard")
+    command("reports", lake=tmp_path, keep_in=tmp_path / "reports", lexicon=lexicon)
+    command("profiles", lake=tmp_path, target=tmp_path / "profiles", log_table=tmp_path / "log")
+
+    spend = Decimal("5.50")
+    published = Table(spark, f"{tmp_path}/out").read()
+    assert_rows(published.select("email", "feedback_extras"), [(None, '{"Shop": "north"}')])
+    dashboard = spark.read.parquet(f"{tmp_path}/dashboard").select("subject", "total_spend")
+    assert_rows(dashboard, [("1", spend), ("Oslo", spend), ("", spend)])
+    for table in ("reports/top_customers", "profiles"):
+        assert_rows(Table(spark, f"{tmp_path}/{table}").read().select("city", "total_spend"), [("Oslo", spend)])
+
+
+def test_a_crash_a_failed_publish_and_a_low_score_raise_their_metric_alarms(spark, odd_dir, raw, tmp_path, monkeypatch):
+    limits = {"Errors": 0.0, "WriteFailures": 0.0, "QualityFailurePercent": 10.0}
+    rules = [(metric, metric, "Maximum", 10**9, limit) for metric, limit in limits.items()]
+    pq.write_table(arrow_table("alarm_rules", rules), tmp_path / "rules")
+    (tmp_path / "out").write_text("a file where the folder should be")
+
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(Lake, "_store", lambda *_arguments: 1 / 0)
+        command("validate", lake=tmp_path)
+    with pytest.raises(Exception, match="/out"):
+        command("run", lake=tmp_path, target=tmp_path / "out", lexicon=table_path(odd_dir, "sentiment_lexicon"))
+    command("monitor", lake=tmp_path, rules=tmp_path / "rules")
+
+    raised = Table(spark, f"{tmp_path}/outbox").read().where("source = 'metric'").select("rule_name", "subject")
+    assert_rows(raised, zip(limits, ["Intake", "golden", "golden"]))
 
 
 def test_the_batch_job_reads_delivered_files_and_stops_at_a_broken_one(spark, odd_dir, raw, tmp_path):
@@ -86,7 +127,7 @@ def test_the_batch_job_takes_the_gates_handover_but_no_path_without_its_feed(spa
 
     command("batch", **options)
     with pytest.raises(FileNotFoundError, match="no .xml files"):
-        command("batch", **options, inputs="files")
+        command("batch", **options | {"customers_path": options["purchases_path"]}, inputs="files")
     with pytest.raises(FileNotFoundError, match="not the validated purchases folder"):
         command("batch", **options | {"purchases_path": raw})
 

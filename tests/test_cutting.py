@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from custview.sources.cutting import read_file
+from custview.sources.cutting import Origin, read_file
 from custview.sources.uploads import cut_records
 from tests import by_hand
 from tests.support import at, frame, tuples
 
+ORIGIN = Origin(7, "raw/a")
+
 examples = settings(max_examples=300, database=None, deadline=None)
 json_values = st.recursive(
     st.none() | st.booleans() | st.integers() | st.text(max_size=5),
@@ -26,7 +29,7 @@ def test_csv_is_split_like_a_character_loop_does(body):
     text = f"CustomerID,Rating,Feedback\n{body}"
     expected = [[value or None for value in [*row, "", ""][:3]] for row in by_hand.csv_rows(text)[1:]]
 
-    status, records = read_file("feedback", text.encode(), 7)
+    status, records = read_file("feedback", text.encode(), ORIGIN)
 
     assert status == "processed"
     assert [list(record.fields.values()) for record in records] == expected
@@ -38,17 +41,18 @@ def test_csv_is_split_like_a_character_loop_does(body):
 @examples
 @given(st.lists(json_values, max_size=4), st.sampled_from([None, 2]))
 def test_json_elements_reach_the_zone_unchanged_on_one_line(elements, indent):
-    _, records = read_file("purchases", json.dumps(elements, indent=indent).encode(), 7)
+    _, records = read_file("purchases", json.dumps(elements, indent=indent).encode(), ORIGIN)
 
     wrapped = [element if element and isinstance(element, dict) else {"_value": element} for element in elements]
-    assert [json.loads(record.zone_text) for record in records] == [{**members, "_upload_id": 7} for members in wrapped]
+    marks = {"_upload_id": 7, "_source_key": "raw/a"}
+    assert [json.loads(record.zone_text) for record in records] == [members | marks for members in wrapped]
     assert not any("\n" in record.zone_text for record in records)
 
 
 @examples
 @given(st.sampled_from(["customers", "purchases", "feedback", None]), st.binary(max_size=20))
 def test_no_bytes_raise_an_error(feed, content):
-    status, records = read_file(feed, content, 1)
+    status, records = read_file(feed, content, ORIGIN)
     assert status == "processed" or not records
 
 
@@ -67,6 +71,18 @@ def test_hostile_files_are_unparseable():
     assert read_file("purchases", b"[" * 1_000_000) == ("unparseable", [])
 
 
+@pytest.mark.parametrize("origin", [None, ORIGIN])
+@pytest.mark.parametrize("depth", [1_100, 60_000])
+def test_only_the_form_of_a_file_decides_its_status_and_never_its_depth(origin, depth):
+    xml = f"<c><Customer><Name>A</Name>{'<x>' * depth}{'</x>' * depth}</Customer></c>"
+    array = '[{"Product": "a", "x": ' + '[{"]": ' * depth + "INNERMOST" + "}]" * depth + '}, {"Product": "b"}]'
+
+    assert [record.fields["Name"] for record in read_file("customers", xml.encode(), origin)[1]] == ["A"]
+    _, records = read_file("purchases", array.replace("INNERMOST", "1").encode(), origin)
+    assert [record.fields["Product"] for record in records] == ["a", "b"]
+    assert read_file("purchases", array.encode(), origin) == ("unparseable", [])
+
+
 def test_long_files_and_long_texts_stay_whole(spark):
     many = "Feedback\n" + "x\n" * 25_000
     long = "Feedback\n" + "y" * 500_000

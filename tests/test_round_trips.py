@@ -15,6 +15,7 @@ from custview.jobs.backfill import ZoneExport
 from custview.jobs.lake import Lake
 from custview.operators.curation import Feeds
 from custview.operators.validation import RAW_COLUMNS
+from custview.sources.open_records import read_open_records
 from tests.support import assert_rows, at, frame
 
 XML_PIECES = ["a", "é", "\N{GRINNING FACE}", " ", "\t", "\n", "\r", "\r\n", "\x85", "\N{LINE SEPARATOR}", ","]
@@ -101,7 +102,9 @@ def test_zone_files_give_back_the_checked_records(lake, zone, feed):
     columns = ["upload_id", *(feed.required.values() if zone == VALIDATED else [])]
 
     assert checked.count() > 500
-    assert_rows(lake.read_zone(zone, feed).select(columns), checked.select([RAW_COLUMNS.get(c, c) for c in columns]))
+    expected = checked.select([RAW_COLUMNS.get(column, column) for column in columns]).toArrow()
+    assert_rows(lake.read_zone(zone, feed).select(columns), expected)
+    assert_rows(lake.read_zone(zone, feed, read_open_records).select(columns), expected)
 
 
 @pytest.mark.parametrize(
