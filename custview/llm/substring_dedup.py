@@ -4,14 +4,15 @@ One suffix array over a whole corpus would need random access to all of it, and
 quadratic. So shards are formed by content. The *anchor* of a window is the least hash among its substrings of half its
 length; equal windows have equal anchors. Consecutive windows with one anchor form a *passage*.
 
-1. Passages whose anchor occurs only once can't repeat, and are dropped before any text is shuffled.
+1. Passages whose anchor occurs only once can't repeat, and are dropped before any text is shuffled. Of identical
+   passages only two go on, since a third could tell nothing new; it is removed as they are.
 2. The others are sorted by anchor and cut into shards. Each shard's suffix array and common prefixes give the windows
    that repeat within it.
 3. Shards that hold the same anchor are merged: the windows of one are sought in the other's by binary search.
 
-An anchor that very many passages share would overload a task. Of its passages, identical ones are folded into one, and
-the distinct ones are anchored anew by ever longer substrings, at last by whole windows. Anchors only decide where a
-passage is sent, so their hash collisions cost time but never change the result.
+An anchor that very many different passages share would overload a task. Those are anchored anew by ever longer
+substrings, at last by whole windows. Anchors only decide where a passage is sent, so their hash collisions cost time
+but never change the result.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,7 +45,8 @@ CROWD = 256
 _PIECE_WINDOWS = 256 * KIB
 # In a periodic text the anchor never changes; there a new passage begins after about this many windows.
 _PASSAGE_WINDOWS = 512
-_PASSAGE_SCHEMA = "doc_id bigint, start int, offset int, length int, anchor bigint, is_periodic boolean"
+_PASSAGE_SCHEMA = "doc_id bigint, start int, offset int, length int, anchor bigint, content binary, is_periodic boolean"
+_PLACE = ["doc_id", "start", "offset", "length"]
 _SPAN_SCHEMA = "doc_id bigint, start int, end int"
 
 ship_with_tasks(__name__)
@@ -63,13 +66,13 @@ def repeated_spans(
     pieces, sortable, copies = _pieces(_as_bytes(docs), window), [], []
     with Scratch(docs.sparkSession) as scratch:
         for anchor_bytes in dict.fromkeys([window - window // 2, window - window // 25, window]):
-            passages = scratch.stage(_shared_passages(pieces, window, anchor_bytes, crowd, scratch), ["is_crowded"])
+            wanted, surplus = _shared_passages(pieces, window, anchor_bytes, crowd, scratch)
+            passages = scratch.stage(_with_bytes(wanted, pieces), ["is_crowded"])
+            copies.append(surplus)
             sortable.append(passages.where(~F.col("is_crowded")))
-            crowded = passages.where("is_crowded")
-            if crowded.isEmpty():
+            pieces = passages.where("is_crowded")
+            if pieces.isEmpty():
                 break
-            pieces, identical = _fold_identical(crowded, scratch)
-            copies.append(identical)
         else:
             sortable.append(pieces)
         found = (
@@ -111,22 +114,35 @@ def _pieces(docs: DataFrame, window: int) -> DataFrame:
     return docs.withColumn("start", F.explode(starts)).select("doc_id", "start", data.alias("data"))
 
 
-def _shared_passages(pieces: DataFrame, window: int, anchor_bytes: int, crowd: int, scratch: Scratch) -> DataFrame:
-    """The passages whose anchor occurs more than once, with their bytes, and whether it is crowded."""
-    pieces = pieces.select("doc_id", "start", "data")
+def _shared_passages(
+    pieces: DataFrame, window: int, anchor_bytes: int, crowd: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Per piece the passages that have to be searched, and the spans of those that have more than two copies."""
     cut = partial(_cut_passages, window=window, anchor_bytes=anchor_bytes)
     with Scratch(pieces.sparkSession) as brief:
-        passages = brief.stage(pieces.mapInArrow(cut, _PASSAGE_SCHEMA))
-        shared = (
-            passages.groupBy("anchor")
-            .agg(F.sum(F.col("is_periodic").cast("int") + 1).alias("holders"))
-            .where(F.col("holders") > 1)
-            .select("anchor", (F.col("holders") > crowd).alias("is_crowded"))
-        )
-        # As a set, so that a repeated row doesn't count as a second occurrence.
-        per_piece = F.collect_set(F.struct("offset", "length", "anchor", "is_crowded")).alias("passages")
-        wanted = scratch.stage(lookup(passages, shared, ["anchor"]).groupBy("doc_id", "start").agg(per_piece))
-    candidates, _ = split_by_ids(pieces, wanted)
+        passages = brief.stage(pieces.select("doc_id", "start", "data").mapInArrow(cut, _PASSAGE_SCHEMA))
+        holders = passages.groupBy("anchor").agg(F.sum(F.col("is_periodic").cast("int") + 1).alias("count"))
+        shared = lookup(passages, holders.where(F.col("count") > 1), ["anchor"], "left_semi", spread_by=_PLACE)
+        shared = scratch.stage(shared.drop("is_periodic"))
+
+    # A repeated row has the same place twice, and so is no second occurrence.
+    first, last = F.min(F.struct(*_PLACE)), F.max(F.struct(*_PLACE))
+    alike = shared.groupBy("content", "anchor").agg(
+        F.array_distinct(F.array(first, last)).alias("places"), ((F.count("*") > 2) & (first != last)).alias("has_more")
+    )
+    alike = scratch.stage(alike)
+    surplus = lookup(shared, alike.where("has_more"), ["content"], "left_semi", spread_by=_PLACE)
+    start = F.col("start") + F.col("offset")
+
+    crowded = alike.groupBy("anchor").agg((F.sum(F.size("places")) > crowd).alias("is_crowded")).where("is_crowded")
+    marked = lookup(alike, scratch.stage(crowded), ["anchor"], "left", spread_by=["content"]).fillna(False)
+    per_piece = F.collect_list(F.struct("offset", "length", "anchor", "is_crowded")).alias("passages")
+    wanted = marked.select("*", F.inline("places")).groupBy("doc_id", "start").agg(per_piece)
+    return scratch.stage(wanted), surplus.select("doc_id", start.alias("start"), (start + F.col("length")).alias("end"))
+
+
+def _with_bytes(wanted: DataFrame, pieces: DataFrame) -> DataFrame:
+    candidates, _ = split_by_ids(pieces.select("doc_id", "start", "data"), wanted)
     return (
         candidates.join(wanted, ["doc_id", "start"])
         .dropDuplicates(["doc_id", "start"])
@@ -141,16 +157,6 @@ def _shared_passages(pieces: DataFrame, window: int, anchor_bytes: int, crowd: i
     )
 
 
-def _fold_identical(passages: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """One of each distinct passage, and the spans of all those that have an identical twin."""
-    passages = passages.withColumn("content", F.unhex(F.sha2("data", 256)))
-    first = F.min(F.struct("doc_id", "start", "anchor", "data")).alias("first")
-    distinct = scratch.stage(passages.groupBy("content").agg(first, F.count("*").alias("copies")))
-    twinned = distinct.where(F.col("copies") > 1).select("content")
-    spans = passages.select("content", "doc_id", "start", (F.col("start") + F.length("data")).alias("end"))
-    return distinct.select("first.*"), lookup(scratch.stage(spans), twinned, ["content"], "left_semi").drop("content")
-
-
 def _united(spans: DataFrame) -> DataFrame:
     """Join each document's spans that overlap or touch."""
     along = Window.partitionBy("doc_id").orderBy("start", "end")
@@ -181,14 +187,17 @@ def _cut_passages(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes:
 
         firsts = np.flatnonzero(changes(anchors) | changes(rows) | changes(offsets // _PASSAGE_WINDOWS))
         starts, rows = runs[firsts], rows[firsts]
-        ends = np.minimum(np.append(starts[1:], len(chosen)), window_ends[rows])
+        ends = np.minimum(np.append(starts[1:], len(chosen)), window_ends[rows]) + window - 1
+        data = pieces.values.data
+        digests = [xxhash.xxh3_128_digest(data[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(rows),
                 "start": batch["start"].take(rows),
                 "offset": offsets[firsts].astype(np.int32),
-                "length": (ends - starts + window - 1).astype(np.int32),
+                "length": (ends - starts).astype(np.int32),
                 "anchor": anchors[firsts].view(np.int64),
+                "content": pa.array(digests, pa.binary()),
                 "is_periodic": np.diff(firsts, append=len(runs)) > 1,
             }
         )
