@@ -9,13 +9,16 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from custview.session import ship_with_tasks
 
-# Elements that can hold an article, and those that only ever surround one.
-CONTAINER_TAGS = frozenset("body main article section div center table td ul ol dl blockquote figure details".split())
-CHROME_TAGS = frozenset("nav header footer aside form menu dialog button select label svg object template".split())
+# Elements that lay out a page, those that structure a text, and those that only ever surround an article.
+BOX_TAGS = frozenset("body main article section div center td".split())
+CONTAINER_TAGS = BOX_TAGS | frozenset("table ul ol dl blockquote figure details".split())
+CONTROL_TAGS = frozenset("button select label svg object".split())
+CHROME_TAGS = CONTROL_TAGS | frozenset("nav header footer aside form menu dialog template".split())
 # Elements that end a block of text. The first kind never has an end tag.
 BREAK_TAGS = frozenset("br hr".split())
 TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre tr th caption figcaption address summary".split())
@@ -31,8 +34,14 @@ ARTICLE_WORDS = frozenset("article content entry main post story text".split())
 # A class such as "has-sidebar" or "tag-social" describes the page, and is not what it names.
 DESCRIBING_WORDS = frozenset("has with no without tag category".split())
 
-# A block counts in full for its own container, and by this factor less for each one further out.
+# Text counts in full for its own box, and by this factor less for each box further out.
 OUTWARD_DECAY = 0.6
+# A container with several links, and no more than this share of its text outside them, is a menu.
+MENU_PLAIN_SHARE = 0.2
+# Like containers are parts of one article if together they have this share of the best one's score.
+PART_SHARE = 0.25
+# A headline with this much text is an article even inside what is marked as chrome, such as a form around the page.
+SURE_ARTICLE_CHARS = 200
 # Containers nested deeper than this belong to the one at this depth, which bounds the length of a path.
 MAX_PATH_DEPTH = 64
 
@@ -48,65 +57,125 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Parts of a name that have digits inside are generated, and their letters spell words only by chance.
+_NAME_PART = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]+(?=[0-9]{0,3}(?![A-Za-z0-9]))")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_DIGITS = re.compile(r"[0-9]+")
+# Numbers that tell pages or items apart, as in "post-17", unlike that in the name "c2".
+_SERIAL_NUMBER = re.compile(r"(?<=[-_])[0-9]+|[0-9]{4,}")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _FOLLOWED_TAGS = CONTAINER_TAGS | CHROME_TAGS | TEXT_TAGS
+# The open elements that a start tag ends, where that isn't just a paragraph.
+_ENDED_BY = {
+    "li": ("p", "li"),
+    "tr": ("p", "td", "th", "tr"),
+    **dict.fromkeys(["dt", "dd"], ("p", "dt", "dd")),
+    **dict.fromkeys(["td", "th"], ("p", "td", "th")),
+    **dict.fromkeys(CONTROL_TAGS, ()),
+}
 
 ship_with_tasks(__name__)
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Element:
     """A block-level element.
 
     Attributes:
         path: The tags and classes from the root down, with numbers generalised, so pages of one template share it.
+        place: Which of the page's elements on that path it is, from 1.
+        words: The words in its tag, class, id and role.
         chrome_depth: How many menus, adverts, comment sections and the like it is in, itself included.
-        boost: How strongly its tag, classes and headline speak for an article.
         first: Its first block, as an index into the page's.
         last: The index after its last block.
-        text_score: The characters outside links that it holds, discounted by their distance.
+        own_chars: The characters outside links that it holds outside any inner box.
+        inner_score: Those in inner boxes, discounted by their distance.
+        plain_chars: All its characters outside links.
     """
 
     tag: str
-    path: str
-    parent: Element | None
-    chrome_depth: int
-    boost: float
-    first: int
+    path: str = ""
+    place: int = 1
+    words: frozenset[str] = frozenset()
+    chrome_depth: int = 0
+    first: int = 0
     last: int | None = None
-    text_score: float = 0.0
+    own_chars: int = 0
+    inner_score: float = 0.0
+    plain_chars: int = 0
+    link_chars: int = 0
+    links: int = 0
     has_headline: bool = False
 
+    @property
+    def exact_path(self) -> str:
+        """The path that singles it out among those with the same tags and classes."""
+        return f"{self.path}[{self.place}]"
+
+    @property
+    def boost(self) -> float:
+        """How strongly its tag and classes speak for an article."""
+        return 2.0 if self.tag in ("article", "main") else 1.5 if self.words & ARTICLE_WORDS else 1.0
+
+    @property
+    def is_menu(self) -> bool:
+        """Whether it is little more than a list of links."""
+        return self.links > 1 and self.plain_chars <= MENU_PLAIN_SHARE * (self.plain_chars + self.link_chars)
+
     @property
     def score(self) -> float:
-        """How likely this is to be the article. Inside chrome, only an element with a headline and marks can be."""
-        boost = self.boost * (2 if self.has_headline else 1)
-        return self.text_score * (boost if not self.chrome_depth else 0.5 if boost > 2 else 0)
+        """How likely it is to be the article; 0 if it can't be."""
+        score = self.boost * (self.own_chars * (2 if self.has_headline else 1) + self.inner_score)
+        if self.chrome_depth:
+            return score / 4 if self.has_headline and self.plain_chars >= SURE_ARTICLE_CHARS else 0.0
+        return score
+
+
+class Block(NamedTuple):
+    """A run of text, still with its character references."""
+
+    text: str
+    chrome_depth: int
+    is_headline: bool
 
 
 @dataclass
 class Outline:
-    """A page's blocks in order, each with the depth of chrome around it, and the containers that hold any text."""
+    """A page's blocks in order, the containers that might be its article, and those that are mere lists of links."""
+
+    blocks: list[Block]
+    containers: list[Element]
+    menus: list[Element]
 
-    blocks: list[tuple[str, int]] = field(default_factory=list)
-    containers: list[Element] = field(default_factory=list)
+    def paths(self) -> set[str]:
+        """All paths that lead to some text."""
+        return {path for container in self.containers for path in (container.path, container.exact_path)}
 
     def best_path(self) -> str | None:
-        """The path of the container with the highest score; the first one on a tie."""
-        return max(self.containers, key=lambda container: container.score).path if self.containers else None
+        """The path of the container with the highest score, the first on a tie, and of any further parts of it."""
+        if not self.containers:
+            return None
+        best = max(self.containers, key=lambda container: container.score)
+        like = sum(other.score for other in self.containers if other.path == best.path and other is not best)
+        may_have_parts = best.tag == "section" or not best.path.endswith(f"/{best.tag}")
+        return best.path if not like or (may_have_parts and like >= PART_SHARE * best.score) else best.exact_path
 
     def text_at(self, path: str | None) -> str:
-        """The text of all containers on a path, without the chrome inside them."""
-        return " ".join(
-            word
-            for container in self.containers
-            if container.path == path
-            for block, chrome_depth in self.blocks[container.first : container.last]
-            if chrome_depth == container.chrome_depth
-            for word in html.unescape(block).split()
-        )
+        """The text of the containers on a path, without the chrome and menus inside them, after their headline."""
+        chosen = [container for container in self.containers if path in (container.path, container.exact_path)]
+        if not chosen:
+            return ""
+        inner_menus = [menu for menu in self.menus if menu.path.startswith(f"{chosen[0].path}/")]
+        in_menus = {at for menu in inner_menus for at in range(menu.first, menu.last)}
+        blocks = [
+            self.blocks[at]
+            for container in chosen
+            for at in range(container.first, container.last)
+            if self.blocks[at].chrome_depth == container.chrome_depth and at not in in_menus
+        ]
+        before = self.blocks[: chosen[0].first][-1:]
+        if not any(block.is_headline for block in blocks):
+            blocks[:0] = [block for block in before if block.is_headline and not block.chrome_depth]
+        return " ".join(word for block in blocks for word in html.unescape(block.text).split())
 
 
 def read_outline(page: str) -> Outline:
@@ -124,21 +193,27 @@ def read_outline(page: str) -> Outline:
 
 class _Reader:
     def __init__(self) -> None:
-        self._open = [Element("", "", None, chrome_depth=0, boost=1.0, first=0)]
+        self._open = [Element("")]
         self._open_tags: Counter[str] = Counter()
-        self._outline = Outline(containers=list(self._open))
+        self._places: Counter[str] = Counter()
+        self._containers = list(self._open)
+        self._blocks: list[Block] = []
         self._parts: list[str] = []
-        self._plain_chars = 0
         self._in_link = False
 
     def add_text(self, text: str) -> None:
         self._parts.append(text)
-        if not self._in_link:
-            self._plain_chars += len(text.strip())
+        element, size = self._open[-1], len(text.strip())
+        if self._in_link:
+            element.link_chars += size
+        else:
+            element.own_chars += size
+            element.plain_chars += size
 
     def add_tag(self, tag: str, attributes: str, is_end: bool) -> None:
         if tag == "a":
-            self._in_link = not is_end
+            self._in_link = "href" in attributes.lower()
+            self._open[-1].links += self._in_link
         elif tag in BREAK_TAGS:
             self._parts.append(" ")
         elif tag in _FOLLOWED_TAGS:
@@ -152,37 +227,33 @@ class _Reader:
         self._end_block()
         while len(self._open) > 1:
             self._pop()
-        self._outline.containers = [container for container in self._outline.containers if container.score > 0]
-        return self._outline
+        self._open[0].last = len(self._blocks)
+        menus = [container for container in self._containers if container.is_menu]
+        return Outline(self._blocks, [one for one in self._containers if one.score and not one.is_menu], menus)
 
     def _end_block(self) -> None:
-        if self._parts:
-            self._outline.blocks.append(("".join(self._parts), self._open[-1].chrome_depth))
-            self._open[-1].text_score += self._plain_chars
-            self._parts, self._plain_chars = [], 0
+        if (text := "".join(self._parts)).strip():
+            self._blocks.append(Block(text, self._open[-1].chrome_depth, self._open[-1].tag == "h1"))
+        self._parts.clear()
 
     def _start(self, tag: str, attributes: str) -> None:
-        # Paragraphs, list items and cells may leave out their end tags.
-        if self._open[-1].tag == "p" and tag not in ("button", "select", "label", "svg", "object"):
+        # Paragraphs, list items, cells and rows may leave out their end tags.
+        while self._open[-1].tag in _ENDED_BY.get(tag, ("p",)):
             self._pop()
-        if self._open[-1].tag == tag and (tag in TEXT_TAGS or tag == "td"):
-            self._pop()
-        parent = self._open[-1]
-        classes, words, is_hidden = _marks(attributes) if attributes else ("", frozenset(), False)
+        parent, is_shallow = self._open[-1], len(self._open) <= MAX_PATH_DEPTH
+        classes, words, is_hidden = _marks(tag, attributes) if attributes else ("", frozenset(), False)
         is_chrome = tag in CHROME_TAGS or is_hidden or (tag not in ("body", "main") and bool(words & CHROME_WORDS))
         chrome_depth = parent.chrome_depth + is_chrome
         if tag == "h1":
             # An article's own header is no chrome as far as its headline goes.
-            in_own_header = parent.tag == "header" and parent.parent.tag in ("article", "main")
-            (parent.parent if in_own_header else parent).has_headline = True
-            chrome_depth -= in_own_header
-        boost = 2.0 if tag in ("article", "main") else 1.5 if words & ARTICLE_WORDS and not is_chrome else 1.0
-        is_container = tag in CONTAINER_TAGS and len(self._open) <= MAX_PATH_DEPTH
-        path = f"{parent.path}/{tag}{classes}" if len(self._open) <= MAX_PATH_DEPTH else parent.path
-        self._open.append(Element(tag, path, parent, chrome_depth, boost, len(self._outline.blocks)))
+            owner = self._open[-2] if "header" in parent.words and self._open[-2].boost > 1 else parent
+            owner.has_headline, chrome_depth = True, owner.chrome_depth + is_hidden
+        path = f"{parent.path}/{tag}{classes}" if is_shallow else parent.path
+        self._places[path] += 1
+        self._open.append(Element(tag, path, self._places[path], words | {tag}, chrome_depth, len(self._blocks)))
         self._open_tags[tag] += 1
-        if is_container:
-            self._outline.containers.append(self._open[-1])
+        if is_shallow and tag in CONTAINER_TAGS:
+            self._containers.append(self._open[-1])
 
     def _close(self, tag: str) -> None:
         """An end tag closes all that is still open inside its element; a stray one closes nothing."""
@@ -191,25 +262,35 @@ class _Reader:
             pass
 
     def _pop(self) -> Element:
-        element = self._open.pop()
+        element, parent = self._open.pop(), self._open[-1]
         self._open_tags[element.tag] -= 1
-        element.last = len(self._outline.blocks)
-        if element.chrome_depth == element.parent.chrome_depth:
-            is_box = element.tag in ("body", "main", "article", "section", "div", "center", "td")
-            decay = OUTWARD_DECAY if is_box and len(self._open) <= MAX_PATH_DEPTH else 1.0
-            element.parent.text_score += decay * element.text_score
+        element.last = len(self._blocks)
+        if element.chrome_depth == parent.chrome_depth:
+            parent.plain_chars += element.plain_chars
+            # A menu is dropped by itself, and mustn't make the short article around it look like one.
+            if not (element.tag in CONTAINER_TAGS and element.is_menu):
+                parent.link_chars += element.link_chars
+                parent.links += element.links
+            if element.tag in BOX_TAGS and len(self._open) <= MAX_PATH_DEPTH:
+                parent.inner_score += OUTWARD_DECAY * (element.own_chars + element.inner_score)
+            else:
+                parent.own_chars += element.own_chars
+                parent.inner_score += element.inner_score
         return element
 
 
-def _marks(attributes: str) -> tuple[str, frozenset[str], bool]:
-    """An element's generalised classes, the words in its class, id and role, and whether it is hidden."""
+def _marks(tag: str, attributes: str) -> tuple[str, frozenset[str], bool]:
+    """An element's generalised classes or else id, the words in its class, id and role, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    classes = values.get("class", "").split()
-    words_of = {name: [word.lower() for word in _NAME_WORD.findall(name)] for name in classes}
-    classes = [name for name in classes if DESCRIBING_WORDS.isdisjoint(words_of[name])]
-    names = " ".join([*classes, values.get("id", ""), values.get("role", "")])
+    classes = [name for name in values.get("class", "").split() if DESCRIBING_WORDS.isdisjoint(_words_in(name))]
+    # The id of a heading or a paragraph is an anchor made from its text.
+    ids = [] if tag in TEXT_TAGS else values.get("id", "").split()
     return (
-        "".join(sorted({f".{_DIGITS.sub('#', name)}" for name in classes})),
-        frozenset(word.lower() for word in _NAME_WORD.findall(names)),
+        "".join(sorted({"." + _SERIAL_NUMBER.sub("#", name) for name in classes or ids})),
+        _words_in(" ".join([*classes, *ids, values.get("role", "")])),
         "hidden" in values or bool(_NOT_SHOWN.search(values.get("style", ""))),
     )
+
+
+def _words_in(names: str) -> frozenset[str]:
+    return frozenset(word.lower() for part in _NAME_PART.findall(names) for word in _NAME_WORD.findall(part))

@@ -83,7 +83,7 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pages, votes = Counter(), Counter()
         for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
             outline = read_outline(page)
-            pages.update({(host, container.path) for container in outline.containers})
+            pages.update((host, path) for path in outline.paths())
             votes[host, outline.best_path()] += 1
         if pages:
             yield pa.record_batch(list(zip(*[(*key, count, votes[key]) for key, count in pages.items()])), _VOTES)
@@ -98,7 +98,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _article(page: str, winners: list[str] | None) -> tuple[str, str | None, bool]:
     outline = read_outline(page)
-    present = {container.path for container in outline.containers}
+    present = outline.paths()
     agreed = [path for path in winners or () if path in present]
     path = agreed[0] if agreed else outline.best_path()
     return outline.text_at(path), path, bool(agreed)

@@ -47,7 +47,11 @@ def test_the_sample_pages_give_their_articles(spark, medium_dir):
         (f"<form><article><h1>T</h1><p>{STORY}</article><aside>more</aside></form>", f"T {STORY}"),
         (f"<div><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table><p>{STORY}</div>", f"a b c d e {STORY}"),
         (f'<div class="x"><a href=/>{STORY}</a></div><div class="y"><p>see <a href=/>this</a></div>', "see this"),
-        (f'<div class="part1">{STORY}</div><div class="ad">buy</div><div class="part2">end</div>', f"{STORY} end"),
+        (f'<div class="p-1">{STORY}</div><div>buy</div><div class="p-2">{STORY[:80]}.</div>', f"{STORY} {STORY[:80]}."),
+        (f"<table><tr><td>we use cookies<td>{STORY}<tr><td>all rights reserved</table>", STORY),
+        (f'<div class="c1">notice</div><div class="c9ad41">{STORY}</div><div class="c3">footer</div>', STORY),
+        (f"<div><h1>T</h1><div>{STORY}</div><div><div>nice post</div><div>thanks</div></div></div>", f"T {STORY}"),
+        ('<div><h2 id="search">a</h2><p>b<ul><li><a href=/>next story</a><li><a href=/>last story</a></ul>', "a b"),
     ],
 )
 def test_a_page_alone_gives_its_article(page, text):
@@ -62,7 +66,7 @@ def test_very_long_and_very_deep_pages_are_read_whole():
 
 def test_the_host_outvotes_a_page_whose_comments_outweigh_its_article(spark, unusual_session):
     def page(number: int, article_words: int) -> str:
-        return f'<div class="k{number}"><p>{prose(number, article_words)}</div><div class="z"><p>{STORY}</div>'
+        return f'<div class="k-{number}"><p>{prose(number, article_words)}</div><div class="z"><p>{STORY}</div>'
 
     misleading = page(99, 5)
     rows = [(n, f"https://News.example.org:8080/{n}", page(n, 100)) for n in range(40)]
