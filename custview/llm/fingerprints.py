@@ -58,13 +58,21 @@ def parse(texts: Ragged) -> Iterator[Phrases]:
 
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a whole text; null counts as empty. Parsing takes some sixty times its size in memory."""
+    return fingerprints(text)[0]
 
-    @F.arrow_udf("binary")
-    def sketch(texts: pa.Array) -> pa.Array:
-        parts = [_fingerprints(Ragged.of_texts(texts[rows])) for rows in bounded_slices(texts)]
-        return pa.concat_arrays([pa.array([], pa.binary()), *parts])
 
-    return F.lower(F.hex(sketch(text)))
+def fingerprints(*texts: Column) -> Column:
+    """An array with the ``fingerprint`` of each of a row's texts. Equal texts in nearby rows are parsed only once."""
+
+    @F.arrow_udf("array<binary>")
+    def sketch(rows: pa.Array) -> pa.Array:
+        flat, parts = rows.flatten().fill_null(""), [pa.array([], pa.binary())]
+        for nearby in bounded_slices(flat):
+            coded = flat[nearby].dictionary_encode()
+            parts.append(_fingerprints(Ragged.of_texts(coded.dictionary)).take(coded.indices))
+        return Ragged.of_lengths(pa.concat_arrays(parts), rows.value_lengths().to_numpy()).to_lists()
+
+    return F.transform(sketch(F.array(*texts)), lambda data: F.lower(F.hex(data)))
 
 
 def likeness(one: Column, other: Column) -> Column:
