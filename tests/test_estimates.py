@@ -164,7 +164,8 @@ def test_returning_customers_rank_higher_without_a_look_past_the_cut(spark, medi
     assert blind == pytest.approx({row[0]: row[4] for row in rows}, abs=1e-9)
 
 
-@pytest.mark.parametrize(("days", "least_chance"), [(88, 0.8), (1, 0.51)])
+# With 88 days of history, even a regression fitted on the true outcomes reaches only 0.76.
+@pytest.mark.parametrize(("days", "least_chance"), [(88, 0.72), (1, 0.51)])
 def test_a_history_shorter_than_the_horizon_still_ranks_customers(spark, medium_dir, days, least_chance):
     records = Feeds.read(spark, medium_dir, CUSTOMERS, PURCHASES).records
     records[PURCHASES] = records[PURCHASES].where(parse_date(F.col("purchase_date")) >= CUT - timedelta(days))

@@ -119,7 +119,7 @@ def test_waiting_room(spark, odd_dir, inbox):
 
 
 def test_tables_of_several_files_are_streamed_in_place_even_with_the_latest_rows_first(spark, odd_dir, tmp_path):
-    for name in [*(feed.table for feed in FEEDS), "metric_points", "run_events"]:
+    for name in [*(feed.table for feed in FEEDS), "metric_points", "run_events", "sentiment_lexicon"]:
         rows = pq.read_table(table_path(odd_dir, name))
         rows = rows.sort_by([(rows.column_names[-1], "descending")])
         (folder := Path(table_path(f"{tmp_path}/tables", name))).mkdir(parents=True)
