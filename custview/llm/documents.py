@@ -31,6 +31,15 @@ def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]
     return BloomFilter.of_keys(ids, doc_id).split(docs, doc_id)
 
 
+def once_each(docs: DataFrame) -> DataFrame:
+    """The documents with one row per id; rows without one all stay. Only the texts of repeated ids are shuffled."""
+    repeated_ids = stage(identified(docs).groupBy("doc_id").count().where(F.col("count") > 1))
+    if repeated_ids.isEmpty():
+        return docs
+    suspects, others = split_by_ids(docs.where(F.isnotnull("doc_id")), repeated_ids)
+    return others.union(suspects.dropDuplicates(["doc_id"])).union(docs.where(F.isnull("doc_id")))
+
+
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Drop the documents whose ``doc_id`` is in ``ids``. Hardly any text is shuffled."""
     return sift(docs, stage(ids.select("doc_id")), ["doc_id"], "left_anti")

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custview.llm.documents import WHITE_SPACE, identified, text_or_empty, without_ids
+from custview.llm.documents import WHITE_SPACE, identified, once_each, text_or_empty, without_ids
 from custview.operators.bloom import MAX_FILTER_BYTES, BloomFilter, blocks_to_hold, blocks_with, cells_hit
 from custview.operators.skew import lookup
 from custview.workspace import Scratch, stage
@@ -63,8 +63,8 @@ def exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
 
 
 def drop_exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
-    """``docs`` without those that ``exact_duplicates`` doesn't keep. All rows of a kept id, or of none, stay."""
-    return without_ids(docs, exact_duplicates(docs, max_filter_bytes).where(~F.col("kept")))
+    """The documents that ``exact_duplicates`` keeps, each once, and the rows without an id."""
+    return without_ids(once_each(docs), exact_duplicates(docs, max_filter_bytes).where(~F.col("kept")))
 
 
 def repeated_keys(rows: DataFrame, key: Column, max_bytes: int = MAX_FILTER_BYTES) -> BloomFilter:

@@ -45,7 +45,8 @@ def winning_paths(pages: DataFrame) -> DataFrame:
     turnout = tally.groupBy("host").agg(F.sum("votes").alias("turnout"))
     votes = F.col("votes")
     favourites = tally.where((votes >= LEAST_VOTES) & (2 * votes > F.col("pages")))
-    winners = lookup(favourites, turnout, ["host"], sized_like=tally).where(votes >= LEAST_VOTE_SHARE * F.col("turnout"))
+    with_turnout = lookup(favourites, turnout, ["host"], sized_like=tally)
+    winners = with_turnout.where(votes >= LEAST_VOTE_SHARE * F.col("turnout"))
     return winners.groupBy("host").agg(F.sort_array(F.collect_list(F.struct(-votes, "path")))["path"].alias("paths"))
 
 

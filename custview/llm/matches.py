@@ -72,7 +72,8 @@ def redacted(text: Column, spans: Column) -> Column:
 
 def listed(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    items = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(items, ",")
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custview.frames import unused_name
-from custview.llm.documents import WHITE_SPACE, identified, split_by_ids, text_or_empty
+from custview.llm.documents import WHITE_SPACE, identified, once_each, text_or_empty
 from custview.operators.ordered import in_order, running_count, running_sum
 from custview.operators.skew import lookup
 from custview.workspace import stage
@@ -87,7 +87,7 @@ class Mix:
         is_partial = ends_early & (F.col(copy) > cut["epochs"])
         first_words = F.array_join(F.slice(F.split("text", _WORD_END), 1, cut["words"]), "")
 
-        with_words = self._distinct_documents().where(F.col("text").rlike(_WORD))
+        with_words = once_each(self.docs).where(doc_id.isNotNull() & F.col("text").rlike(_WORD))
         mixed = (
             lookup(with_words.withColumn(key, _source_key()), cuts, [key], spread_by=["doc_id"])
             .withColumn(copy, F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))))
@@ -101,14 +101,6 @@ class Mix:
     def _with_budgets(self) -> DataFrame:
         return lookup(self.sized, self.budgets, ["source_key"], spread_by=["doc_id"])
 
-    def _distinct_documents(self) -> DataFrame:
-        docs = self.docs.where(F.col("doc_id").isNotNull())
-        repeated_ids = self.sized.where(F.col("rows") > 1).select("doc_id")
-        if repeated_ids.isEmpty():
-            return docs
-        repeated, single = split_by_ids(docs, repeated_ids)
-        return single.unionByName(repeated.dropDuplicates(["doc_id"]))
-
 
 def plan_mix(docs: DataFrame, weighting: Weighting, share: float = 1.0, max_epochs: float = 3.0, seed: int = 0) -> Mix:
     """Decide how many words of each document the mix takes.
@@ -124,8 +116,7 @@ def plan_mix(docs: DataFrame, weighting: Weighting, share: float = 1.0, max_epoc
     if share < 0 or max_epochs < 0:
         raise ValueError("share and max_epochs can't be negative")
     size = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("bigint")
-    sizes = identified(docs, source=F.col("source").cast("string"), size=size)
-    sizes = stage(sizes.groupBy(*sizes.columns).agg(F.count("*").alias("rows")))
+    sizes = stage(identified(docs, source=F.col("source").cast("string"), size=size).distinct())
     sources = stage(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
     budgets = _budgets(stage(weighting(sources)), share, max_epochs)
 

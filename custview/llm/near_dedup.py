@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from custview.llm.arrays import Ragged, changes, mix, small_batches
 from custview.llm.dart_minhash import agreements, signatures, similarities, weighted_shingles
-from custview.llm.documents import identified, split_by_ids, text_or_empty, without_ids
+from custview.llm.documents import identified, once_each, split_by_ids, text_or_empty, without_ids
 from custview.llm.group_links import BLOCK_ROWS, link_groups
 from custview.operators.linking import connected_components
 from custview.operators.skew import lookup
@@ -116,8 +116,8 @@ def near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFra
 
 
 def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
-    """``docs`` with only the least id of each class of near copies. All rows of a kept id, or of none, stay."""
-    return without_ids(docs, near_duplicates(docs, nearness).where(~F.col("kept")))
+    """The document with the least id of each class of near copies, once, and the rows without an id."""
+    return without_ids(once_each(docs), near_duplicates(docs, nearness).where(~F.col("kept")))
 
 
 def _candidate_clusters(representatives: DataFrame, nearness: Nearness, scratch: Scratch) -> DataFrame:

@@ -34,8 +34,8 @@ HARMLESS_WORDS = (
 # Words that mark a value as a stand-in.
 PLACEHOLDER_WORDS = "example sample dummy fake placeholder test your here change changeme insert replace xxxx".split()
 # Parts of the paths of files that merely illustrate, and of those that configure a live system.
-ILLUSTRATING_PATHS = "test tests spec fixture fixtures mock example examples sample samples doc docs readme lock".split()
-CONFIGURING_PATHS = "env config conf settings secrets credentials prod production deploy".split()
+EXAMPLE_PATHS = "test tests spec fixture fixtures mock example examples sample samples doc docs readme lock".split()
+LIVE_PATHS = "env config conf settings secrets credentials prod production deploy".split()
 
 _LEAST_WORD, _LONGEST_WORD = 3, 12
 _CANDIDATE = "|".join(
@@ -159,8 +159,8 @@ def features(value: Column, before: Column, after: Column, path: Column, diction
         share("[0-9]"),
         share("[^a-zA-Z0-9]"),
         _covered_chars(F.lower(value), dictionary) / length,
-        _has_word(path, ILLUSTRATING_PATHS),
-        _has_word(path, CONFIGURING_PATHS),
+        _has_word(path, EXAMPLE_PATHS),
+        _has_word(path, LIVE_PATHS),
         _has_word(before, SECRET_WORDS),
         _has_word(before, HARMLESS_WORDS),
         _has_word(F.concat_ws(" ", before, after), PLACEHOLDER_WORDS),

@@ -30,9 +30,9 @@ def test_odd_rows_ties_and_a_large_group_match_the_sql(spark, unusual_session):
     assert_rows(exact_duplicates(cluttered(with_faulty_ids(docs))), stated(docs.toArrow()))
 
 
-def test_dropping_hands_on_all_columns(spark):
+def test_a_kept_document_is_handed_on_once_with_all_its_columns(spark):
     docs = cluttered(documents(spark, ["a b", "a  b", "a\t b", "c", None, ""]))
-    assert_rows(drop_exact_duplicates(docs), docs.where(F.col("doc_id").isin(1, 3, 4)))
+    assert_rows(drop_exact_duplicates(docs.union(docs)), docs.where(F.col("doc_id").isin(1, 3, 4)))
 
 
 def test_an_empty_table_gives_no_rows(spark):

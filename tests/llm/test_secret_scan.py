@@ -75,7 +75,8 @@ def test_the_scan_has_no_shuffle_and_no_python(spark, forest):
 
 def test_without_labels_every_candidate_is_reported(spark):
     untrained = SecretForest.train(frame(spark, FINDING, []))
-    assert scan_secrets(documents(spark, [f"checksum {KEY}"]), untrained, "source").first().redacted == "checksum [SECRET]"
+    scanned = scan_secrets(documents(spark, [f"checksum {KEY}"]), untrained, path="source")
+    assert scanned.first().redacted == "checksum [SECRET]"
 
 
 def test_length_transitions_and_coverage_are_measured(spark):
