@@ -2,6 +2,11 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables. ``run``
 stores every stage's result as Parquet in the shared folder, so a lost executor costs part of one stage at most.
+
+Null, empty and blank texts go in the first stage, and long ones are processed whole. A repeated row is one document,
+and ties go to the least id. Rows without an id can't be judged; they pass the filters and are not taken by the mix. A
+null source is a source of its own. All other columns are handed on unchanged, null or not, except that ``token_ids``
+and ``n_tokens`` replace any of those names. An empty table gives an empty result.
 """
 
 from __future__ import annotations
