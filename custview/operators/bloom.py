@@ -74,8 +74,8 @@ def narrowed(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
 def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Exactly the rows of a ``left_semi`` or ``left_anti`` join, for rows that are too wide to shuffle.
 
-    Unless ``keys`` passes the size check, the join is made on the key columns alone. One filter then holds the keys that
-    stay and one those that go, and only the few rows that pass both take part in the real join.
+    Unless ``keys`` passes the size check, the join is made on the key columns alone. One filter then holds the keys
+    that stay and one those that go, and only the few rows that pass both take part in the real join.
     """
     keys, key = keys.select(*on), F.struct(*on)
     if fits_broadcast(keys):

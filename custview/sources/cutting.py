@@ -88,7 +88,7 @@ def read_file(feed: str | None, content: bytes, origin: Origin | None = None) ->
 
 
 def json_members(text: str) -> dict[str, tuple[object, str]]:
-    """Each member of a JSON object that has any, as its value and as it was written. Of repeated ones the last counts."""
+    """Each member of a non-empty JSON object, decoded and as it was written. Of repeated ones the last counts."""
     decoder, members, end = _json_decoder(), {}, 0
     shallow = _hollowed(text, decoder) if text.count("[") + text.count("{") > MAX_DEPTH else text
     while before_name := _JSON_PUNCTUATION.match(shallow, end):
