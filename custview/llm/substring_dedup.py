@@ -1,8 +1,8 @@
 """Remove every string of some length that occurs twice anywhere in a corpus, with sharded suffix arrays.
 
 One suffix array over a whole corpus would need random access to all of it, and merging every shard with every other is
-quadratic. So shards are formed by content. The *anchor* of a window is the least hash among its substrings of half its
-length; equal windows have equal anchors. Consecutive windows with one anchor form a *passage*.
+quadratic. So shards are formed by content. The *anchor* of a window is the least hash among its substrings of a quarter
+of its length; equal windows have equal anchors. Consecutive windows with one anchor form a *passage*.
 
 1. Passages whose anchor occurs only once can't repeat, and are dropped before any text is shuffled. Of identical
    passages only two go on, since a third could tell nothing new; it is removed as they are.
@@ -17,6 +17,7 @@ but never change the result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -65,7 +66,7 @@ def repeated_spans(
         raise ValueError(f"the window has to have 1 to {MAX_WINDOW_BYTES} bytes")
     pieces, sortable, copies = _pieces(_as_bytes(docs), window), [], []
     with Scratch(docs.sparkSession) as scratch:
-        for anchor_bytes in dict.fromkeys([window - window // 2, window - window // 25, window]):
+        for anchor_bytes in dict.fromkeys([math.ceil(window / 4), window - window // 25, window]):
             wanted, surplus = _shared_passages(pieces, window, anchor_bytes, crowd, scratch)
             passages = scratch.stage(_with_bytes(wanted, pieces), ["is_crowded"])
             copies.append(surplus)
