@@ -43,12 +43,12 @@ def latest_value(column: str, write_id: str = "write_id") -> Column:
     return F.max_by(column, F.when(F.col(column).isNotNull(), F.col(write_id))).alias(column)
 
 
-def run_entries(writes: DataFrame) -> DataFrame:
-    """One entry per job id. Neither repeated writes nor their order of arrival matter."""
+def run_entries(writes: DataFrame, *, may_repeat: bool = True) -> DataFrame:
+    """One entry per job id, whatever order the writes came in. Ruling out repeated writes saves a shuffle."""
     fields = [name for name in writes.columns if name not in ("write_id", "job_id", "received_at")]
     return writes.groupBy("job_id").agg(
         *map(latest_value, fields),
-        F.count_distinct("write_id").alias("write_count"),
+        (F.count_distinct if may_repeat else F.count)("write_id").alias("write_count"),
         F.max("received_at").alias("updated_at"),
     )
 

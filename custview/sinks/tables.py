@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from custview import filesystem
 from custview.frames import as_struct, no_rows
 from custview.sizing import shuffle_partitions
-from custview.workspace import unique_token
+from custview.workspace import LEAN_PARQUET, unique_token
 
 VERSION = "version"
 BUCKET = "key_bucket"
@@ -34,9 +34,6 @@ _BUCKETS_MARKER = "_buckets."
 # A table gets a bucket for every so many shuffle partitions of the session that first writes it.
 _PARTITIONS_PER_BUCKET = 8
 _LEAST_BUCKETS = 4
-# Spark never reads these statistics, and they take a noticeable share of the time to write.
-_PARQUET_OPTIONS = {"parquet.size.statistics.enabled": "false"}
-
 
 class Version(NamedTuple):
     """One write. Versions sort in the order in which they were begun."""
@@ -192,7 +189,7 @@ class Table(VersionedFolder):
         if self.bucket_by:
             rows = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
         folders = [*self.partition_by, BUCKET] if self.bucket_by else self.partition_by
-        rows.write.options(**_PARQUET_OPTIONS).partitionBy(folders).parquet(path, mode="append")
+        rows.write.options(**LEAN_PARQUET).partitionBy(folders).parquet(path, mode="append")
         if self.bucket_by and not any(name.startswith(BUCKET) for name in filesystem.children(self.spark, path)):
             # Without rows there would be no file to tell later readers the schema.
             no_rows(self.spark, self.schema).write.parquet(f"{path}/{BUCKET}=0")

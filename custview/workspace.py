@@ -18,8 +18,10 @@ from custview import filesystem
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Nothing here reads Parquet's size statistics or Hadoop's success file, and they take a noticeable time to write.
+LEAN_PARQUET = {"parquet.size.statistics.enabled": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 # Intermediate files are read once or twice, so the time to write them matters more than their size.
-QUICK_PARQUET = {"parquet.enable.dictionary": "false", "parquet.size.statistics.enabled": "false"}
+QUICK_PARQUET = {**LEAN_PARQUET, "parquet.enable.dictionary": "false"}
 
 
 def unique_token() -> str:
