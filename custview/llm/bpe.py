@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding with NumPy matrices.
 
 A task splits its texts into pieces and encodes each distinct piece of a batch once. Pieces of similar length form the
-rows of a padded matrix. In every round each row merges its leftmost pair of least rank, the row is closed up, and the
+rows of a padded matrix. In every pass each row merges its leftmost pair of least rank, the row is closed up, and the
 two new pairs are looked up in a hash table; rows with nothing left to merge leave the matrix. The ids are those that
 the tiktoken library gives for the same ranks. Nothing is shuffled.
 """
@@ -29,7 +29,7 @@ from custview.sizing import MIB
 # The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A matrix takes a round per merge, so its work is quadratic in its width. Longer pieces are merged from a heap.
+# A matrix takes a pass per merge, so its work is quadratic in its width. Longer pieces are merged from a heap.
 MAX_MATRIX_WIDTH = 1024
 
 _NO_MERGE = np.iinfo(np.int32).max

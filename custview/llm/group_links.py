@@ -49,8 +49,11 @@ def link_groups(members: DataFrame, alike: Likeness, scratch: Scratch, block_row
     placed = lookup(members, large, ["group"], "left", spread_by=["id"])
     placed = in_one_lane(placed, F.coalesce("blocks", F.lit(1)), "block", by=["group", "id"])
     in_large = scratch.stage(placed.where(F.col("blocks") > 1))
-    pivots = in_large.groupBy("group", "blocks", F.pmod(F.xxhash64("id"), F.lit(PIVOTS))).agg(
-        F.min("id").alias("id"), F.min_by("payload", "id").alias("payload"), F.lit(True).alias("is_pivot")
+    # Where members share a part and each adds its own, the shortest is nearest to all; so half the pivots are short.
+    lane = F.pmod(F.xxhash64("id"), F.lit(PIVOTS))
+    order = F.struct(F.col("bytes") * (lane % 2), "id")
+    pivots = in_large.groupBy("group", "blocks", lane).agg(
+        *[F.min_by(name, order).alias(name) for name in ("id", "payload")], F.lit(True).alias("is_pivot")
     )
     visiting = in_every_lane(pivots.select("group", "blocks", "id", "payload", "is_pivot"), F.col("blocks"), "block")
     roots = scratch.stage(_roots(placed.unionByName(visiting, allowMissingColumns=True), alike))

@@ -6,7 +6,8 @@
 3. Only the texts of those clusters are shuffled, once each, and their exact similarities decide the links.
 4. Classes are the connected components of the links.
 
-Buckets and clusters of any size are handled whole, in blocks; see ``group_links``.
+Buckets and clusters of any size are handled whole, in blocks; see ``group_links``. Shared boilerplate fills buckets
+with documents that are no near copies, and those are moved to smaller groups first, by a rule that loses no link.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custview.frames import stacked
 from custview.llm.arrays import Ragged, changes, mix, small_batches
 from custview.llm.dart_minhash import agreements, signatures, similarities, weighted_shingles
 from custview.llm.documents import identified, once_each, split_by_ids, text_or_empty, without_ids
@@ -44,7 +46,8 @@ class Nearness:
         threshold: The least weighted Jaccard similarity of near copies.
         bands: The number of chances that two documents get to meet.
         band_width: The signature coordinates in which they have to agree for that.
-        block_rows: The documents that a task compares at once. It affects only the speed.
+        block_rows: The documents that a task compares at once. Like the next, it affects only the speed.
+        crowd: A bucket or a shingle of more documents than this is crowded.
     """
 
     shingle_words: int = 5
@@ -52,6 +55,7 @@ class Nearness:
     bands: int = 25
     band_width: int = 5
     block_rows: int = BLOCK_ROWS
+    crowd: int = 16 * BLOCK_ROWS
 
     def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per document a digest of its shingles, the keys of its buckets, and a byte of each coordinate."""
@@ -72,6 +76,13 @@ class Nearness:
                 }
             )
 
+    def shingle(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each shingle of each document, with its share of the document's weight."""
+        for batch in small_batches(batches, "text"):
+            sets, elements, weights, _ = weighted_shingles(batch["text"], self.shingle_words)
+            shares = weights / np.bincount(sets, weights)[sets]
+            yield pa.record_batch({"id": batch["doc_id"].take(sets), "key": elements.view(np.int64), "share": shares})
+
     def might_be_near(self, sketches: pa.Array) -> np.ndarray:
         """Whether two signatures agree to within four standard errors of the threshold, or better."""
         length = self.bands * self.band_width
@@ -103,7 +114,7 @@ def near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFra
         firsts = scratch.stage(firsts)
 
         representatives = signed.withColumnRenamed("doc_id", "id").join(firsts, "id", "left_semi")
-        clusters = _candidate_clusters(representatives.dropDuplicates(["id"]), nearness, scratch)
+        clusters = _candidate_clusters(texts, representatives.dropDuplicates(["id"]), nearness, scratch)
         stars = _verified_classes(texts, clusters, nearness, scratch)
 
         classed = firsts.join(stars, F.col("id") == F.col("child"), "left")
@@ -120,18 +131,41 @@ def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> Da
     return without_ids(once_each(docs), near_duplicates(docs, nearness).where(~F.col("kept")))
 
 
-def _candidate_clusters(representatives: DataFrame, nearness: Nearness, scratch: Scratch) -> DataFrame:
+def _candidate_clusters(texts: DataFrame, signed: DataFrame, nearness: Nearness, scratch: Scratch) -> DataFrame:
     """The ``doc_id`` and ``group`` of each representative that might have a near copy."""
-    representatives = scratch.stage(representatives.select("id", "buckets", F.col("sketch").alias("payload")))
-    entries = representatives.select("id", F.explode("buckets").alias("group"))
-    shared = entries.groupBy("group").count().where(F.col("count") > 1).select("group")
+    signed = scratch.stage(signed.select("id", "buckets", F.col("sketch").alias("payload")))
+    entries = signed.select("id", F.explode("buckets").alias("group"))
+    shared = entries.groupBy("group").count().where(F.col("count") > 1)
     # Nearly all buckets hold a single document, so signatures are attached only after those are gone.
-    members = lookup(entries, shared, ["group"], "left_semi").join(representatives.drop("buckets"), "id")
+    entries = _without_boilerplate(scratch.stage(lookup(entries, shared, ["group"])), texts, nearness, scratch)
+    members = entries.join(signed.drop("buckets"), "id")
     stars = connected_components(link_groups(members, nearness.might_be_near, scratch, nearness.block_rows))
     nodes = stars.select(F.explode(F.array("child", "parent")).alias("doc_id"), F.col("parent").alias("group"))
     return scratch.stage(nodes.distinct())
 
 
+def _without_boilerplate(entries: DataFrame, texts: DataFrame, nearness: Nearness, scratch: Scratch) -> DataFrame:
+    """Regroup the members of crowded buckets so that the same near copies still meet.
+
+    If a document's crowded shingles weigh less than the threshold, any near copy also has one of its rare shingles. So
+    it leaves the crowded buckets, and meets just those of their members with which it shares a rare one.
+    """
+    is_crowded = F.col("count") > nearness.crowd
+    if entries.where(is_crowded).isEmpty():
+        return entries
+    ids = scratch.stage(entries.where(is_crowded).select(F.col("id").alias("doc_id")).distinct())
+    own_texts = split_by_ids(texts, ids)[0].join(ids, "doc_id").dropDuplicates(["doc_id"])
+    shingles = scratch.stage(own_texts.mapInArrow(nearness.shingle, "id bigint, key bigint, share double"))
+    common = scratch.stage(shingles.groupBy("key").count().where(is_crowded))
+    rare = lookup(shingles, common, ["key"], "left_anti", spread_by=["id"])
+
+    # The margin keeps rounding from moving a document that is right at the threshold.
+    leavers = rare.groupBy("id").agg(F.sum("share").alias("own")).where(F.col("own") > 1 - nearness.threshold + 1e-6)
+    sharers = rare.groupBy("key").agg(F.sort_array(F.collect_list("id")).alias("ids")).where(F.size("ids") > 1)
+    regrouped = sharers.select("ids").distinct().select(F.xxhash64("ids").alias("group"), F.explode("ids").alias("id"))
+    return stacked([entries.where(~is_crowded), entries.where(is_crowded).join(leavers, "id", "left_anti"), regrouped])
+
+
 def _verified_classes(texts: DataFrame, clusters: DataFrame, nearness: Nearness, scratch: Scratch) -> DataFrame:
     """An edge from each linked representative to the least of its class."""
     wanted, _ = split_by_ids(texts, clusters)

@@ -10,7 +10,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from custview.llm import near_dedup
 from custview.llm.dart_minhash import WeightedSets, agreements, signatures, similarities, weighted_shingles
+from custview.llm.group_links import link_groups
 from custview.llm.near_dedup import Nearness, drop_near_duplicates, near_duplicates
 from custview.llm.queries import near_duplicate_classes
 from tests.llm.corpus import ODD_TEXTS, cluttered, documents, edited, prose, stored_texts, with_faulty_ids
@@ -55,6 +57,21 @@ def test_large_loose_groups_chains_and_odd_rows_match_brute_force(spark, unusual
     assert_rows(found, plain_classes(dict(enumerate(texts))))
 
 
+def test_boilerplate_leaves_no_crowded_bucket_and_hides_no_near_copy(spark, monkeypatch):
+    notice = prose(0, 150)
+    texts = [f"{notice} {prose(seed, 50)}" for seed in range(1, 300)] + [f"{notice} {prose(n, n)}" for n in range(1, 9)]
+    texts += [edited(text, 0, 2) for text in texts[:20]]
+    largest_groups = []
+
+    def spy(members, *arguments):
+        largest_groups.append(members.groupBy("group").count().agg(F.max("count")).first()[0])
+        return link_groups(members, *arguments)
+
+    monkeypatch.setattr(near_dedup, "link_groups", spy)
+    assert_rows(near_duplicates(documents(spark, texts), Nearness(crowd=16)), plain_classes(dict(enumerate(texts))))
+    assert largest_groups[0] <= 16
+
+
 def test_the_least_id_of_a_class_stays_with_all_its_columns(spark):
     docs = cluttered(documents(spark, [prose(1), prose(2), edited(prose(1), 0, 1), edited(prose(2), 0, 30)]))
     assert_rows(drop_near_duplicates(docs), docs.where(F.col("doc_id") != 2))
