@@ -8,6 +8,7 @@ of passes grows only with the logarithm of a chain's length, and the number of e
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -69,8 +70,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.stage(edges.where(F.col("child") != F.col("parent")))
-        while True:
-            tasks = task_count(edges.sparkSession, edges.count(), least_per_task=1, most_per_task=edges_per_task)
+        # The first pass has the most edges and uses every core. After it, full tasks collapse the longest chains.
+        for least in chain([1], repeat(edges_per_task)):
+            tasks = task_count(edges.sparkSession, edges.count(), least_per_task=least, most_per_task=edges_per_task)
             shortened = edges.repartitionByRange(tasks, "parent", "child").mapInArrow(_shortcut, _EDGE_SCHEMA)
             edges = scratch.stage(shortened)
             if _only_stars(edges):
