@@ -1,14 +1,14 @@
 """A sentiment classifier learned from hand labels, to do without the hosted model.
 
 It is multinomial naive Bayes over hashed words, so every word counts and yet the model's size is
-fixed. Training takes one aggregation over the labels rather than many iterations.
+bounded. Training takes two aggregations over the labels rather than many iterations.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +17,7 @@ from custview.frames import grid
 from custview.sentiment.labels import DEFINITE_LABELS, UNKNOWN, Scorer
 from custview.sinks.tables import VersionedFolder
 
-WORD_BUCKETS = 2**16
-# Most buckets stay empty, and a whole made-up sighting in each would outweigh a small set of labels.
-SMOOTHING = 0.05
+WORD_BUCKETS = 2**17
 
 # A word or a pictograph. A negation stays attached to the word after it: "not bad" isn't "bad".
 _TOKEN = r"(?:(?:not|no|never|neither|nor|hardly)\s+)?\p{L}+|\p{So}"
@@ -33,8 +31,10 @@ def train(labelled: DataFrame) -> PipelineModel | None:
     one_of_each = grid(labelled.sparkSession, actual=DEFINITE_LABELS).withColumn("feedback", F.col("actual"))
     examples = _with_tokens(labelled.select("feedback", "actual").unionByName(one_of_each))
     class_number = F.array_position(F.lit(list(DEFINITE_LABELS)), F.col("actual")) - 1
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=WORD_BUCKETS, binary=True)
-    learner = Pipeline(stages=[hashing, NaiveBayes(smoothing=SMOOTHING)])
+    hashing = HashingTF(inputCol="tokens", outputCol="buckets", numFeatures=WORD_BUCKETS, binary=True)
+    # Buckets that no word fell into are left out, since smoothing them all would outweigh a small set of labels.
+    in_use = VarianceThresholdSelector(featuresCol="buckets", outputCol="features")
+    learner = Pipeline(stages=[hashing, in_use, NaiveBayes()])
     return learner.fit(examples.select("tokens", class_number.cast("double").alias("label")))
 
 
