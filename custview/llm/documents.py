@@ -45,6 +45,16 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return sift(docs, stage(ids.select("doc_id")), ["doc_id"], "left_anti")
 
 
+def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
+    """The ``size`` rows with the least hashes, or all if there are no more. ``rows`` are read twice.
+
+    A plain top k would send that many rows from every task to a single one, so most are ruled out by their hash first.
+    """
+    draw = F.xxhash64(*rows.columns)
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(size)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often the body uses it, also inside array functions."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -11,13 +11,15 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from custview.llm.documents import bind, text_or_empty
+from custview.llm.documents import bounded_sample, text_or_empty
 from custview.llm.matches import find_matches, redacted
 from custview.workspace import Scratch
 
@@ -82,7 +84,7 @@ class SecretForest:
         words = sorted({word.lower() for word in [*dictionary, *SECRET_WORDS, *HARMLESS_WORDS, *PLACEHOLDER_WORDS]})
         fields = ["value", "before", "after", "path"]
         labelled = findings.select(*map(text_or_empty, fields), F.col("is_secret").cast("int")).toDF(*fields, "label")
-        sample = labelled.dropna().orderBy(F.xxhash64(*fields), *fields, "label").limit(max_findings)
+        sample = bounded_sample(labelled.dropna(), max_findings)
         with Scratch(findings.sparkSession) as scratch:
             vector = array_to_vector(features(*map(F.col, fields), words))
             rows = scratch.stage(scratch.stage(sample).select(vector.alias("features"), "label"))
@@ -139,8 +141,13 @@ def corpus_dictionary(docs: DataFrame, size: int = DICTIONARY_SIZE) -> list[str]
     """The ``size`` lower-case words that occur in the most documents; ties go in alphabetical order."""
     words = docs.select(F.explode(F.array_distinct(F.split(text_or_empty(), " "))).alias("word"))
     counts = words.where(F.octet_length("word").between(_LEAST_WORD, _LONGEST_WORD)).groupBy("word").count()
-    commonest = counts.where(F.col("word").rlike(r"\A[a-z]+\z")).orderBy(F.desc("count"), "word")
-    return [row.word for row in commonest.take(size)]
+    with Scratch(docs.sparkSession) as scratch:
+        counts = scratch.stage(counts.where(F.col("word").rlike(r"\A[a-z]+\z")))
+        # Distinct counts are few, and tell how often a word must occur; so tasks needn't each send their own top list.
+        levels = counts.groupBy("count").agg(F.count("*").alias("words"))
+        commoner = F.sum("words").over(Window.orderBy(F.desc("count"))) - F.col("words")
+        least = levels.withColumn("commoner", commoner).where(F.col("commoner") < size).agg(F.min("count")).scalar()
+        return [row.word for row in counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word").take(size)]
 
 
 def features(value: Column, before: Column, after: Column, path: Column, dictionary: Sequence[str]) -> Column:
@@ -177,18 +184,22 @@ def _has_word(context: Column, words: Sequence[str]) -> Column:
 
 def _covered_chars(value: Column, dictionary: Sequence[str]) -> Column:
     """The number of characters that are part of some dictionary word."""
-    sizes = F.lit(list(range(_LEAST_WORD, _LONGEST_WORD + 1)))
-
-    def longest_word(ahead: Column) -> Column:
-        is_word = F.filter(sizes, lambda size: (size <= F.length(ahead)) & F.left(ahead, size).isin(list(dictionary)))
-        return F.coalesce(F.array_max(is_word), F.lit(0))
 
     def step(state: Column, word: Column) -> Column:
-        remaining = F.greatest(state[1], word)
+        remaining = F.greatest(state[1], F.length(word))
         return F.array(state[0] + F.least(remaining, F.lit(1)), remaining - 1)
 
-    ahead_of_each = F.regexp_extract_all(value, F.lit(f"(?=([a-z]{{1,{_LONGEST_WORD}}}))"), 1)
-    return bind(F.transform(ahead_of_each, longest_word), lambda words: F.aggregate(words, F.lit([0, 0]), step)[0])
+    any_word = _longest_of([word for word in dictionary if len(word) >= _LEAST_WORD])
+    word_at_each = F.regexp_extract_all(value, F.lit(f"(?s)(?=({any_word}|))."), 1)
+    return F.aggregate(word_at_each, F.lit([0, 0]), step)[0]
+
+
+def _longest_of(words: Sequence[str]) -> str:
+    """A pattern that branches letter by letter, so that its cost doesn't grow with the number of words."""
+    by_letter = groupby(sorted(filter(None, words)), itemgetter(0))
+    branches = [re.escape(letter) + _longest_of([word[1:] for word in same]) for letter, same in by_letter]
+    branches += [""] * ("" in words)
+    return f"(?:{'|'.join(branches)})" if len(branches) > 1 else "".join(branches)
 
 
 def _as_sql(lines: Iterator[str]) -> str:
