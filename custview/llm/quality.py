@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custview.llm.arrays import Ragged, changes, mix, small_batches, token_hashes
-from custview.llm.documents import WHITE_SPACE, identified, text_or_empty, without_ids
+from custview.llm.documents import WHITE_SPACE, bounded_sample, identified, text_or_empty, without_ids
 from custview.operators.ordered import in_order, running_count
 from custview.session import ship_with_tasks
 from custview.workspace import stage
@@ -82,7 +82,7 @@ class ImportanceModel:
             seen = np.flatnonzero(others + target)
             yield pa.record_batch({"bucket": seen, "raw": (others + target)[seen], "target": target[seen]})
 
-        sample = identified(target_ids).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_target_documents)
+        sample = bounded_sample(identified(target_ids).distinct(), max_target_documents)
         marked = (
             identified(docs, text=text_or_empty())
             .join(F.broadcast(sample.withColumn("is_target", F.lit(True))), "doc_id", "left")
