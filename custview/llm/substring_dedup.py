@@ -69,7 +69,7 @@ def repeated_spans(
         for anchor_bytes in dict.fromkeys([math.ceil(window / 4), window - window // 25, window]):
             wanted, surplus = _shared_passages(pieces, window, anchor_bytes, crowd, scratch)
             passages = scratch.stage(_with_bytes(wanted, pieces), ["is_crowded"])
-            copies.append(surplus)
+            copies.append(scratch.stage(surplus))
             sortable.append(passages.where(~F.col("is_crowded")))
             pieces = passages.where("is_crowded")
             if pieces.isEmpty():
