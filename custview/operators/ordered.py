@@ -12,29 +12,48 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from custview.functions.measures import or_zero
 from custview.workspace import stage
 
 _RANGE = "_range"
+_PLACE = "_place"
 _PIECE = "_piece"
 _CARRIED = "_carried"
 _BLOCK = "_block"
 
+# Applies an aggregate to the rows in question: all of a range's, or those of a window.
+Over = Callable[[Column], Column]
+# Ascending or descending.
+Direction = Callable[[Column | str], Column]
+
 
 class Running(NamedTuple):
-    """An aggregate of ``value``, and how to combine its results for two ranges."""
+    """A total that can be put together from summaries of ranges.
+
+    Attributes:
+        summarise: Gives the summary of consecutive rows of one range.
+        carry: Gives what a window of whole ranges hands on, from the column of their summaries.
+        combine: Gives a row's total from what was handed on, if anything, and the summary of its range so far.
+    """
 
-    value: Column
-    aggregate: Callable[[Column | str], Column]
+    summarise: Callable[[Over], Column]
+    carry: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
 
+    @classmethod
+    def of(
+        cls, value: Column, aggregate: Callable[[Column], Column], combine: Callable[[Column, Column], Column]
+    ) -> Running:
+        """The total of an aggregate that applies to its own results as it does to the values."""
+        return cls(lambda over: over(aggregate(value)), lambda totals, ranges: aggregate(totals).over(ranges), combine)
+
 
 def running_sum(value: Column) -> Running:
     """The sum of the values; 0 without any."""
-    return Running(value, F.sum, lambda carried, own: or_zero(carried) + or_zero(own))
+    return Running.of(value, F.sum, lambda carried, own: or_zero(carried) + or_zero(own))
 
 
 def running_count(condition: Column) -> Running:
@@ -44,21 +63,41 @@ def running_count(condition: Column) -> Running:
 
 def running_max(value: Column) -> Running:
     """The greatest value that isn't null."""
-    return Running(value, F.max, F.greatest)
+    return Running.of(value, F.max, F.greatest)
 
 
 def running_min(value: Column) -> Running:
     """The least value that isn't null."""
-    return Running(value, F.min, F.least)
+    return Running.of(value, F.min, F.least)
+
+
+def running_streak(condition: Column) -> Running:
+    """The number of rows since the last one that didn't meet the condition. It looks back, along numbered rows."""
+
+    def summarise(over: Over) -> Column:
+        last_break = over(F.max(F.when(~condition.eqNullSafe(True), F.col(_PLACE))))
+        return F.struct(over(F.count("*")).alias("rows"), (over(F.max(_PLACE)) - last_break).alias("since_break"))
+
+    def carry(summary: Column, ranges: WindowSpec) -> Column:
+        earlier = or_zero(F.sum(summary["rows"]).over(ranges))
+        return earlier - or_zero(F.max(earlier + summary["rows"] - summary["since_break"]).over(ranges))
 
+    return Running(summarise, carry, lambda carried, own: F.coalesce(own.since_break, or_zero(carried) + own.rows))
 
-def in_order(rows: DataFrame, *, by: Sequence[str], order: Sequence[Column | str]) -> OrderedRows:
+
+def in_order(
+    rows: DataFrame, *, by: Sequence[str], order: Sequence[Column | str], numbered: bool = False
+) -> OrderedRows:
     """Cut rows into ranges for running totals per group of ``by``, along the ascending ``order``.
 
     Only rows that differ in ``order`` can be put into different ranges, so it should end in a
     unique column. The ranges are staged, because Spark would draw other boundaries at each use.
+    Streaks need the rows ``numbered`` within their ranges, which takes a sort.
     """
-    ranged = stage(rows.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*by, *order)
+    if numbered:
+        ranged = ranged.sortWithinPartitions(*by, *order).withColumn(_PLACE, F.monotonically_increasing_id())
+    ranged = stage(ranged.withColumn(_RANGE, F.spark_partition_id()))
     return OrderedRows(ranged, by, order, ranges=len(ranged.inputFiles()))
 
 
@@ -73,45 +112,50 @@ class OrderedRows:
 
     def looking_back(self, **totals: Running) -> OrderedRows:
         """Add a column per total, over the group's rows up to and including the current one."""
-        return self._with_totals(F.asc, totals)
+        return self.looking_both_ways(back=totals, ahead={})
 
     def looking_ahead(self, **totals: Running) -> OrderedRows:
         """Add a column per total, over the current row and the group's later ones."""
-        return self._with_totals(F.desc, totals)
-
-    def rows(self) -> DataFrame:
-        """The original rows with the totals added so far."""
-        return self.ranged.drop(_RANGE)
+        return self.looking_both_ways(back={}, ahead=totals)
 
-    def _with_totals(self, direction: Callable[[Column | str], Column], totals: Mapping[str, Running]) -> OrderedRows:
-        within = Window.partitionBy(*self.by, _RANGE).orderBy(*map(direction, self.order))
-        within = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        own = {name: total.aggregate(total.value).over(within) for name, total in totals.items()}
-        whole = {name: total.combine(F.col(_CARRIED)[name], F.col(name)) for name, total in totals.items()}
+    def looking_both_ways(self, *, back: Mapping[str, Running], ahead: Mapping[str, Running]) -> OrderedRows:
+        """Add totals of both kinds with one shuffle of the rows and one table of what their ranges carry in."""
+        totals = [(*named, F.asc) for named in back.items()] + [(*named, F.desc) for named in ahead.items()]
+        own = {name: total.summarise(self._within_range(way)) for name, total, way in totals}
+        whole = {name: total.combine(F.col(_CARRIED)[name], F.col(name)) for name, total, _ in totals}
         # The window's own shuffle would go by hash, and give some tasks several ranges.
         one_range_per_task = self.ranged.repartitionById(self.ranges, _RANGE) if self.ranges > 1 else self.ranged
         ranged = (
             one_range_per_task.withColumns({**own, _PIECE: self._piece()})
-            .join(F.broadcast(self._carried(direction, totals)), _PIECE, "left")
+            .join(F.broadcast(self._carried(totals)), _PIECE, "left")
             .withColumns(whole)
             .drop(_PIECE, _CARRIED)
         )
         return replace(self, ranged=ranged)
 
-    def _carried(self, direction: Callable[[Column | str], Column], totals: Mapping[str, Running]) -> DataFrame:
-        """The totals that a group brings into a range from those before it.
+    def rows(self) -> DataFrame:
+        """The original rows with the totals added so far."""
+        return self.ranged.drop(_RANGE, _PLACE)
+
+    def _within_range(self, way: Direction) -> Over:
+        within = Window.partitionBy(*self.by, _RANGE).orderBy(*map(way, self.order))
+        return lambda aggregate: aggregate.over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def _carried(self, totals: Sequence[tuple[str, Running, Direction]]) -> DataFrame:
+        """The totals that a group brings into a range from its other ones.
 
-        Only one group can cross each boundary, so there are fewer rows than shuffle partitions.
+        Only one group can cross each boundary, so there are at most two rows per shuffle partition.
         """
-        across = Window.partitionBy(*self.by).orderBy(direction(_RANGE))
-        before = across.rowsBetween(Window.unboundedPreceding, -1)
-        carried = F.struct(*[total.aggregate(name).over(before).alias(name) for name, total in totals.items()])
+        group = Window.partitionBy(*self.by)
+        passed = group.rowsBetween(Window.unboundedPreceding, -1)
+        carried = [total.carry(F.col(name), passed.orderBy(way(_RANGE))).alias(name) for name, total, way in totals]
+        is_cut = F.count("*").over(group) > 1
         return (
             self.ranged.groupBy(*self.by, _RANGE)
-            .agg(*[total.aggregate(total.value).alias(name) for name, total in totals.items()])
-            .select(self._piece().alias(_PIECE), carried.alias(_CARRIED), F.row_number().over(across).alias("piece_no"))
-            .where(F.col("piece_no") > 1)
-            .drop("piece_no")
+            .agg(*[total.summarise(lambda aggregate: aggregate).alias(name) for name, total, _ in totals])
+            .select(self._piece().alias(_PIECE), F.struct(*carried).alias(_CARRIED), is_cut.alias("is_cut"))
+            .where("is_cut")
+            .drop("is_cut")
         )
 
     def _piece(self) -> Column:

@@ -22,7 +22,14 @@ from custview.functions.times import (
     period_start,
     utc_date,
 )
-from custview.operators.ordered import in_order, running_count, running_max, running_min, with_trailing_mean
+from custview.operators.ordered import (
+    in_order,
+    running_count,
+    running_max,
+    running_min,
+    running_streak,
+    with_trailing_mean,
+)
 
 RUNNING = "RUNNING"
 SUCCESS = "SUCCESS"
@@ -100,26 +107,16 @@ def failure_streaks(entries: DataFrame) -> DataFrame:
         "job_id", "job_name", "status", ended_at().alias("ended_at"), "failed_stage", "error_message"
     )
     history = (
-        in_order(ended, by=["job_name"], order=["ended_at", "job_id"])
-        .looking_ahead(
-            recovered_at=running_min(F.when(succeeded(), F.col("ended_at"))),
-            failures_ahead=running_count(failed()),
-        )
-        .looking_back(
-            failures_so_far=running_count(failed()),
-            failures_after_last_success=running_min(F.when(succeeded(), F.col("failures_ahead"))),
+        in_order(ended, by=["job_name"], order=["ended_at", "job_id"], numbered=True)
+        .looking_both_ways(
+            back={"streak": running_streak(failed())},
+            ahead={"recovered_at": running_min(F.when(succeeded(), F.col("ended_at")))},
         )
         .rows()
     )
-    since_last_success = F.col("failures_after_last_success") - F.col("failures_ahead") + 1
+    failed_at = F.col("ended_at").alias("failed_at")
     return history.where(failed()).select(
-        "job_id",
-        "job_name",
-        F.col("ended_at").alias("failed_at"),
-        "failed_stage",
-        "error_message",
-        F.coalesce(since_last_success, "failures_so_far").alias("streak"),
-        "recovered_at",
+        "job_id", "job_name", failed_at, "failed_stage", "error_message", "streak", "recovered_at"
     )
 
 

@@ -76,6 +76,22 @@ def test_running_totals_equal_a_plain_window(spark, fixed_partitions, by, ahead)
     assert_rows(summed.rows(), rows.select("*", *plain))
 
 
+def test_streaks_run_on_through_ranges_without_a_break(spark, fixed_partitions):
+    breaks = {"a": {0: False, 7: None, 8: False, 250: False}, "b": {}, None: {299: False}}
+    made = [(group, number, marks.get(number, True)) for group, marks in breaks.items() for number in range(300)]
+    rows = frame(spark, "group string, number int, holds boolean", Random(3).sample(made, len(made)))
+
+    found = ordered.in_order(rows, by=["group"], order=["number"], numbered=True).looking_both_ways(
+        back={"streak": ordered.running_streak(F.col("holds"))}, ahead={"left": ordered.running_count(F.lit(True))}
+    )
+
+    def streak(group, number):
+        return number - max((place for place in breaks[group] if place <= number), default=-1)
+
+    assert found.ranges == 8
+    assert_rows(found.rows(), [(*row, streak(*row[:2]), 300 - row[1]) for row in made])
+
+
 def test_running_totals_spread_one_group_whose_rows_all_have_the_same_time(spark, fixed_partitions):
     rows = spark.range(20_000).withColumns({"group": F.lit("a"), "time": F.lit(at())})
 
