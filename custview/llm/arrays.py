@@ -14,6 +14,8 @@ from custview.session import ship_with_tasks
 
 # Working arrays are some fifty times the size of their text; at this size they mostly stay in the CPU's cache.
 SLICE_BYTES = 128 * 2**10
+# A single text may be far longer than a slice, so the steps with the largest arrays take this many values at a time.
+STRETCH = 2**18
 
 # Every row counts as this many bytes more, which bounds the number of empty texts in a slice.
 _ROW_BYTES = 256
@@ -78,6 +80,11 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def stretches(count: int) -> list[slice]:
+    """Cut so many values into runs of at most ``STRETCH``."""
+    return [slice(first, min(first + STRETCH, count)) for first in range(0, count, STRETCH)]
+
+
 def changes(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it; the first does."""
     differs = np.ones(len(values), bool)
@@ -107,14 +114,21 @@ def span_hashes(values: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray
     return mix((totals[ends] - totals[starts]) * powers[::-1][starts] * undo)
 
 
+def ascending_span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The ``span_hashes`` of spans whose starts and ends never decrease, with working arrays for a stretch of them."""
+    hashes = np.empty(len(starts), np.uint64)
+    for part in stretches(len(starts)):
+        origin, end = starts[part][0], ends[part][-1]
+        hashes[part] = span_hashes(values[origin:end], starts[part] - origin, ends[part] - origin)
+    return hashes
+
+
 def token_hashes(texts: Ragged, byte_classes: np.ndarray) -> Ragged:
     """Per text, a hash of each maximal run of bytes of one class. Class 0 only separates tokens."""
-    classes = byte_classes.take(texts.values)
-    starts = np.flatnonzero(changes(classes) | texts.opens_row())
-    ends = np.append(starts, len(classes))[1:]
-    tokens = np.flatnonzero(classes[starts])
-    starts, ends = starts[tokens], ends[tokens]
-    return Ragged(span_hashes(texts.values, starts, ends), np.searchsorted(starts, texts.offsets))
+    classes = np.frombuffer(texts.values.tobytes().translate(byte_classes.tobytes()), np.uint8)
+    is_edge, in_token = np.append(changes(classes) | texts.opens_row(), True), classes > 0
+    starts, ends = np.flatnonzero(is_edge[:-1] & in_token), np.flatnonzero(is_edge[1:] & in_token) + 1
+    return Ragged(ascending_span_hashes(texts.values, starts, ends), np.searchsorted(starts, texts.offsets))
 
 
 def bounded_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:

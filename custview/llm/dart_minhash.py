@@ -16,7 +16,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from custview.llm.arrays import Ragged, bounded_slices, changes, mix, ranges, span_hashes, token_hashes
+from custview.llm.arrays import (
+    Ragged,
+    ascending_span_hashes,
+    bounded_slices,
+    changes,
+    mix,
+    ranges,
+    stretches,
+    token_hashes,
+)
 from custview.llm.documents import WHITE_SPACE
 from custview.session import ship_with_tasks
 
@@ -47,7 +56,7 @@ def weighted_shingles(texts: pa.Array, words: int) -> WeightedSets:
     counts = np.maximum(tokens.lengths - words + 1, 1)
     sets = np.repeat(np.arange(len(texts)), counts)
     starts = ranges(tokens.offsets[:-1], counts)
-    hashes = span_hashes(tokens.values, starts, np.minimum(starts + words, tokens.offsets[1:][sets]))
+    hashes = ascending_span_hashes(tokens.values, starts, np.minimum(starts + words, tokens.offsets[1:][sets]))
     for own in np.split(hashes, np.cumsum(counts)[:-1]):
         own.sort()
     firsts = np.flatnonzero(changes(hashes) | changes(sets))
@@ -63,12 +72,14 @@ def signatures(weighted: WeightedSets, length: int) -> np.ndarray:
     # This many darts hit all coordinates nine times out of ten. The other sets throw again, twice as far.
     darts = length * (math.log(length) + 2.3)
     while unfinished.any():
-        sets, elements, weights = (part[unfinished[weighted.sets]] for part in weighted[:3])
-        hit, ranks, hashes = _throw_darts(elements, weights, darts / totals[sets])
-        slots = sets[hit] * length + ((hashes >> 32) * length >> 32).astype(np.intp)
-        np.minimum.at(earliest, slots, ranks)
-        wins = np.flatnonzero(ranks == earliest[slots])
-        names[slots[wins]] = hashes[wins]
+        targets = np.flatnonzero(unfinished[weighted.sets])
+        for stretch in stretches(len(targets)):
+            sets, elements, weights = (part[targets[stretch]] for part in weighted[:3])
+            hit, ranks, hashes = _throw_darts(elements, weights, darts / totals[sets])
+            slots = sets[hit] * length + ((hashes >> 32) * length >> 32).astype(np.intp)
+            np.minimum.at(earliest, slots, ranks)
+            wins = np.flatnonzero(ranks == earliest[slots])
+            names[slots[wins]] = hashes[wins]
         unfinished &= np.isinf(earliest).reshape(-1, length).any(axis=1)
         darts *= 2
     return names.reshape(-1, length)

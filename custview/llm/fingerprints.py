@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custview.llm.arrays import Ragged, bounded_slices, changes, mix
+from custview.llm.arrays import Ragged, bounded_slices, changes, mix, stretches
 from custview.llm.documents import bind, text_or_empty
 from custview.session import ship_with_tasks
 
@@ -46,7 +46,8 @@ class Phrases(NamedTuple):
 
 def parse(texts: Ragged) -> Iterator[Phrases]:
     """Yield the levels from the bottom up. A text that is down to its root takes no part in later ones."""
-    level = Phrases(texts.row_numbers(), texts.values, np.ones(len(texts.values), np.int32))
+    rows = np.repeat(np.arange(len(texts.lengths), dtype=np.int32), texts.lengths)
+    level = Phrases(rows, texts.values, np.broadcast_to(np.int32(1), len(rows)))
     while len(level.names):
         level = _next_level(level)
         yield level
@@ -57,7 +58,7 @@ def parse(texts: Ragged) -> Iterator[Phrases]:
 
 
 def fingerprint(text: Column) -> Column:
-    """The fingerprint of a whole text; null counts as empty. Parsing takes some sixty times its size in memory."""
+    """The fingerprint of a whole text; null counts as empty. Parsing takes some thirty times its size in memory."""
     return fingerprints(text)[0]
 
 
@@ -102,13 +103,22 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
 def _next_level(level: Phrases) -> Phrases:
     opens_row = changes(level.rows)
-    runs = np.flatnonzero(changes(level.names) | opens_row)
-    symbols = level.names[runs]
-    starts = np.flatnonzero(_landmarks(symbols, opens_row[runs]))
-
+    opens_run = changes(level.names) | opens_row
+    opens_phrase = np.zeros_like(opens_run)
+    opens_phrase[opens_run] = _landmarks(level.names[opens_run], opens_row[opens_run])
+    bounds = np.flatnonzero(np.append(opens_phrase, True))
+    cuts = [slice(bounds[part.start], bounds[part.stop]) for part in stretches(len(bounds) - 1)]
+    named = [_named(Phrases(*(part[cut] for part in level)), opens_run[cut], opens_phrase[cut]) for cut in cuts]
+    return Phrases(*map(np.concatenate, zip(*named)))
+
+
+def _named(level: Phrases, opens_run: np.ndarray, opens_phrase: np.ndarray) -> Phrases:
+    """Join the symbols into phrases, each named by the symbols, lengths and places of its runs."""
+    runs = np.flatnonzero(opens_run)
+    starts = np.flatnonzero(opens_phrase[runs])
     places = np.arange(len(runs)) - np.repeat(starts, np.diff(starts, append=len(runs)))
     terms = (np.diff(runs, append=len(level.names)) << 8).view(np.uint64)
-    terms += symbols
+    terms += level.names[runs]
     terms *= _PLACE_FACTORS.take(places, mode="wrap")
     firsts = runs[starts]
     return Phrases(level.rows[firsts], mix(_sums(terms, starts)), _sums(level.sizes, firsts))
