@@ -1,7 +1,8 @@
 """Read a page into its blocks of text and the containers around them, and score those as the home of an article.
 
-Only block-level tags are followed, so the unclosed inline tags of real pages do no harm. The tag scanner is one regular
-expression, which is several times faster than the standard library's parser and never fails on broken markup.
+Only block-level tags are followed, and an inline advert ends with its block at the latest, so the unclosed inline tags
+of real pages do no harm. The tag scanner is one regular expression, which is several times faster than the standard
+library's parser and never fails on broken markup.
 """
 
 from __future__ import annotations
@@ -22,12 +23,15 @@ CHROME_TAGS = CONTROL_TAGS | frozenset("nav header footer aside form menu dialog
 # Elements that end a block of text. The first kind never has an end tag.
 BREAK_TAGS = frozenset("br hr".split())
 TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre tr th caption figcaption address summary".split())
-# Words in a class, id or role that mark what surrounds an article, and the article itself.
-CHROME_WORDS = frozenset(
-    """ad ads adv advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies dialog discussion footer gdpr header masthead
-    menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies
-    reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget
+# Elements that can hold an advert or hidden text in the middle of a block.
+INLINE_TAGS = frozenset("a ins small span".split())
+# Words in a class, id or role that mark an advert, all that surrounds an article, and the article itself.
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement advertising promo sponsor sponsored".split())
+CHROME_WORDS = ADVERT_WORDS | frozenset(
+    """adv alert alertdialog banner breadcrumb breadcrumbs comment commentlist comments complementary consent
+    contentinfo cookie cookies dialog discussion footer gdpr header masthead menu menubar modal nav navbar navigation
+    newsletter notice pager pagination popup recommended related replies reply respond search share sharing sidebar
+    signup social subscribe toolbar topbar widget
     """.split()
 )
 ARTICLE_WORDS = frozenset("article content entry main post story text".split())
@@ -62,7 +66,10 @@ _NAME_PART = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]+(?=[0-9]{0,3}(?![A-Za-z0-9]))
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Numbers that tell pages or items apart, as in "post-17", unlike that in the name "c2".
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])[0-9]+|[0-9]{4,}")
+_MARKING_ATTRIBUTE = re.compile(r"\b(?:class|id|role|style|hidden)\b", re.IGNORECASE)
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Any other slash at the end of a tag belongs to an unquoted value.
+_SELF_CLOSING = ('"/', "'/", " /")
 _FOLLOWED_TAGS = CONTAINER_TAGS | CHROME_TAGS | TEXT_TAGS
 # The open elements that a start tag ends, where that isn't just a paragraph.
 _ENDED_BY = {
@@ -200,8 +207,12 @@ class _Reader:
         self._blocks: list[Block] = []
         self._parts: list[str] = []
         self._in_link = False
+        # The inline element that is being left out, and how many of its kind are open from it inwards.
+        self._skipped_tag, self._skipped_depth = "", 0
 
     def add_text(self, text: str) -> None:
+        if self._skipped_depth:
+            return
         self._parts.append(text)
         element, size = self._open[-1], len(text.strip())
         if self._in_link:
@@ -211,8 +222,10 @@ class _Reader:
             element.plain_chars += size
 
     def add_tag(self, tag: str, attributes: str, is_end: bool) -> None:
+        if tag in INLINE_TAGS:
+            self._follow_inline(tag, attributes, is_end)
         if tag == "a":
-            self._in_link = "href" in attributes.lower()
+            self._in_link = "href" in attributes.lower() and not self._skipped_depth
             self._open[-1].links += self._in_link
         elif tag in BREAK_TAGS:
             self._parts.append(" ")
@@ -235,6 +248,15 @@ class _Reader:
         if (text := "".join(self._parts)).strip():
             self._blocks.append(Block(text, self._open[-1].chrome_depth, self._open[-1].tag == "h1"))
         self._parts.clear()
+        self._skipped_depth = 0
+
+    def _follow_inline(self, tag: str, attributes: str, is_end: bool) -> None:
+        if self._skipped_depth:
+            self._skipped_depth += (tag == self._skipped_tag) * (-1 if is_end else 1)
+        elif not is_end and _MARKING_ATTRIBUTE.search(attributes) and not attributes.endswith(_SELF_CLOSING):
+            _, words, is_hidden = _marks(tag, attributes)
+            if is_hidden or words & ADVERT_WORDS:
+                self._skipped_tag, self._skipped_depth = tag, 1
 
     def _start(self, tag: str, attributes: str) -> None:
         # Paragraphs, list items, cells and rows may leave out their end tags.

@@ -52,6 +52,9 @@ def test_the_sample_pages_give_their_articles(spark, medium_dir):
         (f'<div class="c1">notice</div><div class="c9ad41">{STORY}</div><div class="c3">footer</div>', STORY),
         (f"<div><h1>T</h1><div>{STORY}</div><div><div>nice post</div><div>thanks</div></div></div>", f"T {STORY}"),
         ('<div><h2 id="search">a</h2><p>b<ul><li><a href=/>next story</a><li><a href=/>last story</a></ul>', "a b"),
+        ('<p>a <span class="ad">buy <span>it</span> now</span> b <a class="sponsored" href=/>deal</a> c', "a b c"),
+        ('<p>a<span style="display: none">x</span>b <ins class="adsbygoogle">never closed<p>c', "ab c"),
+        ('<pre>a <span class="comment"># b</span> <span class="ad"/>c <a href="/id/ad">d</a></pre>', "a # b c d"),
     ],
 )
 def test_a_page_alone_gives_its_article(page, text):
