@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import chain
 from pathlib import Path
 
@@ -178,14 +178,13 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     takes some thirty times its size in memory meanwhile. All other columns are handed on, and repeated rows stay.
     """
     rows = docs.drop("token_ids").withColumn("text", text_or_empty())
-    schema = StructType([*rows.drop("text").schema, StructField("token_ids", ArrayType(IntegerType()))])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", _BATCH_BYTES):
             ids = vocabulary.encode(batch["text"].to_pylist())
             yield batch.drop_columns("text").append_column("token_ids", ids.to_lists())
 
-    return rows.mapInArrow(encode, schema)
+    return _with_column(rows, encode, StructField("token_ids", ArrayType(IntegerType())), source="text", keeps=False)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -202,4 +201,16 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             ids = Ragged.of_lengths(batch["token_ids"].flatten().fill_null(_PADDING).to_numpy(), lengths)
             yield batch.append_column("decoded", vocabulary.decode(ids).to_binary())
 
-    return rows.mapInArrow(decode, StructType([*rows.schema, StructField("decoded", BinaryType())]))
+    return _with_column(rows, decode, StructField("decoded", BinaryType()), source="token_ids", keeps=True)
+
+
+def _with_column(rows: DataFrame, compute: Callable, added: StructField, *, source: str, keeps: bool) -> DataFrame:
+    """Run a batch function that appends a column, and ``keeps`` or drops the ``source`` column that it reads.
+
+    ``mapInArrow`` can't take a name with a dot or a backtick, so the other columns travel under their numbers.
+    """
+    names = {name if name == source else f"column_{place}": name for place, name in enumerate(rows.columns)}
+    numbered = rows.toDF(*names)
+    fields = [field for field in numbered.schema if keeps or field.name != source]
+    result = numbered.mapInArrow(compute, StructType([*fields, added]))
+    return result.toDF(*[names[field.name] for field in fields], added.name)

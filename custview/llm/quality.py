@@ -9,8 +9,8 @@ That paper weighs passages of equal length. Here whole documents are weighed and
 length, since otherwise a slight bias of the target, say against a language, would condemn every long document.
 
 Texts are read whole. A null, empty or blank text has no n-grams and gives no evidence: its weight is 0 and it is never
-drawn. Rows that repeat an id are one document, and rows without an id are not judged. Without any target document, all
-others weigh the same and by default all of them stay.
+drawn. Rows that repeat an id each count in the models but get one verdict, and rows without an id are not judged.
+Without any target document, all others weigh the same and by default all of them stay.
 """
 
 from __future__ import annotations

@@ -26,10 +26,10 @@ SOURCE_WEIGHTS = (5, 2, 1)
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read a table. A single small file, which one task would scan alone, is shared among the cores."""
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents", key: str = "doc_id") -> DataFrame:
+    """Read a table. A single small file, which one task would scan alone, is shared among the cores by ``key``."""
     rows = spark.read.parquet(table_path(data_dir, name))
-    return spread(rows, rows.columns[0], MIB) if len(rows.inputFiles()) == 1 else rows
+    return spread(rows, key, MIB) if len(rows.inputFiles()) == 1 else rows
 
 
 def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per web page its main text."""
-    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages", "page_id"))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
