@@ -1,7 +1,7 @@
 """From raw documents to token ids: filter by quality, drop exact and near copies, mix the sources, and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables. ``run``
-stores every stage's result as Parquet in the shared folder, so a lost executor costs part of one stage at most.
+stores every stage's result as Parquet, so a lost executor costs part of one stage at most, and a stopped job one stage.
 
 Null, empty and blank texts go in the first stage, and long ones are processed whole. A repeated row is one document,
 and ties go to the least id. Rows without an id can't be judged; they pass the filters and are not taken by the mix. A
@@ -11,6 +11,8 @@ and ``n_tokens`` replace any of those names. An empty table gives an empty resul
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ from custview.llm.exact_dedup import drop_exact_duplicates
 from custview.llm.near_dedup import drop_near_duplicates
 from custview.llm.quality import drop_low_quality
 from custview.llm.queries import default_mix, default_vocabulary, good_documents, read_corpus_table
-from custview.workspace import stage
+from custview.sinks.tables import VersionedFolder
+from custview.workspace import QUICK_PARQUET, new_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +60,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``sf_dir``, next to which ``labels`` has to lie."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents`` in ``sf_dir``, next to which ``labels`` has to lie.
+
+    Each result goes to a folder with its stage's name, below ``out_dir`` or else below a new one in the shared folder.
+    A second run with the same two paths goes on after the last stage that was finished. It doesn't notice if the input
+    tables have changed meanwhile, so new content calls for a new ``out_dir``.
+    """
+    folder = out_dir or new_folder(spark, "corpus")
+    docs, source = read_corpus_table(spark, sf_dir), sf_dir
+    for name, apply in STAGES:
+        # A result is named after its input, so a stage that runs anew also renews those after it.
+        results, made_from = VersionedFolder(spark, f"{folder}/{name}"), sha256(source.encode()).hexdigest()[:16]
+        if all(version.load != made_from for version in results.versions()):
+            with results.new_version(made_from, full=True) as path:
+                apply(spark, docs, sf_dir).write.options(**QUICK_PARQUET).parquet(path)
+        source = results.versions()[-1].path
+        docs = spark.read.parquet(source)
     return docs

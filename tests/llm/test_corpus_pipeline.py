@@ -3,12 +3,16 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from custview.llm.bpe import decode_documents
 from custview.llm.queries import default_vocabulary
 from custview.workspace import stage
 from tests.llm.corpus import cluttered, documents, edited, prose, stored_texts, with_faulty_ids
-from tests.support import dicts, frame
+from tests.support import assert_rows, dicts, frame
 
 
 def write_labels(spark, folder, good_ids) -> None:
@@ -22,7 +26,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     junk = [prose(seed).upper().replace(" ", "!! ") for seed in range(50, 58)] + [None, ""]
     texts = [*clean, clean[1], edited(clean[2], 0, 1), *junk]
     write_labels(spark, tmp_path, range(0, 40, 2))
-    docs = first = cluttered(with_faulty_ids(documents(spark, texts, ["a", "b", None])))
+    awkward = {"meta.tags": F.create_map(F.lit("a"), F.lit(1)), "Seen At": F.lit(None).cast("timestamp")}
+    docs = first = cluttered(with_faulty_ids(documents(spark, texts, ["a", "b", None]))).withColumns(awkward)
 
     survivors = []
     for _, apply in corpus_pipeline.STAGES[:-1]:
@@ -46,6 +51,31 @@ def test_the_sample_corpus_comes_out_as_tokens_of_distinct_documents(spark, smal
     assert len({re.sub(r"\s", "", texts[doc_id]) for doc_id in kept}) == len(kept) > len(texts) / 2
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    begun = []
+
+    def first_two(_spark, docs, _sf_dir):
+        begun.append("first_two")
+        return docs.where("doc_id < 2").withColumn("version", F.lit("own"))
+
+    def fails_once(_spark, docs, _sf_dir):
+        begun.append("fails_once")
+        return docs.where(F.assert_true(F.lit(begun.count("fails_once") > 1)).isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first_two", first_two), ("fails_once", fails_once)])
+    for corpus in ("abc", "xyz"):
+        documents(spark, corpus).write.parquet(f"{tmp_path}/{corpus}/documents.parquet")
+
+    def run(corpus):
+        return corpus_pipeline.run(spark, f"{tmp_path}/{corpus}", f"{tmp_path}/out").select("text", "version")
+
+    with pytest.raises(SparkRuntimeException):
+        run("abc")
+    assert_rows(run("abc"), [("a", "own"), ("b", "own")])
+    assert begun == ["first_two", "fails_once", "fails_once"]
+    assert_rows(run("xyz"), [("x", "own"), ("y", "own")])
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     write_labels(spark, tmp_path, [])
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
