@@ -3,13 +3,17 @@
 Two bag-of-n-grams generative models are counted over hashed unigrams and bigrams: one on target documents, one on the
 whole raw corpus. A document's importance weight is the ratio of its likelihoods under them. Adding Gumbel noise to the
 log weights and taking the top k draws k documents without replacement, in proportion to their weights (Xie et al.,
-"Data Selection for Language Models via Importance Resampling", 2023). No text is shuffled.
+"Data Selection for Language Models via Importance Resampling", 2023). Hardly any text is shuffled.
 
 That paper weighs passages of equal length. Here whole documents are weighed and their log ratios scaled to such a
 length, since otherwise a slight bias of the target, say against a language, would condemn every long document.
 
+A group of exact or near copies counts once in the models, and as a target if any member is one. Counted row by row, a
+large unlabelled group would make its own n-grams look typical of raw text and be rejected whole, however good its text.
+Every member is still weighed and drawn on its own.
+
 Texts are read whole. A null, empty or blank text has no n-grams and gives no evidence: its weight is 0 and it is never
-drawn. Rows that repeat an id each count in the models but get one verdict, and rows without an id are not judged.
+drawn. Rows that repeat an id count once in the models and get one verdict, and rows without an id are not judged.
 Without any target document, all others weigh the same and by default all of them stay.
 """
 
@@ -24,8 +28,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custview.llm.arrays import Ragged, changes, mix, small_batches, token_hashes
-from custview.llm.documents import WHITE_SPACE, bounded_sample, identified, text_or_empty, without_ids
+from custview.llm.arrays import Ragged, ascending_span_hashes, changes, mix, ranges, small_batches, token_hashes
+from custview.llm.documents import WHITE_SPACE, bounded_sample, identified, once_each, text_or_empty, without_ids
 from custview.operators.ordered import in_order, running_count
 from custview.session import ship_with_tasks
 from custview.workspace import stage
@@ -45,6 +49,11 @@ _DITTO = 0
 _BYTE_CLASSES = np.array(
     [0 if chr(byte) in WHITE_SPACE else 1 if byte > 127 or chr(byte).isalnum() else 2 for byte in range(256)], np.uint8
 )
+# Copies are told by bands of MinHash values over runs of tokens. Equal texts share every band, and texts with a Jaccard
+# similarity of 0.8 share at least one 998 times in 1,000.
+_SHINGLE_TOKENS = 5
+_BANDS, _BAND_HASHES = 12, 4
+_MULTIPLIERS = (mix(np.arange(_BANDS * _BAND_HASHES, dtype=np.uint64)) | 1).reshape(_BANDS, _BAND_HASHES)
 
 ship_with_tasks(__name__)
 
@@ -66,7 +75,7 @@ class ImportanceModel:
         """Count both models in one pass over the corpus.
 
         Args:
-            docs: The raw corpus, all of which is counted.
+            docs: The raw corpus, all of which is counted. If it may hold copies, pass it through ``without_copies``.
             target_ids: The ``doc_id`` of the documents that are labelled as good.
             buckets: The size of the models. It bounds what a task holds and what is collected.
             max_target_documents: The target model is fitted on a random sample of at most this many of them. It also
@@ -82,12 +91,7 @@ class ImportanceModel:
             seen = np.flatnonzero(others + target)
             yield pa.record_batch({"bucket": seen, "raw": (others + target)[seen], "target": target[seen]})
 
-        sample = bounded_sample(identified(target_ids).distinct(), max_target_documents)
-        marked = (
-            identified(docs, text=text_or_empty())
-            .join(F.broadcast(sample.withColumn("is_target", F.lit(True))), "doc_id", "left")
-            .select("text", F.col("is_target").isNotNull().alias("is_target"))
-        )
+        marked = _marked(docs, target_ids, max_target_documents).drop("doc_id")
         totals = marked.mapInArrow(count, "bucket bigint, raw bigint, target bigint").groupBy("bucket")
         seen, *counted = (column.to_numpy() for column in totals.sum("raw", "target").toArrow().columns)
         raw, target = np.zeros((2, buckets))
@@ -137,7 +141,7 @@ def gumbel_top_k(weights: DataFrame, k: int | None = None, seed: int = 0) -> Dat
 
 def resample_by_importance(docs: DataFrame, target_ids: DataFrame, k: int | None = None, seed: int = 0) -> DataFrame:
     """Fit, weigh and draw: per document ``doc_id``, ``n_ngrams``, ``log_weight``, ``rank`` and ``kept``."""
-    return gumbel_top_k(ImportanceModel.fit(docs, target_ids).weigh(docs), k, seed)
+    return gumbel_top_k(ImportanceModel.fit(without_copies(docs, target_ids), target_ids).weigh(docs), k, seed)
 
 
 def drop_low_quality(docs: DataFrame, target_ids: DataFrame, k: int | None = None, seed: int = 0) -> DataFrame:
@@ -145,6 +149,44 @@ def drop_low_quality(docs: DataFrame, target_ids: DataFrame, k: int | None = Non
     return without_ids(docs, resample_by_importance(docs, target_ids, k, seed).where(~F.col("kept")))
 
 
+def without_copies(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` to fit on: of documents that share a band, a target stays, and else the least id."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            yield batch.select(["doc_id", "is_target"]).append_column("bands", _bands(batch["text"]).to_lists())
+
+    texts = once_each(identified(docs, text=text_or_empty()))
+    signed = _marked(texts, target_ids).mapInArrow(sign, "doc_id bigint, is_target boolean, bands array<bigint>")
+    first = F.coalesce(F.min(F.when(F.col("is_target"), F.col("doc_id"))), F.min("doc_id"))
+    firsts = signed.withColumn("band", F.explode("bands")).groupBy("band").agg(first.alias("doc_id"))
+    originals = firsts.groupBy("doc_id").count().where(F.col("count") == _BANDS)
+    # Most documents are originals, so their ids are too many to broadcast.
+    return without_ids(texts, texts.select("doc_id").join(originals.hint("merge"), "doc_id", "left_anti"))
+
+
+def _marked(docs: DataFrame, target_ids: DataFrame, max_target_documents: int = MAX_TARGET_DOCUMENTS) -> DataFrame:
+    sample = bounded_sample(identified(target_ids).distinct(), max_target_documents)
+    return (
+        identified(docs, text=text_or_empty())
+        .join(F.broadcast(sample.withColumn("is_target", F.lit(True))), "doc_id", "left")
+        .withColumn("is_target", F.col("is_target").isNotNull())
+    )
+
+
+def _bands(texts: pa.Array) -> Ragged:
+    """Per text, a hash of each of its bands. A text that is shorter than a shingle is one."""
+    tokens = token_hashes(Ragged.of_texts(texts), _BYTE_CLASSES)
+    counts = np.maximum(tokens.lengths - _SHINGLE_TOKENS + 1, 1)
+    starts, firsts = ranges(tokens.offsets[:-1], counts), np.cumsum(counts) - counts
+    ends = np.minimum(starts + _SHINGLE_TOKENS, np.repeat(tokens.offsets[1:], counts))
+    shingles = ascending_span_hashes(tokens.values, starts, ends)
+    bands = np.zeros((len(texts), _BANDS), np.uint64)
+    for (band, _), multiplier in np.ndenumerate(_MULTIPLIERS):
+        bands[:, band] = mix(bands[:, band] + np.minimum.reduceat(shingles * multiplier, firsts))
+    return Ragged.of_lengths(bands.ravel().view(np.int64), np.full(len(texts), _BANDS))
+
+
 def _gumbel_noise(doc_id: Column, seed: int) -> Column:
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit("gumbel"), F.lit(seed), doc_id), 12) + 0.5) / float(2**52)
     return -F.log(-F.log(uniform))

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from custview.llm import quality
+from custview.llm.exact_dedup import drop_exact_duplicates
 from custview.llm.queries import good_documents, read_corpus_table
-from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, documents, prose, with_faulty_ids
+from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, documents, edited, prose, with_faulty_ids
 from tests.support import assert_rows, tuples
 
 # Text that is deliberately spoilt, by shouting, symbols and stammering.
@@ -61,6 +62,24 @@ def test_junk_and_empty_texts_go_and_clean_ones_stay(spark, unusual_session):
     assert_rows(kept, docs.where(F.isnull("doc_id") | (F.col("doc_id") < len(clean))))
 
 
+def test_one_of_a_large_unlabelled_group_of_clean_copies_survives_filter_and_deduplication(spark):
+    clean = [prose(seed) for seed in range(300)]
+    docs = documents(spark, [*clean, *JUNK, *(clean[299] + " " * n for n in range(165))])
+    kept = drop_exact_duplicates(quality.drop_low_quality(docs, ids_below(spark, 150)))
+    assert sorted(text.strip() for (text,) in tuples(kept.select("text"))) == sorted(clean)
+
+
+def test_a_large_unlabelled_group_of_clean_near_copies_stays(spark):
+    clean = [prose(seed) for seed in range(300)] + [edited(prose(299), seed, 2) for seed in range(165)]
+    kept = quality.drop_low_quality(documents(spark, [*clean, *JUNK]), ids_below(spark, 150))
+    assert sorted(by_id(kept)) == list(range(len(clean)))
+
+
+def test_a_labelled_member_stands_for_its_copies_and_a_repeated_row_counts_once(spark):
+    docs = with_faulty_ids(documents(spark, [prose(0), prose(1), prose(1), prose(1), prose(2), prose(2)]))
+    assert_rows(quality.without_copies(docs, spark.range(2, 3).toDF("doc_id")).select("doc_id"), [(0,), (2,), (4,)])
+
+
 def test_without_a_target_every_text_with_a_token_stays(spark):
     judged = quality.resample_by_importance(with_faulty_ids(documents(spark, ODD_TEXTS)), ids_below(spark, 0))
     assert sorted(tuples(judged.select("doc_id", "kept"))) == [(n, n > 2) for n in range(len(ODD_TEXTS))]
