@@ -3,12 +3,12 @@
 A page alone can mislead: under a short article, unmarked comments may be the largest body of text. But a host's pages
 share a few templates. So each page scores its containers and votes for the tag-and-class path of its best one, the
 votes are counted per host, and every page is extracted again along the paths that won. Votes are summed before they
-are shuffled, a host's winners are few, and the pages of a busy host are spread over many tasks.
+are shuffled. A host may have any number of winners, since each page looks up only its own paths, and a busy path is
+spread over many tasks. Hardly any page whose own choice is confirmed is shuffled.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,38 +18,20 @@ from pyspark.sql import functions as F
 from custview.llm.arrays import small_batches
 from custview.llm.documents import text_or_empty
 from custview.llm.html_outline import read_outline
+from custview.operators.bloom import BloomFilter
 from custview.operators.skew import lookup
 from custview.session import ship_with_tasks
 from custview.sizing import MIB
 from custview.workspace import stage
 
-# A winning path needs this many votes and this share of its host's, so a host has at most 100 winners.
+# A winning path needs this many votes, however large its host is.
 LEAST_VOTES = 2
-LEAST_VOTE_SHARE = 0.01
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
-_VOTES = pa.schema({"host": pa.string(), "path": pa.string(), "pages": pa.int64(), "votes": pa.int64()})
 
 ship_with_tasks(__name__)
 
 
-def winning_paths(pages: DataFrame) -> DataFrame:
-    """Each ``host`` with its winning ``paths``, those with the most votes first and ties in alphabetical order.
-
-    A path also has to be the best on most of the pages that have it. That keeps the article's path in one template
-    from claiming the pages of another, in which it merely surrounds the article.
-    """
-    ballots = _with_hosts(pages).where(F.col("host") != "").select("host", "html")
-    counts = ballots.mapInArrow(_vote, "host string, path string, pages bigint, votes bigint").groupBy("host", "path")
-    tally = stage(counts.agg(F.sum("pages").alias("pages"), F.sum("votes").alias("votes")).where(F.col("votes") > 0))
-    turnout = tally.groupBy("host").agg(F.sum("votes").alias("turnout"))
-    votes = F.col("votes")
-    favourites = tally.where((votes >= LEAST_VOTES) & (2 * votes > F.col("pages")))
-    with_turnout = lookup(favourites, turnout, ["host"], sized_like=tally)
-    winners = with_turnout.where(votes >= LEAST_VOTE_SHARE * F.col("turnout"))
-    return winners.groupBy("host").agg(F.sort_array(F.collect_list(F.struct(-votes, "path")))["path"].alias("paths"))
-
-
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """The article of every row of ``pages``, which have a ``page_id``, a ``url`` and their ``html``.
 
@@ -61,9 +43,17 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Returns:
         ``page_id``, ``url``, ``text``, ``n_chars``, the ``path`` that was used, and whether it was ``by_consensus``.
     """
-    guided = lookup(_with_hosts(pages), stage(winning_paths(pages)), ["host"], "left", spread_by=["page_id", "url"])
-    schema = "page_id bigint, url string, text string, path string, by_consensus boolean"
-    extracted = guided.drop("host").mapInArrow(_extract, schema)
+    pages, key = _with_hosts(pages).withColumn("page_key", _page_key()), F.col("page_key")
+    voters = pages.where(F.col("host") != "").select("page_key", "host", "html")
+    ballots = stage(voters.mapInArrow(_vote, "page_key binary, host string, best string, paths array<string>"))
+    unconfirmed = stage(_unconfirmed(ballots).withColumn("by_consensus", F.isnotnull("winner")))
+    suspects, others = BloomFilter.of_keys(unconfirmed, key).split(pages, key)
+    suspects = lookup(suspects, unconfirmed, ["page_key"], "left", keys_like=ballots, has_copies=True)
+    guided = suspects.unionByName(others, allowMissingColumns=True).select(
+        "page_id", "url", "html", "winner", F.coalesce("by_consensus", F.col("host") != "").alias("by_consensus")
+    )
+    schema = "page_id bigint, url string, by_consensus boolean, text string, path string"
+    extracted = guided.mapInArrow(_extract, schema)
     n_chars = F.length("text").cast("bigint").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, "path", "by_consensus")
 
@@ -79,27 +69,52 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
     return pages.select(columns).toDF("page_id", "url", "host", "html")
 
 
+def _page_key() -> Column:
+    """Ids and addresses may be null or repeat, so a page is known by all of its content."""
+    return F.unhex(F.sha2(F.to_json(F.struct("page_id", "url", F.sha2("html", 256).alias("html"))), 256))
+
+
+def _winning_paths(offers: DataFrame) -> DataFrame:
+    """Every ``host`` and ``path`` that won, with its ``votes``.
+
+    A path also has to be the best on most of the pages that have it. That keeps the article's path in one template
+    from claiming the pages of another, in which it merely surrounds the article.
+    """
+    counts = [F.count("*").alias("pages"), F.count_if(F.col("path") == F.col("best")).alias("votes")]
+    tally, votes = offers.groupBy("host", "path").agg(*counts), F.col("votes")
+    return tally.where((votes >= LEAST_VOTES) & (2 * votes > F.col("pages"))).drop("pages")
+
+
+def _unconfirmed(ballots: DataFrame) -> DataFrame:
+    """The ``page_key`` of the pages whose ``winner`` is not their own best path.
+
+    It is the one with the most votes among a page's winning paths, the alphabetically first on a tie, or else null.
+    """
+    offers = ballots.select("page_key", "host", "best", F.explode_outer("paths").alias("path"))
+    winners = stage(_winning_paths(offers))
+    rated = lookup(offers, winners, ["host", "path"], "left", spread_by=["page_key"], has_copies=True)
+    has_won, best = F.isnotnull("votes"), F.col("best")
+    winner = F.min(F.when(has_won, F.struct(-F.col("votes"), "path")))["path"].alias("winner")
+    chosen = rated.where(has_won | F.col("path").eqNullSafe(best)).groupBy("page_key", "best").agg(winner)
+    return chosen.where(F.isnull("winner") | (F.col("winner") != best)).drop("best")
+
+
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "html", 4 * MIB):
-        pages, votes = Counter(), Counter()
-        for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-            outline = read_outline(page)
-            pages.update((host, path) for path in outline.paths())
-            votes[host, outline.best_path()] += 1
-        if pages:
-            yield pa.record_batch(list(zip(*[(*key, count, votes[key]) for key, count in pages.items()])), _VOTES)
+        outlines = map(read_outline, batch["html"].to_pylist())
+        best, paths = zip(*((outline.best_path(), sorted(outline.paths())) for outline in outlines))
+        columns = {"best": pa.array(best, pa.string()), "paths": pa.array(paths, pa.list_(pa.string()))}
+        yield pa.record_batch({"page_key": batch["page_key"], "host": batch["host"], **columns})
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "html", 4 * MIB):
-        texts, paths, agreed = zip(*map(_article, batch["html"].to_pylist(), batch["paths"].to_pylist()))
-        columns = {"text": pa.array(texts), "path": pa.array(paths, pa.string()), "by_consensus": pa.array(agreed)}
-        yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], **columns})
+        texts, paths = zip(*map(_article, batch["html"].to_pylist(), batch["winner"].to_pylist()))
+        columns = {name: batch[name] for name in ("page_id", "url", "by_consensus")}
+        yield pa.record_batch({**columns, "text": pa.array(texts), "path": pa.array(paths, pa.string())})
 
 
-def _article(page: str, winners: list[str] | None) -> tuple[str, str | None, bool]:
+def _article(page: str, winner: str | None) -> tuple[str, str | None]:
     outline = read_outline(page)
-    present = outline.paths()
-    agreed = [path for path in winners or () if path in present]
-    path = agreed[0] if agreed else outline.best_path()
-    return outline.text_at(path), path, bool(agreed)
+    path = outline.best_path() if winner is None else winner
+    return outline.text_at(path), path

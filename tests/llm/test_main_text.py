@@ -84,6 +84,26 @@ def test_the_host_outvotes_a_page_whose_comments_outweigh_its_article(spark, unu
     ]
 
 
+def templated(template: str, number: int, article_words: int) -> str:
+    return f'<div class="{template}"><p>{prose(number, article_words)}</div><div class="z"><p>{STORY}</div>'
+
+
+def test_a_rare_template_of_a_busy_host_keeps_its_consensus(spark):
+    pages = [*(templated("k", n, 100) for n in range(30)), templated("k", 30, 5)]
+    pages += ["<section>another template</section>"] * 4_000
+    rows = [(n, f"https://news.example.org/{n}", page) for n, page in enumerate(pages)]
+    found = by_id(extract_main_text(frame(spark, PAGES, rows)), "page_id")
+    assert found[30]["text"] == prose(30, 5)
+    assert sum(row["by_consensus"] for row in found.values()) == len(pages)
+
+
+def test_a_host_has_any_number_of_templates_even_if_its_pages_share_id_and_address(spark, unusual_session):
+    articles = [(n, words) for n in range(150) for words in (100, 100, 5)]
+    rows = [(None, "https://news.example.org/", templated(f"t{n}", n, words)) for n, words in articles]
+    found = extract_main_text(frame(spark, PAGES, rows)).select("text", "by_consensus")
+    assert_rows(found, [(prose(n, words), True) for n, words in articles])
+
+
 def test_nulls_repeats_and_empty_tables(spark):
     rows = [(1, None, "<p>é😀"), (1, None, "<p>é😀"), (None, "no address", "x"), (2, "http://a/", None), (3, "", "")]
     found = extract_main_text(cluttered(frame(spark, PAGES, rows))).select("page_id", "text", "n_chars")
