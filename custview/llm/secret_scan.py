@@ -19,8 +19,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from custview.llm.documents import bounded_sample, text_or_empty
-from custview.llm.matches import find_matches, redacted
+from custview.llm.documents import bind, bounded_sample, text_or_empty
+from custview.llm.matches import CONTEXT_CHARS, find_matches, redacted
 from custview.workspace import Scratch
 
 MAX_TRAINING_FINDINGS = 20_000
@@ -40,19 +40,23 @@ EXAMPLE_PATHS = "test tests spec fixture fixtures mock example examples sample s
 LIVE_PATHS = "env config conf settings secrets credentials prod production deploy".split()
 
 _LEAST_WORD, _LONGEST_WORD = 3, 12
+_KEY_BLOCK = r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[A-Za-z0-9+/=\s]++(?:-----END [A-Z ]{0,30}PRIVATE KEY-----)?"
 _CANDIDATE = "|".join(
     [
-        r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[A-Za-z0-9+/=\s]++(?:-----END [A-Z ]{0,30}PRIVATE KEY-----)?",
+        _KEY_BLOCK,
         r"eyJ[\w-]{8,}+(?:\.[\w-]{8,}+){0,2}",
         # A long word that has a digit or an inner capital.
         r"(?<![\w+/-])(?=[\w+/-]{20})(?=[\w+/-]*?(?:[0-9]|[a-z][A-Z]))[\w+/-]++={0,2}",
     ]
 )
-# The password in an address, or a value assigned to a telling name. Look-behinds are slow, so a quick one goes first.
-_ASSIGNED = (
-    r"""(?<=[:=] ?["']?)(?:(?<=://[^\s:/@]{1,64}:)[^\s/@]{4,128}+(?=@)"""
-    rf"""|(?<=(?i:{"|".join(SECRET_WORDS)})["']? ?[:=] ?["']?)[^\s"',;]{{8,}}+)"""
-)
+_NAME = f"(?i:{'|'.join(SECRET_WORDS)})"
+_SEPARATOR = "(?::=|=>|[:=])"
+_ADDRESS_PASSWORD = r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]{4,128}+(?=@)"
+# What leads from a telling name to its value. It may be of any length, so it is matched forwards. A long name is a
+# candidate itself and takes its "=" along. Look-behinds are slow, so quick tests go first.
+_LEAD = rf"""(?:(?<!\h)(?=\h*+[:=])(?<={_NAME}["']?)\h*+{_SEPARATOR}|(?<==)(?<={_NAME}=)>?)\h*+["']?"""
+# The password in an address, or a value of eight or more characters after its lead, which is the only group.
+_ASSIGNED = rf"""{_ADDRESS_PASSWORD}|({_LEAD})(?:{_ADDRESS_PASSWORD}|{_KEY_BLOCK}|[^\s"',;]{{8,}}+)"""
 
 
 @dataclass(frozen=True)
@@ -117,7 +121,7 @@ def scan_secrets(docs: DataFrame, forest: SecretForest, path: str = "path", min_
     text = F.col("text")
     rows = docs.select("doc_id", text_or_empty().alias("text"), text_or_empty(path).alias("path"))
     may_assign = text.contains("=") | text.contains(":")
-    candidates = F.when(may_assign, find_matches(text, f"{_ASSIGNED}|{_CANDIDATE}"))
+    candidates = F.when(may_assign, _candidates_with_assigned(text))
 
     def describe(found: Column) -> Column:
         return features(found["value"], found["before"], found["after"], F.col("path"), forest.dictionary)
@@ -171,12 +175,33 @@ def features(value: Column, before: Column, after: Column, path: Column, diction
         _has_word(before, SECRET_WORDS),
         _has_word(before, HARMLESS_WORDS),
         _has_word(F.concat_ws(" ", before, after), PLACEHOLDER_WORDS),
-        before.rlike(rf"""(?i)(?:{"|".join(SECRET_WORDS)})["']?\s*[:=]?\s*["']?\z|://[^\s/]+:\z"""),
+        before.rlike(rf"""(?i)(?:{"|".join(SECRET_WORDS)})["']?\s*{_SEPARATOR}?\s*["']?\z|://[^\s/]+:\z"""),
         value.rlike("^(?:-----BEGIN|eyJ|AKIA|AIza|gh[opsu]_|xox[abp]-|sk[_-])"),
     ]
     return F.array(*[feature.cast("double") for feature in described])
 
 
+def _candidates_with_assigned(text: Column) -> Column:
+    """Each match's lead goes to the text ``before`` it, with its blanks squeezed so that the name stays in view."""
+    pattern = f"{_ASSIGNED}|{_CANDIDATE}"
+
+    def without_lead(found: Column, lead: Column) -> Column:
+        before = F.concat(found["before"], F.regexp_replace(lead, r"\h+", " "))
+        return F.struct(
+            (found["start"] + F.length(lead)).alias("start"),
+            found["end"].alias("end"),
+            F.substr(found["value"], F.length(lead) + 1).alias("value"),
+            F.right(before, F.lit(CONTEXT_CHARS)).alias("before"),
+            found["after"].alias("after"),
+        )
+
+    def if_any(matches: Column) -> Column:
+        leads = F.regexp_extract_all(text, F.lit(pattern), 1)
+        return F.when(F.size(matches) > 0, F.zip_with(matches, leads, without_lead)).otherwise(matches)
+
+    return bind(find_matches(text, pattern), if_any)
+
+
 def _has_word(context: Column, words: Sequence[str]) -> Column:
     """Words may also be parts of a name in snake case or camel case."""
     return context.rlike(rf"(?:(?<![A-Za-z])|(?=[A-Z]))(?i:{'|'.join(words)})(?![a-z])")

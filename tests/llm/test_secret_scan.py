@@ -60,6 +60,25 @@ def test_false_alarms_go_and_secrets_are_redacted(spark, forest):
     assert found[3]["redacted"] == "connect to db://app:[SECRET]@example.org"
 
 
+def test_short_passwords_are_found_after_any_blanks_and_separator(spark, forest):
+    leads = ["    = ", "\t=\t", ":   ", " := ", ":=", " => ", "' => '", " " * 5_000 + "=" + " " * 5_000]
+    docs = documents(spark, [f"é😀 password{lead}Zk4qP9wX2mLr, next" for lead in leads])
+    found = by_id(scan_secrets(docs, forest, path="source"))
+    assert [found[n]["redacted"] for n in range(len(leads))] == [f"é😀 password{lead}[SECRET], next" for lead in leads]
+
+
+def test_assigned_values_are_cut_out_exactly_next_to_other_candidates(spark):
+    expected = {
+        "paymentServiceAdminPassword=Zk4qP9wX2mLr": "[SECRET][SECRET]",
+        "paymentServiceAdminPassword=>  Zk4qP9wX2mLr": "[SECRET]>  [SECRET]",
+        "https://token:Zk4qP9wX2mLr@example.org/a": "https://token:[SECRET]@example.org/a",
+        f"key  = -----BEGIN PRIVATE KEY-----\n{KEY}\nab==\n-----END PRIVATE KEY-----": "key  = [SECRET]",
+        "colour  := turquoise": "colour  := turquoise",
+    }
+    found = by_id(scan_secrets(documents(spark, expected), SecretForest((), WORDS), path="source"))
+    assert [found[n]["redacted"] for n in range(len(expected))] == list(expected.values())
+
+
 def test_odd_and_very_long_texts_are_scanned_whole(spark, forest):
     texts = [f'token = "{KEY}"', *ODD_TEXTS, "a" * 200_000, "word " * 100_000 + f'token = "{KEY}"']
     rows = dicts(scan_secrets(cluttered(with_faulty_ids(documents(spark, texts))), forest, path="source"))
